@@ -1,0 +1,48 @@
+"""Small file operations on any file system that Spark can reach."""
+
+from pyspark.sql import SparkSession
+
+
+class FileSystem:
+    """The Hadoop file system that holds ``location``."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        configuration = spark.sparkContext._jsc.hadoopConfiguration()
+        self._hadoop = self._path(location).getFileSystem(configuration)
+
+    def exists(self, path: str) -> bool:
+        return self._hadoop.exists(self._path(path))
+
+    def names_in(self, folder: str) -> list[str]:
+        """The sorted names of a folder's entries; none if it does not exist."""
+        if not self.exists(folder):
+            return []
+        entries = self._hadoop.listStatus(self._path(folder))
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def read_text(self, path: str) -> str:
+        stream = self._hadoop.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Write a new file, which appears with all of its content or not at all."""
+        pending = self._path(f"{path}.pending")
+        stream = self._hadoop.create(pending)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if not self._hadoop.rename(pending, self._path(path)):
+            raise OSError(f"could not create {path}")
+
+    def remove(self, folder: str) -> None:
+        """Remove a folder. Only for folders that the caller made itself in this run."""
+        self._hadoop.delete(self._path(folder), True)
+
+    def remove_at_exit(self, folder: str) -> None:
+        """Like ``remove``, once the application ends."""
+        self._hadoop.deleteOnExit(self._path(folder))

@@ -1,0 +1,52 @@
+"""Working folders on the storage that all machines share."""
+
+import re
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from caseledger.sources.files import FileSystem
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a single-machine session may go without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="caseledger-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing else uses."""
+    return f"{shared_folder(spark)}/caseledger/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A ``new_folder`` that is removed when the block ends, however it ends."""
+    folder = new_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        FileSystem(spark, folder).remove(folder)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, where they stay until the application ends.
+
+    Unlike a cache, the copy survives the loss of executors, cuts the lineage and has a known size.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "intermediate")
+    rows.write.parquet(folder)
+    FileSystem(spark, folder).remove_at_exit(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
