@@ -1,0 +1 @@
+"""Checks that explain what the history holds, what it lacks and what a merge would do to it."""

@@ -1,0 +1 @@
+"""How work flows: sequences of events within workflows, and networks of cases and people."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from caseledger.functions.sql import literal, literals
 from caseledger.functions.times import day_of, in_range
-from caseledger.operators.frames import aggregate
+from caseledger.operators.frames import aggregate, stack
 from caseledger.operators.lookups import lookup
 
 
@@ -47,3 +47,9 @@ def work_group_days(cases: DataFrame, start: date, end: date) -> DataFrame:
     groups = cases.where("grupo_trabalho IS NOT NULL").selectExpr("grupo_trabalho").distinct()
     days = f"sequence({literal(start)}, date_sub({literal(end)}, 1))"
     return groups.selectExpr("grupo_trabalho", f"explode({days}) AS report_day")
+
+
+def daily_series(activities: DataFrame, cases: DataFrame, start: date, end: date) -> DataFrame:
+    """``daily_postings`` for every work group and day, with 0 on the quiet ones."""
+    days = stack([daily_postings(activities, cases, start, end), work_group_days(cases, start, end)])
+    return aggregate(days, ["grupo_trabalho", "report_day"], n_posted="coalesce(sum(n_posted), 0)")

@@ -1,15 +1,20 @@
 """Short forms of the DataFrame calls that every job makes, taking SQL expressions."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caseledger.functions.sql import quoted
 
 
+def named(expressions: Mapping[str, str]) -> list[Column]:
+    """Each expression as a column of its name."""
+    return [F.expr(f"{value} AS {quoted(name)}") for name, value in expressions.items()]
+
+
 def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
     """Add or replace columns. The expressions see the columns as they were before the call."""
     return rows.withColumns({name: F.expr(value) for name, value in columns.items()})
@@ -17,8 +22,7 @@ def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
 
 def aggregate(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
     """Group by the ``keys`` expressions and compute the named aggregates."""
-    named = (f"{value} AS {quoted(name)}" for name, value in aggregates.items())
-    return rows.groupBy(*map(F.expr, keys)).agg(*map(F.expr, named))
+    return rows.groupBy(*map(F.expr, keys)).agg(*named(aggregates))
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -26,6 +30,11 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
+def clustered_by(rows: DataFrame, column: str) -> DataFrame:
+    """Prepare a partitioned write: few files per value, and still many tasks for a large value."""
+    return rows.hint("rebalance", column)
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimizer prunes from any plan."""
     nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in schema)

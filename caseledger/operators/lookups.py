@@ -19,7 +19,13 @@ def estimated_bytes(table: DataFrame) -> int:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], *, spread_by: str, how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    *,
+    spread_by: str,
+    how: str = "left",
+    no_larger_than: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a table that has one row per key; ``how`` is left, inner, semi or anti.
 
@@ -27,8 +33,12 @@ def lookup(
     rows are salted by the expression ``spread_by``, which should vary within a key. The salt also
     keeps a later grouping from reusing the join's partitioning, which would stop adaptive
     execution from splitting the partitions that are still too large.
+
+    Spark cannot size a table that comes out of joins. ``no_larger_than`` names a stored table that
+    bounds it, whose size is then checked instead.
     """
-    if estimated_bytes(table) <= _broadcast_threshold(rows):
+    measured = table if no_larger_than is None else no_larger_than
+    if estimated_bytes(measured) <= _broadcast_threshold(rows):
         return rows.join(table.hint("broadcast"), list(keys), how)
     salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {SALTS}) AS _salt")
     copies = table.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseledger.operators.frames import aggregate, derive, stack
+from caseledger.operators.frames import aggregate, clustered_by, derive, stack
 from caseledger.operators.history import CONTENT, POSTING_MONTH, newest_run, oldest_run
 from caseledger.operators.merge import MergeCounts, keep_first
 from caseledger.operators.sanitize import clean
@@ -24,7 +24,7 @@ def compact(stored: DataFrame, store: SnapshotStore) -> DataFrame:
     """Publish each key's first line, with its ``n_copies``, in a table divided by month."""
     kept = keep_first(stored, n_copies="count(*)").selectExpr("*", POSTING_MONTH)
     with store.publishing() as draft:
-        return draft.write("history", kept, partition_by="posting_month")
+        return draft.write("history", clustered_by(kept, "posting_month"), "posting_month")
 
 
 def count_merges(stored: DataFrame, extracts: DataFrame) -> DataFrame:

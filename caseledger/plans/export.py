@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from caseledger import defaults
-from caseledger.operators.frames import aggregate
+from caseledger.operators.frames import aggregate, clustered_by
 from caseledger.operators.merge import keep_first
 from caseledger.operators.rollup import extract_history
 from caseledger.operators.sanitize import clean, sanitize
@@ -45,7 +45,7 @@ def publish_by_group(
     )
     with store.publishing() as draft:
         folder = draft.path_of("csv")
-        write_csv(rows.hint("rebalance", "work_group"), folder, csv_format, "work_group")
+        write_csv(clustered_by(rows, "work_group"), folder, csv_format, "work_group")
         manifest = aggregate(
             read_csv(store.spark, folder, HISTORY_COLUMNS, csv_format),
             ["CAST(GrupoTrabalho AS INT) AS GrupoTrabalho"],

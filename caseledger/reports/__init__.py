@@ -1,0 +1 @@
+"""Figures on deadlines, workload and volume, from the history and from the activity log."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseledger.functions.sql import literal
 from caseledger.functions.times import in_range, month_of
+from caseledger.operators.frames import clustered_by
 from caseledger.sources.snapshots import SnapshotStore
 
 _TABLE = "activities"
@@ -21,7 +22,7 @@ class MonthStore:
         """Publish a full copy of the log in place of the last, so landing twice repeats nothing."""
         by_month = activities.selectExpr("*", f"{month_of('data_hora_lan')} AS posting_month")
         with self._snapshots.publishing() as draft:
-            draft.write(_TABLE, by_month, partition_by="posting_month")
+            draft.write(_TABLE, clustered_by(by_month, "posting_month"), "posting_month")
 
     def read(self) -> DataFrame:
         """Every stored activity."""

@@ -68,11 +68,7 @@ class Draft(Snapshot):
     parent: Snapshot | None
 
     def write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Write a table and return it as stored.
-
-        A partitioned table is rebalanced first, so that each value gets few files and a large one
-        is still written by many tasks.
-        """
+        """Write a table, in one folder per value of ``partition_by``, and return it as stored."""
         return self._write_part(table, rows, [], partition_by)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
@@ -89,8 +85,6 @@ class Draft(Snapshot):
     def _write_part(
         self, table: str, rows: DataFrame, earlier: list[str], partition_by: str | None = None
     ) -> DataFrame:
-        if partition_by:
-            rows = rows.hint("rebalance", partition_by)
         rows.write.parquet(self.path_of(table), partitionBy=partition_by)
         part = f"{self.name}/{table}"
         self.tables[table] = {"schema": rows.schema.jsonValue(), "parts": [*earlier, part]}
