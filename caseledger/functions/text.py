@@ -47,3 +47,9 @@ def clean_text(text: str) -> str:
 def is_null_token(text: str) -> str:
     """Whether the whole text is one of ``NULL_TOKENS``."""
     return f"({text} IN ({literals(NULL_TOKENS)}))"
+
+
+def words_of(text: str) -> str:
+    """The text's words of two letters or more, in lower case and in order. Digits are dropped."""
+    pattern = literal(r"[\p{L}\p{M}]{2,}+")
+    return f"regexp_extract_all(lower(coalesce({text}, '')), {pattern}, 0)"

@@ -1,0 +1,5 @@
+"""Predictions and groupings learned from the activity log.
+
+Where a model has a parameter per person, word or case, the parameters are a table and scoring is a
+join, so no model has to fit into one machine's memory.
+"""

@@ -60,6 +60,16 @@ def with_labels(rows: DataFrame, labels: DataFrame, *, spread_by: str, **ids: st
     return rows
 
 
+def within_bounds(rows: DataFrame, other: DataFrame, column: str, margin: str = "0") -> DataFrame:
+    """The rows whose ``column`` is within ``margin`` of the range that it spans in ``other``.
+
+    The bounds reach the scan, which then skips the parts of a large table that are far away.
+    """
+    low = other.selectExpr(f"min({column}) - {margin}").scalar()
+    high = other.selectExpr(f"max({column}) + {margin}").scalar()
+    return rows.where(rows[column].between(low, high))
+
+
 def _broadcast_threshold(rows: DataFrame) -> int:
     setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     amount, unit = re.match(r"\s*(-?\d+)([bkmgtp]?)", setting.lower()).groups()

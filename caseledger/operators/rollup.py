@@ -27,6 +27,8 @@ from caseledger.sources.tables import Source
 # It leads because Spark sorts fastest when the first column already tells most rows apart.
 GROUP_KEY = ("ID", "standalone", "id_processo", "posting_month")
 
+IN_WORKFLOW = "(id_workflow_instancia IS NOT NULL)"
+
 # The history names each date column by a bound and one of these three times.
 SUBEVENT_TIMES = {
     "DataLancamento": "data_hora_lan",
@@ -45,7 +47,9 @@ PEOPLE = {
 }
 
 # Each struct starts with the activity id, so min and max pick the first and the last entered.
-_PRINCIPAL_FIELDS = [c for c in ACTIVITY_COLUMNS if c != "id_processo"]
+_PRINCIPAL_FIELDS = [
+    name for name in ACTIVITY_COLUMNS if name not in ("id_processo", "id_workflow_instancia")
+]
 _SUBEVENT_FIELDS = ["id_tramitacao", "id_tramitacao_situacao", *PEOPLE.values()]
 _REASON_FIELDS = ["id_tramitacao", "id_tramitacao_motivo"]
 
@@ -75,6 +79,11 @@ _HISTORY_VALUES = {
 }
 
 
+def is_standalone(subevent: str = IS_SUBEVENT) -> str:
+    """Whether an activity is a principal outside any workflow."""
+    return f"(NOT {IN_WORKFLOW} AND NOT {subevent})"
+
+
 def grouped_activities(
     activities: DataFrame, scope: ExtractScope | None = None, subevent: str = IS_SUBEVENT
 ) -> DataFrame:
@@ -87,11 +96,11 @@ def grouped_activities(
         activities = posted_between(activities, scope.range_start, scope.cutoff)
     return activities.where(
         "evento IS NOT NULL AND id_processo IS NOT NULL"
-        f" AND (id_workflow_instancia IS NOT NULL OR NOT {subevent})"
+        f" AND ({IN_WORKFLOW} OR {is_standalone(subevent)})"
     ).selectExpr(
         "*",
         "coalesce(id_workflow_instancia, id_tramitacao) AS ID",
-        "id_workflow_instancia IS NULL AS standalone",
+        f"NOT {IN_WORKFLOW} AS standalone",
         f"{month_of('data_hora_lan')} AS posting_month",
         f"{subevent} AS is_subevent",
     )

@@ -14,7 +14,8 @@ from caseledger.operators.sanitize import blank_null_tokens
 from caseledger.schemas import HISTORY, HISTORY_COLUMNS, HISTORY_KEY, TEXT
 from caseledger.sources import csv_text
 from caseledger.sources.csv_files import read_csv, write_csv
-from caseledger.sources.snapshots import SnapshotStore
+from caseledger.sources.history_store import HistoryStore
+from caseledger.sources.snapshots import Draft, SnapshotStore
 from caseledger.sources.tables import read_table
 from caseledger.sources.workspace import new_folder
 
@@ -61,12 +62,28 @@ def type_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def import_files(files: DataFrame, store: SnapshotStore) -> DataFrame:
     """Publish the typed ``records``, the ``quarantine`` and the ``rejected_files`` together."""
+    with store.publishing() as draft:
+        return draft.write("records", _set_unreadable_aside(files, draft))
+
+
+def adopt_files(files: DataFrame, store: HistoryStore) -> MergeCounts:
+    """Merge CSV history into the typed history, newer files winning: the way to move over from CSV.
+
+    What cannot be read is kept in the same snapshot, as ``quarantine`` and ``rejected_files``.
+    """
+    with store.snapshots.publishing() as draft:
+        newest = keep_first(_set_unreadable_aside(files, draft), order=NEWEST_FILE_FIRST)
+        return store.write_merge(
+            draft, newest.drop("file_id", "record_no"), store.as_of(draft.parent)
+        )
+
+
+def _set_unreadable_aside(files: DataFrame, draft: Draft) -> DataFrame:
     checked = csv_text.check_files(files)
     typed, quarantined = type_records(csv_text.read_records(checked))
-    with store.publishing() as draft:
-        draft.write("rejected_files", csv_text.rejected_files(checked))
-        draft.write("quarantine", quarantined)
-        return draft.write("records", typed)
+    draft.write("rejected_files", csv_text.rejected_files(checked))
+    draft.write("quarantine", quarantined)
+    return typed
 
 
 def extra_columns(checked: DataFrame) -> list[str]:
@@ -120,6 +137,13 @@ def import_legacy_history(
     return import_files(read_table(spark, data_dir, "csv_files"), store)
 
 
+def adopt_csv_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the CSV downloads as a typed history with one row per key, ready to be refreshed."""
+    store = HistoryStore(spark, output or new_folder(spark, "history"))
+    adopt_files(read_table(spark, data_dir, "csv_files"), store)
+    return store.read()
+
+
 def merge_csv_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Consolidate CSV downloads into one CSV history; show its history columns and remarks."""
     store = SnapshotStore(spark, output or new_folder(spark, "csv-history"))

@@ -5,9 +5,10 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
+from caseledger.functions.sql import quoted
 from caseledger.operators.frames import empty_table
 from caseledger.operators.merge import MergeCounts, upsert
-from caseledger.schemas import HISTORY
+from caseledger.schemas import HISTORY, HISTORY_COLUMNS
 from caseledger.sources.csv_files import CsvFormat, write_csv
 from caseledger.sources.snapshots import Draft, Snapshot, SnapshotStore
 
@@ -67,6 +68,11 @@ class HistoryStore:
         return counts
 
     def _write(self, draft: Draft, history: DataFrame) -> None:
+        """Write the history's own columns in their usual order, followed by any others."""
+        known = [name for name in HISTORY_COLUMNS if name in history.columns]
+        columns = known + [name for name in history.columns if name not in known]
+        if columns != history.columns:
+            history = history.selectExpr(*map(quoted, columns))
         stored = draft.write(TABLE, history)
         if self.delivery:
             write_csv(stored, draft.path_of(CSV_FOLDER), self.delivery)

@@ -112,9 +112,16 @@ class SnapshotStore:
         """What readers see now, or None before the first publication."""
         return next(self.published(), None)
 
+    def require_current(self) -> Snapshot:
+        """Like ``current``, but a store without a publication is an error."""
+        snapshot = self.current()
+        if snapshot is None:
+            raise FileNotFoundError(f"nothing is published in {self.folder}")
+        return snapshot
+
     def read(self, table: str) -> DataFrame:
         """A table of the current snapshot."""
-        return self._require_current().read(table)
+        return self.require_current().read(table)
 
     def draft(self, *, keep_tables: bool = False) -> Draft:
         """Start the next snapshot, empty or with the current one's tables."""
@@ -137,15 +144,9 @@ class SnapshotStore:
 
     def withdraw(self, reason: str) -> Snapshot | None:
         """Hide the current snapshot, keeping its files, and return the one that readers now see."""
-        self.files.write_text(self._require_current().path_of(WITHDRAWAL), reason)
+        self.files.write_text(self.require_current().path_of(WITHDRAWAL), reason)
         return self.current()
 
-    def _require_current(self) -> Snapshot:
-        snapshot = self.current()
-        if snapshot is None:
-            raise FileNotFoundError(f"nothing is published in {self.folder}")
-        return snapshot
-
     def _names(self) -> list[str]:
         """All snapshot folders. Anything else there may be data that must not pass for "empty"."""
         names = [n for n in self.files.names_in(self.folder) if not n.startswith((".", "_"))]

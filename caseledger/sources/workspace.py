@@ -45,8 +45,19 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a cache, the copy survives the loss of executors, cuts the lineage and has a known size.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "intermediate")
+    folder = new_folder(rows.sparkSession, "intermediate")
+    copy = _copy_to(rows, folder)
+    FileSystem(rows.sparkSession, folder).remove_at_exit(folder)
+    return copy
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize`` for the length of a block, so a long-running stream leaves no copies."""
+    with temporary_folder(rows.sparkSession, "intermediate") as folder:
+        yield _copy_to(rows, folder)
+
+
+def _copy_to(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    FileSystem(spark, folder).remove_at_exit(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -1,0 +1,4 @@
+"""Each step of a refresh as a query of its own, for finding out why a history row looks as it does.
+
+The steps are built from the same operators as the refresh, and show what those compute on the way.
+"""

@@ -1,0 +1,5 @@
+"""Jobs that keep a result current while input arrives.
+
+The source back-dates rows by months, so no job sets a watermark or drops late input. The final
+result of each is the same for any arrival order, batch size and pattern of restarts.
+"""
