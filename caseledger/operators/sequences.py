@@ -129,11 +129,12 @@ def _find_cuts(
         .selectExpr("*", "row_number() OVER (PARTITION BY _key ORDER BY position) AS place")
         .where(f"pmod(place, {stride}) = 0")
     )
+    cuts = aggregate(picked, ["_key"], _cuts="sort_array(collect_list(position))")
     # The cuts are fixed as values, so that every use and every retried task sees the same ones.
-    cuts = aggregate(picked, ["_key"], _cuts="sort_array(collect_list(position))").toArrow()
-    if not cuts.num_rows:
+    fixed = cuts.toArrow()
+    if not fixed.num_rows:
         return None
-    return spark.createDataFrame(cuts), max(len(positions) for positions in cuts["_cuts"])
+    return spark.createDataFrame(fixed, cuts.schema), max(map(len, fixed["_cuts"]))
 
 
 def _assign_pieces(

@@ -141,15 +141,15 @@ def _cell(rng: random.Random, kind: object) -> object:
 
 def _csv_file(rng: random.Random) -> str | None:
     if rng.random() < 0.1:
-        return rng.choice([None, "", "﻿", "\n\r\n", "\r", "﻿﻿", '""', '"'])
+        return rng.choice([None, "", "\ufeff", "\n\r\n", "\r", "\ufeff\ufeff", '""', '"'])
     extras = ["observacao", "Observacao", "id", "", "a.b`c", 'x"y', "file_id", "texto", " texto"]
     header = [*HISTORY_KEY, *rng.sample(HISTORY_COLUMNS, 4), *rng.choices(extras, k=2)]
     header = rng.sample(header, len(header) - (rng.random() < 0.2))
     numbers = ["", "1", "1.0", "2", "-0", "007", "3000000000"] * 6
-    numbers += [".0", "1.0.0", "+1", " 1", "1\n", "NA", "１", str(HIGHEST_ID), str(HIGHEST_ID + 1)]
+    numbers += [".0", "1.0.0", "+1", " 1", "1\n", "NA", "\uff11", str(HIGHEST_ID), str(HIGHEST_ID + 1)]
     times = ["", "2025-03-09 02:30:00", "2024-02-29", "0001-01-01", "1582-10-10"] * 6
     times += ["2025-02-29", "0000-01-01", "2025-01-01 24:00:00", "2025-01-01 23:59:60", "2025-1-1"]
-    texts = [note for note in NOTES if note is not None] + ['\x00"', "\n", "#", "﻿"]
+    texts = [note for note in NOTES if note is not None] + ['\x00"', "\n", "#", "\ufeff"]
     pools = {c.name: {WALL_CLOCK: times, TEXT: texts}.get(c.dataType, numbers) for c in HISTORY}
     records = [header]
     for _ in range(rng.randrange(6)):
@@ -164,7 +164,7 @@ def _csv_file(rng: random.Random) -> str | None:
     if rng.random() < 0.15:
         place = rng.randrange(len(text))
         text = text[:place] + rng.choice('"\r') + text[place:]
-    return rng.choice(["", "", "﻿", "\n"]) + rng.choice([text, text.rstrip("\r\n")])
+    return rng.choice(["", "", "\ufeff", "\n"]) + rng.choice([text, text.rstrip("\r\n")])
 
 
 def _run(rng: random.Random, run_id: int) -> tuple:
@@ -186,7 +186,7 @@ def _attachment(rng: random.Random, attachment_id: int) -> tuple:
         received and received.replace(tzinfo=timezone.utc),
         dated and dated.date(),
         rng.choice([None, Decimal("0.00"), Decimal("-9999999999.99")]),
-        rng.choice([None, [], [None], rng.sample(NOTES, 3), ["\x1f\b\f/ "]]),
+        rng.choice([None, [], [None], rng.sample(NOTES, 3), ["\x1f\b\f/\u2028"]]),
         rng.choice([None, {}, {"channel": rng.choice(NOTES), "page_count": 0}]),
         rng.choice([None, b"", b"\x00\xab"]),
     )
