@@ -8,7 +8,7 @@ from caseledger.operators.frames import aggregate, stack
 from caseledger.operators.history import covered_by, effective_rows
 from caseledger.operators.rollup import group_summaries, history_values, with_principal
 from caseledger.operators.sanitize import CLEANING
-from caseledger.schemas import HISTORY_KEY
+from caseledger.schemas import HISTORY_KEY, TEXT
 from caseledger.scope import ExtractScope
 from caseledger.sources.tables import Source, read_source, read_table
 
@@ -44,26 +44,36 @@ def reconcile(stored: DataFrame, source: Source, scope: ExtractScope) -> DataFra
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
-    """Per column: its nulls, distinct values, empty texts and values that cleaning would change."""
-    cells = []
-    for column in table.schema:
-        name, cleaned = quoted(column.name), CLEANING.get(type(column.dataType))
-        is_unclean = f"{name} IS DISTINCT FROM {cleaned(name)}" if cleaned else "false"
-        cells.append(f"{literal(column.name)}, CAST({name} AS STRING), {is_unclean}")
+    """Per column: its nulls, distinct values, empty texts and values that cleaning would change.
+
+    Cells are unpivoted into one slot per type and counted, so each distinct value is judged once.
+    """
+    kinds = dict.fromkeys(column.dataType for column in table.schema)
+    slots = {f"slot_{number}": kind for number, kind in enumerate(kinds)}
+    cells = (
+        ", ".join([str(place), *(quoted(c.name) if c.dataType == k else "NULL" for k in kinds)])
+        for place, c in enumerate(table.schema)
+    )
     unpivoted = table.selectExpr(
-        f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, value, is_unclean)"
+        f"stack({len(table.columns)}, {', '.join(cells)}) AS (place, {', '.join(slots)})"
     )
-    values = aggregate(unpivoted, ["column_name", "value", "is_unclean"], n="count(*)")
-    names = table.sparkSession.range(1, numPartitions=1).selectExpr(
-        f"explode(array({literals(table.columns)})) AS column_name", "0L AS n"
+    is_null = " AND ".join(f"{slot} IS NULL" for slot in slots)
+    is_empty = [f"{slot} = ''" for slot, kind in slots.items() if kind == TEXT]
+    is_unclean = [
+        f"{slot} IS DISTINCT FROM {CLEANING[type(kind)](slot)}"
+        for slot, kind in slots.items()
+        if type(kind) in CLEANING
+    ]
+    every_column = table.sparkSession.range(len(table.columns), numPartitions=1).selectExpr(
+        "INT(id) AS place", "0L AS n"
     )
     return aggregate(
-        stack([values, names]),
-        ["column_name"],
-        n_null="sum(IF(value IS NULL, n, 0))",
-        n_distinct="count(value)",
-        n_empty="sum(IF(value = '', n, 0))",
-        n_unclean="sum(IF(is_unclean, n, 0))",
+        stack([aggregate(unpivoted, ["place", *slots], n="count(*)"), every_column]),
+        [f"array({literals(table.columns)})[place] AS column_name"],
+        n_null=f"sum(IF({is_null}, n, 0))",
+        n_distinct=f"count_if(NOT ({is_null}))",
+        n_empty=f"sum(IF({' OR '.join(['false', *is_empty])}, n, 0))",
+        n_unclean=f"sum(IF({' OR '.join(['false', *is_unclean])}, n, 0))",
     )
 
 

@@ -7,6 +7,7 @@ from caseledger.functions.events import IS_SUBEVENT
 from caseledger.functions.sql import literals
 from caseledger.functions.times import in_range, month_of
 from caseledger.operators import rollup
+from caseledger.operators.activities import cases_of_groups, with_work_group
 from caseledger.operators.history import covered_by, effective_rows
 from caseledger.operators.lookups import lookup
 from caseledger.scope import ExtractScope
@@ -43,7 +44,7 @@ def trace_activities(source: Source, scope: ExtractScope) -> DataFrame:
         WHEN outcome = 'standalone' THEN id_tramitacao
         WHEN outcome IN ('subevent', 'first_principal', 'later_principal') THEN principal_id END"""
     return rows.selectExpr("*", f"{outcome} AS outcome").selectExpr(
-        "id_tramitacao", "id_workflow_instancia", "outcome", f"{history_id} AS history_id"
+        "id_tramitacao", "outcome", f"{history_id} AS history_id"
     )
 
 
@@ -71,17 +72,29 @@ def find_orphans(source: Source, scope: ExtractScope) -> DataFrame:
 def find_stale_rows(stored: DataFrame, source: Source, scope: ExtractScope) -> DataFrame:
     """The stored rows in scope whose key an extract no longer yields, each with its ``cause``."""
     covered = effective_rows(stored, f"{covered_by(scope)} AS is_covered").where("is_covered")
-    traced = trace_activities(source, scope).withColumnRenamed("id_workflow_instancia", "workflow")
+    present = source.activities.selectExpr(
+        "id_tramitacao",
+        "id_processo",
+        "id_workflow_instancia AS workflow",
+        f"{in_range('data_hora_lan', scope.range_start, scope.cutoff)} IS TRUE AS is_in_range",
+        f"{IS_SUBEVENT} IS FALSE AS is_principal",
+    )
+    summaries = rollup.with_principal(rollup.group_summaries(source, scope))
+    firsts = summaries.selectExpr("principal_id AS id_tramitacao", "true AS is_first")
+    stale = (
+        covered.join(present, "id_tramitacao", "left")
+        .join(firsts, "id_tramitacao", "left")
+        .where("is_first IS NULL OR workflow IS DISTINCT FROM id_workflow_instancia")
+    )
     cause = """CASE
-        WHEN outcome IS NULL THEN 'deleted'
+        WHEN is_in_range IS NULL THEN 'deleted'
         WHEN workflow IS DISTINCT FROM id_workflow_instancia THEN 'workflow_changed'
-        WHEN outcome IN ('out_of_range', 'no_case', 'other_group') THEN 'out_of_scope'
-        WHEN outcome = 'later_principal' THEN 'not_first'
-        WHEN outcome NOT IN ('standalone', 'first_principal') THEN 'not_principal' END"""
-    return (
-        covered.join(traced, "id_tramitacao", "left")
-        .selectExpr("line_no", "id_tramitacao", "id_workflow_instancia", f"{cause} AS cause")
-        .where("cause IS NOT NULL")
+        WHEN NOT is_in_range OR grupo_trabalho IS NULL THEN 'out_of_scope'
+        WHEN NOT is_principal THEN 'not_principal'
+        ELSE 'not_first' END"""
+    chosen = cases_of_groups(source.cases, scope.work_groups)
+    return with_work_group(stale, chosen, spread_by="line_no").selectExpr(
+        "line_no", "id_tramitacao", "id_workflow_instancia", f"{cause} AS cause"
     )
 
 
@@ -89,7 +102,7 @@ def activity_lineage(
     spark: SparkSession, data_dir: str, scope: ExtractScope = defaults.SCOPE
 ) -> DataFrame:
     """Tell for every activity which history row it feeds, or why the extract leaves it out."""
-    return trace_activities(read_source(spark, data_dir), scope).drop("id_workflow_instancia")
+    return trace_activities(read_source(spark, data_dir), scope)
 
 
 def orphan_subevents(

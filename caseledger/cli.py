@@ -11,7 +11,7 @@ from dataclasses import asdict, fields
 from datetime import date
 
 from caseledger.catalog import named_queries
-from caseledger.plans.csv_import import adopt_files
+from caseledger.plans.csv_import import adopt_files, adopt_history_file
 from caseledger.plans.refresh import backfill, refresh
 from caseledger.scope import DEFAULT_HELD_BACK_DAYS, DEFAULT_START_DATE, ExtractScope
 from caseledger.session import build_session
@@ -50,8 +50,13 @@ def _update(options: argparse.Namespace) -> None:
 
 
 def _adopt(options: argparse.Namespace) -> None:
-    files = read_csv_texts(build_session(), options.csv)
-    print(json.dumps(asdict(adopt_files(files, _history_store(options)))))
+    store, csv_format = _history_store(options), _settings(CsvFormat, options)
+    if options.file:
+        counts = adopt_history_file(options.file, store, csv_format)
+    else:
+        files = read_csv_texts(build_session(), options.downloads, csv_format.encoding)
+        counts = adopt_files(files, store)
+    print(json.dumps(asdict(counts)))
 
 
 def _snapshots(options: argparse.Namespace) -> None:
@@ -59,6 +64,11 @@ def _snapshots(options: argparse.Namespace) -> None:
         print(json.dumps({"path": snapshot.path_of(""), **snapshot.facts}))
 
 
+def _expired(options: argparse.Namespace) -> None:
+    for folder in SnapshotStore(build_session(), options.output).expired(options.keep):
+        print(json.dumps({"path": folder}))
+
+
 def _withdraw(options: argparse.Namespace) -> None:
     current = SnapshotStore(build_session(), options.output).withdraw(options.reason)
     print(json.dumps({"current": current and current.path_of("")}))
@@ -91,10 +101,7 @@ def _add_settings(parser: argparse.ArgumentParser, title: str, kind: type) -> No
     group = parser.add_argument_group(title)
     for field in fields(kind):
         flag = "--" + field.name.replace("_", "-")
-        if field.type is bool:
-            group.add_argument(flag, action="store_true")
-        else:
-            group.add_argument(flag, type=field.type, default=field.default, help="[%(default)s]")
+        group.add_argument(flag, type=field.type, default=field.default, help="[%(default)s]")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -103,7 +110,7 @@ def _parser() -> argparse.ArgumentParser:
 
     delivery = argparse.ArgumentParser(add_help=False, parents=[store])
     delivery.add_argument("--no-csv", action="store_true", help="publish only the typed table")
-    _add_settings(delivery, "CSV delivery", CsvFormat)
+    _add_settings(delivery, "CSV format", CsvFormat)
 
     extract = argparse.ArgumentParser(add_help=False, parents=[delivery])
     origin = extract.add_mutually_exclusive_group(required=True)
@@ -127,8 +134,12 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh", "merge the settled months in", extract, run=_update, job=refresh)
     command("backfill", "rebuild months, dropping stale rows", extract, run=_update, job=backfill)
     adopt = command("adopt", "merge history kept as CSV in", delivery, run=_adopt)
-    adopt.add_argument("--csv", required=True, help="a UTF-8 CSV file, or a folder of them")
+    origin = adopt.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--file", help="the history as one CSV file of any size")
+    origin.add_argument("--downloads", help="folder of comma-separated files of any layouts")
     command("snapshots", "list the published snapshots, newest first", store, run=_snapshots)
+    expired = command("expired", "list the folders that are safe to delete", store, run=_expired)
+    expired.add_argument("--keep", type=int, required=True, help="snapshots to keep readable")
     withdraw = command("withdraw", "fall back to the previous snapshot", store, run=_withdraw)
     withdraw.add_argument("--reason", required=True)
     command("list", "list the named queries", run=_list)

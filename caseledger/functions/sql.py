@@ -34,3 +34,8 @@ def names_where(conditions: dict[str, str]) -> str:
     """An array of the names whose condition holds, in the order given."""
     names = (f"IF({condition}, {literal(name)}, NULL)" for name, condition in conditions.items())
     return f"array_compact(array({', '.join(names)}))"
+
+
+def computed_once(costly: str) -> str:
+    """The same value, selected so that the optimizer does not repeat it inside later filters."""
+    return f"explode(array({costly}))"

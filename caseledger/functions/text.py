@@ -36,12 +36,15 @@ def without_control_characters(text: str) -> str:
 
 def with_lf_newlines(text: str) -> str:
     """The text with each CRLF and each lone CR turned into LF."""
-    return rf"regexp_replace({text}, '\r\n?', '\n')"
+    return rf"replace(replace({text}, '\r\n', '\n'), '\r', '\n')"
 
 
 def clean_text(text: str) -> str:
     """Text fit for a spreadsheet. Control characters go first, so CR NUL LF gives one LF."""
-    return with_lf_newlines(without_control_characters(text))
+    # Most text is clean already, and looking is several times cheaper than rewriting.
+    may_be_unclean = literal(r"[\x00-\x1F]")
+    cleaned = with_lf_newlines(without_control_characters(text))
+    return f"IF({text} RLIKE {may_be_unclean}, {cleaned}, {text})"
 
 
 def is_null_token(text: str) -> str:

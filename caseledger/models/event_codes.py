@@ -16,7 +16,7 @@ from caseledger.sources.workspace import materialize
 # Each code's word frequencies are smoothed with this many words of the overall vocabulary.
 PRIOR_WORDS = 100
 
-# Weights are whole millionths. Their sums are then exact, so equal notes get equal suggestions.
+# Weights are whole millionths. Their sums are then exact, whatever the order of adding.
 WEIGHT_SCALE = 1_000_000
 
 # Every note also has the empty word, whose weight is a code's own frequency.
@@ -44,25 +44,32 @@ def learn_weights(training: DataFrame) -> DataFrame:
     return materialize(aggregate(rows, ["word"], codes=f"collect_list({entry})"))
 
 
-def suggest_codes(notes: DataFrame, weights: DataFrame) -> DataFrame:
-    """Each activity's own ``evento`` and its ``suggested_evento``, which depends on its note alone."""
-    words = notes.selectExpr("id_tramitacao", "evento", f"explode({_FEATURES}) AS word")
-    votes = lookup(words, weights, ["word"], spread_by="id_tramitacao").selectExpr(
-        "id_tramitacao", "evento", "word", "posexplode_outer(codes) AS (place, vote)"
+def suggest_codes(activities: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each activity's own ``evento`` and its ``suggested_evento``, which depends on its note alone.
+
+    Notes repeat a lot once their numbers are gone, so each distinct set of words is scored once.
+    """
+    notes = activities.selectExpr("id_tramitacao", "evento", f"sort_array({_FEATURES}) AS words")
+    wordings = aggregate(notes, ["words"], wording="min(id_tramitacao)").repartition("wording")
+    words = wordings.selectExpr("wording", "explode(words) AS word")
+    votes = lookup(words, weights, ["word"], spread_by="wording", how="inner").selectExpr(
+        "wording", "word", "posexplode(codes) AS (place, vote)"
     )
     per_code = aggregate(
         votes,
-        ["id_tramitacao", "evento", "vote.code AS code"],
+        ["wording", "vote.code AS code"],
         weight="sum(vote.weight)",
         cost="max(vote.cost)",
         n_words="count_if(place = 0 AND word != '')",
     )
-    known_words = "sum(n_words) OVER (PARTITION BY id_tramitacao)"
-    return aggregate(
+    known_words = "sum(n_words) OVER (PARTITION BY wording)"
+    best = aggregate(
         per_code.selectExpr("*", f"{known_words} * cost - weight AS surprise"),
-        ["id_tramitacao", "evento"],
-        suggested_evento="min(IF(code IS NULL, NULL, struct(surprise, code))).code",
+        ["wording"],
+        suggested_evento="min(struct(surprise, code)).code",
     )
+    suggestions = materialize(wordings.join(best, "wording").drop("wording"))
+    return lookup(notes, suggestions, ["words"], spread_by="id_tramitacao").drop("words")
 
 
 def event_code_suggestion(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from caseledger.operators.frames import stack
-from caseledger.operators.lookups import lookup
+from caseledger.operators.lookups import lookup, within_bounds
 from caseledger.operators.merge import descending, keep_first
 from caseledger.operators.rollup import GROUP_KEY, grouped_activities
 from caseledger.schemas import ACTIVITY_COLUMNS
@@ -22,27 +22,39 @@ def new_versions(latest: DataFrame) -> DataFrame:
     return latest.where(f"NOT {IS_DELETE}").selectExpr(*ACTIVITY_COLUMNS)
 
 
-def apply_latest(activities: DataFrame, latest: DataFrame) -> DataFrame:
-    """The log after ``latest_changes``. Ids are unique on both sides, so the join cannot skew."""
-    untouched = activities.join(latest.selectExpr("id_tramitacao"), "id_tramitacao", "left_anti")
-    return untouched.unionByName(new_versions(latest))
-
-
 def apply_changes(activities: DataFrame, changes: DataFrame) -> DataFrame:
     """The log after a feed: the newest change deletes its activity, or inserts or replaces it."""
-    return apply_latest(activities, latest_changes(changes))
+    changed_ids = changes.selectExpr("id_tramitacao").distinct()
+    untouched = activities.join(changed_ids, "id_tramitacao", "left_anti")
+    return untouched.unionByName(new_versions(latest_changes(changes)))
 
 
-def touched_groups(before: DataFrame, latest: DataFrame, scope: ExtractScope) -> DataFrame:
-    """The keys of the groups that changed activities leave or enter."""
-    replaced = before.join(latest.selectExpr("id_tramitacao"), "id_tramitacao", "left_semi")
-    versions = stack([replaced, new_versions(latest)])
-    return grouped_activities(versions, scope).selectExpr(*GROUP_KEY).distinct()
+def touched_groups(versions: DataFrame, latest: DataFrame, scope: ExtractScope) -> DataFrame:
+    """The keys of the groups that changed activities enter, or held earlier ``versions`` of them."""
+    replaced = versions.join(latest.selectExpr("id_tramitacao"), "id_tramitacao", "left_semi")
+    both = stack([replaced, new_versions(latest)])
+    return grouped_activities(both, scope).selectExpr(*GROUP_KEY).distinct()
 
 
-def activities_in_groups(
-    activities: DataFrame, groups: DataFrame, scope: ExtractScope
+def members_of(
+    groups: DataFrame, activities: DataFrame, latest: DataFrame, scope: ExtractScope
 ) -> DataFrame:
-    """The ``grouped_activities`` that belong to the given group keys."""
-    grouped = grouped_activities(activities, scope)
-    return lookup(grouped, groups, GROUP_KEY, spread_by="id_tramitacao", how="left_semi")
+    """The ``grouped_activities`` that are in the given groups before or after ``latest_changes``.
+
+    ``is_old`` and ``is_new`` tell which. The log is narrowed down to the groups before anything
+    else, so with few groups it is scanned in their months only and never shuffled.
+    """
+
+    def in_groups(rows: DataFrame) -> DataFrame:
+        grouped = grouped_activities(rows, scope)
+        return lookup(grouped, groups, GROUP_KEY, spread_by="id_tramitacao", how="left_semi")
+
+    months = groups.selectExpr("CAST(posting_month AS TIMESTAMP_NTZ) AS data_hora_lan")
+    nearby = within_bounds(activities, months, "data_hora_lan", margin="INTERVAL 31 DAYS")
+    old = in_groups(nearby).join(latest.selectExpr("id_tramitacao", "op"), "id_tramitacao", "left")
+    return stack(
+        [
+            old.selectExpr("*", "true AS is_old", "op IS NULL AS is_new").drop("op"),
+            in_groups(new_versions(latest)).selectExpr("*", "false AS is_old", "true AS is_new"),
+        ]
+    )

@@ -18,6 +18,13 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def can_broadcast(table: DataFrame) -> bool:
+    """Whether a table is known to be within the session's broadcast threshold."""
+    threshold = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    amount, unit = re.match(r"\s*(-?\d+)([bkmgtp]?)", threshold.lower()).groups()
+    return estimated_bytes(table) <= int(amount) * 1024 ** "bkmgtp".index(unit)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -37,8 +44,7 @@ def lookup(
     Spark cannot size a table that comes out of joins. ``no_larger_than`` names a stored table that
     bounds it, whose size is then checked instead.
     """
-    measured = table if no_larger_than is None else no_larger_than
-    if estimated_bytes(measured) <= _broadcast_threshold(rows):
+    if can_broadcast(table if no_larger_than is None else no_larger_than):
         return rows.join(table.hint("broadcast"), list(keys), how)
     salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {SALTS}) AS _salt")
     copies = table.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
@@ -68,9 +74,3 @@ def within_bounds(rows: DataFrame, other: DataFrame, column: str, margin: str =
     low = other.selectExpr(f"min({column}) - {margin}").scalar()
     high = other.selectExpr(f"max({column}) + {margin}").scalar()
     return rows.where(rows[column].between(low, high))
-
-
-def _broadcast_threshold(rows: DataFrame) -> int:
-    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    amount, unit = re.match(r"\s*(-?\d+)([bkmgtp]?)", setting.lower()).groups()
-    return int(amount) * 1024 ** "bkmgtp".index(unit)

@@ -18,7 +18,7 @@ from caseledger.functions.sql import struct_of
 from caseledger.functions.times import month_of
 from caseledger.operators.activities import cases_of_groups, posted_between, with_work_group
 from caseledger.operators.frames import aggregate
-from caseledger.operators.lookups import with_labels
+from caseledger.operators.lookups import can_broadcast, with_labels
 from caseledger.schemas import ACTIVITY_COLUMNS, HISTORY_COLUMNS
 from caseledger.scope import ExtractScope
 from caseledger.sources.tables import Source
@@ -133,18 +133,22 @@ def summarize(grouped: DataFrame, keys: Sequence[str] = GROUP_KEY) -> DataFrame:
     return combine(summarize_each(grouped), keys)
 
 
-def of_work_groups(summaries: DataFrame, cases: DataFrame, scope: ExtractScope) -> DataFrame:
-    """The summaries of cases in the scope's work groups, with ``grupo_trabalho``.
-
-    Joining after the reduction shuffles one row per group instead of one per activity.
-    """
+def of_work_groups(rows: DataFrame, cases: DataFrame, scope: ExtractScope) -> DataFrame:
+    """The grouped activities or summaries of the scope's work groups, with ``grupo_trabalho``."""
     chosen = cases_of_groups(cases, scope.work_groups)
-    return with_work_group(summaries, chosen, how="inner", spread_by="ID")
+    return with_work_group(rows, chosen, how="inner", spread_by="ID")
 
 
 def group_summaries(source: Source, scope: ExtractScope, subevent: str = IS_SUBEVENT) -> DataFrame:
-    """The summary of every group in scope, with or without a principal."""
+    """The summary of every group in scope, with or without a principal.
+
+    If the cases can be broadcast, other work groups' activities are dropped before the reduction.
+    Otherwise the join comes after it, and shuffles one row per group instead of one per activity.
+    """
     grouped = grouped_activities(source.activities, scope, subevent)
+    if can_broadcast(source.cases):
+        chosen = of_work_groups(grouped, source.cases, scope)
+        return summarize(chosen, [*GROUP_KEY, "grupo_trabalho"])
     return of_work_groups(summarize(grouped), source.cases, scope)
 
 

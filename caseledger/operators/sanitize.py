@@ -13,7 +13,7 @@ Rules = Mapping[type[T.DataType], Callable[[str], str]]
 
 
 def _clean_time(time: str) -> str:
-    return times.whole_seconds(times.plausible(time))
+    return f"IF({times.is_plausible(time)}, {times.whole_seconds(time)}, NULL)"
 
 
 def _json(value: str) -> str:
@@ -37,6 +37,7 @@ CONTAINERS_AS_TEXT: Rules = {
     T.StructType: _json,
     T.BinaryType: lambda data: f"hex({data})",
 }
+ZONED_AS_UTC: Rules = {T.TimestampType: times.utc_wall_clock}
 
 
 def apply_by_type(table: DataFrame, rules: Rules) -> DataFrame:
@@ -64,7 +65,8 @@ def flatten(table: DataFrame) -> DataFrame:
 
 def sanitize(table: DataFrame) -> DataFrame:
     """Make any table safe for CSV and spreadsheets."""
-    return flatten(clean(table))
+    # Rendering a time cuts its fraction anyway.
+    return flatten(apply_by_type(table, {**CLEANING, T.TimestampNTZType: times.plausible}))
 
 
 def blank_null_tokens(table: DataFrame) -> DataFrame:

@@ -97,7 +97,7 @@ def scan(
     rows = _assign_pieces(rows, keys, order, *cuts)
     for steps in phases:
         rows = _scan_pieces(rows, keys, order, steps)
-    return rows.drop("_key", "_piece", "_is_cut")
+    return rows.drop("_piece", "_is_cut")
 
 
 def _window(step: Step, value: str, keys: Sequence[str], order: Sequence[str]) -> str:
@@ -109,10 +109,19 @@ def _window(step: Step, value: str, keys: Sequence[str], order: Sequence[str]) -
     )
 
 
+def _position(order: Sequence[str]) -> str:
+    return order[0] if len(order) == 1 else struct_of(order)
+
+
+def _hash_of(keys: Sequence[str]) -> str:
+    """Cuts are found by hash. A key that shares one with a long key is merely cut as well."""
+    return f"xxhash64({', '.join(keys)}) AS _hash"
+
+
 def _find_cuts(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> tuple[DataFrame, int] | None:
-    """The sorted ``_cuts`` of each long ``_key`` and the most cuts of any, or None without cuts."""
+    """The sorted ``_cuts`` per ``_hash`` of a long key and the most cuts of any, or None."""
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     total = rows.count()
@@ -124,12 +133,13 @@ def _find_cuts(
         return None
     stride = min(SAMPLED_ROWS_PER_PIECE, piece_rows)
     picked = (
-        rows.selectExpr(f"{struct_of(keys)} AS _key", f"{struct_of(order)} AS position")
-        .sample(fraction=stride / piece_rows, seed=0)
-        .selectExpr("*", "row_number() OVER (PARTITION BY _key ORDER BY position) AS place")
-        .where(f"pmod(place, {stride}) = 0")
+        rows.sample(fraction=stride / piece_rows, seed=0)
+        .selectExpr(_hash_of(keys), f"{_position(order)} AS position")
+        .selectExpr("*", "row_number() OVER (PARTITION BY _hash ORDER BY position) AS place")
+        .where(f"place >= {stride}")
     )
-    cuts = aggregate(picked, ["_key"], _cuts="sort_array(collect_list(position))")
+    starts = aggregate(picked, ["_hash", f"place DIV {stride}"], position="min(position)")
+    cuts = aggregate(starts, ["_hash"], _cuts="sort_array(collect_list(position))")
     # The cuts are fixed as values, so that every use and every retried task sees the same ones.
     fixed = cuts.toArrow()
     if not fixed.num_rows:
@@ -141,13 +151,13 @@ def _assign_pieces(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame, most_cuts: int
 ) -> DataFrame:
     """Number each row's ``_piece`` by a binary search among its key's cuts."""
-    rows = rows.selectExpr("*", f"{struct_of(keys)} AS _key", "0 AS _piece")
-    rows = rows.join(cuts.hint("broadcast"), "_key", "left")
+    rows = rows.selectExpr("*", _hash_of(keys), "0 AS _piece")
+    rows = rows.join(cuts.hint("broadcast"), "_hash", "left")
     for bit in reversed(range(most_cuts.bit_length())):
         stride = 1 << bit
-        is_passed = f"get(_cuts, _piece + {stride - 1}) <= {struct_of(order)}"
+        is_passed = f"get(_cuts, _piece + {stride - 1}) <= {_position(order)}"
         rows = derive(rows, _piece=f"_piece + IF({is_passed}, {stride}, 0)")
-    return rows.selectExpr("*", "_cuts IS NOT NULL AS _is_cut").drop("_cuts", "_key")
+    return rows.selectExpr("*", "_cuts IS NOT NULL AS _is_cut").drop("_cuts", "_hash")
 
 
 def _scan_pieces(
@@ -157,13 +167,13 @@ def _scan_pieces(
     summaries, inherited, own, merged = {}, {}, {}, {}
     for name, step in steps.items():
         carry = f"_inherited_{name}"
-        summaries[carry] = step.summary.format(value=step.value, position=struct_of(order))
-        inherited[carry] = _window(step, carry, ["_key"], ["_piece"])
+        summaries[carry] = step.summary.format(value=step.value, position=_position(order))
+        inherited[carry] = _window(step, carry, keys, ["_piece"])
         own[name] = _window(step, step.value, [*keys, "_piece", "_is_cut"], order)
         merged[name] = step.merge.format(own=name, inherited=carry)
 
-    key = f"{struct_of(keys)} AS _key"
-    pieces = derive(aggregate(rows.where("_is_cut"), [key, "_piece"], **summaries), **inherited)
-    scanned = derive(rows, **own).selectExpr("*", key)
+    pieces = derive(aggregate(rows.where("_is_cut"), ["_piece", *keys], **summaries), **inherited)
+    pieces = pieces.selectExpr(f"{struct_of(keys)} AS _key", "_piece", *inherited)
+    scanned = derive(rows, **own).selectExpr("*", f"IF(_is_cut, {struct_of(keys)}, NULL) AS _key")
     joined = scanned.join(pieces.hint("broadcast"), ["_key", "_piece"], "left")
     return derive(joined, **merged).drop("_key", *summaries)

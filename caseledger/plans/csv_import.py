@@ -6,18 +6,18 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from caseledger.functions.parsing import parse_as, without_float_suffix
-from caseledger.functions.sql import literals, names_where
+from caseledger.functions.sql import computed_once, literals, names_where
 from caseledger.functions.text import is_null_token
 from caseledger.operators.frames import derive
 from caseledger.operators.merge import MergeCounts, descending, keep_first, observe_counts
 from caseledger.operators.sanitize import blank_null_tokens
 from caseledger.schemas import HISTORY, HISTORY_COLUMNS, HISTORY_KEY, TEXT
 from caseledger.sources import csv_text
-from caseledger.sources.csv_files import read_csv, write_csv
+from caseledger.sources.csv_files import STANDARD_CSV, CsvFormat, read_csv, write_csv
 from caseledger.sources.history_store import HistoryStore
 from caseledger.sources.snapshots import Draft, SnapshotStore
 from caseledger.sources.tables import read_table
-from caseledger.sources.workspace import new_folder
+from caseledger.sources.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -34,10 +34,8 @@ def with_plain_keys(records: DataFrame) -> DataFrame:
 
 def scan_files(files: DataFrame, store: SnapshotStore) -> DataFrame:
     """The text records of the accepted files. The others are published as ``rejected_files``."""
-    checked = csv_text.check_files(files)
     with store.publishing() as draft:
-        draft.write("rejected_files", csv_text.rejected_files(checked))
-    return csv_text.read_records(checked).drop("raw_record")
+        return csv_text.read_records(_set_rejected_aside(files, draft))
 
 
 def type_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -50,8 +48,7 @@ def type_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     unreadable = {name: f"{name} IS NOT NULL AND typed.{name} IS NULL" for name in HISTORY_COLUMNS}
     unreadable["id_tramitacao"] = "typed.id_tramitacao IS NULL"
     values = ", ".join(f"{value} AS {name}" for name, value in typed.items())
-    # Exploding one element keeps the optimizer from repeating the parsing inside the filters below.
-    judged = records.selectExpr("*", f"explode(array(struct({values}))) AS typed").selectExpr(
+    judged = records.selectExpr("*", f"{computed_once(f'struct({values})')} AS typed").selectExpr(
         "*", f"{names_where(unreadable)} AS bad_columns"
     )
     return (
@@ -63,25 +60,51 @@ def type_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 def import_files(files: DataFrame, store: SnapshotStore) -> DataFrame:
     """Publish the typed ``records``, the ``quarantine`` and the ``rejected_files`` together."""
     with store.publishing() as draft:
-        return draft.write("records", _set_unreadable_aside(files, draft))
+        records = csv_text.read_records(_set_rejected_aside(files, draft))
+        return draft.write("records", _set_unreadable_aside(records, draft))
 
 
 def adopt_files(files: DataFrame, store: HistoryStore) -> MergeCounts:
-    """Merge CSV history into the typed history, newer files winning: the way to move over from CSV.
+    """Merge CSV downloads into the typed history, newer files winning.
 
     What cannot be read is kept in the same snapshot, as ``quarantine`` and ``rejected_files``.
     """
     with store.snapshots.publishing() as draft:
-        newest = keep_first(_set_unreadable_aside(files, draft), order=NEWEST_FILE_FIRST)
-        return store.write_merge(
-            draft, newest.drop("file_id", "record_no"), store.as_of(draft.parent)
-        )
+        return _adopt(csv_text.read_records(_set_rejected_aside(files, draft)), store, draft)
+
+
+def adopt_history_file(
+    path: str, store: HistoryStore, csv_format: CsvFormat = STANDARD_CSV
+) -> MergeCounts:
+    """Merge a history that was kept as one CSV file, of any size, into the typed history.
 
+    The file is streamed once, in order, which numbers its records; a key's first record wins.
+    """
+    lines = read_csv(store.snapshots.spark, path, csv_format=csv_format)
+    if len(lines.inputFiles()) != 1 or not set(HISTORY_KEY) <= set(lines.columns):
+        raise ValueError(f"{path} is not one CSV file with the columns {HISTORY_KEY}")
+    records = lines.selectExpr(
+        "0L AS file_id",
+        "monotonically_increasing_id() + 1 AS record_no",
+        *(name if name in lines.columns else f"STRING(NULL) AS {name}" for name in HISTORY_COLUMNS),
+    )
+    with store.snapshots.publishing() as draft:
+        return _adopt(materialize(records), store, draft)
 
-def _set_unreadable_aside(files: DataFrame, draft: Draft) -> DataFrame:
-    checked = csv_text.check_files(files)
-    typed, quarantined = type_records(csv_text.read_records(checked))
+
+def _adopt(records: DataFrame, store: HistoryStore, draft: Draft) -> MergeCounts:
+    newest = keep_first(_set_unreadable_aside(records, draft), order=NEWEST_FILE_FIRST)
+    return store.write_merge(draft, newest.drop("file_id", "record_no"), store.as_of(draft.parent))
+
+
+def _set_rejected_aside(files: DataFrame, draft: Draft) -> DataFrame:
+    checked = materialize(csv_text.check_files(files))
     draft.write("rejected_files", csv_text.rejected_files(checked))
+    return checked
+
+
+def _set_unreadable_aside(records: DataFrame, draft: Draft) -> DataFrame:
+    typed, quarantined = type_records(records)
     draft.write("quarantine", quarantined)
     return typed
 
@@ -102,15 +125,14 @@ def consolidate_files(files: DataFrame, store: SnapshotStore) -> DataFrame:
 
     Each key's row is its first record in the newest file that has it. Values stay text.
     """
-    checked = csv_text.check_files(files)
-    extras = extra_columns(checked)
-    columns = [*HISTORY_COLUMNS, *extras]
-    records = with_plain_keys(csv_text.read_records(checked, extras).drop("raw_record"))
-    kept = keep_first(records, order=NEWEST_FILE_FIRST, n_copies="count(*)", n_fresh="count(*)")
     observation = Observation()
-    history = observe_counts(kept, observation).drop("file_id", "record_no").toDF(*columns)
     with store.publishing() as draft:
-        draft.write("rejected_files", csv_text.rejected_files(checked))
+        checked = _set_rejected_aside(files, draft)
+        extras = extra_columns(checked)
+        columns = [*HISTORY_COLUMNS, *extras]
+        records = with_plain_keys(csv_text.read_records(checked, extras))
+        kept = keep_first(records, order=NEWEST_FILE_FIRST, n_copies="count(*)", n_fresh="count(*)")
+        history = observe_counts(kept, observation).drop("file_id", "record_no").toDF(*columns)
         write_csv(history, draft.path_of("csv"))
         counts = MergeCounts(**observation.get)
         draft.facts.update(asdict(counts))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caseledger import defaults
 from caseledger.operators import changes as feed
 from caseledger.operators import rollup
-from caseledger.operators.frames import aggregate, stack
+from caseledger.operators.frames import aggregate
 from caseledger.operators.history import CONTENT
 from caseledger.schemas import HISTORY_KEY
 from caseledger.scope import ExtractScope
@@ -22,19 +22,10 @@ def delta_of(source: Source, changes: DataFrame, scope: ExtractScope) -> DataFra
     """
     latest = materialize(feed.latest_changes(changes))
     touched = materialize(feed.touched_groups(source.activities, latest, scope))
-    existing = source.activities.join(
-        latest.selectExpr("id_tramitacao", "true AS is_replaced"), "id_tramitacao", "left"
-    )
-    versions = stack(
-        [
-            existing.selectExpr("*", "IF(is_replaced, array('old'), array('old', 'new')) AS sides"),
-            feed.new_versions(latest).selectExpr("*", "array('new') AS sides"),
-        ]
-    )
-    affected = feed.activities_in_groups(versions, touched, scope)
-    summaries = rollup.summarize(
-        affected.selectExpr("*", "explode(sides) AS side"), [*rollup.GROUP_KEY, "side"]
+    members = feed.members_of(touched, source.activities, latest, scope).selectExpr(
+        "*", "stack(2, 'old', is_old, 'new', is_new) AS (side, is_present)"
     )
+    summaries = rollup.summarize(members.where("is_present"), [*rollup.GROUP_KEY, "side"])
     chosen = rollup.of_work_groups(summaries, source.cases, scope)
     pairs = aggregate(
         rollup.history_rows(chosen, source, "side"),

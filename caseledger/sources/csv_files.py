@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from caseledger.functions.sql import literal
-from caseledger.operators.sanitize import flatten
+from caseledger.operators.sanitize import CONTAINERS_AS_TEXT, ZONED_AS_UTC, apply_by_type
 from caseledger.schemas import TEXT, schema_of
 from caseledger.session import setting
 
@@ -46,8 +46,9 @@ def write_csv(
     """Write a table into a new folder as CSV files, each with a header."""
     # Spark otherwise refuses headers whose names differ only in case.
     with setting(table.sparkSession, "spark.sql.caseSensitive", "true"):
-        flatten(table).write.options(
+        apply_by_type(table, {**ZONED_AS_UTC, **CONTAINERS_AS_TEXT}).write.options(
             **csv_format.options(),
+            timestampNTZFormat="yyyy-MM-dd HH:mm:ss",
             emptyValue="",
             lineSep="\n",
             ignoreLeadingWhiteSpace=False,

@@ -2,7 +2,7 @@
 
 Spark's CSV reader assumes one layout for all files and guesses its way past broken quoting. Here
 each file is read by its own header, and a damaged file is rejected whole with a verdict. All of it
-is built-in regular expressions; their quantifiers are possessive, so they take linear time and no
+is built-in expressions. The patterns' quantifiers are possessive, so they take linear time and no
 stack however long a field is.
 """
 
@@ -10,48 +10,47 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from caseledger.functions.sql import literal, literals
+from caseledger.functions.sql import computed_once, literal, literals
 from caseledger.schemas import HISTORY_COLUMNS, HISTORY_KEY
 
-_FIELD = r'(?:(?:"[^"]*+")++|[^",\r\n]*+)'
-_WELL_FORMED = literal(rf"\A(?:{_FIELD}(?:,|\r?\n))*+{_FIELD}\z")
-_BLANK = literal(r"\A(?:\r?\n)*+\z")
-_RECORD = literal(r'(?:"[^"]*+"|[^"\r\n]++)++')
+# Any text, but a CR only before LF and quotes only around whole fields.
+_WELL_FORMED = literal(r'\A(?:[^"\r]++|\r\n|(?<![^,\n])(?:"[^"]*+")++(?![^,\r\n]))*+\z')
+_RECORD = literal(r'(?:[^"\r\n]++|"[^"]*+")++')
 _VALUE_AND_COMMA = literal(r'"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?,')
-_VALUES = literal(r'"[^"]*+"|[^",\n]++')
 
 IS_ACCEPTED = "(verdict = 'ok')"
 
 
-def _fields(record: str) -> str:
-    """A record's fields, without their outer quotes and with inner quotes still doubled."""
-    return f"regexp_extract_all({record} || ',', {_VALUE_AND_COMMA}, 1)"
-
-
-def _unescaped(field: str) -> str:
-    return f"""replace({field}, '""', '"')"""
-
-
 def check_files(files: DataFrame) -> DataFrame:
-    """Add each file's ``text`` without byte order mark, its ``header`` and its ``verdict``.
+    """Each file's ``verdict`` and either its ``header`` and ``records`` or, if rejected, ``content``.
 
     The verdict is the first that applies of ``empty``, ``bad_syntax``, ``missing_key`` (the header
     lacks part of the history key) and ``long_record`` (more fields than names), or else ``ok``.
     """
-    header = _fields(f"regexp_extract(text, {_RECORD}, 0)")
-    separators = f"regexp_replace(text, {_VALUES}, '')"
+    text = r"IF(startswith(content, '\uFEFF'), substr(content, 2), coalesce(content, ''))"
+    quoted_fields = f"regexp_extract_all(line || ',', {_VALUE_AND_COMMA}, 1)"
+    fields = f"""IF(contains(line, '"'),
+        transform({quoted_fields}, field -> replace(field, '""', '"')),
+        split(line, ','))"""
+    lines = f"transform(regexp_extract_all(text, {_RECORD}, 0), line -> {fields})"
     verdict = f"""CASE
-        WHEN text IS NULL OR text RLIKE {_BLANK} THEN 'empty'
-        WHEN text NOT RLIKE {_WELL_FORMED} THEN 'bad_syntax'
-        WHEN size(array_except(array({literals(HISTORY_KEY)}), header)) > 0 THEN 'missing_key'
-        WHEN contains({separators}, repeat(',', size(header))) THEN 'long_record'
+        WHEN lines IS NULL THEN 'bad_syntax'
+        WHEN size(lines) = 0 THEN 'empty'
+        WHEN size(array_except(array({literals(HISTORY_KEY)}), lines[0])) > 0 THEN 'missing_key'
+        WHEN exists(lines, line -> size(line) > size(lines[0])) THEN 'long_record'
         ELSE 'ok' END"""
     return (
-        files.selectExpr(
-            "*", r"IF(startswith(content, '\uFEFF'), substr(content, 2), content) AS text"
-        )
-        .selectExpr("*", f"transform({header}, name -> {_unescaped('name')}) AS header")
+        files.selectExpr("*", f"{text} AS text")
+        .selectExpr("*", f"{computed_once(f'IF(text RLIKE {_WELL_FORMED}, {lines}, NULL)')} AS lines")
         .selectExpr("*", f"{verdict} AS verdict")
+        .selectExpr(
+            "file_id",
+            "file_name",
+            "verdict",
+            f"IF({IS_ACCEPTED}, lines[0], NULL) AS header",
+            f"IF({IS_ACCEPTED}, slice(lines, 2, size(lines)), NULL) AS records",
+            f"IF({IS_ACCEPTED}, NULL, content) AS content",
+        )
     )
 
 
@@ -65,41 +64,35 @@ def rejected_files(checked: DataFrame) -> DataFrame:
 def read_records(checked: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
     """One row per data record of the accepted files, as untrimmed text.
 
-    The columns are ``file_id``, ``record_no``, the history's, ``extra_0`` and so on for the
-    ``extra_columns``, and the record as it was written, ``raw_record``. An empty field, a field
-    missing from a short record and a column missing from the header are null.
+    The columns are ``file_id``, ``record_no``, the history's, and ``extra_0`` and so on for the
+    ``extra_columns``. An empty field, a field missing from a short record and a column missing from
+    the header are null.
     """
     columns = {name: name for name in HISTORY_COLUMNS}
     columns |= {f"extra_{index}": name for index, name in enumerate(extra_columns)}
-    places = (f"INT(array_position(header, {literal(name)})) - 1" for name in columns.values())
-    values = (
-        f"nullif({_unescaped(f'get(fields, places[{index}])')}, '') AS {column}"
-        for index, column in enumerate(columns)
-    )
-    records = f"IF({IS_ACCEPTED}, regexp_extract_all(text, {_RECORD}, 0), NULL)"
+    names = f"array({literals(columns.values())})"
+    places = f"transform({names}, name -> INT(array_position(header, name)) - 1)"
+    values = "transform(places, place -> IF(get(fields, place) = '', NULL, get(fields, place)))"
     return (
-        checked.selectExpr("*", f"array({', '.join(places)}) AS places")
-        .selectExpr("file_id", "places", f"posexplode({records}) AS (record_no, raw_record)")
-        .where("record_no > 0")
-        .selectExpr("*", f"{_fields('raw_record')} AS fields")
-        .selectExpr("file_id", "BIGINT(record_no) AS record_no", *values, "raw_record")
+        checked.selectExpr("*", f"{places} AS places")
+        .selectExpr("file_id", "places", "posexplode(records) AS (position, fields)")
+        .selectExpr("*", f"{values} AS values")
+        .selectExpr(
+            "file_id",
+            "position + 1L AS record_no",
+            *(f"get(values, {index}) AS {column}" for index, column in enumerate(columns)),
+        )
     )
 
 
 def describe_files(checked: DataFrame) -> DataFrame:
     """Per checked file: its verdict and, if accepted, its size and how its columns differ."""
     expected = f"array({literals(HISTORY_COLUMNS)})"
-    widths = f"transform(regexp_extract_all(text, {_RECORD}, 0), line -> size({_fields('line')}))"
     return checked.selectExpr(
         "file_id",
         "verdict",
-        f"IF({IS_ACCEPTED}, header, NULL) AS names",
-        f"IF({IS_ACCEPTED}, {widths}, NULL) AS widths",
-    ).selectExpr(
-        "file_id",
-        "verdict",
-        "array_size(widths) - 1L AS n_records",
-        "CAST(array_size(filter(widths, width -> width < size(names))) AS BIGINT) AS n_short",
-        f"array_except({expected}, names) AS missing_columns",
-        f"filter(names, name -> NOT array_contains({expected}, name)) AS extra_columns",
+        "BIGINT(array_size(records)) AS n_records",
+        "BIGINT(array_size(filter(records, fields -> size(fields) < size(header)))) AS n_short",
+        f"array_except({expected}, header) AS missing_columns",
+        f"filter(header, name -> NOT array_contains({expected}, name)) AS extra_columns",
     )

@@ -1,5 +1,7 @@
 """Small file operations on any file system that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -7,22 +9,29 @@ class FileSystem:
     """The Hadoop file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self.path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         configuration = spark.sparkContext._jsc.hadoopConfiguration()
-        self._hadoop = self._path(location).getFileSystem(configuration)
+        self.hadoop = self.path(location).getFileSystem(configuration)
 
     def exists(self, path: str) -> bool:
-        return self._hadoop.exists(self._path(path))
+        """Whether there is a file or folder at a path."""
+        return self.hadoop.exists(self.path(path))
 
     def names_in(self, folder: str) -> list[str]:
         """The sorted names of a folder's entries; none if it does not exist."""
         if not self.exists(folder):
             return []
-        entries = self._hadoop.listStatus(self._path(folder))
-        return sorted(entry.getPath().getName() for entry in entries)
+        entries = self.hadoop.listStatus(self.path(folder))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        # One text crosses from the JVM far faster than thousands of entries one by one.
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        prefix = f"{self.hadoop.makeQualified(self.path(folder))}/"
+        return sorted(listing.removeprefix(prefix).split(f",{prefix}")) if listing else []
 
     def read_text(self, path: str) -> str:
-        stream = self._hadoop.open(self._path(path))
+        """The content of a small UTF-8 file."""
+        stream = self.hadoop.open(self.path(path))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -30,19 +39,28 @@ class FileSystem:
 
     def write_text(self, path: str, text: str) -> None:
         """Write a new file, which appears with all of its content or not at all."""
-        pending = self._path(f"{path}.pending")
-        stream = self._hadoop.create(pending)
+        pending = self.path(f"{path}.pending")
+        stream = self.hadoop.create(pending)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._hadoop.rename(pending, self._path(path)):
+        if not self.hadoop.rename(pending, self.path(path)):
             raise OSError(f"could not create {path}")
 
-    def remove(self, folder: str) -> None:
-        """Remove a folder. Only for folders that the caller made itself in this run."""
-        self._hadoop.delete(self._path(folder), True)
 
-    def remove_at_exit(self, folder: str) -> None:
-        """Like ``remove``, once the application ends."""
-        self._hadoop.deleteOnExit(self._path(folder))
+class OwnFolder:
+    """A new folder under a random name. Such folders are all that the library ever removes."""
+
+    def __init__(self, files: FileSystem, parent: str, prefix: str) -> None:
+        self._files = files
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
+
+    def remove(self) -> None:
+        """Remove the folder with whatever this run wrote into it."""
+        self._files.hadoop.delete(self._files.path(self.path), True)
+
+    def remove_at_exit(self) -> None:
+        """Remove the folder, which must exist by now, when the application ends."""
+        self._files.hadoop.deleteOnExit(self._files.path(self.path))

@@ -8,21 +8,21 @@ A store has one writer at a time.
 
 import json
 import re
-import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from caseledger.functions.sql import quoted
-from caseledger.sources.files import FileSystem
+from caseledger.sources.files import FileSystem, OwnFolder
 
 MANIFEST = "_PUBLISHED.json"
 WITHDRAWAL = "_WITHDRAWN"
-_SNAPSHOT_NAME = re.compile(r"snapshot-(\d{10})-[0-9a-f]{8}")
+_SNAPSHOT_NAME = re.compile(r"snapshot-(\d{10})-[0-9a-f]{32}")
 
 
 class PublishConflictError(RuntimeError):
@@ -66,14 +66,24 @@ class Draft(Snapshot):
     """A snapshot being written. Its writer can read it, and nobody else until it is published."""
 
     parent: Snapshot | None
+    folder: OwnFolder
 
     def write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write a table, in one folder per value of ``partition_by``, and return it as stored."""
-        return self._write_part(table, rows, [], partition_by)
+        rows.write.parquet(self.path_of(table), partitionBy=partition_by)
+        return self._register(table, rows.schema, [], table)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table without copying those it has, and return the added rows as stored."""
-        return self._write_part(table, rows, self.parts_of(table))
+        rows.write.parquet(self.path_of(table))
+        return self._register(table, rows.schema, self.parts_of(table), table)
+
+    def compact(self, table: str, count: int, reduce: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace a table's newest ``count`` parts by one that holds their reduced rows."""
+        parts, entry = self.parts_of(table), f"{table}-compacted"
+        rows = reduce(self._read_parts(table, parts[-count:]))
+        rows.write.parquet(self.path_of(entry))
+        self._register(table, rows.schema, parts[:-count], entry)
 
     def publish(self) -> None:
         """Make everything in the draft visible at once."""
@@ -82,12 +92,9 @@ class Draft(Snapshot):
         manifest = json.dumps({"facts": self.facts, "tables": self.tables})
         self.store.files.write_text(self.path_of(MANIFEST), manifest)
 
-    def _write_part(
-        self, table: str, rows: DataFrame, earlier: list[str], partition_by: str | None = None
-    ) -> DataFrame:
-        rows.write.parquet(self.path_of(table), partitionBy=partition_by)
-        part = f"{self.name}/{table}"
-        self.tables[table] = {"schema": rows.schema.jsonValue(), "parts": [*earlier, part]}
+    def _register(self, table: str, schema: StructType, kept: list[str], entry: str) -> DataFrame:
+        part = f"{self.name}/{entry}"
+        self.tables[table] = {"schema": schema.jsonValue(), "parts": [*kept, part]}
         return self._read_parts(table, [part])
 
 
@@ -128,7 +135,8 @@ class SnapshotStore:
         names, parent = self._names(), self.current()
         number = int(_SNAPSHOT_NAME.fullmatch(names[-1])[1]) + 1 if names else 1
         tables = dict(parent.tables) if parent and keep_tables else {}
-        return Draft(self, f"snapshot-{number:010d}-{uuid.uuid4().hex[:8]}", tables, {}, parent)
+        folder = OwnFolder(self.files, self.folder, f"snapshot-{number:010d}")
+        return Draft(self, folder.name, tables, {}, parent, folder)
 
     @contextmanager
     def publishing(self, *, keep_tables: bool = False) -> Iterator[Draft]:
@@ -139,7 +147,7 @@ class SnapshotStore:
             draft.publish()
         except Exception:
             if not self.files.exists(draft.path_of(MANIFEST)):
-                self.files.remove(f"{self.folder}/{draft.name}")
+                draft.folder.remove()
             raise
 
     def withdraw(self, reason: str) -> Snapshot | None:
@@ -147,6 +155,16 @@ class SnapshotStore:
         self.files.write_text(self.require_current().path_of(WITHDRAWAL), reason)
         return self.current()
 
+    def expired(self, keep: int) -> list[str]:
+        """The older folders that the newest ``keep`` snapshots do not need. They are not removed."""
+        if keep < 1:
+            raise ValueError("the current snapshot must be kept")
+        kept = list(islice(self.published(), keep))
+        parts = (part for s in kept for table in s.tables for part in s.parts_of(table))
+        needed = {part.partition("/")[0] for part in parts}
+        older = (name for name in self._names() if kept and name < kept[-1].name)
+        return [f"{self.folder}/{name}" for name in older if name not in needed]
+
     def _names(self) -> list[str]:
         """All snapshot folders. Anything else there may be data that must not pass for "empty"."""
         names = [n for n in self.files.names_in(self.folder) if not n.startswith((".", "_"))]

@@ -2,13 +2,12 @@
 
 import re
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseledger.sources.files import FileSystem
+from caseledger.sources.files import FileSystem, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -27,17 +26,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/caseledger/{purpose}-{uuid.uuid4().hex}"
+    return _own_folder(spark, purpose).path
 
 
 @contextmanager
 def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A ``new_folder`` that is removed when the block ends, however it ends."""
-    folder = new_folder(spark, purpose)
+    folder = _own_folder(spark, purpose)
     try:
-        yield folder
+        yield folder.path
     finally:
-        FileSystem(spark, folder).remove(folder)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -45,9 +44,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a cache, the copy survives the loss of executors, cuts the lineage and has a known size.
     """
-    folder = new_folder(rows.sparkSession, "intermediate")
-    copy = _copy_to(rows, folder)
-    FileSystem(rows.sparkSession, folder).remove_at_exit(folder)
+    folder = _own_folder(rows.sparkSession, "intermediate")
+    copy = _copy_to(rows, folder.path)
+    folder.remove_at_exit()
     return copy
 
 
@@ -58,6 +57,11 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield _copy_to(rows, folder)
 
 
+def _own_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    parent = f"{shared_folder(spark)}/caseledger"
+    return OwnFolder(FileSystem(spark, parent), parent, purpose)
+
+
 def _copy_to(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from caseledger.functions import text, times
-from caseledger.operators.sanitize import CONTAINERS_AS_TEXT, TIMES_AS_TEXT, Rules, apply_by_type
+from caseledger.operators.sanitize import (
+    CONTAINERS_AS_TEXT,
+    TIMES_AS_TEXT,
+    ZONED_AS_UTC,
+    Rules,
+    apply_by_type,
+)
 from caseledger.sources.tables import read_table
 
 
@@ -27,8 +33,7 @@ def normalize_newlines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strip_timezone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the attachments' zoned times as wall-clock times in UTC."""
-    rules = {T.TimestampType: times.utc_wall_clock}
-    return _effect_of(rules, read_table(spark, data_dir, "activity_attachments"))
+    return _effect_of(ZONED_AS_UTC, read_table(spark, data_dir, "activity_attachments"))
 
 
 def null_pre_1900(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from caseledger.schemas import HISTORY_COLUMNS, HISTORY_KEY
 from caseledger.sources import csv_text
 from caseledger.sources.snapshots import Draft
 from caseledger.sources.tables import read_table, stream_table
-from caseledger.sources.workspace import new_folder
+from caseledger.sources.workspace import materialized, new_folder
 from caseledger.streaming.job import StreamJob
 
 
@@ -55,9 +55,9 @@ class CsvIngest(StreamJob):
     folds = {"keys": _newest_file_wins}
 
     def absorb(self, batch: DataFrame, draft: Draft) -> None:
-        checked = csv_text.check_files(batch)
-        draft.append("rejected_files", csv_text.rejected_files(checked))
-        records = draft.append("records", csv_text.read_records(checked).drop("raw_record"))
+        with materialized(csv_text.check_files(batch)) as checked:
+            draft.append("rejected_files", csv_text.rejected_files(checked))
+            records = draft.append("records", csv_text.read_records(checked))
         states = with_plain_keys(records).selectExpr(
             *HISTORY_KEY, "file_id", "record_no", "situacao", "texto"
         )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caseledger import defaults
 from caseledger.operators import changes as feed
 from caseledger.operators import rollup
+from caseledger.operators.frames import stack
 from caseledger.operators.lookups import within_bounds
 from caseledger.operators.merge import descending, keep_first
 from caseledger.schemas import HISTORY_COLUMNS
@@ -75,19 +76,14 @@ class HistoryFromChanges(_HistoryJob):
         return {"history": self._rows_of(summaries).selectExpr("*", "-1L AS batch_id")}
 
     def absorb(self, batch: DataFrame, draft: Draft) -> None:
-        before = self._activities(draft)
         arrived = draft.append("changes", feed.latest_changes(batch))
-        nearby = within_bounds(before, arrived, "id_tramitacao")
-        with materialized(feed.touched_groups(nearby, arrived, self.scope)) as touched:
-            members = feed.activities_in_groups(self._activities(draft), touched, self.scope)
-            rows = self._rows_of(rollup.summarize(members))
+        log = self.source.activities
+        versions = within_bounds(stack([log, draft.read("changes")]), arrived, "id_tramitacao")
+        with materialized(feed.touched_groups(versions, arrived, self.scope)) as touched:
+            members = feed.members_of(touched, log, self.table("changes", draft), self.scope)
+            rows = self._rows_of(rollup.summarize(members.where("is_new")))
             self._append_rows(draft, touched.join(rows, list(rollup.GROUP_KEY), "left"))
 
-    def _activities(self, draft: Draft) -> DataFrame:
-        if not draft.parts_of("changes"):
-            return self.source.activities
-        return feed.apply_latest(self.source.activities, self.table("changes", draft))
-
 
 def stream_monthly_history(
     spark: SparkSession,

@@ -19,17 +19,21 @@ class StreamJob(ABC):
     """A stream whose tables and checkpoint live in one shared folder.
 
     A batch appends only its own contribution to each table, so its cost follows its size. A table's
-    entry in ``folds`` reduces the contributions to the table's present rows. That happens on
-    reading, and for good once a table has ``max_parts`` contributions.
+    entry in ``folds`` reduces any contributions to one, and gives the table's rows on reading.
+
+    Every ``fan_in`` contributions are compacted into one, every ``fan_in`` of those again, and so
+    on. Both the parts of a table and the rewrites of a row thus grow only logarithmically.
     """
 
     folds: Mapping[str, Fold] = {}
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str, max_parts: int = 32) -> None:
+    def __init__(self, spark: SparkSession, folder: str, fan_in: int = 16) -> None:
+        if fan_in < 2:
+            raise ValueError("compacting takes at least two parts")
         self.store = SnapshotStore(spark, f"{folder}/tables")
         self.checkpoint = f"{folder}/checkpoint"
-        self.max_parts = max_parts
+        self.fan_in = fan_in
 
     def initial_tables(self) -> Mapping[str, DataFrame]:
         """The tables before any input, already folded."""
@@ -41,7 +45,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def absorb(self, batch: DataFrame, draft: Draft) -> None:
-        """Append a batch's contributions, each already folded, to the next snapshot."""
+        """Append to each table of the next snapshot the batch's contribution, already folded."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -93,12 +97,13 @@ class StreamJob(ABC):
         with self.store.publishing(keep_tables=True) as draft:
             draft.facts["batch_id"] = batch_id
             self.absorb(batch, draft)
-        self._compact(draft)
-
-    def _compact(self, snapshot: Snapshot) -> None:
-        crowded = [name for name in self.folds if len(snapshot.parts_of(name)) >= self.max_parts]
-        if crowded:
-            with self.store.publishing(keep_tables=True) as draft:
-                draft.facts.update(snapshot.facts)
-                for name in crowded:
-                    draft.write(name, self.table(name, snapshot))
+            self._compact(draft, n_batches=batch_id + 1)
+
+    def _compact(self, draft: Draft, n_batches: int) -> None:
+        n_parts = 1
+        while n_batches % self.fan_in == 0:
+            n_batches //= self.fan_in
+            n_parts += self.fan_in - 1
+        if n_parts > 1:
+            for name in draft.tables:
+                draft.compact(name, n_parts, self.folds.get(name, lambda rows: rows))

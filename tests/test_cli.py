@@ -34,7 +34,7 @@ def test_adopt_refresh_and_withdraw(spark, run, tmp_path):
     def notes():
         return rows_of(HistoryStore(spark, output).read().select("id_tramitacao", "texto"))
 
-    run(f"adopt --csv {tmp_path} --output {output}")
+    run(f"adopt --downloads {tmp_path} --output {output}")
     assert notes() == [(1, "newer"), (9, "old")]
 
     counts = run(f"refresh --tables {tables} --work-groups 10 20 --today 2025-04-09 --output {output}")
@@ -66,3 +66,12 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     main(["list"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert listed.keys() == named_queries().keys()
+
+
+def test_a_history_file_is_adopted_with_float_ids_repaired(spark, run, tmp_path):
+    lines = ["texto;id_workflow_instancia;id_tramitacao", '"a\nb";100.0;1', "again;100;1", "x;;NA"]
+    (tmp_path / "old.csv").write_text("\n".join(lines))
+    run(f"adopt --file {tmp_path}/old.csv --separator ; --output {tmp_path}/history")
+    snapshot = HistoryStore(spark, tmp_path / "history").snapshots.current()
+    assert rows_of(snapshot.read("history").select("id_workflow_instancia", "texto")) == [(100, "a\nb")]
+    assert rows_of(snapshot.read("quarantine").select("record_no", "texto")) == [(3, "x")]

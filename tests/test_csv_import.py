@@ -95,9 +95,9 @@ def test_import_types_or_quarantines_every_record(spark, data_dir, tmp_path):
     judged = [(f, n, *read_typed(record)) for f, n, record in plain_csv.numbered_records(data_dir)]
     imported = csv_import.import_legacy_history(spark, data_dir, str(tmp_path))
     assert rows_of(imported) == in_order((f, n, *v.values()) for f, n, v, bad in judged if not bad)
-    quarantine = SnapshotStore(spark, tmp_path).read("quarantine").where("raw_record != ''")
-    assert rows_of(quarantine.select("file_id", "record_no", "bad_columns")) == in_order(
-        (f, n, bad) for f, n, _, bad in judged if bad
+    texts = {(f, n): record for f, n, record in plain_csv.numbered_records(data_dir)}
+    assert rows_of(SnapshotStore(spark, tmp_path).read("quarantine")) == in_order(
+        (f, n, *map(texts[f, n].get, HISTORY_COLUMNS), bad) for f, n, _, bad in judged if bad
     )
 
 

@@ -80,3 +80,14 @@ def test_intermediate_copies_lie_in_the_shared_folder_and_are_removed(spark):
         [folder] = {Path(file.removeprefix("file:")).parent.resolve() for file in copy.inputFiles()}
         assert folder.is_relative_to(shared_folder(spark).removeprefix("file:"))
     assert not folder.exists()
+
+
+def test_a_folder_expires_only_when_no_kept_snapshot_reads_from_it(spark, store):
+    publish(store, 1)
+    publish(store, 2)
+    with store.publishing(keep_tables=True) as draft:
+        draft.append("numbers", spark.range(3))
+    store.draft().write("numbers", spark.range(4))
+    first, *_ = sorted(Path(store.folder).iterdir())
+    assert store.expired(keep=1) == [str(first)]
+    assert store.expired(keep=3) == []

@@ -40,7 +40,7 @@ def job_and_input(name: str, spark, data_dir: str, folder: Path):
         "stream_first_response": (FirstResponses, [spark], "tramitacao"),
         "stream_case_sessions": (CaseSessions, [spark], "tramitacao"),
     }[name]
-    return kind(*arguments, str(folder / "job"), max_parts=3), table
+    return kind(*arguments, str(folder / "job"), fan_in=2), table
 
 
 def deliver(spark, folder: Path, table: str, rows: list[dict]):
@@ -52,15 +52,15 @@ def deliver(spark, folder: Path, table: str, rows: list[dict]):
 
 
 def run_with_interruptions(name: str, spark, data_dir: str, folder: Path):
-    """Feed a job four shuffled files, crashing it once before and once after a publication."""
+    """Feed a job five shuffled files, crashing it once before and once after a publication."""
     job, table = job_and_input(name, spark, data_dir, folder)
     rows = read_rows(data_dir, table)
     random.Random(4).shuffle(rows)
-    job.catch_up(deliver(spark, folder, table, rows[0::4]))
+    job.catch_up(deliver(spark, folder, table, rows[0::5]))
 
-    for part, step in ((1, "absorb"), (2, "_compact")):
+    for part, step in ((1, "absorb"), (2, "_publish_batch")):
         job, _ = job_and_input(name, spark, data_dir, folder)
-        stream = deliver(spark, folder, table, rows[part::4])
+        stream = deliver(spark, folder, table, rows[part::5])
 
         def crash_after(*arguments, work=getattr(job, step)):
             work(*arguments)
@@ -71,7 +71,8 @@ def run_with_interruptions(name: str, spark, data_dir: str, folder: Path):
             job.catch_up(stream)
 
     job, _ = job_and_input(name, spark, data_dir, folder)
-    job.catch_up(deliver(spark, folder, table, rows[3::4]))
+    deliver(spark, folder, table, rows[3::5])
+    job.catch_up(deliver(spark, folder, table, rows[4::5]))
     return job
 
 
@@ -139,3 +140,12 @@ def test_a_job_refuses_to_resume_without_its_checkpoint(spark, tmp_path):
     job.checkpoint = str(tmp_path / "elsewhere")
     with pytest.raises(FileNotFoundError, match="checkpoint"):
         job.catch_up(stream)
+
+
+def test_small_parts_are_compacted_without_rewriting_the_large_ones(spark, tmp_path):
+    for number in range(7):
+        stream = deliver(spark, tmp_path, "tramitacao", [activity(number)])
+    job = CaseSessions(spark, str(tmp_path / "job"), fan_in=2)
+    assert job.catch_up(stream).first().n_activities == 7
+    snapshots = reversed(list(job.store.published()))
+    assert [len(snapshot.parts_of("sessions")) for snapshot in snapshots] == [1, 1, 2, 1, 2, 2, 3]
