@@ -13,7 +13,7 @@ SUSPECT_PERCENT = 80
 
 
 def preview_merge(fresh: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per key of either side, the ``change_kind`` that a merge would make and the changed columns."""
+    """Per key of either side, the ``change_kind`` of a merge and the columns it would change."""
     line = f"struct(line_no, {CONTENT} AS content)"
     sides = stack(
         [

@@ -116,5 +116,5 @@ def history_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a repeatable sample of history rows from every work group and month, to check by hand."""
+    """Draw a repeatable sample of history rows from each work group and month, for an audit."""
     return draw_sample(read_table(spark, data_dir, "stored_history"))

@@ -10,7 +10,8 @@ WITH candidates AS ({{newest_extract}}), sides AS (
 ), compared AS (
     SELECT *, CASE WHEN fresh IS NULL OR kept IS NULL THEN [] ELSE list_filter(
         json_keys(fresh)[2:],
-        lambda name: json_extract_string(fresh, name) IS DISTINCT FROM json_extract_string(kept, name)
+        lambda name:
+            json_extract_string(fresh, name) IS DISTINCT FROM json_extract_string(kept, name)
     ) END AS changed_columns
     FROM pairs
 )

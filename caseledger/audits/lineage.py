@@ -15,7 +15,7 @@ from caseledger.sources.tables import Source, read_source, read_table
 
 
 def trace_activities(source: Source, scope: ExtractScope) -> DataFrame:
-    """Every activity with its ``outcome`` and the ``history_id`` of the row that it feeds, if any."""
+    """Every activity with its ``outcome`` and the ``history_id`` of any row that it feeds."""
     in_workflows = rollup.grouped_activities(source.activities, scope).where("NOT standalone")
     first_principals = rollup.with_principal(rollup.summarize(in_workflows)).selectExpr(
         "ID AS id_workflow_instancia", "id_processo", "posting_month", "principal_id"
@@ -49,13 +49,13 @@ def trace_activities(source: Source, scope: ExtractScope) -> DataFrame:
 
 
 def find_orphans(source: Source, scope: ExtractScope) -> DataFrame:
-    """The groups with sub-events and no principal, and the workflow's latest earlier history row."""
+    """The groups with sub-events and no principal, and their workflow's last earlier row."""
     # A workflow has one summary per month of the range at most, so this window is small.
-    earlier_row = "last(principal_id, true) OVER (PARTITION BY ID, id_processo ORDER BY posting_month)"
+    so_far = "OVER (PARTITION BY ID, id_processo ORDER BY posting_month)"
     return (
         rollup.group_summaries(source, scope)
         .where("NOT standalone")
-        .selectExpr("*", f"{earlier_row} AS earlier_history_id")
+        .selectExpr("*", f"last(principal_id, true) {so_far} AS earlier_history_id")
         .where("principal_id IS NULL")
         .selectExpr(
             "id_processo",

@@ -53,7 +53,7 @@ def with_failed_rules(source: Source) -> DataFrame:
 
 
 def quarantine_faults(source: Source, store: SnapshotStore) -> DataFrame:
-    """Publish the log split by ``verdict``, passed or quarantined, and count each rule's failures."""
+    """Publish the log split by ``verdict``, passed or quarantined, and count the failures."""
     judged = with_failed_rules(source).selectExpr(
         "*", "IF(size(failed_rules) = 0, 'passed', 'quarantined') AS verdict"
     )
@@ -96,7 +96,7 @@ def find_double_postings(activities: DataFrame, max_gap_seconds: int = 60) -> Da
 
 
 def count_late_changes(changes: DataFrame, choices: Sequence[int] = HELD_DAYS_CHOICES) -> DataFrame:
-    """For each choice of ``held_days``, the changes, activities and months that it comes too soon for.
+    """Per choice of ``held_days``, the later changes and the activities and months they affect.
 
     An activity or month is affected if its oldest change is, so one maximum per thing answers every
     choice without counting distinct values for each.

@@ -146,5 +146,5 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", "run a named query", run=_query)
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--tables", required=True, help="folder with the Parquet tables")
-    query.add_argument("--save", help="new folder for the result; without it the top rows are shown")
+    query.add_argument("--save", help="new folder for the result, which is otherwise shown")
     return parser

@@ -7,21 +7,40 @@ the end as ``to_evento``. Support is counted in traces, so one huge workflow can
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseledger.functions.sql import literal
+from caseledger.functions.events import IS_SUBEVENT
+from caseledger.functions.sql import literal, literals
 from caseledger.mining.traces import TRACE, scan_traces, trace_rows
-from caseledger.operators.frames import aggregate, derive, stack
+from caseledger.operators.frames import aggregate, derive, stack, with_total
 from caseledger.operators.lookups import lookup
 from caseledger.operators.sequences import overall, preceding
 from caseledger.sources.snapshots import SnapshotStore
 from caseledger.sources.tables import read_table
 from caseledger.sources.workspace import materialize, new_folder
 
+_TRACE = ", ".join(TRACE)
 _MOVE = ("from_evento", "to_evento")
 _MOVE_TEXT = "coalesce(from_evento, '(start)') || ' -> ' || coalesce(to_evento, '(end)')"
 
 
+def pool_principals(activities: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Trace rows with the usual principal codes replaced by one choice, ``[A | B | ...]``.
+
+    Principals say what a task is about and sub-events how it proceeds. Dozens of principal codes
+    play the same part, and a model that keeps them apart has too many moves to read. A usual code
+    has ``min_share`` of all uses by traces, so there are at most ``1 / min_share`` of them.
+    """
+    rows = trace_rows(activities)
+    uses = aggregate(rows.where(f"NOT {IS_SUBEVENT}"), ["evento"], n=f"count(DISTINCT {_TRACE})")
+    usual = with_total(uses, "sum(n)").where(f"n >= {literal(min_share)} * total").collect()
+    codes = [row.evento for row in sorted(usual, key=lambda row: (-row.n, row.evento))]
+    if len(codes) < 2:
+        return rows
+    choice = literal(f"[{' | '.join(codes)}]")
+    return derive(rows, evento=f"IF(evento IN ({literals(codes)}), {choice}, evento)")
+
+
 def trace_moves(activities: DataFrame) -> DataFrame:
-    """Each trace's distinct moves: their ``n_steps``, and the activity of the first, ``first_id``."""
+    """Each trace's distinct moves, with their ``n_steps`` and the ``first_id`` at which made."""
     rows = scan_traces(
         trace_rows(activities),
         {"previous": preceding("evento"), "last_id": overall("max", "id_tramitacao")},
@@ -42,7 +61,7 @@ def learn_model(
     into the second, so no usual code is left unconnected. It is a ``loop`` if it mostly returns to
     a code that the trace has had, else a ``choice`` among several ways on, or a plain ``sequence``.
     """
-    is_first_visit = f"first_id = min(first_id) OVER (PARTITION BY {', '.join(TRACE)}, to_evento)"
+    is_first_visit = f"first_id = min(first_id) OVER (PARTITION BY {_TRACE}, to_evento)"
     graph = materialize(
         aggregate(
             moves.selectExpr("*", f"{is_first_visit} AS is_first_visit"),
@@ -51,16 +70,14 @@ def learn_model(
             n_first_visits="count_if(is_first_visit)",
         )
     )
-    all_traces = graph.where("from_evento IS NULL").selectExpr("sum(n_traces)").scalar()
-    rare_codes = (
-        aggregate(graph, ["to_evento AS code"], n_traces="sum(n_first_visits)")
-        .withColumn("all_traces", all_traces)
-        .where(f"n_traces < {literal(min_code_share)} * all_traces")
-    )
+    codes = aggregate(graph, ["to_evento AS code"], n="sum(n_first_visits)")
+    # Every trace reaches the end once, so the greatest count is that of all traces.
+    rare_codes = with_total(codes, "max(n)").where(f"n < {literal(min_code_share)} * total")
     for end in _MOVE:
         graph = graph.join(rare_codes.selectExpr(f"code AS {end}"), end, "left_anti")
     onward = "IF(from_evento = to_evento, 0, n_traces)"
-    is_usual = f"""n_traces >= {literal(min_move_share)} * sum(n_traces) OVER (PARTITION BY from_evento)
+    is_usual = f"""
+        n_traces >= {literal(min_move_share)} * sum(n_traces) OVER (PARTITION BY from_evento)
         OR {onward} = max({onward}) OVER (PARTITION BY from_evento)
         OR n_first_visits = max(n_first_visits) OVER (PARTITION BY to_evento)"""
     construct = """CASE
@@ -115,7 +132,7 @@ def workflow_model_discovery(
 
     Both are published as tables of their own, and returned together under ``row_kind``.
     """
-    moves = materialize(trace_moves(read_table(spark, data_dir, "tramitacao")))
+    moves = materialize(trace_moves(pool_principals(read_table(spark, data_dir, "tramitacao"))))
     with SnapshotStore(spark, output or new_folder(spark, "workflow-model")).publishing() as draft:
         model = draft.write("model", learn_model(moves))
         departures = draft.write("departures", find_departures(moves, model))

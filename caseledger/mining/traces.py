@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseledger.functions.events import IS_SUBEVENT
 from caseledger.functions.times import hours_between, plausible
-from caseledger.operators.frames import aggregate
+from caseledger.operators.frames import aggregate, derive, with_total
 from caseledger.operators.markov import steps_to_end
 from caseledger.operators.percentiles import exact_percentiles
 from caseledger.operators.sequences import Step, following, preceding, scan, sum_before
@@ -17,7 +17,7 @@ TRACE = ("id_workflow_instancia", "id_processo")
 
 
 def trace_rows(activities: DataFrame, needs: str = "evento") -> DataFrame:
-    """The activities in a trace that have a value in ``needs``, with a plausible ``posted`` time."""
+    """The activities in a trace with a value in ``needs``, and their plausible time ``posted``."""
     is_complete = " AND ".join(f"{column} IS NOT NULL" for column in (*TRACE, needs))
     return activities.where(is_complete).selectExpr("*", f"{plausible('data_hora_lan')} AS posted")
 
@@ -44,7 +44,7 @@ def attribute_subevents(activities: DataFrame) -> DataFrame:
 
 
 def count_transitions(activities: DataFrame) -> DataFrame:
-    """Per pair of neighbouring codes: its steps, its share of the first code's and its median gap."""
+    """Per pair of neighbouring codes: its steps, their share and their median gap."""
     steps = (
         scan_traces(trace_rows(activities), {"previous": preceding("struct(evento, posted)")})
         .where("previous IS NOT NULL")
@@ -85,7 +85,7 @@ def count_routes(activities: DataFrame) -> DataFrame:
             example_workflow="min(id_workflow_instancia)",
         )
     )
-    return routes.withColumn("total", routes.selectExpr("sum(n_traces)").scalar()).selectExpr(
+    return with_total(routes, "sum(n_traces)").selectExpr(
         "route", "n_traces", "n_traces / total AS trace_share", "mean_length", "example_workflow"
     )
 
@@ -101,11 +101,11 @@ def count_handovers(activities: DataFrame) -> DataFrame:
         n_traces=f"count(DISTINCT {', '.join(TRACE)})",
     )
     either_way = "PARTITION BY least(from_person, to_person), greatest(from_person, to_person)"
-    return pairs.selectExpr("*", f"sum(n_handovers) OVER ({either_way}) - n_handovers AS n_returned")
+    return derive(pairs, n_returned=f"sum(n_handovers) OVER ({either_way}) - n_handovers")
 
 
 def estimate_remaining_steps(activities: DataFrame) -> DataFrame:
-    """Per code, the activities expected to follow it, taking traces for a first-order Markov chain."""
+    """Per code, the activities expected to follow it, taking traces for a Markov chain."""
     rows = scan_traces(trace_rows(activities), {"successor": following("evento")})
     transitions = aggregate(rows, ["evento AS state", "successor"], n="count(*)")
     return steps_to_end(transitions).selectExpr(

@@ -3,7 +3,8 @@ WITH traces AS (
     FROM ({{coded_traces}}) GROUP BY id_processo, id_workflow_instancia
 ), routes AS (
     SELECT *, list_aggregate(
-        list_filter(codes, lambda code, place: list_position(codes, code) = place), 'string_agg', '>'
+        list_filter(codes, lambda code, place: list_position(codes, code) = place),
+        'string_agg', '>'
     ) AS route
     FROM traces
 )

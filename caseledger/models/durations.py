@@ -36,7 +36,7 @@ def fit_durations(activities: DataFrame, training_end: date) -> AdditiveModel:
 def predict_turnaround(
     activities: DataFrame, cases: DataFrame, training_end: date, today: date
 ) -> DataFrame:
-    """``predicted_hours`` for the postings from ``training_end`` on, beside any ``actual_hours``."""
+    """``predicted_hours`` for the postings from ``training_end`` on, and any ``actual_hours``."""
     posted = with_work_group(activities.where(is_plausible("data_hora_lan")), cases)
     model = fit_durations(posted, training_end)
     is_done = f"cumprido_em >= data_hora_lan AND cumprido_em < {midnight(today)}"

@@ -35,7 +35,7 @@ class AdditiveModel:
 def fit_effects(
     rows: DataFrame, target: str, factors: Sequence[str], prior_rows: int = 10
 ) -> AdditiveModel:
-    """Fit each factor in turn to what the earlier ones leave unexplained, in one pass over ``rows``.
+    """Fit each factor in turn to what the earlier ones leave unexplained, reading ``rows`` once.
 
     An effect is shrunk as if its value had ``prior_rows`` more rows without any, so that rare
     values stay near the mean.

@@ -24,7 +24,9 @@ STOP_WORDS = (
     "outra outro para pela pelas pelo pelos por que seu sob sobre sua uma"
 ).split()
 
-MIN_NOTES_PER_PHRASE = 3
+# A phrase recurs if it is in this many late notes, and in this share of them.
+MIN_NOTES = 3
+MIN_SHARE = 0.005
 
 
 def due_notes(activities: DataFrame, today: date) -> DataFrame:
@@ -41,8 +43,8 @@ def due_notes(activities: DataFrame, today: date) -> DataFrame:
 
 def _with_phrases(notes: DataFrame) -> DataFrame:
     """One row per note and distinct pair of neighbouring content words, or its only such word."""
-    stop_words = f"array({literals(STOP_WORDS)})"
-    words = f"filter({words_of('texto')}, w -> length(w) > 2 AND NOT array_contains({stop_words}, w))"
+    has_content = f"length(word) > 2 AND word NOT IN ({literals(STOP_WORDS)})"
+    words = f"filter({words_of('texto')}, word -> {has_content})"
     pairs = """transform(
         slice(words, 1, greatest(size(words) - 1, 1)),
         (word, place) -> concat_ws(' ', word, get(words, place + 1)))"""
@@ -54,14 +56,14 @@ def _with_phrases(notes: DataFrame) -> DataFrame:
 def find_themes(notes: DataFrame) -> DataFrame:
     """One row per ``theme`` among the late ``due_notes``; null stands for notes without any.
 
-    ``late_rate`` is the share of all notes with the phrase that were late, ``lift`` its ratio to the
-    overall rate and ``z_score`` how far that is from chance. ``example_note`` is the shortest one.
+    ``late_rate`` is the share of all notes with the phrase that were late, ``lift`` its ratio to
+    the overall rate and ``z_score`` how far that is from chance. ``example_note`` is the shortest.
     """
     n_due, n_late = notes.selectExpr("count(*)", "count(days_late)").first()
     overall_rate = literal((n_late + 0.5) / (n_due + 1))
     phrases = materialize(
         aggregate(_with_phrases(notes), ["phrase"], n="count(*)", n_late="count(days_late)")
-        .where(f"n_late >= {MIN_NOTES_PER_PHRASE}")
+        .where(f"n_late >= {literal(max(MIN_NOTES, MIN_SHARE * n_late))}")
         .selectExpr(
             "phrase",
             "n_late / n AS late_rate",
@@ -70,7 +72,9 @@ def find_themes(notes: DataFrame) -> DataFrame:
         )
     )
     late = notes.where("days_late IS NOT NULL")
-    scored = lookup(_with_phrases(late), phrases, ["phrase"], spread_by="id_tramitacao", how="inner")
+    scored = lookup(
+        _with_phrases(late), phrases, ["phrase"], spread_by="id_tramitacao", how="inner"
+    )
     chosen = aggregate(scored, ["id_tramitacao"], best="max(struct(z_score, phrase, late_rate))")
     return aggregate(
         late.join(chosen, "id_tramitacao", "left"),
@@ -80,7 +84,7 @@ def find_themes(notes: DataFrame) -> DataFrame:
         late_rate="max(best.late_rate)",
         lift=f"max(best.late_rate) / {overall_rate}",
         z_score="max(best.z_score)",
-        mean_days_late="avg(days_late)",
+        median_days_late="percentile_approx(days_late, 0.5, 1000)",
         example_note="min(struct(length(texto), texto)).texto",
     )
 

@@ -51,5 +51,6 @@ def work_group_days(cases: DataFrame, start: date, end: date) -> DataFrame:
 
 def daily_series(activities: DataFrame, cases: DataFrame, start: date, end: date) -> DataFrame:
     """``daily_postings`` for every work group and day, with 0 on the quiet ones."""
-    days = stack([daily_postings(activities, cases, start, end), work_group_days(cases, start, end)])
+    busy_days = daily_postings(activities, cases, start, end)
+    days = stack([busy_days, work_group_days(cases, start, end)])
     return aggregate(days, ["grupo_trabalho", "report_day"], n_posted="coalesce(sum(n_posted), 0)")

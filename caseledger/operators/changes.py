@@ -30,7 +30,7 @@ def apply_changes(activities: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def touched_groups(versions: DataFrame, latest: DataFrame, scope: ExtractScope) -> DataFrame:
-    """The keys of the groups that changed activities enter, or held earlier ``versions`` of them."""
+    """The keys of the groups that hold the new or any earlier ``versions`` of changed rows."""
     replaced = versions.join(latest.selectExpr("id_tramitacao"), "id_tramitacao", "left_semi")
     both = stack([replaced, new_versions(latest)])
     return grouped_activities(both, scope).selectExpr(*GROUP_KEY).distinct()

@@ -25,6 +25,11 @@ def aggregate(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> Dat
     return rows.groupBy(*map(F.expr, keys)).agg(*named(aggregates))
 
 
+def with_total(rows: DataFrame, total: str) -> DataFrame:
+    """Add an aggregate over all rows as the column ``total``, without gathering them in a task."""
+    return rows.withColumn("total", rows.selectExpr(total).scalar())
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables. Columns match by name, and one that a table lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)

@@ -48,7 +48,7 @@ def _forms_stars(links: DataFrame) -> bool:
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """``node``, ``weight_in`` and ``score`` for distinct (``source``, ``target``, ``weight``) edges.
+    """``node``, ``weight_in`` and ``score`` for the edges (``source``, ``target``, ``weight``).
 
     Scores start even and sum to 1. A node without outgoing edges spreads its score over all nodes.
     """
@@ -104,4 +104,5 @@ def _flows(
 
 
 def _bonus_row(nodes: DataFrame, score: float) -> DataFrame:
-    return nodes.sparkSession.sql(f"SELECT struct(NULL AS node) AS giver, {literal(score)} AS score")
+    row = f"SELECT struct(NULL AS node) AS giver, {literal(score)} AS score"
+    return nodes.sparkSession.sql(row)

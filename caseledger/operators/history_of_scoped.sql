@@ -32,7 +32,8 @@ SELECT opening.grupo_trabalho AS GrupoTrabalho,
        s.last_posted AS MaiorDataLancamentoSUB, s.last_start AS MaiorContagemSUB,
        s.last_due AS MaiorFatalSUB,
        coalesce(closing.id_pessoa_atribuida, opening.id_pessoa_atribuida) AS IdPessoaAtribuida,
-       coalesce(closing.id_pessoa_solicitante, opening.id_pessoa_solicitante) AS IdPessoaSolicitante,
+       coalesce(closing.id_pessoa_solicitante, opening.id_pessoa_solicitante)
+           AS IdPessoaSolicitante,
        coalesce(closing.id_pessoa_solicitada, opening.id_pessoa_solicitada) AS IdPessoaSolicitada,
        coalesce(closing.cumprido_por, opening.cumprido_por) AS CumpridoPor,
        opening.cumprido_em, opening.texto,

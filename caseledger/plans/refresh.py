@@ -44,7 +44,7 @@ def refresh(
     The extract flows straight into the merge, so there is no temporary copy of it. Given a
     ``run_number``, the fresh rows carry it in the column ``written_by``.
     """
-    log.info("refreshing [%s, %s) for groups %s", scope.range_start, scope.cutoff, scope.work_groups)
+    log.info("refreshing [%s, %s), groups %s", scope.range_start, scope.cutoff, scope.work_groups)
     fresh = fresh_rows(source, scope)
     if run_number is not None:
         fresh = derive(fresh, written_by=literal(run_number))
@@ -64,7 +64,7 @@ def backfill(store: HistoryStore, source: Source, scope: ExtractScope) -> Backfi
 
 
 def monthly_totals(history: DataFrame) -> DataFrame:
-    """Rows, distinct keys and sub-events per ``posting_month``: enough to spot a damaged history."""
+    """Rows, distinct keys and sub-events per ``posting_month``, which reveal any damage."""
     return aggregate(
         history,
         [POSTING_MONTH],
@@ -107,7 +107,7 @@ def refresh_history(
 def refresh_after_stop(
     spark: SparkSession, data_dir: str, scope: ExtractScope = defaults.SCOPE
 ) -> DataFrame:
-    """Show, on a copy of the stored history, that a stopped refresh is invisible and restartable."""
+    """Show on a copy of the stored history that a stopped refresh is invisible and can restart."""
     store = HistoryStore(spark, new_folder(spark, "restart-drill"))
     store.replace(read_table(spark, data_dir, "stored_history"))
     return rehearse_restart(store, read_source(spark, data_dir), scope)
@@ -116,7 +116,7 @@ def refresh_after_stop(
 def refresh_after_changes(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Refresh, apply the change feed and refresh a month later, marking which run wrote each row."""
+    """Refresh, apply the change feed and refresh a month later, marking who wrote each row."""
     stored = read_table(spark, data_dir, "stored_history")
     store = HistoryStore(spark, output or new_folder(spark, "history"), inherited=stored)
     source = read_source(spark, data_dir)

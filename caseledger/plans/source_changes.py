@@ -18,7 +18,7 @@ def delta_of(source: Source, changes: DataFrame, scope: ExtractScope) -> DataFra
     """The history rows that ``changes`` insert, update or delete, under ``change_kind``.
 
     Only groups that a changed activity leaves or enters are summarized, as they were and as they
-    will be, so the shuffles grow with the feed rather than with the log. A delete shows the old row.
+    will be. A delete shows the old row.
     """
     latest = materialize(feed.latest_changes(changes))
     touched = materialize(feed.touched_groups(source.activities, latest, scope))

@@ -22,7 +22,7 @@ HEAVY_CASES_TRACKED = 2000
 
 
 def label_activities(source: Source) -> DataFrame:
-    """Every activity with its work group, event kind and the labels of its own status and reason."""
+    """Every activity with its work group, its event kind and its own status and reason labels."""
     by_id = {"spread_by": "id_tramitacao"}
     rows = with_work_group(source.activities, source.cases)
     rows = with_labels(rows, source.statuses, situacao="id_tramitacao_situacao", **by_id)
@@ -37,7 +37,7 @@ def label_activities(source: Source) -> DataFrame:
 
 
 def summarize_cases(source: Source, today: date) -> DataFrame:
-    """One row per registered case, with its volume, its latest activity and whether it is dormant."""
+    """One row per registered case: its volume, its latest activity and whether it is dormant."""
     per_workflow = aggregate(
         source.activities,
         ["id_processo", "id_workflow_instancia"],

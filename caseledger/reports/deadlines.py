@@ -30,7 +30,7 @@ def compliance_by_month(stored: DataFrame) -> DataFrame:
 
 
 def slippage_by_event(stored: DataFrame) -> DataFrame:
-    """Per work group and code, the days by which the last sub-event deadline passes the first one."""
+    """Per work group and code, by how many days sub-event deadlines pass the principal's."""
     slip = days_between(plausible("FatalPrincipal"), plausible("MaiorFatalSUB"))
     rows = effective_rows(stored, "GrupoTrabalho", "evento", f"{slip} AS slip")
     # The exact median keeps a counter per distinct value, and whole days are few.
@@ -45,7 +45,7 @@ def slippage_by_event(stored: DataFrame) -> DataFrame:
 
 
 def commonest_reasons(stored: DataFrame, top: int = 3) -> DataFrame:
-    """The ``top`` reason labels of each work group and month, with their share of all its reasons."""
+    """The ``top`` reason labels of each work group and month, with their share of its reasons."""
     rows = effective_rows(stored, "GrupoTrabalho", "justificativa").where("justificativa != ''")
     counts = aggregate(
         rows,

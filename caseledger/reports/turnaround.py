@@ -27,7 +27,7 @@ SKETCH_ACCURACY = 1000
 
 
 def turnarounds(activities: DataFrame, cases: DataFrame, today: date) -> DataFrame:
-    """The activities completed between their posting and ``today``, with ``hours`` and work group."""
+    """The activities completed between posting and ``today``, with ``hours`` and work group."""
     done = posted_between(activities, EARLIEST_DAY, today).where(
         f"cumprido_em >= data_hora_lan AND cumprido_em < {midnight(today)}"
     )

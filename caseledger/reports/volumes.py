@@ -35,11 +35,12 @@ def totals_by_status(stored: DataFrame) -> DataFrame:
         "n_cases": "count(DISTINCT id_processo)",
         "n_subevents": "coalesce(sum(QtdAgendas), 0)",
     }
-    return rows.cube(*dimensions).agg(*named(flags | totals)).selectExpr(*flags, *dimensions, *totals)
+    cube = rows.cube(*dimensions).agg(*named(flags | totals))
+    return cube.selectExpr(*flags, *dimensions, *totals)
 
 
 def monthly_trend(stored: DataFrame) -> DataFrame:
-    """Each work group's rows per month, gaps included, with growth, moving mean and running total."""
+    """Rows per work group and month, gaps included, with growth, moving mean and running total."""
     rows = effective_rows(stored, "GrupoTrabalho").where(
         f"GrupoTrabalho IS NOT NULL AND posting_month >= {literal(EARLIEST_DAY)}"
     )

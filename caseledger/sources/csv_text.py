@@ -22,7 +22,7 @@ IS_ACCEPTED = "(verdict = 'ok')"
 
 
 def check_files(files: DataFrame) -> DataFrame:
-    """Each file's ``verdict`` and either its ``header`` and ``records`` or, if rejected, ``content``.
+    """Each file's ``verdict``, with its ``header`` and ``records`` or, if rejected, ``content``.
 
     The verdict is the first that applies of ``empty``, ``bad_syntax``, ``missing_key`` (the header
     lacks part of the history key) and ``long_record`` (more fields than names), or else ``ok``.
@@ -32,7 +32,9 @@ def check_files(files: DataFrame) -> DataFrame:
     fields = f"""IF(contains(line, '"'),
         transform({quoted_fields}, field -> replace(field, '""', '"')),
         split(line, ','))"""
-    lines = f"transform(regexp_extract_all(text, {_RECORD}, 0), line -> {fields})"
+    lines = f"""IF(text RLIKE {_WELL_FORMED},
+        transform(regexp_extract_all(text, {_RECORD}, 0), line -> {fields}),
+        NULL)"""
     verdict = f"""CASE
         WHEN lines IS NULL THEN 'bad_syntax'
         WHEN size(lines) = 0 THEN 'empty'
@@ -41,7 +43,7 @@ def check_files(files: DataFrame) -> DataFrame:
         ELSE 'ok' END"""
     return (
         files.selectExpr("*", f"{text} AS text")
-        .selectExpr("*", f"{computed_once(f'IF(text RLIKE {_WELL_FORMED}, {lines}, NULL)')} AS lines")
+        .selectExpr("*", f"{computed_once(lines)} AS lines")
         .selectExpr("*", f"{verdict} AS verdict")
         .selectExpr(
             "file_id",

@@ -156,7 +156,7 @@ class SnapshotStore:
         return self.current()
 
     def expired(self, keep: int) -> list[str]:
-        """The older folders that the newest ``keep`` snapshots do not need. They are not removed."""
+        """List, without removing, the older folders that the newest ``keep`` snapshots can spare."""
         if keep < 1:
             raise ValueError("the current snapshot must be kept")
         kept = list(islice(self.published(), keep))

@@ -74,7 +74,8 @@ def subevent_latest_dates(
 
 def last_subevent_id(spark: SparkSession, data_dir: str, scope: ExtractScope = SCOPE) -> DataFrame:
     """Show each group's highest sub-event id."""
-    return _workflow_months(spark, data_dir, scope, "last_subevent.id_tramitacao AS last_subevent_id")
+    last_id = "last_subevent.id_tramitacao AS last_subevent_id"
+    return _workflow_months(spark, data_dir, scope, last_id)
 
 
 def last_reason_id(spark: SparkSession, data_dir: str, scope: ExtractScope = SCOPE) -> DataFrame:
@@ -86,7 +87,8 @@ def join_first_principal(
     spark: SparkSession, data_dir: str, scope: ExtractScope = SCOPE
 ) -> DataFrame:
     """Show the whole first principal of each group that has one."""
-    return _workflow_months(spark, data_dir, scope, "principal.*").where("id_tramitacao IS NOT NULL")
+    principals = _workflow_months(spark, data_dir, scope, "principal.*")
+    return principals.where("id_tramitacao IS NOT NULL")
 
 
 def join_last_subevent(

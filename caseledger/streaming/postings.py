@@ -77,7 +77,8 @@ class FirstResponses(StreamJob):
             {"subevent": following("IF(is_subevent, struct(posted, id_tramitacao), NULL)")},
         )
         response = f"IF(subevent.posted - posted <= {RESPONSE_TIME}, subevent, NULL) AS response"
-        draft.append("responses", rows.where("NOT is_subevent").selectExpr("id_tramitacao", response))
+        principals = rows.where("NOT is_subevent")
+        draft.append("responses", principals.selectExpr("id_tramitacao", response))
 
     def result(self) -> DataFrame:
         return self.table("responses").selectExpr(

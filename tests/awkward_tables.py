@@ -8,6 +8,7 @@ import random
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
+from caseledger.operators import rollup
 from caseledger.schemas import HISTORY, HISTORY_COLUMNS, HISTORY_KEY, TEXT, WALL_CLOCK
 from tests.builders import at
 
@@ -58,12 +59,13 @@ def awkward_tables(seed: int = 0) -> dict[str, list]:
     labels = [(1, "Feita"), (2, None), (3, ""), (4, 'N/A\r\n"sic"')]
     stored = _history_lines(rng, activities, 400, blanks=True)
     extracted = _history_lines(rng, activities[:60], 300, blanks=False)
+    stored += [{**row, "line_no": -n} for n, row in enumerate(extracted[:40], 1)]
     return {
         "tramitacao": activities,
         "cad_processo": [(1, 10), (9, 50), *((case, rng.choice(GROUPS)) for case in CASES[2:])],
         "tramitacao_situacao": labels,
         "tramitacao_motivo": labels,
-        "stored_history": [*stored, *({**row, "line_no": -n} for n, row in enumerate(extracted[:40], 1))],
+        "stored_history": stored,
         "extract_rows": [{**row, "run_id": rng.choice([-1, 0, 4, 9])} for row in extracted],
         "csv_files": [(n - 3, f"{n}.csv", _csv_file(rng)) for n in range(120)],
         "refresh_runs": [_run(rng, run_id) for run_id in range(-1, 13)],
@@ -79,7 +81,6 @@ def _time(rng: random.Random) -> datetime | None:
 
 
 def _activity(rng: random.Random, activity_id: int) -> dict:
-    people = ("id_pessoa_atribuida", "id_pessoa_solicitante", "id_pessoa_solicitada", "cumprido_por")
     times = ("data_hora_lan", "ag_data_hora", "prazo_data_inicio", "cumprido_em")
     row = {
         "id_tramitacao": activity_id,
@@ -89,7 +90,7 @@ def _activity(rng: random.Random, activity_id: int) -> dict:
         "id_tramitacao_situacao": rng.choice(LABEL_IDS),
         "id_tramitacao_motivo": rng.choice(LABEL_IDS),
         "texto": rng.choice(NOTES),
-        **{name: rng.choice(PEOPLE) for name in people},
+        **{name: rng.choice(PEOPLE) for name in rollup.PEOPLE.values()},
         **{name: _time(rng) for name in times},
     }
     if rng.random() < 0.4:
@@ -105,7 +106,8 @@ def _changes(rng: random.Random, ids: list[int]) -> list[dict]:
     for change_id in [LOWEST_ID, *range(250), HIGHEST_ID]:
         target, op = rng.choice(targets), rng.choice(["I", "U", "U", "U", "D", "d", "D "])
         row = {"id_tramitacao": target} if op == "D" else _activity(rng, target)
-        row |= {"change_id": change_id, "op": op, "changed_at": rng.choice(EDGES) + rng.choice(OFFSETS)}
+        changed_at = rng.choice(EDGES) + rng.choice(OFFSETS)
+        row |= {"change_id": change_id, "op": op, "changed_at": changed_at}
         changes += [row] * rng.choice([1, 1, 1, 2, 3])
     return rng.sample(changes, len(changes))
 
@@ -146,7 +148,8 @@ def _csv_file(rng: random.Random) -> str | None:
     header = [*HISTORY_KEY, *rng.sample(HISTORY_COLUMNS, 4), *rng.choices(extras, k=2)]
     header = rng.sample(header, len(header) - (rng.random() < 0.2))
     numbers = ["", "1", "1.0", "2", "-0", "007", "3000000000"] * 6
-    numbers += [".0", "1.0.0", "+1", " 1", "1\n", "NA", "\uff11", str(HIGHEST_ID), str(HIGHEST_ID + 1)]
+    numbers += [".0", "1.0.0", "+1", " 1", "1\n", "NA", "\uff11"]
+    numbers += [str(HIGHEST_ID), str(HIGHEST_ID + 1)]
     times = ["", "2025-03-09 02:30:00", "2024-02-29", "0001-01-01", "1582-10-10"] * 6
     times += ["2025-02-29", "0000-01-01", "2025-01-01 24:00:00", "2025-01-01 23:59:60", "2025-1-1"]
     texts = [note for note in NOTES if note is not None] + ['\x00"', "\n", "#", "\ufeff"]

@@ -37,6 +37,16 @@ def read_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def traces_of(data_dir: str) -> dict[tuple[int, int], list[str]]:
+    """The event codes of each (case, workflow), in order of entry."""
+    traces = {}
+    for row in sorted(read_rows(data_dir, "tramitacao"), key=lambda row: row["id_tramitacao"]):
+        trace = (row["id_processo"], row["id_workflow_instancia"])
+        if None not in (*trace, row["evento"]):
+            traces.setdefault(trace, []).append(row["evento"])
+    return traces
+
+
 def activity(
     activity_id: int,
     case: int | None = 1,

@@ -37,7 +37,8 @@ def test_adopt_refresh_and_withdraw(spark, run, tmp_path):
     run(f"adopt --downloads {tmp_path} --output {output}")
     assert notes() == [(1, "newer"), (9, "old")]
 
-    counts = run(f"refresh --tables {tables} --work-groups 10 20 --today 2025-04-09 --output {output}")
+    scope = "--work-groups 10 20 --today 2025-04-09"
+    counts = run(f"refresh --tables {tables} {scope} --output {output}")
     assert counts == [{"rows_extracted": 1, "rows_read": 3, "rows_kept": 2, "rows_removed": 1}]
     assert notes() == [(1, "fresh"), (9, "old")]
     assert len(run(f"snapshots --output {output}")) == 2
@@ -48,9 +49,9 @@ def test_adopt_refresh_and_withdraw(spark, run, tmp_path):
 
 @pytest.mark.parametrize(
     ("options", "complaint"),
-    [("--tables nowhere --today 2025-01-20", "cutoff"), ("--database", "missing database settings")],
+    [("--tables x --today 2025-01-20", "cutoff"), ("--database", "missing database settings")],
 )
-def test_bad_settings_fail_before_anything_is_written(run, tmp_path, monkeypatch, options, complaint):
+def test_bad_settings_fail_before_any_write(run, tmp_path, monkeypatch, options, complaint):
     monkeypatch.delenv("CASELEDGER_DB_URL", raising=False)
     with pytest.raises(ValueError, match=complaint):
         run(f"refresh --work-groups 10 --output {tmp_path} {options}")
@@ -73,5 +74,6 @@ def test_a_history_file_is_adopted_with_float_ids_repaired(spark, run, tmp_path)
     (tmp_path / "old.csv").write_text("\n".join(lines))
     run(f"adopt --file {tmp_path}/old.csv --separator ; --output {tmp_path}/history")
     snapshot = HistoryStore(spark, tmp_path / "history").snapshots.current()
-    assert rows_of(snapshot.read("history").select("id_workflow_instancia", "texto")) == [(100, "a\nb")]
+    history = snapshot.read("history")
+    assert rows_of(history.select("id_workflow_instancia", "texto")) == [(100, "a\nb")]
     assert rows_of(snapshot.read("quarantine").select("record_no", "texto")) == [(3, "x")]

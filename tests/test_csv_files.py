@@ -18,7 +18,8 @@ def csv_bytes(folder: str | Path) -> list[bytes]:
 
 
 def test_every_short_text_comes_back_unchanged(spark, tmp_path):
-    texts = ("".join(t) for n in range(1, 5) for t in itertools.product('a ,"\\\r\n\x00#', repeat=n))
+    alphabet = 'a ,"\\\r\n\x00#'
+    texts = ("".join(t) for n in range(1, 5) for t in itertools.product(alphabet, repeat=n))
     rows = table(spark, "first STRING, last STRING", [(text, text) for text in texts])
     write_csv(rows, str(tmp_path / "out"))
     assert_same(read_csv(spark, str(tmp_path / "out"), rows.columns), rows)
@@ -55,7 +56,7 @@ def test_each_work_group_gets_its_own_files_in_the_chosen_format(spark, tmp_path
     manifest = publish_by_group(history, store, CsvFormat(encoding, separator=";", null_text="-"))
     assert rows_of(manifest) == [(None, 1, 0, 1, None, None), (10, 1, 1, 6, None, None)]
     folder = Path(store.current().path_of("csv"))
-    assert sorted(path.name for path in folder.glob("work*")) == ["work_group=10", "work_group=none"]
+    assert {path.name for path in folder.glob("work*")} == {"work_group=10", "work_group=none"}
     [content] = csv_bytes(folder / "work_group=10")
     record = "10;" + "-;" * 22 + '"ação;\n";-;-\n'
     assert content.decode(encoding) == ";".join(HISTORY_COLUMNS) + "\n" + record

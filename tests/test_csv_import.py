@@ -7,7 +7,15 @@ from datetime import datetime
 from pathlib import Path
 
 from caseledger.plans import csv_import
-from caseledger.schemas import CSV_FILES, HISTORY, HISTORY_COLUMNS, HISTORY_KEY, INT, TEXT, WALL_CLOCK
+from caseledger.schemas import (
+    CSV_FILES,
+    HISTORY,
+    HISTORY_COLUMNS,
+    HISTORY_KEY,
+    INT,
+    TEXT,
+    WALL_CLOCK,
+)
 from caseledger.sources import csv_text
 from caseledger.sources.snapshots import SnapshotStore
 from tests import plain_csv
@@ -45,7 +53,8 @@ def read_typed(record: dict) -> tuple[dict, list[str]]:
 def test_every_short_text_is_read_as_a_plain_parser_reads_it(spark):
     tails = ("".join(t) for n in range(7) for t in itertools.product('a,"\r\n', repeat=n))
     contents = [f"{KEY_HEADER},texto\n{tail}" for tail in tails]
-    checked = csv_text.check_files(table(spark, CSV_FILES, [(n, "", c) for n, c in enumerate(contents)]))
+    files = table(spark, CSV_FILES, [(n, "", content) for n, content in enumerate(contents)])
+    checked = csv_text.check_files(files)
     expected = [plain_csv.parse(content) for content in contents]
     verdicts = rows_of(checked.select("file_id", "verdict"))
     assert verdicts == [(n, download.verdict) for n, download in enumerate(expected)]
@@ -114,7 +123,7 @@ def test_consolidation_keeps_the_winners_with_every_column_of_any_file(spark, da
     by_key = plain_csv.records_by_key(data_dir)
     winners = [entries[0][2] | dict(zip(HISTORY_KEY, key)) for key, entries in by_key.items()]
     assert rows_of(csv_import.merge_csv_history(spark, data_dir, str(tmp_path))) == in_order(
-        [winner.get(name) or None for name in (*HISTORY_COLUMNS, "observacao")] for winner in winners
+        [row.get(name) or None for name in (*HISTORY_COLUMNS, "observacao")] for row in winners
     )
 
     snapshot = SnapshotStore(spark, tmp_path).current()

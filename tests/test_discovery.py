@@ -1,55 +1,68 @@
 """Recovering a known process from its traces."""
 
-from collections import defaultdict
 from itertools import count, pairwise
 
-from caseledger.mining.discovery import workflow_model_discovery
-from tests.builders import activity, read_rows, write_tables
+from caseledger.mining import discovery
+from caseledger.schemas import ACTIVITIES
+from tests.builders import activity, table, traces_of, write_tables
 from tests.comparison import rows_of
 
 
-def test_a_planted_process_is_recovered_with_its_choice_and_loops(spark, tmp_path):
-    routes = ["ABD"] * 60 + ["ACD"] * 60 + ["ACCCD"] * 30 + ["ABEBD"] * 20
-    departing = ["AXD", "DA", "A" + "BA" * 500]
+def log_of(routes: list) -> list[dict]:
     ids = count()
-    log = [
+    return [
         activity(next(ids), workflow=workflow, code=code)
-        for workflow, route in enumerate([*departing, *routes])
+        for workflow, route in enumerate(routes)
         for code in route
     ]
-    result = workflow_model_discovery(spark, write_tables(tmp_path, tramitacao=log))
-    assert dict(rows_of(result.where("row_kind = 'model'").select("move", "construct"))) == {
-        "(start) -> A": "sequence",
-        "A -> B": "choice",
-        "A -> C": "choice",
-        "B -> D": "choice",
-        "B -> E": "choice",
-        "E -> B": "loop",
-        "C -> C": "loop",
-        "C -> D": "choice",
-        "D -> (end)": "sequence",
+
+
+def test_a_planted_process_is_recovered_with_its_choice_and_loops(spark):
+    routes = ["ABD"] * 60 + ["ACD"] * 60 + ["ACCCD"] * 30 + ["ABEBD"] * 20
+    departing = ["AXD", "DA", "A" + "BA" * 500]
+    moves = discovery.trace_moves(table(spark, ACTIVITIES, log_of([*departing, *routes])))
+    model = discovery.learn_model(moves)
+    assert {row[:2]: row[2] for row in rows_of(model)} == {
+        (None, "A"): "sequence",
+        ("A", "B"): "choice",
+        ("A", "C"): "choice",
+        ("B", "D"): "choice",
+        ("B", "E"): "choice",
+        ("E", "B"): "loop",
+        ("C", "C"): "loop",
+        ("C", "D"): "choice",
+        ("D", None): "sequence",
     }
-    departures = result.where("row_kind = 'departure'")
-    assert rows_of(departures.select("id_workflow_instancia", "move", "n_unusual_steps")) == [
-        (0, "A -> X", 2),
-        (1, "(start) -> D", 3),
-        (2, "B -> A", 501),
+    departures = discovery.find_departures(moves, model).select(
+        "id_workflow_instancia", "from_evento", "to_evento", "n_unusual_steps"
+    )
+    assert rows_of(departures) == [(0, "A", "X", 2), (1, None, "D", 3), (2, "B", "A", 501)]
+
+
+def test_usual_principals_become_one_choice_and_a_rare_one_departs(spark, tmp_path):
+    routes = [["typo", "$CT"]] + [["PRZ", "$CT"]] * 90 + [["PUB", "$CT", "$CT"]] * 60
+    tables = write_tables(tmp_path, tramitacao=log_of(routes))
+    result = discovery.workflow_model_discovery(spark, tables)
+    assert rows_of(result.select("row_kind", "move")) == [
+        ("departure", "(start) -> typo"),
+        ("model", "$CT -> $CT"),
+        ("model", "$CT -> (end)"),
+        ("model", "(start) -> [PRZ | PUB]"),
+        ("model", "[PRZ | PUB] -> $CT"),
     ]
 
 
 def test_the_departures_are_the_traces_that_the_model_cannot_replay(spark, data_dir):
-    result = workflow_model_discovery(spark, data_dir)
+    result = discovery.workflow_model_discovery(spark, data_dir)
     model = set(rows_of(result.where("row_kind = 'model'").select("from_evento", "to_evento")))
-    traces = defaultdict(list)
-    for row in sorted(read_rows(data_dir, "tramitacao"), key=lambda row: row["id_tramitacao"]):
-        trace = (row["id_processo"], row["id_workflow_instancia"])
-        if None not in (*trace, row["evento"]):
-            traces[trace].append(row["evento"])
-    unusual = {
-        trace: sum(step not in model for step in pairwise([None, *codes, None]))
-        for trace, codes in traces.items()
-    }
-    departures = result.where("row_kind = 'departure'")
-    assert rows_of(departures.select("id_processo", "id_workflow_instancia", "n_unusual_steps")) == sorted(
-        (*trace, n) for trace, n in unusual.items() if n
+    choices = {node for node, _ in model if node and node.startswith("[")}
+    pooled = {code: choice for choice in choices for code in choice[1:-1].split(" | ")}
+    expected = []
+    for trace, codes in traces_of(data_dir).items():
+        steps = pairwise([None, *(pooled.get(code, code) for code in codes), None])
+        if n_unusual := sum(step not in model for step in steps):
+            expected.append((*trace, n_unusual))
+    departures = result.where("row_kind = 'departure'").select(
+        "id_processo", "id_workflow_instancia", "n_unusual_steps"
     )
+    assert rows_of(departures) == sorted(expected)

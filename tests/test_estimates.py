@@ -6,7 +6,11 @@ import numpy as np
 
 from caseledger.definitions import expand
 from caseledger.reports.cases import approx_heavy_cases, heavy_cases_by_month
-from caseledger.reports.distinct_counts import approx_distinct_counts, estimate_span, monthly_sketches
+from caseledger.reports.distinct_counts import (
+    approx_distinct_counts,
+    estimate_span,
+    monthly_sketches,
+)
 from caseledger.reports.turnaround import PERCENTILES, approx_turnaround_quantiles
 from tests.comparison import rows_of, run_sql
 
@@ -62,7 +66,8 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
         for share, estimate in zip(PERCENTILES.values(), row[3:]):
             assert np.isclose(hours, estimate, rtol=1e-12).any()
             assert np.less(hours, estimate * (1 - 1e-12)).sum() <= (share + 0.005) * len(hours) + 1
-            assert np.greater(hours, estimate * (1 + 1e-12)).sum() <= (1.005 - share) * len(hours) + 1
+            n_up_to = np.less_equal(hours, estimate * (1 + 1e-12)).sum()
+            assert n_up_to >= (share - 0.005) * len(hours) - 1
 
 
 def test_heavy_cases_are_all_found_and_light_ones_are_not(spark, data_dir):

@@ -29,7 +29,8 @@ def test_the_lowest_line_wins_within_a_side_but_not_across_sides(spark):
 
 
 def test_a_column_that_the_winning_side_lacks_is_not_filled_from_the_loser(spark):
-    fresh = table(spark, "note STRING, id_workflow_instancia BIGINT, id_tramitacao BIGINT", [("n", 100, 1)])
+    drifted = "note STRING, id_workflow_instancia BIGINT, id_tramitacao BIGINT"
+    fresh = table(spark, drifted, [("n", 100, 1)])
     merged = upsert(fresh, table(spark, SCHEMA, OLD[:2]))
     assert merged.columns == ["id_tramitacao", "id_workflow_instancia", "situacao", "note"]
     assert rows_of(merged) == [(1, 100, None, "n"), (8, None, "open", None)]

@@ -43,7 +43,8 @@ def test_risks_beat_the_overall_miss_rate(spark, sample_dir):
     scored = durations.deadline_miss_risk(spark, sample_dir).toPandas()
     training = f"{LOG} WHERE data_hora_lan < '2025-10-01' AND ag_data_hora < '2025-10-01'"
     rate = value_of(f"SELECT avg({MISSED}::INT) FROM {training}", sample_dir)
-    assert ((scored.risk - scored.missed) ** 2).mean() <= 0.92 * ((rate - scored.missed) ** 2).mean()
+    error = ((scored.risk - scored.missed) ** 2).mean()
+    assert error <= 0.92 * ((rate - scored.missed) ** 2).mean()
 
 
 def test_every_posting_gets_a_turnaround(spark, data_dir):
@@ -72,7 +73,8 @@ def test_predictions_ignore_how_the_scored_activities_ended(spark, sample_dir, p
         predict(rows, source.cases, defaults.TRAINING_END, defaults.TODAY)
         for rows in (source.activities, derive(source.activities, **hidden))
     )
-    assert_same(without.drop("missed", "actual_hours"), with_outcomes.drop("missed", "actual_hours"))
+    actuals = ("missed", "actual_hours")
+    assert_same(without.drop(*actuals), with_outcomes.drop(*actuals))
 
 
 def test_suggested_codes_are_known_and_depend_on_the_note_alone(spark, data_dir):
@@ -89,7 +91,8 @@ def test_suggested_codes_are_known_and_depend_on_the_note_alone(spark, data_dir)
 def test_suggested_codes_beat_the_commonest_code(spark, sample_dir):
     scored = event_code_suggestion(spark, sample_dir).toPandas().dropna()
     commonest = value_of(f"SELECT mode(evento) FROM tramitacao WHERE {CODED_EARLY}", sample_dir)
-    assert (scored.evento == scored.suggested_evento).sum() >= 2.5 * (scored.evento == commonest).sum()
+    n_right = (scored.evento == scored.suggested_evento).sum()
+    assert n_right >= 2.5 * (scored.evento == commonest).sum()
 
 
 def test_every_known_case_gets_three_different_known_people(spark, data_dir):
@@ -150,7 +153,7 @@ def test_segments_are_compact_and_settled(spark, sample_dir):
     features = cases[list(FEATURES)]
     points = (features - features.mean()) / features.std(ddof=0)
     means = points.groupby(cases.segment).mean()
-    distances = pd.DataFrame({n: ((points - mean) ** 2).sum(axis=1) for n, mean in means.iterrows()})
+    distances = pd.DataFrame({n: ((points - m) ** 2).sum(axis=1) for n, m in means.iterrows()})
     assert list(means.index) == [0, 1, 2, 3, 4]
     assert (distances.idxmin(axis=1) == cases.segment).mean() >= 0.95
     assert distances.to_numpy()[cases.index, cases.segment].sum() <= 0.55 * (points**2).sum().sum()
@@ -177,8 +180,8 @@ def test_a_planted_cause_of_delay_is_the_leading_theme(spark, tmp_path):
         for n, (note, days) in enumerate(notes)
     ]
     themes = late_note_topics(spark, write_tables(tmp_path, tramitacao=log))
-    assert rows_of(themes.selectExpr("theme", "n_notes", "mean_days_late", "lift > 2")) == [
+    assert rows_of(themes.selectExpr("theme", "n_notes", "median_days_late", "lift > 2")) == [
         (None, 1, 2.0, None),
-        ("perito ausente", 20, 10.0, True),
+        ("perito ausente", 20, 9.0, True),
         ("ver andamento", 5, 1.0, False),
     ]

@@ -1,7 +1,7 @@
 """Graph and Markov chain calculations, against dense versions in NumPy."""
 
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 from itertools import pairwise
 
 import numpy as np
@@ -11,7 +11,7 @@ from caseledger.mining.networks import delegation_rank
 from caseledger.mining.traces import expected_remaining_steps
 from caseledger.operators.graphs import connected_components, page_rank
 from caseledger.operators.markov import steps_to_end
-from tests.builders import read_rows, table
+from tests.builders import read_rows, table, traces_of
 from tests.comparison import rows_of
 
 
@@ -70,11 +70,7 @@ def test_delegation_rank(spark, data_dir):
 
 
 def test_expected_remaining_steps(spark, data_dir):
-    traces = defaultdict(list)
-    for row in sorted(read_rows(data_dir, "tramitacao"), key=lambda row: row["id_tramitacao"]):
-        trace = (row["id_processo"], row["id_workflow_instancia"])
-        if None not in (*trace, row["evento"]):
-            traces[trace].append(row["evento"])
+    traces = traces_of(data_dir)
     counts = Counter(step for codes in traces.values() for step in pairwise([*codes, None]))
     totals = Counter(code for code, _ in counts.elements())
     result = rows_of(expected_remaining_steps(spark, data_dir))

@@ -46,7 +46,7 @@ def test_refreshing_its_own_output_changes_nothing(store, source):
 def test_the_csv_delivery_holds_the_published_history(spark, awkward_dir, tmp_path):
     history = refresh_history(spark, awkward_dir, output=str(tmp_path))
     snapshot = SnapshotStore(spark, tmp_path).current()
-    as_text = flatten(history).selectExpr(*(f"nullif(STRING({c}), '') {c}" for c in HISTORY_COLUMNS))
+    as_text = derive(flatten(history), **{c: f"nullif(STRING({c}), '')" for c in HISTORY_COLUMNS})
     assert_same(read_csv(spark, snapshot.path_of("csv"), HISTORY_COLUMNS), as_text)
     assert sorted(path.name for path in tmp_path.glob("*/[!._]*")) == ["csv", "history"]
 
@@ -109,7 +109,8 @@ def test_runs_are_written_apart_and_rejected_ones_reported(spark, sample_dir, tm
 
 
 def test_every_activity_is_either_passed_or_quarantined_once(spark, awkward_dir, tmp_path):
-    n_failures = sum(row.n_failed for row in source_integrity(spark, awkward_dir, tmp_path).collect())
+    report = source_integrity(spark, awkward_dir, str(tmp_path))
+    n_failures = sum(row.n_failed for row in report.collect())
     folder = SnapshotStore(spark, tmp_path).current().path_of("activities")
     passed = spark.read.parquet(f"{folder}/verdict=passed")
     quarantined = spark.read.parquet(f"{folder}/verdict=quarantined")

@@ -60,6 +60,8 @@ def test_only_whole_exact_null_tokens_are_blanked(spark):
     assert [row.text for row in blank_null_tokens(texts).collect()] == [None] * 3 + ["na", " NA"]
 
 
-@pytest.mark.parametrize("value", ["it's", "\\", "a\nb\x00", "${spark.master}", "\\u0041", "\\%", 1e-9])
+@pytest.mark.parametrize(
+    "value", ["it's", "\\", "a\nb\x00", "${spark.master}", "\\u0041", "\\%", 1e-9]
+)
 def test_a_literal_spells_exactly_its_value(spark, value):
     assert spark.range(1).selectExpr(literal(value)).first()[0] == value

@@ -35,7 +35,9 @@ def test_windows_tile_the_range_without_crossing_a_month(start, days):
     assert all(low == (high - timedelta(days=1)).replace(day=1) for low, high in windows)
 
 
-@pytest.mark.parametrize(("days", "cutoff"), [(30, "2025-03-10"), (0, "2025-04-09"), (-5, "2025-04-09")])
+@pytest.mark.parametrize(
+    ("days", "cutoff"), [(30, "2025-03-10"), (0, "2025-04-09"), (-5, "2025-04-09")]
+)
 def test_only_a_positive_number_of_days_is_held_back(days, cutoff):
     assert scope("2025-01-01", "2025-04-09", days).cutoff == date.fromisoformat(cutoff)
 

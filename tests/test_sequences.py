@@ -61,7 +61,8 @@ def test_a_key_with_half_of_the_rows_is_spread_over_the_tasks(spark):
 
 def test_percentiles_are_numpys(spark, rows, any_piece_size):
     numbers = table(spark, SCHEMA, rows)
-    result = exact_percentiles(numbers, ["key"], "coalesce(value, place) / 2", low=0.0, p90=0.9, top=1.0)
+    halves = "coalesce(value, place) / 2"
+    result = exact_percentiles(numbers, ["key"], halves, low=0.0, p90=0.9, top=1.0)
     assert result.count() == 7
     for key, n_rows, *figures in result.collect():
         values = [(place if value is None else value) / 2 for k, place, value in rows if k == key]

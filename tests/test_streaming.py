@@ -47,7 +47,8 @@ def deliver(spark, folder: Path, table: str, rows: list[dict]):
     """Land one more file of a table, and return the table as a stream of one file per batch."""
     inbox = folder / f"{table}.parquet"
     inbox.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(SCHEMAS[table], rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
+    number = len(list(inbox.iterdir()))
+    pq.write_table(arrow_table(SCHEMAS[table], rows), inbox / f"{number}.parquet")
     return stream_table(spark, str(folder), table, files_per_batch=1)
 
 
@@ -110,11 +111,11 @@ def test_csv_ingest_takes_each_file_once_despite_crashes(spark, awkward_dir, tmp
     assert rows_of(job.result()) == latest_key_states(awkward_dir)
     records = rows_of(job.table("records").select("file_id", "record_no"))
     assert records == sorted(entry[:2] for entry in plain_csv.numbered_records(awkward_dir))
-    rejected = [(n,) for n, file in plain_csv.downloads(awkward_dir).items() if file.verdict != "ok"]
+    rejected = [(n,) for n, f in plain_csv.downloads(awkward_dir).items() if f.verdict != "ok"]
     assert rows_of(job.table("rejected_files").select("file_id")) == sorted(rejected)
 
 
-def test_a_late_first_principal_replaces_the_row_and_keeps_the_subevents(spark, awkward_dir, tmp_path):
+def test_a_late_first_principal_takes_over_its_groups_row(spark, awkward_dir, tmp_path):
     job, table = job_and_input("stream_monthly_history", spark, awkward_dir, tmp_path)
     seen = []
     for row in (activity(9, code="$CT"), activity(5), activity(2)):
