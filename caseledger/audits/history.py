@@ -8,9 +8,9 @@ from caseledger.operators.frames import aggregate, stack
 from caseledger.operators.history import covered_by, effective_rows
 from caseledger.operators.rollup import group_summaries, history_values, with_principal
 from caseledger.operators.sanitize import CLEANING
-from caseledger.schemas import HISTORY_KEY, TEXT
+from caseledger.schemas import HISTORY_KEY, TEXT, Source
 from caseledger.scope import ExtractScope
-from caseledger.sources.tables import Source, read_source, read_table
+from caseledger.sources.tables import read_source, read_table
 
 
 def reconcile(stored: DataFrame, source: Source, scope: ExtractScope) -> DataFrame:

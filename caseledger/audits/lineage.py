@@ -10,8 +10,9 @@ from caseledger.operators import rollup
 from caseledger.operators.activities import cases_of_groups, with_work_group
 from caseledger.operators.history import covered_by, effective_rows
 from caseledger.operators.lookups import lookup
+from caseledger.schemas import Source
 from caseledger.scope import ExtractScope
-from caseledger.sources.tables import Source, read_source, read_table
+from caseledger.sources.tables import read_source, read_table
 
 
 def trace_activities(source: Source, scope: ExtractScope) -> DataFrame:

@@ -17,10 +17,10 @@ from caseledger.operators.changes import IS_DELETE
 from caseledger.operators.frames import aggregate
 from caseledger.operators.lookups import lookup, with_labels
 from caseledger.operators.sequences import preceding, scan
-from caseledger.schemas import ACTIVITY_COLUMNS
+from caseledger.schemas import ACTIVITY_COLUMNS, Source
 from caseledger.sources.snapshots import SnapshotStore
-from caseledger.sources.tables import Source, read_source, read_table
-from caseledger.sources.workspace import new_folder
+from caseledger.sources.tables import read_source, read_table
+from caseledger.workspace import new_folder
 
 _EARLIEST_OWN_TIME = "least(data_hora_lan, ag_data_hora, prazo_data_inicio, cumprido_em)"
 

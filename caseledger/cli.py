@@ -7,7 +7,7 @@ import logging
 import os
 import time
 from collections.abc import Sequence
-from dataclasses import asdict, fields
+from dataclasses import asdict, fields, replace
 from datetime import date
 
 from caseledger.catalog import named_queries
@@ -75,7 +75,16 @@ def _withdraw(options: argparse.Namespace) -> None:
 
 
 def _query(options: argparse.Namespace) -> None:
-    result = named_queries()[options.name](build_session(), options.tables)
+    query = named_queries()[options.name]
+    names = ("today", "work_groups", "year", "training_end", "output")
+    given = {name: getattr(options, name) for name in names if getattr(options, name)}
+    signature = inspect.signature(query)
+    if "scope" in signature.parameters:
+        changes = {name: given.pop(name) for name in ("today", "work_groups") if name in given}
+        given["scope"] = replace(signature.parameters["scope"].default, **changes)
+    if unknown := given.keys() - signature.parameters.keys():
+        raise ValueError(f"{options.name} has no parameter {', '.join(sorted(unknown))}")
+    result = query(build_session(), options.tables, **given)
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -147,4 +156,9 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--tables", required=True, help="folder with the Parquet tables")
     query.add_argument("--save", help="new folder for the result, which is otherwise shown")
+    query.add_argument("--output", help="folder for what the query publishes on the way")
+    query.add_argument("--work-groups", type=int, nargs="+")
+    query.add_argument("--today", type=date.fromisoformat)
+    query.add_argument("--year", type=int)
+    query.add_argument("--training-end", type=date.fromisoformat)
     return parser

@@ -15,7 +15,7 @@ from caseledger.operators.lookups import lookup
 from caseledger.operators.sequences import overall, preceding
 from caseledger.sources.snapshots import SnapshotStore
 from caseledger.sources.tables import read_table
-from caseledger.sources.workspace import materialize, new_folder
+from caseledger.workspace import materialize, new_folder
 
 _TRACE = ", ".join(TRACE)
 _MOVE = ("from_evento", "to_evento")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caseledger.operators.changes import IS_DELETE
 from caseledger.operators.sequences import following, overall, preceding, scan, sum_before
 from caseledger.sources.tables import read_table
-from caseledger.sources.workspace import materialize
+from caseledger.workspace import materialize
 
 
 def spells_of(changes: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from caseledger.operators.markov import steps_to_end
 from caseledger.operators.percentiles import exact_percentiles
 from caseledger.operators.sequences import Step, following, preceding, scan, sum_before
 from caseledger.sources.tables import read_table
-from caseledger.sources.workspace import materialize
+from caseledger.workspace import materialize
 
 TRACE = ("id_workflow_instancia", "id_processo")
 

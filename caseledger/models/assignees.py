@@ -10,7 +10,7 @@ from caseledger.functions.times import days_between, midnight
 from caseledger.operators.frames import aggregate
 from caseledger.operators.lookups import lookup
 from caseledger.sources.tables import read_table
-from caseledger.sources.workspace import materialize
+from caseledger.workspace import materialize
 
 # Work that lies this many days back counts half.
 HALF_LIFE_DAYS = 180

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from caseledger.functions.sql import literal
 from caseledger.operators.frames import aggregate, derive
 from caseledger.operators.lookups import lookup
-from caseledger.sources.workspace import materialize
+from caseledger.workspace import materialize
 
 
 @dataclass(frozen=True)

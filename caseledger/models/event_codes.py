@@ -10,8 +10,9 @@ from caseledger.functions.text import words_of
 from caseledger.functions.times import midnight
 from caseledger.operators.frames import aggregate
 from caseledger.operators.lookups import lookup
+from caseledger.session import shuffle_partitions
 from caseledger.sources.tables import read_table
-from caseledger.sources.workspace import materialize
+from caseledger.workspace import materialize
 
 # Each code's word frequencies are smoothed with this many words of the overall vocabulary.
 PRIOR_WORDS = 100
@@ -49,9 +50,14 @@ def suggest_codes(activities: DataFrame, weights: DataFrame) -> DataFrame:
 
     Notes repeat a lot once their numbers are gone, so each distinct set of words is scored once.
     """
-    notes = activities.selectExpr("id_tramitacao", "evento", f"sort_array({_FEATURES}) AS words")
-    wordings = aggregate(notes, ["words"], wording="min(id_tramitacao)").repartition("wording")
-    words = wordings.selectExpr("wording", "explode(words) AS word")
+    notes = materialize(
+        activities.selectExpr("id_tramitacao", "evento", f"sort_array({_FEATURES}) AS words")
+    )
+    wordings = aggregate(notes, ["words"], wording="min(id_tramitacao)")
+    # Partitioning by wording now lets its many votes be added up where they arise.
+    words = wordings.repartition(shuffle_partitions(notes.sparkSession), "wording").selectExpr(
+        "wording", "explode(words) AS word"
+    )
     votes = lookup(words, weights, ["word"], spread_by="wording", how="inner").selectExpr(
         "wording", "word", "posexplode(codes) AS (place, vote)"
     )

@@ -16,7 +16,7 @@ from caseledger.functions.times import hours_between, midnight, plausible
 from caseledger.operators.frames import aggregate
 from caseledger.operators.lookups import lookup
 from caseledger.sources.tables import read_table
-from caseledger.sources.workspace import materialize
+from caseledger.workspace import materialize
 
 # Portuguese function words of three letters or more. Shorter words are left out anyway.
 STOP_WORDS = (

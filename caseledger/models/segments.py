@@ -8,7 +8,7 @@ from caseledger.functions.sql import literal
 from caseledger.functions.times import plausible
 from caseledger.operators.frames import aggregate
 from caseledger.sources.tables import read_table
-from caseledger.sources.workspace import materialize
+from caseledger.workspace import materialize
 
 FEATURES = {
     "log_activities": "ln(count(*))",

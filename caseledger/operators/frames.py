@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 
 from caseledger.functions.sql import quoted
 
+BLOCK_BYTES = 128 << 20
+MIN_BYTES_PER_TASK = 64 << 10
+
 
 def named(expressions: Mapping[str, str]) -> list[Column]:
     """Each expression as a column of its name."""
@@ -35,6 +38,18 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """The optimizer's size estimate, which is huge when the size is unknown. It runs no job."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def spread_out(rows: DataFrame, id_column: str) -> DataFrame:
+    """Prepare costly work on each row: use all cores, even for a table of few file blocks."""
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
+    tasks = min(cores, size // MIN_BYTES_PER_TASK)
+    return rows.repartition(tasks, id_column) if tasks > 1 and size < cores * BLOCK_BYTES else rows
+
+
 def clustered_by(rows: DataFrame, column: str) -> DataFrame:
     """Prepare a partitioned write: few files per value, and still many tasks for a large value."""
     return rows.hint("rebalance", column)

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from caseledger.functions.sql import quoted
+from caseledger.operators.frames import estimated_bytes
 
 # A label table is a hand-kept code list. One larger than this is joined like any other table.
 MAX_LABEL_TABLE_BYTES = 1 << 20
@@ -13,11 +14,6 @@ MAX_LABEL_TABLE_BYTES = 1 << 20
 SALTS = 8
 
 
-def estimated_bytes(table: DataFrame) -> int:
-    """The optimizer's size estimate, which is huge when the size is unknown. It runs no job."""
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def can_broadcast(table: DataFrame) -> bool:
     """Whether a table is known to be within the session's broadcast threshold."""
     threshold = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")

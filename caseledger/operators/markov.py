@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from caseledger.functions.sql import literals
 from caseledger.operators.frames import aggregate, derive
 from caseledger.operators.lookups import lookup
-from caseledger.sources.workspace import materialize
+from caseledger.workspace import materialize
 
 # Bounds the dense system that is solved in memory, at 8 MB.
 MAX_DIRECT_STATES = 1000

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from caseledger.functions.sql import literal
 from caseledger.operators.frames import aggregate
 from caseledger.operators.sequences import overall, scan, sum_before
-from caseledger.sources.workspace import materialize
+from caseledger.workspace import materialize
 
 
 def exact_percentiles(

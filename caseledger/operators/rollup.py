@@ -19,9 +19,8 @@ from caseledger.functions.times import month_of
 from caseledger.operators.activities import cases_of_groups, posted_between, with_work_group
 from caseledger.operators.frames import aggregate
 from caseledger.operators.lookups import can_broadcast, with_labels
-from caseledger.schemas import ACTIVITY_COLUMNS, HISTORY_COLUMNS
+from caseledger.schemas import ACTIVITY_COLUMNS, HISTORY_COLUMNS, Source
 from caseledger.scope import ExtractScope
-from caseledger.sources.tables import Source
 
 # ``ID`` is a workflow id or, if ``standalone``, an activity id; the two may be equal numbers.
 # It leads because Spark sorts fastest when the first column already tells most rows apart.

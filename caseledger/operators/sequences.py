@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from caseledger.functions.sql import struct_of
 from caseledger.operators.frames import aggregate, derive
+from caseledger.session import shuffle_partitions
 
 # Sequences shorter than this session setting are not worth cutting.
 MIN_PIECE_ROWS_SETTING = "spark.caseledger.minPieceRows"
@@ -86,8 +87,9 @@ def scan(
 ) -> DataFrame:
     """Add one column per named step, over the rows of each key by rising ``order``.
 
-    ``order`` must tell the rows of a key apart. Steps may use the columns of earlier phases, and
-    all phases share one shuffle. ``rows`` is read several times, so materialize it if it is costly.
+    ``order`` must tell the rows of a key apart, and may be null only if all steps are totals. Steps
+    may use the columns of earlier phases, at no further shuffle of the short sequences. ``rows`` is
+    read several times, so materialize it if it is costly.
     """
     cuts = _find_cuts(rows, keys, order)
     if cuts is None:
@@ -123,11 +125,10 @@ def _find_cuts(
 ) -> tuple[DataFrame, int] | None:
     """The sorted ``_cuts`` per ``_hash`` of a long key and the most cuts of any, or None."""
     spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     total = rows.count()
     piece_rows = max(
         int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(DEFAULT_MIN_PIECE_ROWS))),
-        total // min(PIECES_PER_PARTITION * partitions, MAX_PIECES),
+        total // min(PIECES_PER_PARTITION * shuffle_partitions(spark), MAX_PIECES),
     )
     if total <= piece_rows:
         return None

@@ -1,0 +1,4 @@
+WITH candidates AS (
+    SELECT *, file_id AS run_id, record_no AS line_no FROM ({{import_legacy_history}})
+)
+SELECT {{history_columns}} FROM ({{winning_rows}})

@@ -10,7 +10,7 @@ from caseledger.schemas import HISTORY_COLUMNS, HISTORY_KEY
 from caseledger.sources.history_store import HistoryStore
 from caseledger.sources.snapshots import SnapshotStore
 from caseledger.sources.tables import read_table
-from caseledger.sources.workspace import new_folder
+from caseledger.workspace import new_folder
 
 
 def merge_each_run(store: HistoryStore, extracts: DataFrame) -> dict[int, MergeCounts]:
@@ -41,6 +41,7 @@ def count_merges(stored: DataFrame, extracts: DataFrame) -> DataFrame:
         rows_extracted="count(line)",
         keys_new="count(key)",
     )
+    # Only one row per run is left for this window.
     by_run = "OVER (ORDER BY run_id)"
     rows_before = f"lag(IF(run_id IS NULL, rows_extracted, rows_kept), 1, 0) {by_run}"
     return (

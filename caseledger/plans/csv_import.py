@@ -11,13 +11,14 @@ from caseledger.functions.text import is_null_token
 from caseledger.operators.frames import derive
 from caseledger.operators.merge import MergeCounts, descending, keep_first, observe_counts
 from caseledger.operators.sanitize import blank_null_tokens
-from caseledger.schemas import HISTORY, HISTORY_COLUMNS, HISTORY_KEY, TEXT
+from caseledger.schemas import HISTORY, HISTORY_COLUMNS, HISTORY_KEY, HISTORY_TEXT_COLUMNS
+from caseledger.session import setting
 from caseledger.sources import csv_text
 from caseledger.sources.csv_files import STANDARD_CSV, CsvFormat, read_csv, write_csv
 from caseledger.sources.history_store import HistoryStore
 from caseledger.sources.snapshots import Draft, SnapshotStore
 from caseledger.sources.tables import read_table
-from caseledger.sources.workspace import materialize, new_folder
+from caseledger.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -133,7 +134,9 @@ def consolidate_files(files: DataFrame, store: SnapshotStore) -> DataFrame:
         records = with_plain_keys(csv_text.read_records(checked, extras))
         kept = keep_first(records, order=NEWEST_FILE_FIRST, n_copies="count(*)", n_fresh="count(*)")
         history = observe_counts(kept, observation).drop("file_id", "record_no").toDF(*columns)
-        write_csv(history, draft.path_of("csv"))
+        # Spark otherwise refuses a header with names that differ only in case.
+        with setting(store.spark, "spark.sql.caseSensitive", "true"):
+            write_csv(history, draft.path_of("csv"))
         counts = MergeCounts(**observation.get)
         draft.facts.update(asdict(counts))
     log.info("published %s: %s", draft.name, counts)
@@ -182,7 +185,8 @@ def merge_csv_history(spark: SparkSession, data_dir: str, output: str | None = N
 
 def null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blank text such as ``NA`` in the stored history, as pandas would, and count the blanks."""
-    texts = [column.name for column in HISTORY if column.dataType == TEXT]
-    n_blanked = " + ".join(f"IF({is_null_token(name)}, 1, 0)" for name in texts)
-    stored = read_table(spark, data_dir, "stored_history")
-    return blank_null_tokens(stored.selectExpr("line_no", *texts, f"{n_blanked} AS n_blanked"))
+    n_blanked = " + ".join(f"IF({is_null_token(name)}, 1, 0)" for name in HISTORY_TEXT_COLUMNS)
+    texts = read_table(spark, data_dir, "stored_history").selectExpr(
+        "line_no", *HISTORY_TEXT_COLUMNS, f"{n_blanked} AS n_blanked"
+    )
+    return blank_null_tokens(texts)

@@ -15,7 +15,7 @@ from caseledger.scope import ExtractScope
 from caseledger.sources.csv_files import STANDARD_CSV, CsvFormat, read_csv, write_csv
 from caseledger.sources.snapshots import SnapshotStore
 from caseledger.sources.tables import read_source, read_table
-from caseledger.sources.workspace import new_folder
+from caseledger.workspace import new_folder
 
 log = logging.getLogger(__name__)
 

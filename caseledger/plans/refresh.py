@@ -13,12 +13,12 @@ from caseledger.operators.history import POSTING_MONTH, covered_by
 from caseledger.operators.merge import MergeCounts
 from caseledger.operators.rollup import extract_history
 from caseledger.operators.sanitize import clean
-from caseledger.schemas import HISTORY_KEY
+from caseledger.schemas import HISTORY_KEY, Source
 from caseledger.scope import ExtractScope
 from caseledger.sources.csv_files import STANDARD_CSV
 from caseledger.sources.history_store import HistoryStore
-from caseledger.sources.tables import Source, read_source, read_table
-from caseledger.sources.workspace import new_folder
+from caseledger.sources.tables import read_source, read_table
+from caseledger.workspace import new_folder
 
 log = logging.getLogger(__name__)
 

@@ -9,11 +9,11 @@ from caseledger.functions.times import day_of, month_of
 from caseledger.operators import rollup
 from caseledger.operators.activities import daily_postings, posted_between, with_work_group
 from caseledger.operators.frames import aggregate
-from caseledger.schemas import HISTORY_COLUMNS
+from caseledger.schemas import HISTORY_COLUMNS, Source
 from caseledger.scope import DEFAULT_HELD_BACK_DAYS, DEFAULT_START_DATE
 from caseledger.sources.snapshots import SnapshotStore
-from caseledger.sources.tables import Source, read_source, read_table
-from caseledger.sources.workspace import new_folder
+from caseledger.sources.tables import read_source, read_table
+from caseledger.workspace import new_folder
 
 
 def check_runs(runs: DataFrame) -> DataFrame:

@@ -7,11 +7,11 @@ from caseledger.operators import changes as feed
 from caseledger.operators import rollup
 from caseledger.operators.frames import aggregate
 from caseledger.operators.history import CONTENT
-from caseledger.schemas import HISTORY_KEY
+from caseledger.schemas import HISTORY_KEY, Source
 from caseledger.scope import ExtractScope
 from caseledger.sources.snapshots import SnapshotStore
-from caseledger.sources.tables import Source, read_source, read_table
-from caseledger.sources.workspace import materialize, new_folder
+from caseledger.sources.tables import read_source, read_table
+from caseledger.workspace import materialize, new_folder
 
 
 def delta_of(source: Source, changes: DataFrame, scope: ExtractScope) -> DataFrame:

@@ -11,8 +11,8 @@ from caseledger.functions.times import is_plausible, midnight, month_of, plausib
 from caseledger.operators.activities import with_work_group
 from caseledger.operators.frames import aggregate
 from caseledger.operators.lookups import with_labels
-from caseledger.schemas import ACTIVITY_COLUMNS
-from caseledger.sources.tables import Source, read_source, read_table
+from caseledger.schemas import ACTIVITY_COLUMNS, Source
+from caseledger.sources.tables import read_source, read_table
 
 DORMANT_AFTER = timedelta(days=90)
 

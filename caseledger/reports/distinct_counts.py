@@ -11,7 +11,7 @@ from caseledger.operators.activities import with_work_group
 from caseledger.operators.frames import aggregate
 from caseledger.sources.snapshots import SnapshotStore
 from caseledger.sources.tables import read_table
-from caseledger.sources.workspace import new_folder
+from caseledger.workspace import new_folder
 
 COUNTED = {
     "cases": "id_processo",

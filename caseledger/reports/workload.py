@@ -8,7 +8,7 @@ from caseledger.operators.history import effective_rows
 from caseledger.operators.lookups import lookup
 from caseledger.operators.sequences import scan, sum_before
 from caseledger.sources.tables import read_table
-from caseledger.sources.workspace import materialize
+from caseledger.workspace import materialize
 
 
 def rank_monthly_loads(stored: DataFrame) -> DataFrame:

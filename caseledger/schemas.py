@@ -1,5 +1,8 @@
 """Declared schemas of the source tables and of the history."""
 
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 INT = T.IntegerType()
@@ -90,6 +93,17 @@ ATTACHMENTS = schema_of(
 
 ACTIVITY_COLUMNS = tuple(ACTIVITIES.names)
 HISTORY_COLUMNS = tuple(HISTORY.names)
+HISTORY_TEXT_COLUMNS = tuple(column.name for column in HISTORY if column.dataType == TEXT)
 
 # What identifies a history row. Nulls in it match each other.
 HISTORY_KEY = ("id_tramitacao", "id_workflow_instancia")
+
+
+@dataclass(frozen=True)
+class Source:
+    """The four tables of the case system, wherever they were read from."""
+
+    activities: DataFrame
+    cases: DataFrame
+    statuses: DataFrame
+    reasons: DataFrame

@@ -3,7 +3,6 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 # None of these changes a result; every job also runs in a session without them.
@@ -18,17 +17,19 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. What the cluster or ``settings`` has set is left as it is."""
-    conf = SparkConf().setAppName("caseledger").setAll(list((settings or {}).items()))
-    conf.setIfMissing("spark.python.sql.dataFrameDebugging.enabled", "false")
-    if master:
-        conf.setMaster(master)
-    spark = SparkSession.builder.config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.config(map=dict(settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
     for name, value in RECOMMENDED_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change a session setting for the length of a block."""

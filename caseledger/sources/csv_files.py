@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from caseledger.functions.sql import literal
 from caseledger.operators.sanitize import CONTAINERS_AS_TEXT, ZONED_AS_UTC, apply_by_type
 from caseledger.schemas import TEXT, schema_of
-from caseledger.session import setting
 
 
 @dataclass(frozen=True)
@@ -44,17 +43,16 @@ def write_csv(
     partition_by: str | None = None,
 ) -> None:
     """Write a table into a new folder as CSV files, each with a header."""
-    # Spark otherwise refuses headers whose names differ only in case.
-    with setting(table.sparkSession, "spark.sql.caseSensitive", "true"):
-        apply_by_type(table, {**ZONED_AS_UTC, **CONTAINERS_AS_TEXT}).write.options(
-            **csv_format.options(),
-            timestampNTZFormat="yyyy-MM-dd HH:mm:ss",
-            emptyValue="",
-            lineSep="\n",
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
-            maxRecordsPerFile=csv_format.records_per_file,
-        ).save(folder, format="csv", partitionBy=partition_by)
+    writer = apply_by_type(table, {**ZONED_AS_UTC, **CONTAINERS_AS_TEXT}).write.options(
+        **csv_format.options(),
+        timestampNTZFormat="yyyy-MM-dd HH:mm:ss",
+        emptyValue="",
+        lineSep="\n",
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+        maxRecordsPerFile=csv_format.records_per_file,
+    )
+    writer.save(folder, format="csv", partitionBy=partition_by)
 
 
 def read_csv(

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from caseledger.functions.sql import computed_once, literal, literals
+from caseledger.operators.frames import spread_out
 from caseledger.schemas import HISTORY_COLUMNS, HISTORY_KEY
 
 # Any text, but a CR only before LF and quotes only around whole fields.
@@ -42,7 +43,8 @@ def check_files(files: DataFrame) -> DataFrame:
         WHEN exists(lines, line -> size(line) > size(lines[0])) THEN 'long_record'
         ELSE 'ok' END"""
     return (
-        files.selectExpr("*", f"{text} AS text")
+        spread_out(files, "file_id")
+        .selectExpr("*", f"{text} AS text")
         .selectExpr("*", f"{computed_once(lines)} AS lines")
         .selectExpr("*", f"{verdict} AS verdict")
         .selectExpr(

@@ -17,8 +17,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from caseledger.filesystem import FileSystem, OwnFolder
 from caseledger.functions.sql import quoted
-from caseledger.sources.files import FileSystem, OwnFolder
 
 MANIFEST = "_PUBLISHED.json"
 WITHDRAWAL = "_WITHDRAWN"
@@ -156,7 +156,7 @@ class SnapshotStore:
         return self.current()
 
     def expired(self, keep: int) -> list[str]:
-        """List, without removing, the older folders that the newest ``keep`` snapshots can spare."""
+        """List the older folders that the newest ``keep`` snapshots do not read from."""
         if keep < 1:
             raise ValueError("the current snapshot must be kept")
         kept = list(islice(self.published(), keep))

@@ -1,10 +1,9 @@
 """The Parquet tables in a data folder, read with their declared schemas."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from caseledger import schemas
+from caseledger.schemas import Source
 
 SCHEMAS = {
     "tramitacao": schemas.ACTIVITIES,
@@ -20,16 +19,6 @@ SCHEMAS = {
 }
 
 
-@dataclass(frozen=True)
-class Source:
-    """The four tables of the case system, wherever they were read from."""
-
-    activities: DataFrame
-    cases: DataFrame
-    statuses: DataFrame
-    reasons: DataFrame
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")

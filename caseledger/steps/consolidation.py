@@ -7,7 +7,7 @@ from caseledger.operators.merge import keep_first
 from caseledger.plans.export import publish_csv
 from caseledger.sources.snapshots import SnapshotStore
 from caseledger.sources.tables import read_table
-from caseledger.sources.workspace import new_folder
+from caseledger.workspace import new_folder
 
 
 def union_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

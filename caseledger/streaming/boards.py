@@ -13,8 +13,8 @@ from caseledger.operators.lookups import within_bounds
 from caseledger.scope import DEFAULT_HELD_BACK_DAYS
 from caseledger.sources.snapshots import Draft
 from caseledger.sources.tables import read_table, stream_table
-from caseledger.sources.workspace import new_folder
 from caseledger.streaming.job import StreamJob
+from caseledger.workspace import new_folder
 
 
 def _add_rates(rates: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from caseledger.schemas import HISTORY_COLUMNS, HISTORY_KEY
 from caseledger.sources import csv_text
 from caseledger.sources.snapshots import Draft
 from caseledger.sources.tables import read_table, stream_table
-from caseledger.sources.workspace import materialized, new_folder
 from caseledger.streaming.job import StreamJob
+from caseledger.workspace import materialized, new_folder
 
 
 def _newest_run_wins(rows: DataFrame) -> DataFrame:

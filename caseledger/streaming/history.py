@@ -14,12 +14,12 @@ from caseledger.operators import rollup
 from caseledger.operators.frames import stack
 from caseledger.operators.lookups import within_bounds
 from caseledger.operators.merge import descending, keep_first
-from caseledger.schemas import HISTORY_COLUMNS
+from caseledger.schemas import HISTORY_COLUMNS, Source
 from caseledger.scope import ExtractScope
 from caseledger.sources.snapshots import Draft
-from caseledger.sources.tables import Source, read_source, stream_table
-from caseledger.sources.workspace import materialized, new_folder
+from caseledger.sources.tables import read_source, stream_table
 from caseledger.streaming.job import StreamJob
+from caseledger.workspace import materialized, new_folder
 
 
 def _latest_per_group(rows: DataFrame) -> DataFrame:

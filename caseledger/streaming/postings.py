@@ -10,8 +10,8 @@ from caseledger.operators.lookups import lookup, within_bounds
 from caseledger.operators.sequences import following, scan
 from caseledger.sources.snapshots import Draft
 from caseledger.sources.tables import stream_table
-from caseledger.sources.workspace import new_folder
 from caseledger.streaming.job import StreamJob
+from caseledger.workspace import new_folder
 
 RESPONSE_TIME = "INTERVAL 48 HOURS"
 SESSION_GAP_SECONDS = 30 * 60

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseledger.sources.files import FileSystem, OwnFolder
+from caseledger.filesystem import FileSystem, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

@@ -42,6 +42,7 @@ CODES = ["$CT", "$EP", "AEDP", "PRZ", "PUB"] * 4 + [
 NOTES = ["Ver prazo", "ver PRAZO", "Ver prazo", "Falta assinatura do cliente"] * 2 + [
     None,
     *("", " ", "NA", "null", " NA", "a\r\x00\nb", "a\rb\r\n", '"x", \\"', "é 😀\x7f\t"),
+    "\x01=1+1",
     "longa nota " * 4000,
 ]
 CASES = [1, 2, 3, 4, 5, 6, 7, 8, HIGHEST_ID]
@@ -59,6 +60,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list]:
     labels = [(1, "Feita"), (2, None), (3, ""), (4, 'N/A\r\n"sic"')]
     stored = _history_lines(rng, activities, 400, blanks=True)
     extracted = _history_lines(rng, activities[:60], 300, blanks=False)
+    stored.append({"line_no": 400, "id_tramitacao": 900, "texto": "😀" * 16_384})
     stored += [{**row, "line_no": -n} for n, row in enumerate(extracted[:40], 1)]
     return {
         "tramitacao": activities,

@@ -2,12 +2,14 @@
 
 import json
 import os
+from datetime import date
 
 import pytest
 
 from caseledger.catalog import named_queries
 from caseledger.cli import main
 from caseledger.plans.extract import monthly_history
+from caseledger.scope import ExtractScope
 from caseledger.sources.history_store import HistoryStore
 from tests.builders import activity, write_tables
 from tests.comparison import assert_same, rows_of
@@ -58,9 +60,13 @@ def test_bad_settings_fail_before_any_write(run, tmp_path, monkeypatch, options,
     assert not list(tmp_path.iterdir())
 
 
-def test_a_named_query_can_be_saved(spark, run, sample_dir, tmp_path):
-    run(f"query monthly_history --tables {sample_dir} --save {tmp_path}/result")
-    assert_same(spark.read.parquet(f"{tmp_path}/result"), monthly_history(spark, sample_dir))
+def test_a_named_query_takes_parameters_and_can_be_saved(spark, run, sample_dir, tmp_path):
+    parameters = "--today 2025-06-01 --work-groups 30"
+    run(f"query monthly_history --tables {sample_dir} {parameters} --save {tmp_path}/result")
+    expected = monthly_history(spark, sample_dir, ExtractScope((30,), date(2025, 6, 1)))
+    assert_same(spark.read.parquet(f"{tmp_path}/result"), expected)
+    with pytest.raises(ValueError, match="no parameter year"):
+        run(f"query monthly_history --tables {sample_dir} --year 2024")
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):

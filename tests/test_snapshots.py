@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from caseledger.sources.snapshots import MANIFEST, PublishConflictError, SnapshotStore
-from caseledger.sources.workspace import materialized, shared_folder
+from caseledger.workspace import materialized, shared_folder
 
 
 @pytest.fixture
