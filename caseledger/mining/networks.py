@@ -6,20 +6,24 @@ from caseledger.operators.frames import aggregate
 from caseledger.operators.graphs import connected_components, page_rank
 from caseledger.operators.lookups import lookup
 from caseledger.sources.tables import read_table
+from caseledger.workspace import materialize
 
 
 def cluster_cases(activities: DataFrame, cases: DataFrame) -> DataFrame:
     """Every case with the lowest case and the number of cases that it reaches over workflows."""
     registered = cases.selectExpr("pj")
-    uses = (
-        activities.where("id_workflow_instancia IS NOT NULL AND id_processo IS NOT NULL")
-        .selectExpr("id_workflow_instancia AS workflow", "id_processo AS pj")
-        .distinct()
+    uses = activities.where("id_workflow_instancia IS NOT NULL").selectExpr(
+        "id_workflow_instancia AS workflow", "id_processo AS pj", "id_tramitacao"
     )
-    uses = lookup(uses, registered, ["pj"], spread_by="workflow", how="left_semi")
-    # Linking a workflow's cases to its lowest one connects them without listing every pair.
-    shared = aggregate(uses, ["workflow"], target="min(pj)", n="count(*)").where("n > 1")
-    links = lookup(uses, shared, ["workflow"], spread_by="pj", how="inner")
+    # Nearly all workflows stay on one case, and drop out before any pair is shuffled.
+    spans = aggregate(uses, ["workflow"], is_shared="min(pj) < max(pj)")
+    shared = materialize(spans.where("is_shared"))
+    pairs = lookup(uses, shared, ["workflow"], spread_by="id_tramitacao", how="left_semi")
+    pairs = pairs.selectExpr("workflow", "pj").distinct()
+    pairs = materialize(lookup(pairs, registered, ["pj"], spread_by="workflow", how="left_semi"))
+    # Linking a workflow's cases to its lowest one connects them without listing every two of them.
+    lowest = aggregate(pairs, ["workflow"], target="min(pj)")
+    links = lookup(pairs, lowest, ["workflow"], spread_by="pj")
     members = connected_components(links.selectExpr("pj AS source", "target")).selectExpr(
         "node AS pj", "component AS cluster_id"
     )

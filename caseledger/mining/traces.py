@@ -45,16 +45,19 @@ def attribute_subevents(activities: DataFrame) -> DataFrame:
 
 def count_transitions(activities: DataFrame) -> DataFrame:
     """Per pair of neighbouring codes: its steps, their share and their median gap."""
-    steps = (
+    steps = materialize(
         scan_traces(trace_rows(activities), {"previous": preceding("struct(evento, posted)")})
         .where("previous IS NOT NULL")
         .selectExpr(
+            "id_tramitacao",
             "previous.evento AS from_evento",
             "evento AS to_evento",
             f"{hours_between('previous.posted', 'posted')} AS hours",
         )
     )
-    pairs = exact_percentiles(steps, ["from_evento", "to_evento"], "hours", median_hours=0.5)
+    pairs = exact_percentiles(
+        steps, ["from_evento", "to_evento"], "hours", spread_by="id_tramitacao", median_hours=0.5
+    )
     return pairs.selectExpr(
         "from_evento",
         "to_evento",

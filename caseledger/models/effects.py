@@ -13,13 +13,9 @@ from caseledger.workspace import materialize
 
 @dataclass(frozen=True)
 class AdditiveModel:
-    """A fitted model. Null is a value like any other, and an unseen value has no effect.
-
-    ``cells`` holds the training totals per combination of values, and bounds each effect table.
-    """
+    """A fitted model. Null is a value like any other, and an unseen value has no effect."""
 
     mean: float
-    cells: DataFrame
     effects: dict[str, DataFrame] = field(default_factory=dict)
 
     def predict(self, rows: DataFrame, spread_by: str = "id_tramitacao") -> DataFrame:
@@ -27,7 +23,7 @@ class AdditiveModel:
         rows = derive(rows, expected=literal(self.mean))
         for factor, table in self.effects.items():
             keyed = rows.selectExpr("*", f"struct({factor}) AS level")
-            joined = lookup(keyed, table, ["level"], spread_by=spread_by, no_larger_than=self.cells)
+            joined = lookup(keyed, table, ["level"], spread_by=spread_by)
             rows = derive(joined, expected="expected + coalesce(effect, 0)").drop("level", "effect")
         return rows
 
@@ -41,12 +37,12 @@ def fit_effects(
     values stay near the mean.
     """
     cells = materialize(aggregate(rows, factors, n="count(*)", total=f"sum({target})"))
-    model = AdditiveModel(cells.selectExpr("coalesce(sum(total) / sum(n), 0D)").first()[0], cells)
+    model = AdditiveModel(cells.selectExpr("coalesce(sum(total) / sum(n), 0D)").first()[0])
     for factor in factors:
         effects = aggregate(
             model.predict(cells, spread_by=", ".join(factors)),
             [f"struct({factor}) AS level"],
             effect=f"sum(total - n * expected) / (sum(n) + {literal(prior_rows)})",
         )
-        model = replace(model, effects={**model.effects, factor: effects})
+        model = replace(model, effects={**model.effects, factor: materialize(effects)})
     return model

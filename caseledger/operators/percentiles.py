@@ -1,41 +1,82 @@
-"""Exact percentiles of groups of any size."""
+"""Exact percentiles of groups of any size.
 
-from collections.abc import Sequence
+Spark's own ``percentile`` holds all of a group's distinct values in one task's memory, and sorting
+would shuffle every row. Here a first pass only counts the values in narrow bands, which tells in
+which bands the wanted ranks lie. A second pass ranks the few values inside those bands.
+"""
+
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from caseledger.functions.sql import literal
+from caseledger.functions.sql import literal, struct_of
 from caseledger.operators.frames import aggregate
-from caseledger.operators.sequences import overall, scan, sum_before
+from caseledger.operators.lookups import lookup
+from caseledger.operators.sequences import scan, sum_before
 from caseledger.workspace import materialize
 
+# Bands are about 1.5% wide, so values up to a million fall into fewer than a thousand of them.
+BANDS_PER_LOG_UNIT = 64
+
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, **shares: float
+    rows: DataFrame, keys: Sequence[str], value: str, *, spread_by: str, **shares: float
 ) -> DataFrame:
     """Per key: ``n_rows``, the ``mean`` of ``value`` and one column per ``name=share``.
 
     A percentile lies at position ``share * (n - 1)`` among the sorted non-null values and is
-    interpolated linearly. Spark's own ``percentile`` holds all of a group's distinct values in one
-    task's memory; here they are ranked by a distributed scan.
+    interpolated linearly. ``rows`` is read twice, and ``spread_by`` should tell its rows apart.
     """
-    tallies = materialize(
-        aggregate(rows, [*keys, f"{value} AS value"], n_rows="count(*)", n=f"count({value})")
+    band = f"floor(sign(value) * log1p(abs(value)) * {BANDS_PER_LOG_UNIT})"
+    banded = rows.selectExpr(*keys, f"{value} AS value", f"{spread_by} AS row_id").selectExpr(
+        "*", f"{band} AS band"
+    )
+    cell = f"{struct_of([*keys, 'band'])} AS cell"
+    wanted = materialize(
+        _bands_holding(banded, keys, shares.values()).selectExpr(
+            cell, "n_below", "n_values", "n_rows", "mean"
+        )
     )
-    ranked = scan(
-        tallies, keys, ["value"], {"n_below": sum_before("n"), "n_values": overall("sum", "n")}
+    inside = lookup(
+        banded.selectExpr("*", cell), wanted, ["cell"], spread_by="row_id", how="left_semi"
     )
+    tallies = materialize(aggregate(inside, ["cell", "value"], n="count(value)"))
+    ranked = scan(tallies, ["cell"], ["value"], {"n_lower": sum_before("n")})
     return aggregate(
-        ranked,
-        keys,
-        n_rows="sum(n_rows)",
-        mean="try_divide(sum(value * n), sum(n))",
+        lookup(ranked, wanted, ["cell"], spread_by="value"),
+        [f"cell.{key} AS {key}" for key in keys],
+        n_rows="max(n_rows)",
+        mean="max(mean)",
         **{name: _interpolated(share) for name, share in shares.items()},
     )
 
 
+def _position(share: float) -> str:
+    return f"({literal(share)} * (n_values - 1))"
+
+
+def _bands_holding(banded: DataFrame, keys: Sequence[str], shares: Iterable[float]) -> DataFrame:
+    """The bands with a value next to a wanted position, and what is known of their whole group."""
+    group = f"PARTITION BY {', '.join(keys)}"
+    is_wanted = (
+        f"(n_below <= ceil({_position(share)}) AND floor({_position(share)}) < n_below + n)"
+        for share in shares
+    )
+    return (
+        aggregate(banded, [*keys, "band"], size="count(*)", n="count(value)", total="sum(value)")
+        .selectExpr(
+            "*",
+            f"sum(n) OVER ({group} ORDER BY band) - n AS n_below",
+            f"sum(n) OVER ({group}) AS n_values",
+            f"sum(size) OVER ({group}) AS n_rows",
+            f"try_divide(sum(total) OVER ({group}), sum(n) OVER ({group})) AS mean",
+        )
+        .where(" OR ".join(["n_values = 0", *is_wanted]))
+    )
+
+
 def _interpolated(share: float) -> str:
-    position = f"{literal(share)} * (n_values - 1)"
-    low = f"max(IF(n_below <= floor({position}), value, NULL))"
-    high = f"max(IF(n_below <= ceil({position}), value, NULL))"
+    position = _position(share)
+    low = f"max(IF(n_below + n_lower <= floor({position}), value, NULL))"
+    high = f"max(IF(n_below + n_lower <= ceil({position}), value, NULL))"
     return f"{low} + ({high} - {low}) * max({position} - floor({position}))"

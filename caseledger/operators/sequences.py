@@ -13,12 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from caseledger.functions.sql import struct_of
-from caseledger.operators.frames import aggregate, derive
+from caseledger.operators.frames import aggregate, derive, estimated_bytes
 from caseledger.session import shuffle_partitions
 
-# Sequences shorter than this session setting are not worth cutting.
+# Sequences shorter than this session setting are not cut, and tables that small are not sampled.
 MIN_PIECE_ROWS_SETTING = "spark.caseledger.minPieceRows"
 DEFAULT_MIN_PIECE_ROWS = 10_000
+TYPICAL_ROW_BYTES = 64
 
 # There are at most about this many cuts, which bounds the sample and both broadcasts.
 MAX_PIECES = 1 << 16
@@ -125,13 +126,11 @@ def _find_cuts(
 ) -> tuple[DataFrame, int] | None:
     """The sorted ``_cuts`` per ``_hash`` of a long key and the most cuts of any, or None."""
     spark = rows.sparkSession
-    total = rows.count()
-    piece_rows = max(
-        int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(DEFAULT_MIN_PIECE_ROWS))),
-        total // min(PIECES_PER_PARTITION * shuffle_partitions(spark), MAX_PIECES),
-    )
-    if total <= piece_rows:
+    min_piece_rows = int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(DEFAULT_MIN_PIECE_ROWS)))
+    if estimated_bytes(rows) <= min_piece_rows * TYPICAL_ROW_BYTES:
         return None
+    n_pieces = min(PIECES_PER_PARTITION * shuffle_partitions(spark), MAX_PIECES)
+    piece_rows = max(min_piece_rows, rows.count() // n_pieces)
     stride = min(SAMPLED_ROWS_PER_PIECE, piece_rows)
     picked = (
         rows.sample(fraction=stride / piece_rows, seed=0)

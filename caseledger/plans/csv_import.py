@@ -68,7 +68,8 @@ def import_files(files: DataFrame, store: SnapshotStore) -> DataFrame:
 def adopt_files(files: DataFrame, store: HistoryStore) -> MergeCounts:
     """Merge CSV downloads into the typed history, newer files winning.
 
-    What cannot be read is kept in the same snapshot, as ``quarantine`` and ``rejected_files``.
+    Only the history's own columns are taken. What cannot be read is kept in the same snapshot, as
+    ``quarantine`` and ``rejected_files``.
     """
     with store.snapshots.publishing() as draft:
         return _adopt(csv_text.read_records(_set_rejected_aside(files, draft)), store, draft)

@@ -38,7 +38,7 @@ def turnarounds(activities: DataFrame, cases: DataFrame, today: date) -> DataFra
 def percentiles_by_event(done: DataFrame) -> DataFrame:
     """The mean and the exact ``PERCENTILES`` of ``turnarounds``, per work group and event code."""
     return exact_percentiles(
-        done, ["grupo_trabalho", "evento"], "hours", **PERCENTILES
+        done, ["grupo_trabalho", "evento"], "hours", spread_by="id_tramitacao", **PERCENTILES
     ).withColumnsRenamed({"n_rows": "n_done", "mean": "mean_hours"})
 
 

@@ -71,7 +71,7 @@ def read_csv(
         **csv_format.options(), multiLine=True, charToEscapeQuoteEscaping='"'
     )
     if columns is None:
-        return reader.option("enforceSchema", False).csv(path)
+        return reader.options(enforceSchema=False, mode="FAILFAST").csv(path)
     by_position = schema_of(**{f"_c{position}": TEXT for position in range(len(columns))})
     table = reader.option("lineSep", "\n").schema(by_position).csv(path)
     return table.toDF(*columns, *table.columns[len(columns) :])

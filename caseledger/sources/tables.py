@@ -35,11 +35,9 @@ def read_source(spark: SparkSession, data_dir: str) -> Source:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:
     """A table as a stream that takes in each of its files once, as they land."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # A stream refuses the path of a single file, but accepts a pattern that matches just that path.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

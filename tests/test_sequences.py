@@ -1,6 +1,7 @@
 """Scans and percentiles over sequences of very different lengths."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -59,12 +60,34 @@ def test_a_key_with_half_of_the_rows_is_spread_over_the_tasks(spark):
     assert max(load["count(1)"] for load in loads) < 100_000
 
 
-def test_percentiles_are_numpys(spark, rows, any_piece_size):
+def test_thousands_of_cuts_as_on_a_large_cluster(spark):
+    skewed = spark.range(300_000).selectExpr("0 AS key", "id AS place")
+    with (
+        setting(spark, "spark.sql.shuffle.partitions", "20000"),
+        setting(spark, sequences.MIN_PIECE_ROWS_SETTING, "20"),
+    ):
+        scanned = scan(
+            skewed, ["key"], ["place"], {"rank": sum_before("1")}, {"next": following("rank")}
+        )
+    unfollowed = scanned.where("next IS DISTINCT FROM place + 1")
+    assert rows_of(unfollowed) == [(0, 299_999, 299_999, None)]
+
+
+@pytest.mark.parametrize(
+    "value",
+    ["coalesce(value, place) / 2", "DOUBLE(value)", "1 + place / 1e18"],
+    ids=["spread wide", "ties and nulls", "all in one band"],
+)
+def test_percentiles_are_numpys(spark, rows, any_piece_size, value):
     numbers = table(spark, SCHEMA, rows)
-    halves = "coalesce(value, place) / 2"
-    result = exact_percentiles(numbers, ["key"], halves, low=0.0, p90=0.9, top=1.0)
-    assert result.count() == 7
-    for key, n_rows, *figures in result.collect():
-        values = [(place if value is None else value) / 2 for k, place, value in rows if k == key]
-        assert n_rows == len(values)
-        assert figures == pytest.approx([np.mean(values), *np.quantile(values, [0, 0.9, 1])])
+    shares = {"low": 0.0, "median": 0.5, "p90": 0.9, "top": 1.0}
+    result = exact_percentiles(numbers, ["key"], value, spread_by="place", **shares).collect()
+    pairs = rows_of(numbers.selectExpr("key", value))
+    assert {row.key: row.n_rows for row in result} == Counter(key for key, _ in pairs)
+    for key, _, *figures in result:
+        values = [number for k, number in pairs if k == key and number is not None]
+        if values:
+            expected = [np.mean(values), *np.quantile(values, [*shares.values()])]
+            assert figures == pytest.approx(expected, rel=1e-12)
+        else:
+            assert figures == [None] * 5

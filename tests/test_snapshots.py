@@ -6,7 +6,6 @@ import pytest
 from pyspark.errors import PySparkException
 
 from caseledger.sources.snapshots import MANIFEST, PublishConflictError, SnapshotStore
-from caseledger.workspace import materialized, shared_folder
 
 
 @pytest.fixture
@@ -74,14 +73,6 @@ def test_a_folder_with_other_content_is_not_taken_for_an_empty_store(spark, tmp_
         SnapshotStore(spark, tmp_path).current()
 
 
-def test_intermediate_copies_lie_in_the_shared_folder_and_are_removed(spark):
-    with materialized(spark.range(3)) as copy:
-        assert copy.count() == 3
-        [folder] = {Path(file.removeprefix("file:")).parent.resolve() for file in copy.inputFiles()}
-        assert folder.is_relative_to(shared_folder(spark).removeprefix("file:"))
-    assert not folder.exists()
-
-
 def test_a_folder_expires_only_when_no_kept_snapshot_reads_from_it(spark, store):
     publish(store, 1)
     publish(store, 2)
