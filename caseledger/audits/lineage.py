@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseledger import defaults
 from caseledger.functions.events import IS_SUBEVENT
-from caseledger.functions.sql import literals
+from caseledger.functions.sql import literals, struct_of
 from caseledger.functions.times import in_range, month_of
 from caseledger.operators import rollup
 from caseledger.operators.activities import cases_of_groups, with_work_group
 from caseledger.operators.history import covered_by, effective_rows
 from caseledger.operators.lookups import lookup
-from caseledger.schemas import Source
+from caseledger.schemas import HISTORY_KEY, Source
 from caseledger.scope import ExtractScope
 from caseledger.sources.tables import read_source, read_table
 
@@ -81,12 +81,9 @@ def find_stale_rows(stored: DataFrame, source: Source, scope: ExtractScope) -> D
         f"{IS_SUBEVENT} IS FALSE AS is_principal",
     )
     summaries = rollup.with_principal(rollup.group_summaries(source, scope))
-    firsts = summaries.selectExpr("principal_id AS id_tramitacao", "true AS is_first")
-    stale = (
-        covered.join(present, "id_tramitacao", "left")
-        .join(firsts, "id_tramitacao", "left")
-        .where("is_first IS NULL OR workflow IS DISTINCT FROM id_workflow_instancia")
-    )
+    key = f"{struct_of(HISTORY_KEY)} AS key"
+    yielded = summaries.selectExpr(*rollup.history_values(HISTORY_KEY)).selectExpr(key)
+    stale = covered.selectExpr("*", key).join(yielded, "key", "left_anti")
     cause = """CASE
         WHEN is_in_range IS NULL THEN 'deleted'
         WHEN workflow IS DISTINCT FROM id_workflow_instancia THEN 'workflow_changed'
@@ -94,7 +91,8 @@ def find_stale_rows(stored: DataFrame, source: Source, scope: ExtractScope) -> D
         WHEN NOT is_principal THEN 'not_principal'
         ELSE 'not_first' END"""
     chosen = cases_of_groups(source.cases, scope.work_groups)
-    return with_work_group(stale, chosen, spread_by="line_no").selectExpr(
+    explained = stale.join(present, "id_tramitacao", "left")
+    return with_work_group(explained, chosen, spread_by="line_no").selectExpr(
         "line_no", "id_tramitacao", "id_workflow_instancia", f"{cause} AS cause"
     )
 

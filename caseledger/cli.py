@@ -59,6 +59,10 @@ def _adopt(options: argparse.Namespace) -> None:
     print(json.dumps(asdict(counts)))
 
 
+def _current(options: argparse.Namespace) -> None:
+    print(SnapshotStore(build_session(), options.output).require_current().path_of(""))
+
+
 def _snapshots(options: argparse.Namespace) -> None:
     for snapshot in SnapshotStore(build_session(), options.output).published():
         print(json.dumps({"path": snapshot.path_of(""), **snapshot.facts}))
@@ -146,6 +150,7 @@ def _parser() -> argparse.ArgumentParser:
     origin = adopt.add_mutually_exclusive_group(required=True)
     origin.add_argument("--file", help="the history as one CSV file of any size")
     origin.add_argument("--downloads", help="folder of comma-separated files of any layouts")
+    command("current", "print the folder that readers should use", store, run=_current)
     command("snapshots", "list the published snapshots, newest first", store, run=_snapshots)
     expired = command("expired", "list the folders that are safe to delete", store, run=_expired)
     expired.add_argument("--keep", type=int, required=True, help="snapshots to keep readable")

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from caseledger.functions.sql import quoted
 from caseledger.operators.frames import estimated_bytes
 
-# A label table is a hand-kept code list. One larger than this is joined like any other table.
-MAX_LABEL_TABLE_BYTES = 1 << 20
+# Lists kept by hand, such as labels or run requests, do not grow with the data. Up to this size
+# they are broadcast whatever the session's threshold.
+MAX_LIST_BYTES = 1 << 20
 
+# A salted join splits each key's rows this many ways, and copies the other table as often.
 SALTS = 8
 
 
@@ -21,6 +23,11 @@ def can_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= int(amount) * 1024 ** "bkmgtp".index(unit)
 
 
+def as_list(table: DataFrame) -> DataFrame:
+    """A hand-kept list, marked for broadcast if it is as small as such a list should be."""
+    return table.hint("broadcast") if estimated_bytes(table) <= MAX_LIST_BYTES else table
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -50,7 +57,7 @@ def lookup(
 def with_labels(rows: DataFrame, labels: DataFrame, *, spread_by: str, **ids: str) -> DataFrame:
     """Add, for each ``name=id expression``, the label of that id from an (id, label) table."""
     id_column, label_column = map(quoted, labels.columns)
-    is_small = estimated_bytes(labels) <= MAX_LABEL_TABLE_BYTES
+    is_small = estimated_bytes(labels) <= MAX_LIST_BYTES
     for name, label_id in ids.items():
         table = labels.selectExpr(f"{id_column} AS _label_id", f"{label_column} AS {quoted(name)}")
         rows = rows.selectExpr("*", f"{label_id} AS _label_id")

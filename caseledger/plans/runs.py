@@ -9,6 +9,7 @@ from caseledger.functions.times import day_of, month_of
 from caseledger.operators import rollup
 from caseledger.operators.activities import daily_postings, posted_between, with_work_group
 from caseledger.operators.frames import aggregate
+from caseledger.operators.lookups import as_list
 from caseledger.schemas import HISTORY_COLUMNS, Source
 from caseledger.scope import DEFAULT_HELD_BACK_DAYS, DEFAULT_START_DATE
 from caseledger.sources.snapshots import SnapshotStore
@@ -74,7 +75,7 @@ def extract_runs(source: Source, runs: DataFrame) -> DataFrame:
     windows = run_windows(runs).where("problem IS NULL")
     distinct_windows = windows.selectExpr("window_start AS posting_month", "window_end").distinct()
     grouped = rollup.grouped_activities(posted_between(source.activities, *_overall_range(windows)))
-    in_windows = grouped.join(distinct_windows, "posting_month").where(
+    in_windows = grouped.join(as_list(distinct_windows), "posting_month").where(
         f"{day_of('data_hora_lan')} < window_end"
     )
     summaries = rollup.summarize(in_windows, [*rollup.GROUP_KEY, "window_end"])
@@ -82,7 +83,7 @@ def extract_runs(source: Source, runs: DataFrame) -> DataFrame:
     requests = windows.selectExpr("run_id", "window_end", "explode(work_groups) AS GrupoTrabalho")
     return (
         rollup.history_rows(owned, source, "window_end")
-        .join(requests, ["window_end", "GrupoTrabalho"])
+        .join(as_list(requests), ["window_end", "GrupoTrabalho"])
         .selectExpr("run_id", *HISTORY_COLUMNS)
     )
 

@@ -94,7 +94,12 @@ class StreamJob(ABC):
             # The job stopped after publishing this batch. Spark's own state still has to see it.
             batch.write.format("noop").mode("append").save()
             return
-        with self.store.publishing(keep_tables=True) as draft:
+        # Spark turns adaptive execution off for a stateful stream. The batch's state is planned by
+        # now, and the joins that follow need it to split skewed partitions.
+        with (
+            setting(batch.sparkSession, "spark.sql.adaptive.enabled", "true"),
+            self.store.publishing(keep_tables=True) as draft,
+        ):
             draft.facts["batch_id"] = batch_id
             self.absorb(batch, draft)
             self._compact(draft, n_batches=batch_id + 1)

@@ -17,6 +17,8 @@ def spark():
     session = build_session(
         "local[*]",
         {
+            "spark.buffer.pageSize": "1m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",

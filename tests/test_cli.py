@@ -69,6 +69,16 @@ def test_a_named_query_takes_parameters_and_can_be_saved(spark, run, sample_dir,
         run(f"query monthly_history --tables {sample_dir} --year 2024")
 
 
+def test_the_current_and_the_expired_folders_are_named(spark, run, capsys, tmp_path):
+    store = HistoryStore(spark, tmp_path)
+    for _ in range(2):
+        store.replace(store.read())
+    older, newer = sorted(tmp_path.iterdir())
+    assert run(f"expired --output {tmp_path} --keep 1") == [{"path": str(older)}]
+    main(["current", "--output", str(tmp_path)])
+    assert capsys.readouterr().out == f"{newer}/\n"
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["list"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
