@@ -12,8 +12,9 @@ from caseledger.operators.frames import estimated_bytes
 # they are broadcast whatever the session's threshold.
 MAX_LIST_BYTES = 1 << 20
 
-# A salted join splits each key's rows this many ways, and copies the other table as often.
-SALTS = 8
+# A salted join splits each key's rows as many ways as it copies the other table.
+MIN_SALTS, MAX_SALTS = 2, 8
+COPIES_BUDGET_BYTES = 256 << 20
 
 
 def can_broadcast(table: DataFrame) -> bool:
@@ -40,17 +41,21 @@ def lookup(
     """Join ``rows`` to a table that has one row per key; ``how`` is left, inner, semi or anti.
 
     The table is broadcast if it is within the session's broadcast threshold. Otherwise each key's
-    rows are salted by the expression ``spread_by``, which should vary within a key. The salt also
-    keeps a later grouping from reusing the join's partitioning, which would stop adaptive
-    execution from splitting the partitions that are still too large.
+    rows are salted by the expression ``spread_by``, which should vary within a key. Adaptive
+    execution then splits whatever is still too large for a task, however hot the key. It can always
+    do so here, because no later step can depend on a partitioning that includes the salt. A huge
+    table is therefore not worth copying more than twice.
 
     Spark cannot size a table that comes out of joins. ``no_larger_than`` names a stored table that
     bounds it, whose size is then checked instead.
     """
-    if can_broadcast(table if no_larger_than is None else no_larger_than):
+    measured = table if no_larger_than is None else no_larger_than
+    if can_broadcast(measured):
         return rows.join(table.hint("broadcast"), list(keys), how)
-    salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {SALTS}) AS _salt")
-    copies = table.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
+    affordable = COPIES_BUDGET_BYTES // max(estimated_bytes(measured), 1)
+    salts = min(max(affordable, MIN_SALTS), MAX_SALTS)
+    salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {salts}) AS _salt")
+    copies = table.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 

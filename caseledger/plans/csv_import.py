@@ -1,8 +1,5 @@
 """Taking in history that was kept or downloaded as CSV."""
 
-import logging
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from caseledger.functions.parsing import parse_as, without_float_suffix
@@ -20,8 +17,6 @@ from caseledger.sources.snapshots import Draft, SnapshotStore
 from caseledger.sources.tables import read_table
 from caseledger.workspace import materialize, new_folder
 
-log = logging.getLogger(__name__)
-
 # The most columns that a spreadsheet can show. Files that bring more are not history downloads.
 MAX_COLUMNS = 16_384
 
@@ -101,13 +96,13 @@ def _adopt(records: DataFrame, store: HistoryStore, draft: Draft) -> MergeCounts
 
 def _set_rejected_aside(files: DataFrame, draft: Draft) -> DataFrame:
     checked = materialize(csv_text.check_files(files))
-    draft.write("rejected_files", csv_text.rejected_files(checked))
+    draft.set_aside("rejected_files", csv_text.rejected_files(checked))
     return checked
 
 
 def _set_unreadable_aside(records: DataFrame, draft: Draft) -> DataFrame:
     typed, quarantined = type_records(records)
-    draft.write("quarantine", quarantined)
+    draft.set_aside("quarantine", quarantined)
     return typed
 
 
@@ -125,7 +120,8 @@ def extra_columns(checked: DataFrame) -> list[str]:
 def consolidate_files(files: DataFrame, store: SnapshotStore) -> DataFrame:
     """Publish one CSV history with every column of any accepted file, and return it read back.
 
-    Each key's row is its first record in the newest file that has it. Values stay text.
+    Each key's row is its first record in the newest file that has it. Values stay text. The
+    snapshot's facts hold the ``MergeCounts``.
     """
     observation = Observation()
     with store.publishing() as draft:
@@ -138,9 +134,7 @@ def consolidate_files(files: DataFrame, store: SnapshotStore) -> DataFrame:
         # Spark otherwise refuses a header with names that differ only in case.
         with setting(store.spark, "spark.sql.caseSensitive", "true"):
             write_csv(history, draft.path_of("csv"))
-        counts = MergeCounts(**observation.get)
-        draft.facts.update(asdict(counts))
-    log.info("published %s: %s", draft.name, counts)
+        draft.facts.update(observation.get)
     return read_csv(store.spark, draft.path_of("csv"), columns)
 
 

@@ -1,7 +1,5 @@
 """Handing the history and other tables to people who work with CSV and spreadsheets."""
 
-import logging
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +15,6 @@ from caseledger.sources.snapshots import SnapshotStore
 from caseledger.sources.tables import read_source, read_table
 from caseledger.workspace import new_folder
 
-log = logging.getLogger(__name__)
-
 
 def publish_csv(
     table: DataFrame, store: SnapshotStore, csv_format: CsvFormat = STANDARD_CSV
@@ -29,7 +25,6 @@ def publish_csv(
     with store.publishing() as draft:
         write_csv(counted, draft.path_of("csv"), csv_format)
         draft.facts.update(written.get)
-    log.info("published %s: %s", draft.path_of("csv"), draft.facts)
     return read_csv(store.spark, draft.path_of("csv"), table.columns, csv_format)
 
 

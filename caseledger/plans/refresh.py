@@ -59,7 +59,6 @@ def backfill(store: HistoryStore, source: Source, scope: ExtractScope) -> Backfi
         merged = store.write_merge(draft, fresh_rows(source, scope), remaining)
         counts = BackfillCounts(old.where(covered_by(scope)).count(), merged.rows_extracted)
         draft.facts.update(vars(counts))
-    log.info("backfilled [%s, %s): %s", scope.range_start, scope.cutoff, counts)
     return counts
 
 

@@ -91,7 +91,7 @@ def extract_runs(source: Source, runs: DataFrame) -> DataFrame:
 def publish_run_extracts(source: Source, runs: DataFrame, store: SnapshotStore) -> DataFrame:
     """Publish ``extracts``, with a folder per run, and ``rejected_runs``, with their problem."""
     with store.publishing() as draft:
-        draft.write("rejected_runs", check_runs(runs).where("problem IS NOT NULL"))
+        draft.set_aside("rejected_runs", check_runs(runs).where("problem IS NOT NULL"))
         return draft.write("extracts", extract_runs(source, runs), partition_by="run_id")
 
 

@@ -35,6 +35,8 @@ class CsvFormat:
 
 STANDARD_CSV = CsvFormat()
 
+_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP_LTZ, length BIGINT, content BINARY"
+
 
 def write_csv(
     table: DataFrame,
@@ -77,18 +79,18 @@ def read_csv(
     return table.toDF(*columns, *table.columns[len(columns) :])
 
 
-def read_csv_texts(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> DataFrame:
+def read_csv_texts(
+    spark: SparkSession, folder: str, encoding: str = "UTF-8", *, streaming: bool = False
+) -> DataFrame:
     """A folder's ``*.csv`` files as (``file_id``, ``file_name``, ``content``), one row each.
 
-    Files are numbered by modification time, then name, so that a higher id is a newer file.
+    The id is the modification time followed by a hash of the name, so a newer file has a higher id.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
-    # Only the listing is sorted; the contents are neither read nor moved for it.
-    numbers = files.selectExpr(
-        "path", "CAST(row_number() OVER (ORDER BY modificationTime, path) AS BIGINT) AS file_id"
-    )
-    return files.join(numbers, "path").selectExpr(
-        "file_id",
-        "substring_index(path, '/', -1) AS file_name",
+    reader = spark.readStream.schema(_FILE_SCHEMA) if streaming else spark.read
+    files = reader.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
+    name = "substring_index(path, '/', -1)"
+    return files.selectExpr(
+        f"unix_millis(modificationTime) * 1000000 + pmod(hash({name}), 1000000) AS file_id",
+        f"{name} AS file_name",
         f"decode(content, {literal(encoding)}) AS content",
     )

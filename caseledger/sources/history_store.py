@@ -1,6 +1,5 @@
 """The published history."""
 
-import logging
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -12,8 +11,6 @@ from caseledger.schemas import HISTORY, HISTORY_COLUMNS
 from caseledger.sources.csv_files import CsvFormat, write_csv
 from caseledger.sources.snapshots import Draft, Snapshot, SnapshotStore
 
-log = logging.getLogger(__name__)
-
 TABLE = "history"
 CSV_FOLDER = "csv"
 
@@ -64,7 +61,6 @@ class HistoryStore:
         self._write(draft, upsert(fresh, old, counts=observation))
         counts = MergeCounts(**observation.get)
         draft.facts.update(asdict(counts))
-        log.info("wrote %s: %s", draft.name, counts)
         return counts
 
     def _write(self, draft: Draft, history: DataFrame) -> None:

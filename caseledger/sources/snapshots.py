@@ -7,6 +7,7 @@ A store has one writer at a time.
 """
 
 import json
+import logging
 import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -14,12 +15,15 @@ from dataclasses import dataclass
 from itertools import islice
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caseledger.filesystem import FileSystem, OwnFolder
 from caseledger.functions.sql import quoted
 
+log = logging.getLogger(__name__)
+
 MANIFEST = "_PUBLISHED.json"
 WITHDRAWAL = "_WITHDRAWN"
 _SNAPSHOT_NAME = re.compile(r"snapshot-(\d{10})-[0-9a-f]{32}")
@@ -78,6 +82,12 @@ class Draft(Snapshot):
         rows.write.parquet(self.path_of(table))
         return self._register(table, rows.schema, self.parts_of(table), table)
 
+    def set_aside(self, table: str, rows: DataFrame) -> None:
+        """Append input that the run could not use, and record how much as a fact of that name."""
+        counted = Observation()
+        self.append(table, rows.observe(counted, F.expr("count(*) AS n")))
+        self.facts[table] = counted.get["n"]
+
     def compact(self, table: str, count: int, reduce: Callable[[DataFrame], DataFrame]) -> None:
         """Replace a table's newest ``count`` parts by one that holds their reduced rows."""
         parts, entry = self.parts_of(table), f"{table}-compacted"
@@ -91,6 +101,7 @@ class Draft(Snapshot):
             raise PublishConflictError(f"{self.store.folder} changed while this run was writing")
         manifest = json.dumps({"facts": self.facts, "tables": self.tables})
         self.store.files.write_text(self.path_of(MANIFEST), manifest)
+        log.info("published %s: %s", self.folder.path, self.facts)
 
     def _register(self, table: str, schema: StructType, kept: list[str], entry: str) -> DataFrame:
         part = f"{self.name}/{entry}"

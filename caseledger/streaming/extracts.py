@@ -46,7 +46,7 @@ class ExtractMerge(StreamJob):
 
 
 class CsvIngest(StreamJob):
-    """Takes in a stream of CSV files.
+    """Takes in a stream of CSV files, such as ``read_csv_texts`` gives.
 
     It keeps all accepted ``records``, the ``rejected_files``, and in ``keys`` each history key's
     winning record with the numbers of records and files that had the key.
@@ -56,7 +56,7 @@ class CsvIngest(StreamJob):
 
     def absorb(self, batch: DataFrame, draft: Draft) -> None:
         with materialized(csv_text.check_files(batch)) as checked:
-            draft.append("rejected_files", csv_text.rejected_files(checked))
+            draft.set_aside("rejected_files", csv_text.rejected_files(checked))
             records = draft.append("records", csv_text.read_records(checked))
         states = with_plain_keys(records).selectExpr(
             *HISTORY_KEY, "file_id", "record_no", "situacao", "texto"

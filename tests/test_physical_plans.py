@@ -102,3 +102,19 @@ def test_a_salted_lookup_spreads_a_hot_key_and_keeps_every_row(spark, as_if_larg
         tasks = joined.selectExpr("spark_partition_id() AS task", "is_known").toPandas()
     assert (len(tasks), tasks.is_known.count()) == (80_000, 50_000)
     assert tasks.task.value_counts().max() < 12_000
+
+
+def test_spark_can_split_a_lookup_further_even_when_a_grouping_follows(spark, plan_of, as_if_large):
+    rows = spark.range(400_000).selectExpr("id", "IF(id % 2 = 0, 0, id) AS key")
+    table = spark.range(1000).groupBy("id").count().withColumnRenamed("id", "key")
+    with (
+        setting(spark, "spark.sql.shuffle.partitions", "200"),
+        setting(spark, "spark.sql.adaptive.forceOptimizeSkewedJoin", "false"),
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k"),
+        setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2"),
+        setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k"),
+    ):
+        # Spark judges skew by compressed bytes, so the hot rows must differ in some column.
+        totals = lookup(rows, table, ["key"], spread_by="id").groupBy("key").sum("count", "id")
+        assert min(totals.collect()) == (0, 200_000, sum(range(0, 400_000, 2)))
+    assert "skew=true" in plan_of(totals)

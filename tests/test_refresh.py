@@ -104,6 +104,7 @@ def test_runs_are_written_apart_and_rejected_ones_reported(spark, sample_dir, tm
     folders = {path.name for path in Path(snapshot.path_of("extracts")).glob("run_id=*")}
     assert folders == {f"run_id={run_id}" for (run_id,) in rows_of(extracts.select("run_id"))}
     problems = dict(rows_of(snapshot.read("rejected_runs").select("run_id", "problem")))
+    assert snapshot.facts == {"rejected_runs": len(problems)}
     assert set(problems.values()) == {"empty_range", "no_groups"}
     assert not folders & {f"run_id={run_id}" for run_id in problems}
 

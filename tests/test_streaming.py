@@ -1,5 +1,6 @@
 """Streaming jobs give the batch answer however their input is cut up, ordered and interrupted."""
 
+import os
 import random
 from pathlib import Path
 
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from caseledger import defaults
 from caseledger.definitions import definition
+from caseledger.sources.csv_files import read_csv_texts
 from caseledger.sources.tables import SCHEMAS, read_source, read_table, stream_table
 from caseledger.streaming.boards import ChangeRates, OverdueBoard
 from caseledger.streaming.extracts import CsvIngest, ExtractMerge, stream_csv_ingest
@@ -115,6 +117,16 @@ def test_csv_ingest_takes_each_file_once_despite_crashes(spark, awkward_dir, tmp
     assert rows_of(job.table("rejected_files").select("file_id")) == sorted(rejected)
 
 
+def test_csv_ingest_follows_a_folder_of_real_files(spark, tmp_path):
+    job, inbox = CsvIngest(spark, str(tmp_path / "job")), tmp_path / "inbox"
+    inbox.mkdir()
+    for note, modified in (("newer", 2000), ("older", 1000)):
+        (inbox / f"{note}.csv").write_text(f"id_tramitacao,id_workflow_instancia,texto\n1,,{note}")
+        os.utime(inbox / f"{note}.csv", (0, modified))
+        keys = job.catch_up(read_csv_texts(spark, str(inbox), streaming=True))
+    assert rows_of(keys.select("texto", "n_files")) == [("newer", 2)]
+
+
 def test_a_late_first_principal_takes_over_its_groups_row(spark, awkward_dir, tmp_path):
     job, table = job_and_input("stream_monthly_history", spark, awkward_dir, tmp_path)
     seen = []
