@@ -1,12 +1,11 @@
 """Reducing the activity log to history rows.
 
 A *group* is one workflow's activities on one case in one month, or one principal outside any
-workflow. A *summary* holds all that the history needs to know about some activities of a group,
-and summaries of disjoint parts combine into the summary of the whole. So the log is scanned once,
-a workflow of any size leaves each task as a single row, and the same three steps serve batch
-extracts, longer periods and streams:
+workflow. Its *summary* holds all that the history needs to know about it, down to the whole rows of
+its first principal and last sub-event. So the log is scanned once and never joined with itself, and
+a workflow of any size leaves each task as a single row. Batch extracts and streams share the steps:
 
-    summarize_each -> combine -> history_rows
+    grouped_activities -> summarize -> history_rows
 """
 
 from collections.abc import Sequence
@@ -51,17 +50,18 @@ _PRINCIPAL_FIELDS = [
 ]
 _SUBEVENT_FIELDS = ["id_tramitacao", "id_tramitacao_situacao", *PEOPLE.values()]
 _REASON_FIELDS = ["id_tramitacao", "id_tramitacao_motivo"]
+_GIVES_REASON = "is_subevent AND id_tramitacao_motivo IS NOT NULL"
 
 # ``principal_id`` repeats a field of ``principal`` so that jobs that need only ids skip the struct.
-_COMBINERS = {
-    "principal_id": "min",
-    "principal": "min",
-    "last_subevent": "max",
-    "last_reason": "max",
-    "n_principals": "sum",
-    "QtdAgendas": "sum",
-    **dict.fromkeys(EARLIEST_TIMES, "min"),
-    **dict.fromkeys(LATEST_TIMES, "max"),
+_SUMMARY = {
+    "principal_id": "min(IF(is_subevent, NULL, id_tramitacao))",
+    "principal": f"min(IF(is_subevent, NULL, {struct_of(_PRINCIPAL_FIELDS)}))",
+    "last_subevent": f"max(IF(is_subevent, {struct_of(_SUBEVENT_FIELDS)}, NULL))",
+    "last_reason": f"max(IF({_GIVES_REASON}, {struct_of(_REASON_FIELDS)}, NULL))",
+    "n_principals": "count_if(NOT is_subevent)",
+    "QtdAgendas": "count_if(is_subevent)",
+    **{name: f"min(IF(is_subevent, {time}, NULL))" for name, time in EARLIEST_TIMES.items()},
+    **{name: f"max(IF(is_subevent, {time}, NULL))" for name, time in LATEST_TIMES.items()},
 }
 
 # Where each history column comes from, unless the summary has it under the same name.
@@ -105,31 +105,9 @@ def grouped_activities(
     )
 
 
-def summarize_each(grouped: DataFrame) -> DataFrame:
-    """Add to each of ``grouped_activities`` the summary of a group that holds nothing else."""
-    has_reason = "is_subevent AND id_tramitacao_motivo IS NOT NULL"
-    times = EARLIEST_TIMES | LATEST_TIMES
-    return grouped.selectExpr(
-        "*",
-        "IF(is_subevent, NULL, id_tramitacao) AS principal_id",
-        f"IF(is_subevent, NULL, {struct_of(_PRINCIPAL_FIELDS)}) AS principal",
-        f"IF(is_subevent, {struct_of(_SUBEVENT_FIELDS)}, NULL) AS last_subevent",
-        f"IF({has_reason}, {struct_of(_REASON_FIELDS)}, NULL) AS last_reason",
-        "IF(is_subevent, 0, 1) AS n_principals",
-        "IF(is_subevent, 1, 0) AS QtdAgendas",
-        *(f"IF(is_subevent, {time}, NULL) AS {name}" for name, time in times.items()),
-    )
-
-
-def combine(summaries: DataFrame, keys: Sequence[str] = GROUP_KEY, **extra: str) -> DataFrame:
-    """Combine the summaries that agree in ``keys``, computing any ``extra`` aggregates as well."""
-    combined = {name: f"{combiner}({name})" for name, combiner in _COMBINERS.items()}
-    return aggregate(summaries, keys, **combined, **extra)
-
-
-def summarize(grouped: DataFrame, keys: Sequence[str] = GROUP_KEY) -> DataFrame:
-    """One summary per value of ``keys`` among ``grouped_activities``."""
-    return combine(summarize_each(grouped), keys)
+def summarize(grouped: DataFrame, keys: Sequence[str] = GROUP_KEY, **extra: str) -> DataFrame:
+    """One summary per ``keys`` among ``grouped_activities``, with any ``extra`` values."""
+    return aggregate(grouped, keys, **_SUMMARY, **extra)
 
 
 def of_work_groups(rows: DataFrame, cases: DataFrame, scope: ExtractScope) -> DataFrame:
@@ -138,17 +116,27 @@ def of_work_groups(rows: DataFrame, cases: DataFrame, scope: ExtractScope) -> Da
     return with_work_group(rows, chosen, how="inner", spread_by="ID")
 
 
-def group_summaries(source: Source, scope: ExtractScope, subevent: str = IS_SUBEVENT) -> DataFrame:
-    """The summary of every group in scope, with or without a principal.
+def summarize_work_groups(
+    grouped: DataFrame,
+    cases: DataFrame,
+    scope: ExtractScope,
+    keys: Sequence[str] = GROUP_KEY,
+    **extra: str,
+) -> DataFrame:
+    """``summarize`` the scope's work groups, adding ``grupo_trabalho``.
 
     If the cases can be broadcast, other work groups' activities are dropped before the reduction.
     Otherwise the join comes after it, and shuffles one row per group instead of one per activity.
     """
+    if can_broadcast(cases):
+        return summarize(of_work_groups(grouped, cases, scope), [*keys, "grupo_trabalho"], **extra)
+    return of_work_groups(summarize(grouped, keys, **extra), cases, scope)
+
+
+def group_summaries(source: Source, scope: ExtractScope, subevent: str = IS_SUBEVENT) -> DataFrame:
+    """The summary of every group in scope, with or without a principal."""
     grouped = grouped_activities(source.activities, scope, subevent)
-    if can_broadcast(source.cases):
-        chosen = of_work_groups(grouped, source.cases, scope)
-        return summarize(chosen, [*GROUP_KEY, "grupo_trabalho"])
-    return of_work_groups(summarize(grouped), source.cases, scope)
+    return summarize_work_groups(grouped, source.cases, scope)
 
 
 def with_principal(summaries: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseledger.operators.frames import aggregate, clustered_by, derive, stack
 from caseledger.operators.history import CONTENT, POSTING_MONTH, newest_run, oldest_run
-from caseledger.operators.merge import MergeCounts, keep_first
+from caseledger.operators.merge import keep_first
 from caseledger.operators.sanitize import clean
 from caseledger.schemas import HISTORY_COLUMNS, HISTORY_KEY
 from caseledger.sources.history_store import HistoryStore
@@ -13,11 +13,11 @@ from caseledger.sources.tables import read_table
 from caseledger.workspace import new_folder
 
 
-def merge_each_run(store: HistoryStore, extracts: DataFrame) -> dict[int, MergeCounts]:
-    """Publish one snapshot per run, oldest first. Rows name their run in ``source_run``."""
+def split_runs(extracts: DataFrame) -> dict[int, DataFrame]:
+    """Each run's rows, oldest run first. The rows name their run in ``source_run``."""
     run_ids = sorted(row.run_id for row in extracts.selectExpr("run_id").distinct().collect())
     rows = extracts.withColumnRenamed("run_id", "source_run")
-    return {run_id: store.merge(rows.where(f"source_run = {run_id}")) for run_id in run_ids}
+    return {run_id: rows.where(f"source_run = {run_id}") for run_id in run_ids}
 
 
 def compact(stored: DataFrame, store: SnapshotStore) -> DataFrame:
@@ -96,9 +96,11 @@ def snapshot_publish(spark: SparkSession, data_dir: str, output: str | None = No
     store = HistoryStore(spark, output or new_folder(spark, "history"))
     stored = keep_first(read_table(spark, data_dir, "stored_history")).drop("line_no")
     store.replace(derive(stored, source_run="CAST(NULL AS BIGINT)"))
-    merged = merge_each_run(store, read_table(spark, data_dir, "extract_rows"))
-    if merged:
-        store.snapshots.withdraw(f"run {max(merged)} was taken back")
+    runs = split_runs(read_table(spark, data_dir, "extract_rows"))
+    for rows in runs.values():
+        store.overlay(rows)
+    if runs:
+        store.snapshots.withdraw(f"run {max(runs)} was taken back")
     return store.read()
 
 

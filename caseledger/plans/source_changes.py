@@ -25,10 +25,11 @@ def delta_of(source: Source, changes: DataFrame, scope: ExtractScope) -> DataFra
     members = feed.members_of(touched, source.activities, latest, scope).selectExpr(
         "*", "stack(2, 'old', is_old, 'new', is_new) AS (side, is_present)"
     )
-    summaries = rollup.summarize(members.where("is_present"), [*rollup.GROUP_KEY, "side"])
-    chosen = rollup.of_work_groups(summaries, source.cases, scope)
+    summaries = rollup.summarize_work_groups(
+        members.where("is_present"), source.cases, scope, [*rollup.GROUP_KEY, "side"]
+    )
     pairs = aggregate(
-        rollup.history_rows(chosen, source, "side"),
+        rollup.history_rows(summaries, source, "side"),
         HISTORY_KEY,
         old=f"max(IF(side = 'old', {CONTENT}, NULL))",
         new=f"max(IF(side = 'new', {CONTENT}, NULL))",

@@ -5,8 +5,8 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from caseledger.functions.sql import quoted
-from caseledger.operators.frames import empty_table
-from caseledger.operators.merge import MergeCounts, upsert
+from caseledger.operators.frames import empty_table, stack
+from caseledger.operators.merge import MergeCounts, keep_first, upsert
 from caseledger.schemas import HISTORY, HISTORY_COLUMNS
 from caseledger.sources.csv_files import CsvFormat, write_csv
 from caseledger.sources.snapshots import Draft, Snapshot, SnapshotStore
@@ -39,11 +39,14 @@ class HistoryStore:
 
     def as_of(self, snapshot: Snapshot | None) -> DataFrame:
         """The history in a snapshot or, for None, before the first one."""
-        if snapshot is not None:
+        if snapshot is None:
+            empty = self.inherited is None
+            return empty_table(self.snapshots.spark, HISTORY) if empty else self.inherited
+        if len(snapshot.parts_of(TABLE)) <= 1:
             return snapshot.read(TABLE)
-        if self.inherited is not None:
-            return self.inherited
-        return empty_table(self.snapshots.spark, HISTORY)
+        newest_first = reversed(snapshot.read_apart(TABLE))
+        layers = (rows.selectExpr("*", f"{age} AS _age") for age, rows in enumerate(newest_first))
+        return keep_first(stack(layers), order=["_age"]).drop("_age")
 
     def replace(self, history: DataFrame) -> None:
         """Publish the given rows, as they are, as the whole history."""
@@ -55,6 +58,18 @@ class HistoryStore:
         with self.snapshots.publishing() as draft:
             return self.write_merge(draft, fresh, self.as_of(draft.parent))
 
+    def overlay(self, fresh: DataFrame) -> None:
+        """Give readers of this store the result of ``merge``, but write only the fresh rows.
+
+        This suits small extracts on a large history. The snapshot shares its predecessor's files
+        and has no CSV or counts. Readers resolve the layers until the next merge flattens them.
+        """
+        layout = self.snapshots.read(TABLE).limit(0)
+        if "line_no" in layout.columns:
+            raise ValueError("the history may still repeat keys; merge into it first")
+        with self.snapshots.publishing(keep_tables=True) as draft:
+            draft.append(TABLE, upsert(fresh, layout))
+
     def write_merge(self, draft: Draft, fresh: DataFrame, old: DataFrame) -> MergeCounts:
         """Write the upsert of ``fresh`` into ``old`` to a draft, along with its row counts."""
         observation = Observation()

@@ -58,6 +58,10 @@ class Snapshot:
         """All rows of a table."""
         return self._read_parts(table, self.parts_of(table))
 
+    def read_apart(self, table: str) -> list[DataFrame]:
+        """Each part of a table on its own, oldest first."""
+        return [self._read_parts(table, [part]) for part in self.parts_of(table)]
+
     def _read_parts(self, table: str, parts: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(self.tables[table]["schema"])
         paths = (f"{self.store.folder}/{part}" for part in parts)

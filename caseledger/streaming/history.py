@@ -38,8 +38,7 @@ class _HistoryJob(StreamJob):
         return self.table("history").where("id_tramitacao IS NOT NULL").selectExpr(*HISTORY_COLUMNS)
 
     def _rows_of(self, summaries: DataFrame) -> DataFrame:
-        chosen = rollup.of_work_groups(summaries, self.source.cases, self.scope)
-        return rollup.history_rows(chosen, self.source, "standalone", "posting_month")
+        return rollup.history_rows(summaries, self.source, "standalone", "posting_month")
 
     def _append_rows(self, draft: Draft, rows: DataFrame) -> None:
         draft.append("history", rows.selectExpr("*", f"{draft.facts['batch_id']}L AS batch_id"))
@@ -59,7 +58,10 @@ class HistoryFromActivities(_HistoryJob):
         return rollup.summarize(rollup.grouped_activities(stream, self.scope))
 
     def absorb(self, batch: DataFrame, draft: Draft) -> None:
-        self._append_rows(draft, self._rows_of(batch))
+        # The state is saved only if all of the batch is read, which a join does not promise.
+        with materialized(rollup.with_principal(batch)) as summaries:
+            chosen = rollup.of_work_groups(summaries, self.source.cases, self.scope)
+            self._append_rows(draft, self._rows_of(chosen))
 
 
 class HistoryFromChanges(_HistoryJob):
@@ -72,7 +74,7 @@ class HistoryFromChanges(_HistoryJob):
     folds = {"history": _latest_per_group, "changes": feed.latest_changes}
 
     def initial_tables(self) -> Mapping[str, DataFrame]:
-        summaries = rollup.summarize(rollup.grouped_activities(self.source.activities, self.scope))
+        summaries = rollup.group_summaries(self.source, self.scope)
         return {"history": self._rows_of(summaries).selectExpr("*", "-1L AS batch_id")}
 
     def absorb(self, batch: DataFrame, draft: Draft) -> None:
@@ -81,7 +83,9 @@ class HistoryFromChanges(_HistoryJob):
         versions = within_bounds(stack([log, draft.read("changes")]), arrived, "id_tramitacao")
         with materialized(feed.touched_groups(versions, arrived, self.scope)) as touched:
             members = feed.members_of(touched, log, self.table("changes", draft), self.scope)
-            rows = self._rows_of(rollup.summarize(members.where("is_new")))
+            rows = self._rows_of(
+                rollup.summarize_work_groups(members.where("is_new"), self.source.cases, self.scope)
+            )
             self._append_rows(draft, touched.join(rows, list(rollup.GROUP_KEY), "left"))
 
 

@@ -11,7 +11,7 @@ from caseledger.audits.source import source_integrity
 from caseledger.operators.frames import derive
 from caseledger.operators.history import covered_by
 from caseledger.operators.sanitize import flatten
-from caseledger.plans.consolidate import merge_counts, merge_each_run
+from caseledger.plans.consolidate import merge_counts, split_runs
 from caseledger.plans.extract import month_partitioned_scan, monthly_history
 from caseledger.plans.refresh import backfill, refresh, refresh_history
 from caseledger.plans.runs import multi_run_extract
@@ -85,12 +85,28 @@ def test_a_backfill_counts_its_rows_and_can_be_repeated(spark, sample_dir, store
 
 def test_the_predicted_run_log_is_that_of_real_merges(spark, awkward_dir, tmp_path):
     store = HistoryStore(spark, str(tmp_path), read_table(spark, awkward_dir, "stored_history"))
-    logged = merge_each_run(store, read_table(spark, awkward_dir, "extract_rows"))
+    runs = split_runs(read_table(spark, awkward_dir, "extract_rows"))
+    logged = {run_id: store.merge(rows) for run_id, rows in runs.items()}
     predicted = rows_of(merge_counts(spark, awkward_dir).drop("keys_new"))
     assert predicted == [(run_id, *vars(counts).values()) for run_id, counts in logged.items()]
     assert len(list(store.snapshots.published())) == len(logged)
 
 
+def test_every_overlaid_snapshot_reads_like_the_merged_one(spark, awkward_dir, tmp_path):
+    stored = read_table(spark, awkward_dir, "stored_history")
+    first, *later, last = split_runs(read_table(spark, awkward_dir, "extract_rows")).values()
+    merged, overlaid = (HistoryStore(spark, tmp_path / name, stored) for name in "ab")
+    for store, add in ((merged, merged.merge), (overlaid, overlaid.overlay)):
+        store.merge(first.drop("source_run"))
+        for rows in later:
+            add(rows.drop("texto"))
+        store.merge(last)
+    pairs = list(zip(merged.snapshots.published(), overlaid.snapshots.published(), strict=True))
+    assert [len(layered.parts_of("history")) for _, layered in pairs] == [1, 3, 2, 1]
+    for flat, layered in pairs:
+        assert_same(overlaid.as_of(layered), merged.as_of(flat))
+
+
 def test_landing_twice_stores_every_activity_once(spark, awkward_dir, tmp_path):
     for _ in range(2):
         month_partitioned_scan(spark, awkward_dir, output=str(tmp_path))
