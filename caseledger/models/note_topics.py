@@ -28,6 +28,9 @@ STOP_WORDS = (
 MIN_NOTES = 3
 MIN_SHARE = 0.005
 
+# A theme goes with delay if it is this many standard deviations later than chance would have it.
+MIN_Z_SCORE = 3
+
 
 def due_notes(activities: DataFrame, today: date) -> DataFrame:
     """The activities due before ``today`` that give no coded reason, with any ``days_late``."""
@@ -84,6 +87,7 @@ def find_themes(notes: DataFrame) -> DataFrame:
         late_rate="max(best.late_rate)",
         lift=f"max(best.late_rate) / {overall_rate}",
         z_score="max(best.z_score)",
+        goes_with_delay=f"coalesce(max(best.z_score) >= {MIN_Z_SCORE}, false)",
         median_days_late="percentile_approx(days_late, 0.5, 1000)",
         example_note="min(struct(length(texto), texto)).texto",
     )

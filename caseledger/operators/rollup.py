@@ -27,14 +27,17 @@ GROUP_KEY = ("ID", "standalone", "id_processo", "posting_month")
 
 IN_WORKFLOW = "(id_workflow_instancia IS NOT NULL)"
 
-# The history names each date column by a bound and one of these three times.
-SUBEVENT_TIMES = {
-    "DataLancamento": "data_hora_lan",
-    "Contagem": "prazo_data_inicio",
-    "Fatal": "ag_data_hora",
+# History columns that hold a minimum or a maximum over the sub-events, and of which time.
+EARLIEST_TIMES = {
+    "MenorDataLancamentoSUB": "data_hora_lan",
+    "MenorContagemSUB": "prazo_data_inicio",
+    "MenorFatalSUB": "ag_data_hora",
+}
+LATEST_TIMES = {
+    "MaiorDataLancamentoSUB": "data_hora_lan",
+    "MaiorContagemSUB": "prazo_data_inicio",
+    "MaiorFatalSUB": "ag_data_hora",
 }
-EARLIEST_TIMES = {f"Menor{name}SUB": time for name, time in SUBEVENT_TIMES.items()}
-LATEST_TIMES = {f"Maior{name}SUB": time for name, time in SUBEVENT_TIMES.items()}
 
 # History columns that follow the last sub-event and fall back, one by one, to the principal.
 PEOPLE = {

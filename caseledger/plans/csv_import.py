@@ -91,7 +91,7 @@ def adopt_history_file(
 
 def _adopt(records: DataFrame, store: HistoryStore, draft: Draft) -> MergeCounts:
     newest = keep_first(_set_unreadable_aside(records, draft), order=NEWEST_FILE_FIRST)
-    return store.write_merge(draft, newest.drop("file_id", "record_no"), store.as_of(draft.parent))
+    return store.write_merge(draft, newest.drop("file_id", "record_no"))
 
 
 def _set_rejected_aside(files: DataFrame, draft: Draft) -> DataFrame:

@@ -54,12 +54,9 @@ def refresh(
 def backfill(store: HistoryStore, source: Source, scope: ExtractScope) -> BackfillCounts:
     """Like ``refresh``, but first discard the scope's old rows, so that stale ones disappear."""
     with store.snapshots.publishing() as draft:
-        old = store.as_of(draft.parent)
-        remaining = old.where(f"NOT {covered_by(scope)}")
-        merged = store.write_merge(draft, fresh_rows(source, scope), remaining)
-        counts = BackfillCounts(old.where(covered_by(scope)).count(), merged.rows_extracted)
-        draft.facts.update(vars(counts))
-    return counts
+        merged = store.write_merge(draft, fresh_rows(source, scope), discard=covered_by(scope))
+        draft.facts["rows_added"] = merged.rows_extracted
+    return BackfillCounts(draft.facts["rows_discarded"], merged.rows_extracted)
 
 
 def monthly_totals(history: DataFrame) -> DataFrame:
@@ -79,7 +76,7 @@ def rehearse_restart(store: HistoryStore, source: Source, scope: ExtractScope) -
     Returns the ``monthly_totals`` that a reader saw in the phases ``after_stop`` and
     ``after_restart``. The abandoned files stay where they are, as they would after a crash.
     """
-    store.write_merge(store.snapshots.draft(), fresh_rows(source, scope), store.read())
+    store.write_merge(store.snapshots.draft(), fresh_rows(source, scope))
     after_stop = monthly_totals(store.read()).selectExpr("'after_stop' AS phase", "*")
     refresh(store, source, scope)
     after_restart = monthly_totals(store.read()).selectExpr("'after_restart' AS phase", "*")

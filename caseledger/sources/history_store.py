@@ -15,6 +15,10 @@ TABLE = "history"
 CSV_FOLDER = "csv"
 
 
+class DamagedHistoryError(RuntimeError):
+    """A snapshot no longer holds the rows that were published in it."""
+
+
 class HistoryStore:
     """The history as typed snapshots in one folder.
 
@@ -56,7 +60,7 @@ class HistoryStore:
     def merge(self, fresh: DataFrame) -> MergeCounts:
         """Publish the history with ``fresh`` upserted into it. On failure it stays as it was."""
         with self.snapshots.publishing() as draft:
-            return self.write_merge(draft, fresh, self.as_of(draft.parent))
+            return self.write_merge(draft, fresh)
 
     def overlay(self, fresh: DataFrame) -> None:
         """Give readers of this store the result of ``merge``, but write only the fresh rows.
@@ -70,12 +74,26 @@ class HistoryStore:
         with self.snapshots.publishing(keep_tables=True) as draft:
             draft.append(TABLE, upsert(fresh, layout))
 
-    def write_merge(self, draft: Draft, fresh: DataFrame, old: DataFrame) -> MergeCounts:
-        """Write the upsert of ``fresh`` into ``old`` to a draft, along with its row counts."""
+    def write_merge(
+        self, draft: Draft, fresh: DataFrame, discard: str | None = None
+    ) -> MergeCounts:
+        """Write a merge to a draft, first dropping the old rows for which ``discard`` is true.
+
+        The row counts become the draft's facts. If the old rows are not as many as were published,
+        files have been lost, and the merge fails rather than make that loss permanent.
+        """
+        old, n_discarded = self.as_of(draft.parent), 0
+        if discard:
+            n_discarded = draft.facts["rows_discarded"] = old.where(discard).count()
+            old = old.where(f"({discard}) IS NOT TRUE")
         observation = Observation()
         self._write(draft, upsert(fresh, old, counts=observation))
         counts = MergeCounts(**observation.get)
         draft.facts.update(asdict(counts))
+
+        n_old = counts.rows_read - counts.rows_extracted + n_discarded
+        if draft.parent and draft.parent.facts.get("rows_kept", n_old) != n_old:
+            raise DamagedHistoryError(f"{draft.parent.name} has {n_old} rows: {draft.parent.facts}")
         return counts
 
     def _write(self, draft: Draft, history: DataFrame) -> None:

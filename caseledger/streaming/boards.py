@@ -78,6 +78,9 @@ class OverdueBoard(StreamJob):
         self.today = today
         self.start_states = activities.selectExpr("id_tramitacao", self._entry("true"))
 
+    def identity(self) -> str:
+        return f"{super().identity()} as of {self.today}"
+
     def initial_tables(self) -> Mapping[str, DataFrame]:
         return {"tallies": self._tally(self.start_states.selectExpr("entry", "1 AS n"))}
 

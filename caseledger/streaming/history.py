@@ -34,6 +34,10 @@ class _HistoryJob(StreamJob):
         self.source = source
         self.scope = scope
 
+    def identity(self) -> str:
+        groups = sorted(set(self.scope.work_groups))
+        return f"{super().identity()} {groups} in [{self.scope.range_start}, {self.scope.cutoff})"
+
     def result(self) -> DataFrame:
         return self.table("history").where("id_tramitacao IS NOT NULL").selectExpr(*HISTORY_COLUMNS)
 

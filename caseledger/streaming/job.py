@@ -35,6 +35,10 @@ class StreamJob(ABC):
         self.checkpoint = f"{folder}/checkpoint"
         self.fan_in = fan_in
 
+    def identity(self) -> str:
+        """The job and the parameters that shape its tables. A restart must not change them."""
+        return type(self).__name__
+
     def initial_tables(self) -> Mapping[str, DataFrame]:
         """The tables before any input, already folded."""
         return {}
@@ -82,8 +86,11 @@ class StreamJob(ABC):
         if current is None:
             if tables := self.initial_tables():
                 with self.store.publishing() as draft:
+                    draft.facts["job"] = self.identity()
                     for name, rows in tables.items():
                         draft.write(name, rows)
+        elif current.facts.get("job") != self.identity():
+            raise ValueError(f"{self.store.folder} belongs to {current.facts.get('job')}")
         elif "batch_id" in current.facts and not self.store.files.exists(self.checkpoint):
             # Batches would be numbered from 0 again, and be taken for replays.
             raise FileNotFoundError(f"cannot resume without the checkpoint {self.checkpoint}")
@@ -100,7 +107,7 @@ class StreamJob(ABC):
             setting(batch.sparkSession, "spark.sql.adaptive.enabled", "true"),
             self.store.publishing(keep_tables=True) as draft,
         ):
-            draft.facts["batch_id"] = batch_id
+            draft.facts.update(job=self.identity(), batch_id=batch_id)
             self.absorb(batch, draft)
             self._compact(draft, n_batches=batch_id + 1)
 

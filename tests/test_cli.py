@@ -86,6 +86,7 @@ def test_every_query_is_listed_with_its_purpose(capsys):
 
 
 def test_a_history_file_is_adopted_with_float_ids_repaired(spark, run, tmp_path):
+    # The damaged ids are made up for the test.
     lines = ["texto;id_workflow_instancia;id_tramitacao", '"a\nb";100.0;1', "again;100;1", "x;;NA"]
     (tmp_path / "old.csv").write_text("\n".join(lines))
     run(f"adopt --file {tmp_path}/old.csv --separator ; --output {tmp_path}/history")

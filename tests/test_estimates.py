@@ -11,7 +11,11 @@ from caseledger.reports.distinct_counts import (
     estimate_span,
     monthly_sketches,
 )
-from caseledger.reports.turnaround import PERCENTILES, approx_turnaround_quantiles
+from caseledger.reports.turnaround import (
+    PERCENTILES,
+    approx_turnaround_quantiles,
+    quantiles_by_month,
+)
 from tests.comparison import rows_of, run_sql
 
 EXACT_DISTINCT_COUNTS = """
@@ -70,6 +74,16 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
             assert n_up_to >= (share - 0.005) * len(hours) - 1
 
 
+def test_quantiles_hold_for_a_group_far_larger_than_the_sketch(spark):
+    done = spark.range(1_000_000, numPartitions=16).selectExpr(
+        "10 AS grupo_trabalho",
+        "TIMESTAMP_NTZ '2025-01-10' AS data_hora_lan",
+        "id * 7919 % 1000000 / 1e6 AS hours",
+    )
+    [row] = quantiles_by_month(done).collect()
+    assert all(abs(row[name] - share) <= 0.005 for name, share in PERCENTILES.items())
+
+
 def test_heavy_cases_are_all_found_and_light_ones_are_not(spark, data_dir):
     reported = {row[:2]: row[2:] for row in rows_of(approx_heavy_cases(spark, data_dir))}
     exact = {row[:2]: row[2:] for row in rows_of(run_sql(expand(EXACT_CASE_COUNTS), data_dir))}

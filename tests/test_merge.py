@@ -1,6 +1,8 @@
 """Upserts and their row counts."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from caseledger.operators.merge import MergeCounts, upsert
 from caseledger.sources.history_store import HistoryStore
@@ -51,3 +53,17 @@ def test_a_merge_reports_and_records_its_counts(spark, tmp_path, fresh, old, cou
     assert store.merge(table(spark, SCHEMA, fresh)) == counts
     assert store.snapshots.current().facts == vars(counts)
     assert store.read().count() == counts.rows_kept
+
+
+ROWS = st.lists(st.tuples(*[st.sampled_from([None, 1, 2])] * 2, st.sampled_from([None, "", "a"])))
+
+
+@settings(max_examples=15, deadline=None, database=None)
+@given(fresh=ROWS, old=ROWS)
+def test_any_merge_keeps_the_first_line_of_each_key_fresh_lines_first(spark, fresh, old):
+    sides = (
+        table(spark, f"{SCHEMA}, line_no BIGINT", [(*row, n) for n, row in enumerate(rows)])
+        for rows in (fresh, old)
+    )
+    winners = {row[:2]: row for row in reversed(fresh + old)}
+    assert rows_of(upsert(*sides)) == in_order(winners.values())

@@ -104,6 +104,12 @@ def test_every_known_case_gets_three_different_known_people(spark, data_dir):
     assert {person for *_, person in suggested} <= {person for _, person in training}
 
 
+def test_fewer_people_are_suggested_only_when_no_more_exist(spark, tmp_path):
+    log = [activity(1, id_pessoa_atribuida=7), activity(2, case=2, id_pessoa_atribuida=8)]
+    suggested = assignee_suggestion(spark, write_tables(tmp_path, tramitacao=log))
+    assert rows_of(suggested) == [(1, 1, 7), (1, 2, 8), (2, 1, 8), (2, 2, 7)]
+
+
 def test_suggested_people_beat_the_three_busiest(spark, sample_dir):
     pairs = f"SELECT id_processo, id_pessoa_atribuida {ASSIGNED} AND data_hora_lan"
     training = rows_of(run_sql(f"{pairs} < '2025-10-01'", sample_dir))
@@ -180,8 +186,8 @@ def test_a_planted_cause_of_delay_is_the_leading_theme(spark, tmp_path):
         for n, (note, days) in enumerate(notes)
     ]
     themes = late_note_topics(spark, write_tables(tmp_path, tramitacao=log))
-    assert rows_of(themes.selectExpr("theme", "n_notes", "median_days_late", "lift > 2")) == [
-        (None, 1, 2.0, None),
+    assert rows_of(themes.select("theme", "n_notes", "median_days_late", "goes_with_delay")) == [
+        (None, 1, 2.0, False),
         ("perito ausente", 20, 9.0, True),
         ("ver andamento", 5, 1.0, False),
     ]

@@ -17,7 +17,7 @@ from caseledger.plans.refresh import backfill, refresh, refresh_history
 from caseledger.plans.runs import multi_run_extract
 from caseledger.schemas import HISTORY_COLUMNS
 from caseledger.sources.csv_files import read_csv
-from caseledger.sources.history_store import HistoryStore
+from caseledger.sources.history_store import DamagedHistoryError, HistoryStore
 from caseledger.sources.month_store import MonthStore
 from caseledger.sources.snapshots import SnapshotStore
 from caseledger.sources.tables import read_source, read_table
@@ -72,6 +72,16 @@ def test_an_unreadable_history_is_not_taken_for_a_first_load(store, source):
     assert store.snapshots.current() == before
 
 
+def test_a_history_that_has_lost_files_is_not_merged_into(store, source):
+    refresh(store, source, defaults.BACKFILL_SCOPE)
+    before = store.snapshots.current()
+    for path in Path(before.path_of("history")).glob("*.parquet"):
+        path.unlink()
+    with pytest.raises(DamagedHistoryError):
+        refresh(store, source, defaults.BACKFILL_SCOPE)
+    assert store.snapshots.current() == before
+
+
 def test_a_backfill_counts_its_rows_and_can_be_repeated(spark, sample_dir, store, source):
     scope = defaults.BACKFILL_SCOPE
     first = backfill(store, source, scope)

@@ -155,6 +155,14 @@ def test_a_job_refuses_to_resume_without_its_checkpoint(spark, tmp_path):
         job.catch_up(stream)
 
 
+def test_a_job_refuses_to_resume_with_other_parameters(spark, empty_dir, tmp_path):
+    activities, folder = read_table(spark, empty_dir, "tramitacao"), str(tmp_path / "job")
+    stream = stream_table(spark, empty_dir, "activity_changes")
+    OverdueBoard(activities, defaults.TODAY, folder).catch_up(stream)
+    with pytest.raises(ValueError, match="belongs to OverdueBoard as of 2026-01-15"):
+        OverdueBoard(activities, defaults.END_OF_FEED, folder).catch_up(stream)
+
+
 def test_small_parts_are_compacted_without_rewriting_the_large_ones(spark, tmp_path):
     for number in range(7):
         stream = deliver(spark, tmp_path, "tramitacao", [activity(number)])
