@@ -17,7 +17,7 @@ from caseledger.streaming.extracts import CsvIngest, ExtractMerge, stream_csv_in
 from caseledger.streaming.history import HistoryFromActivities, HistoryFromChanges
 from caseledger.streaming.postings import CaseSessions, FirstResponses
 from tests import plain_csv
-from tests.builders import activity, arrow_table, at, read_rows
+from tests.builders import activity, arrow_table, at, read_rows, write_tables
 from tests.comparison import assert_same, in_order, rows_of, run_sql
 
 
@@ -50,7 +50,8 @@ def deliver(spark, folder: Path, table: str, rows: list[dict]):
     inbox = folder / f"{table}.parquet"
     inbox.mkdir(exist_ok=True)
     number = len(list(inbox.iterdir()))
-    pq.write_table(arrow_table(SCHEMAS[table], rows), inbox / f"{number}.parquet")
+    pq.write_table(arrow_table(SCHEMAS[table], rows), folder / "landing")
+    (folder / "landing").rename(inbox / f"{number}.parquet")
     return stream_table(spark, str(folder), table, files_per_batch=1)
 
 
@@ -136,6 +137,30 @@ def test_a_late_first_principal_takes_over_its_groups_row(spark, awkward_dir, tm
     assert seen == [[], [(5, 1)], [(2, 1)]]
 
 
+def test_a_running_job_can_be_read_and_retracts_rows(spark, tmp_path):
+    log = [activity(1), activity(2), activity(3, code="$CT")]
+    tables = write_tables(tmp_path / "source", tramitacao=log, cad_processo=[(1, 10)])
+    job = HistoryFromChanges(read_source(spark, tables), defaults.LIVE_SCOPE, str(tmp_path / "job"))
+    changes = [
+        {"change_id": 9, "op": "D", "id_tramitacao": 1},
+        {"change_id": 8, "op": "U", **activity(1)},
+        {"change_id": 10, "op": "U", **activity(3, code="$CT", posted="2025-02-01")},
+        {"change_id": 11, "op": "D", "id_tramitacao": 2},
+    ]
+    query = job.start(deliver(spark, tmp_path, "activity_changes", []), processingTime="1 second")
+    seen = []
+    try:
+        for change in changes:
+            deliver(spark, tmp_path, "activity_changes", [change])
+            # One call may end with a listing that began just before the file landed.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            seen.append(rows_of(job.result().select("id_tramitacao", "QtdAgendas")))
+    finally:
+        query.stop()
+    assert seen == [[(2, 1)], [(2, 1)], [(2, 0)], []]
+
+
 def test_a_late_posting_joins_two_sessions(spark, tmp_path):
     job = CaseSessions(spark, str(tmp_path / "job"))
     apart = [activity(1, posted="2025-01-10 09:00"), activity(2, posted="2025-01-10 10:00")]
