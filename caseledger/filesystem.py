@@ -26,7 +26,7 @@ class FileSystem:
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         # One text crosses from the JVM far faster than thousands of entries one by one.
         listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
-        prefix = f"{self.hadoop.makeQualified(self.path(folder))}/"
+        prefix = f"{self.qualified(folder)}/"
         return sorted(listing.removeprefix(prefix).split(f",{prefix}")) if listing else []
 
     def read_text(self, path: str) -> str:
@@ -37,12 +37,20 @@ class FileSystem:
         finally:
             stream.close()
 
+    def qualified(self, path: str) -> str:
+        """A path as an absolute URI, which means the same on every machine."""
+        return self.hadoop.makeQualified(self.path(path)).toString()
+
     def write_text(self, path: str, text: str) -> None:
+        """Write a new UTF-8 file, which appears with all of its content or not at all."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Write a new file, which appears with all of its content or not at all."""
         pending = self.path(f"{path}.pending")
         stream = self.hadoop.create(pending)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self.hadoop.rename(pending, self.path(path)):

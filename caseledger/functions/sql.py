@@ -39,3 +39,13 @@ def names_where(conditions: dict[str, str]) -> str:
 def computed_once(costly: str) -> str:
     """The same value, selected so that the optimizer does not repeat it inside later filters."""
     return f"explode(array({costly}))"
+
+
+def let(body: str, /, **values: str) -> str:
+    """``body`` with each name bound to a value that is computed once and may use earlier names.
+
+    The optimizer may copy a column's expression into a lambda, where it runs once per element.
+    """
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body
