@@ -11,14 +11,14 @@ from dataclasses import asdict, fields, replace
 from datetime import date
 
 from caseledger.catalog import named_queries
-from caseledger.plans.csv_import import adopt_files, adopt_history_file
+from caseledger.plans.adoption import adopt_files, adopt_history_file
 from caseledger.plans.refresh import backfill, refresh
 from caseledger.scope import DEFAULT_HELD_BACK_DAYS, DEFAULT_START_DATE, ExtractScope
 from caseledger.session import build_session
 from caseledger.sources.csv_files import CsvFormat, read_csv_texts
-from caseledger.sources.database import Connection, Database, ReadLimits
+from caseledger.sources.database import ENVIRONMENT_PREFIX, Connection, Database, ReadLimits
 from caseledger.sources.history_store import HistoryStore
-from caseledger.sources.snapshots import SnapshotStore
+from caseledger.sources.snapshots import POINTER, SnapshotStore
 from caseledger.sources.tables import read_source
 
 log = logging.getLogger("caseledger")
@@ -27,11 +27,31 @@ log = logging.getLogger("caseledger")
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = _parser().parse_args(arguments)
-    logging.basicConfig(filename=options.log_file, format="%(asctime)s %(name)s: %(message)s")
+    handler = logging.FileHandler(options.log_file) if options.log_file else logging.StreamHandler()
+    handler.setFormatter(_LogFormat("%(asctime)s %(name)s: %(message)s"))
+    log.addHandler(handler)
     log.setLevel(logging.INFO)
     started = time.monotonic()
-    options.run(options)
-    log.info("%s finished in %.1f s", options.command, time.monotonic() - started)
+    try:
+        options.run(options)
+        log.info("%s finished in %.1f s", options.command, time.monotonic() - started)
+    except Exception:
+        log.exception("%s failed after %.1f s", options.command, time.monotonic() - started)
+        raise
+    finally:
+        log.removeHandler(handler)
+        handler.close()
+
+
+class _LogFormat(logging.Formatter):
+    """Hides the database's URL and password, which the text of an error may quote."""
+
+    def format(self, record: logging.LogRecord) -> str:
+        text = super().format(record)
+        for name in ("URL", "PASSWORD"):
+            if secret := os.environ.get(ENVIRONMENT_PREFIX + name):
+                text = text.replace(secret, f"<{name}>")
+        return text
 
 
 def _update(options: argparse.Namespace) -> None:
@@ -55,12 +75,19 @@ def _adopt(options: argparse.Namespace) -> None:
         counts = adopt_history_file(options.file, store, csv_format)
     else:
         files = read_csv_texts(build_session(), options.downloads, csv_format.encoding)
-        counts = adopt_files(files, store)
+        counts = adopt_files(files, store, csv_format)
     print(json.dumps(asdict(counts)))
 
 
 def _current(options: argparse.Namespace) -> None:
-    print(SnapshotStore(build_session(), options.output).require_current().path_of(""))
+    store = SnapshotStore(build_session(), options.output)
+    snapshot = store.require_current()
+    places = {"pointer": f"{store.folder}/{POINTER}"}
+    if "csv" in snapshot.facts:
+        places["csv"] = f"{store.folder}/{snapshot.facts['csv']}"
+    for table in snapshot.tables:
+        places[table] = [f"{store.folder}/{part}" for part in snapshot.parts_of(table)]
+    print(json.dumps(places))
 
 
 def _snapshots(options: argparse.Namespace) -> None:
@@ -68,9 +95,9 @@ def _snapshots(options: argparse.Namespace) -> None:
         print(json.dumps({"path": snapshot.path_of(""), **snapshot.facts}))
 
 
-def _expired(options: argparse.Namespace) -> None:
-    for folder in SnapshotStore(build_session(), options.output).expired(options.keep):
-        print(json.dumps({"path": folder}))
+def _expire(options: argparse.Namespace) -> None:
+    for path in SnapshotStore(build_session(), options.output).expire(options.keep):
+        print(json.dumps({"path": path}))
 
 
 def _withdraw(options: argparse.Namespace) -> None:
@@ -146,14 +173,14 @@ def _parser() -> argparse.ArgumentParser:
 
     command("refresh", "merge the settled months in", extract, run=_update, job=refresh)
     command("backfill", "rebuild months, dropping stale rows", extract, run=_update, job=backfill)
-    adopt = command("adopt", "merge history kept as CSV in", delivery, run=_adopt)
+    adopt = command("adopt", "add the keys of a history kept as CSV", delivery, run=_adopt)
     origin = adopt.add_mutually_exclusive_group(required=True)
     origin.add_argument("--file", help="the history as one CSV file of any size")
-    origin.add_argument("--downloads", help="folder of comma-separated files of any layouts")
-    command("current", "print the folder that readers should use", store, run=_current)
+    origin.add_argument("--downloads", help="folder of CSV files of any layouts")
+    command("current", "print the files that readers should use", store, run=_current)
     command("snapshots", "list the published snapshots, newest first", store, run=_snapshots)
-    expired = command("expired", "list the folders that are safe to delete", store, run=_expired)
-    expired.add_argument("--keep", type=int, required=True, help="snapshots to keep readable")
+    expire = command("expire", "retire old snapshots and list what to delete", store, run=_expire)
+    expire.add_argument("--keep", type=int, required=True, help="snapshots to keep readable")
     withdraw = command("withdraw", "fall back to the previous snapshot", store, run=_withdraw)
     withdraw.add_argument("--reason", required=True)
     command("list", "list the named queries", run=_list)

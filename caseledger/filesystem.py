@@ -2,6 +2,7 @@
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -9,7 +10,7 @@ class FileSystem:
     """The Hadoop file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._jvm = spark._jvm
+        self._jvm, self._gateway = spark._jvm, spark.sparkContext._gateway
         self.path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         configuration = spark.sparkContext._jsc.hadoopConfiguration()
         self.hadoop = self.path(location).getFileSystem(configuration)
@@ -47,14 +48,30 @@ class FileSystem:
 
     def write_bytes(self, path: str, content: bytes) -> None:
         """Write a new file, which appears with all of its content or not at all."""
+        if not self.hadoop.rename(self._pending(self.hadoop, path, content), self.path(path)):
+            raise OSError(f"could not create {path}")
+
+    def replace_text(self, path: str, text: str) -> None:
+        """Give a file new content, so that readers see all of the old or all of the new."""
+        # Local files otherwise get a checksum file, which could not change in the same instant.
+        is_local = self.qualified(path).startswith("file:")
+        hadoop = self.hadoop.getRawFileSystem() if is_local else self.hadoop
+        pending = self._pending(hadoop, path, text.encode())
+        if not (is_local and hadoop.rename(pending, self.path(path))):
+            kinds = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename")
+            options = self._gateway.new_array(kinds, 1)
+            options[0] = kinds.OVERWRITE
+            utilities = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
+            utilities.rename(hadoop, pending, self.path(path), options)
+
+    def _pending(self, hadoop: JavaObject, path: str, content: bytes) -> JavaObject:
         pending = self.path(f"{path}.pending")
-        stream = self.hadoop.create(pending)
+        stream = hadoop.create(pending)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if not self.hadoop.rename(pending, self.path(path)):
-            raise OSError(f"could not create {path}")
+        return pending
 
 
 class OwnFolder:
@@ -65,9 +82,9 @@ class OwnFolder:
         self.name = f"{prefix}-{uuid.uuid4().hex}"
         self.path = f"{parent}/{self.name}"
 
-    def remove(self) -> None:
-        """Remove the folder with whatever this run wrote into it."""
-        self._files.hadoop.delete(self._files.path(self.path), True)
+    def remove(self, entry: str = "") -> None:
+        """Remove the folder with whatever this run wrote into it, or only one entry in it."""
+        self._files.hadoop.delete(self._files.path(f"{self.path}/{entry}"), True)
 
     def remove_at_exit(self) -> None:
         """Remove the folder, which must exist by now, when the application ends."""

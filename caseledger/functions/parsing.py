@@ -3,9 +3,14 @@
 from pyspark.sql import types as T
 
 from caseledger.functions.sql import literal
+from caseledger.functions.text import is_null_token
 
 _INTEGER = literal(r"\A-?[0-9]+(?:\.0)?\z")
 _TIME = literal(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2})?\z")
+_DAY_FIRST = literal(r"\A([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}:[0-9]{2})\z")
+
+# How MySQL spells a time that was never set.
+ZERO_TIME = "0000-00-00 00:00:00"
 
 
 def without_float_suffix(text: str) -> str:
@@ -26,3 +31,18 @@ def parse_as(text: str, kind: T.DataType) -> str:
     if isinstance(kind, T.StringType):
         return text
     raise TypeError(f"cannot read {kind.simpleString()} from CSV text")
+
+
+def repair_as(text: str, kind: T.DataType) -> str:
+    """Like ``parse_as``, but also accept outer spaces and times such as ``31/12/2025 23:59``."""
+    text = f"trim({text})"
+    if isinstance(kind, T.TimestampNTZType):
+        text = f"regexp_replace({text}, {_DAY_FIRST}, '$3-$2-$1 $4:00')"
+    return parse_as(text, kind)
+
+
+def is_placeholder(text: str, kind: T.DataType) -> str:
+    """Whether the text, outer spaces aside, is a known spelling of a missing value of a type."""
+    if isinstance(kind, T.TimestampNTZType):
+        return f"({is_null_token(f'trim({text})')} OR trim({text}) = {literal(ZERO_TIME)})"
+    return is_null_token(f"trim({text})")

@@ -25,6 +25,23 @@ def literals(values: Iterable[str | int | float | date]) -> str:
     return ", ".join(map(literal, values))
 
 
+def integer_array(values: Iterable[int]) -> str:
+    """A constant array. As one text it is parsed quickly however long it is, and split once."""
+    listed = ",".join(map(str, values))
+    texts = f"split('{listed}', ',')" if listed else "array()"
+    return f"CAST({texts} AS ARRAY<BIGINT>)"
+
+
+def n_at_most(ordered: str, value: str, longest: int) -> str:
+    """How many elements of a sorted array are at most ``value``, by binary search.
+
+    ``longest`` bounds the length of the array.
+    """
+    strides = literals(1 << bit for bit in reversed(range(max(longest, 1).bit_length())))
+    step = f"_n + IF(get({ordered}, _n + _stride - 1) <= {value}, _stride, 0)"
+    return f"aggregate(array({strides}), 0, (_n, _stride) -> {step})"
+
+
 def struct_of(names: Iterable[str]) -> str:
     """The named columns as one struct. Structs compare field by field, null equal to null."""
     return f"struct({', '.join(map(quoted, names))})"

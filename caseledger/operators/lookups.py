@@ -17,11 +17,18 @@ MIN_SALTS, MAX_SALTS = 2, 8
 COPIES_BUDGET_BYTES = 256 << 20
 
 
-def can_broadcast(table: DataFrame) -> bool:
-    """Whether a table is known to be within the session's broadcast threshold."""
+def can_broadcast(table: DataFrame, row_bytes: int | None = None) -> bool:
+    """Whether a table is known to be within the session's broadcast threshold.
+
+    Spark takes a filtered table to be as large as the whole. Given the fixed size of a row, the
+    rows are therefore counted before the answer is no.
+    """
     threshold = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     amount, unit = re.match(r"\s*(-?\d+)([bkmgtp]?)", threshold.lower()).groups()
-    return estimated_bytes(table) <= int(amount) * 1024 ** "bkmgtp".index(unit)
+    limit = int(amount) * 1024 ** "bkmgtp".index(unit)
+    if estimated_bytes(table) <= limit:
+        return True
+    return row_bytes is not None and limit > 0 and table.count() * row_bytes <= limit
 
 
 def as_list(table: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from caseledger.functions.sql import quoted
+from caseledger.functions.sql import quoted, struct_of
 from caseledger.operators.frames import aggregate, stack
+from caseledger.operators.lookups import can_broadcast
 from caseledger.schemas import HISTORY_KEY
 
 
@@ -67,22 +68,39 @@ def observe_counts(kept: DataFrame, counts: Observation) -> DataFrame:
     ).drop("n_copies", "n_fresh")
 
 
-def upsert(
-    fresh: DataFrame,
-    old: DataFrame,
-    keys: Sequence[str] = HISTORY_KEY,
-    counts: Observation | None = None,
-) -> DataFrame:
+def upsert(fresh: DataFrame, old: DataFrame) -> DataFrame:
     """One row per key of either side: the whole fresh row, nulls included, else the old one.
 
     Repeats within a side collapse too; if it has a ``line_no``, the lowest wins and the column is
     dropped. The result has the columns of both sides, null where the winner's side lacks one.
     """
+    return counted_upsert(fresh, old).drop("n_copies", "n_fresh")
+
+
+def counted_upsert(fresh: DataFrame, old: DataFrame, old_wins: bool = False) -> DataFrame:
+    """``upsert``, or its reverse, with each key's ``n_copies`` and the ``n_fresh`` among them."""
     both = stack(
         [old.selectExpr("*", "true AS _is_old"), fresh.selectExpr("*", "false AS _is_old")]
     )
-    order = [name for name in ("_is_old", "line_no") if name in both.columns]
-    if counts is None:
-        return keep_first(both, keys, order).drop(*order)
-    kept = keep_first(both, keys, order, n_copies="count(*)", n_fresh="count_if(NOT _is_old)")
-    return observe_counts(kept.drop(*order), counts)
+    order = ["NOT _is_old" if old_wins else "_is_old", *({"line_no"} & set(both.columns))]
+    kept = keep_first(both, order=order, n_copies="count(*)", n_fresh="count_if(NOT _is_old)")
+    return kept.drop("_is_old", "line_no")
+
+
+def with_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str] = HISTORY_KEY) -> DataFrame:
+    """The rows whose key ``other`` has too. Nulls in a key match each other."""
+    return _filter_by_keys(rows, other, keys, "left_semi")
+
+
+def without_keys_of(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str] = HISTORY_KEY
+) -> DataFrame:
+    """The rows whose key ``other`` lacks. Nulls in a key match each other."""
+    return _filter_by_keys(rows, other, keys, "left_anti")
+
+
+def _filter_by_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    listed = other.selectExpr(f"{struct_of(keys)} AS _key")
+    if can_broadcast(listed):
+        listed = listed.hint("broadcast")
+    return rows.join(listed, F.expr(f"{struct_of(keys)} = _key"), how)

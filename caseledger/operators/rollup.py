@@ -25,8 +25,18 @@ from caseledger.scope import ExtractScope
 # It leads because Spark sorts fastest when the first column already tells most rows apart.
 GROUP_KEY = ("ID", "standalone", "id_processo", "posting_month")
 
+# A case in Spark's row format: a header, its id and its work group.
+CASE_BYTES = 24
+
 IN_WORKFLOW = "(id_workflow_instancia IS NOT NULL)"
 
+# History columns that hold a time of the principal.
+_PRINCIPAL_TIMES = {
+    "MenorLancamentoPrincipal": "data_hora_lan",
+    "FatalPrincipal": "ag_data_hora",
+    "ContagemPrincipal": "prazo_data_inicio",
+}
+
 # History columns that hold a minimum or a maximum over the sub-events, and of which time.
 EARLIEST_TIMES = {
     "MenorDataLancamentoSUB": "data_hora_lan",
@@ -70,13 +80,11 @@ _SUMMARY = {
 # Where each history column comes from, unless the summary has it under the same name.
 _HISTORY_VALUES = {
     **{field: f"principal.{field}" for field in _PRINCIPAL_FIELDS},
+    **{name: f"principal.{time}" for name, time in _PRINCIPAL_TIMES.items()},
     **{name: f"coalesce(last_subevent.{c}, principal.{c})" for name, c in PEOPLE.items()},
     "id_tramitacao": "principal_id",
     "id_workflow_instancia": "IF(standalone, NULL, ID)",
     "GrupoTrabalho": "grupo_trabalho",
-    "MenorLancamentoPrincipal": "principal.data_hora_lan",
-    "FatalPrincipal": "principal.ag_data_hora",
-    "ContagemPrincipal": "principal.prazo_data_inicio",
     "situacao": "coalesce(subevent_status, principal_status)",
 }
 
@@ -128,11 +136,13 @@ def summarize_work_groups(
 ) -> DataFrame:
     """``summarize`` the scope's work groups, adding ``grupo_trabalho``.
 
-    If the cases can be broadcast, other work groups' activities are dropped before the reduction.
+    If their cases can be broadcast, other work groups' activities are dropped before the reduction.
     Otherwise the join comes after it, and shuffles one row per group instead of one per activity.
     """
-    if can_broadcast(cases):
-        return summarize(of_work_groups(grouped, cases, scope), [*keys, "grupo_trabalho"], **extra)
+    chosen = cases_of_groups(cases, scope.work_groups).withColumnRenamed("pj", "id_processo")
+    if can_broadcast(chosen, CASE_BYTES):
+        owned = grouped.join(chosen.hint("broadcast"), "id_processo")
+        return summarize(owned, [*keys, "grupo_trabalho"], **extra)
     return of_work_groups(summarize(grouped, keys, **extra), cases, scope)
 
 
@@ -174,6 +184,26 @@ def history_rows(summaries: DataFrame, source: Source, *extra: str) -> DataFrame
     return labelled(with_principal(summaries), source).selectExpr(*history_values(), *extra)
 
 
+def standalone_rows(principals: DataFrame, statuses: DataFrame) -> DataFrame:
+    """The history rows of standalone principals that have their work group, without a summary."""
+    values = {
+        **dict.fromkeys([*EARLIEST_TIMES, *LATEST_TIMES], "CAST(NULL AS TIMESTAMP_NTZ)"),
+        **_PRINCIPAL_TIMES,
+        **PEOPLE,
+        "GrupoTrabalho": "grupo_trabalho",
+        "QtdAgendas": "0L",
+        "justificativa": "STRING(NULL)",
+    }
+    rows = with_labels(principals, statuses, spread_by="ID", situacao="id_tramitacao_situacao")
+    return rows.selectExpr(*(f"{values.get(name, name)} AS {name}" for name in HISTORY_COLUMNS))
+
+
+def with_group_key(history: DataFrame) -> DataFrame:
+    """Add to uncleaned history rows the parts of ``GROUP_KEY`` that they lack."""
+    month = f"{month_of('MenorLancamentoPrincipal')} AS posting_month"
+    return history.selectExpr("*", f"NOT {IN_WORKFLOW} AS standalone", month)
+
+
 def extract_history(source: Source, scope: ExtractScope, subevent: str = IS_SUBEVENT) -> DataFrame:
     """The uncleaned history: one row per workflow and month, and one per standalone principal.
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseledger.operators.frames import aggregate, clustered_by, derive, stack
+from caseledger.operators.frames import aggregate, clustered_by, stack
 from caseledger.operators.history import CONTENT, POSTING_MONTH, newest_run, oldest_run
 from caseledger.operators.merge import keep_first
 from caseledger.operators.sanitize import clean
@@ -13,13 +13,6 @@ from caseledger.sources.tables import read_table
 from caseledger.workspace import new_folder
 
 
-def split_runs(extracts: DataFrame) -> dict[int, DataFrame]:
-    """Each run's rows, oldest run first. The rows name their run in ``source_run``."""
-    run_ids = sorted(row.run_id for row in extracts.selectExpr("run_id").distinct().collect())
-    rows = extracts.withColumnRenamed("run_id", "source_run")
-    return {run_id: rows.where(f"source_run = {run_id}") for run_id in run_ids}
-
-
 def compact(stored: DataFrame, store: SnapshotStore) -> DataFrame:
     """Publish each key's first line, with its ``n_copies``, in a table divided by month."""
     kept = keep_first(stored, n_copies="count(*)").selectExpr("*", POSTING_MONTH)
@@ -91,19 +84,6 @@ def history_first_load(spark: SparkSession, data_dir: str, output: str | None =
     return store.read()
 
 
-def snapshot_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish a snapshot per run, withdraw the newest and return what readers fall back to."""
-    store = HistoryStore(spark, output or new_folder(spark, "history"))
-    stored = keep_first(read_table(spark, data_dir, "stored_history")).drop("line_no")
-    store.replace(derive(stored, source_run="CAST(NULL AS BIGINT)"))
-    runs = split_runs(read_table(spark, data_dir, "extract_rows"))
-    for rows in runs.values():
-        store.overlay(rows)
-    if runs:
-        store.snapshots.withdraw(f"run {max(runs)} was taken back")
-    return store.read()
-
-
 def dedup_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Compact the stored history to one row per key, kept by month for later reads."""
     store = SnapshotStore(spark, output or new_folder(spark, "history-by-month"))

@@ -3,24 +3,25 @@
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from caseledger.functions.parsing import parse_as, without_float_suffix
-from caseledger.functions.sql import computed_once, literals, names_where
+from caseledger.functions.sql import computed_once, literal, literals, names_where
 from caseledger.functions.text import is_null_token
 from caseledger.operators.frames import derive
-from caseledger.operators.merge import MergeCounts, descending, keep_first, observe_counts
+from caseledger.operators.merge import descending, keep_first, observe_counts
 from caseledger.operators.sanitize import blank_null_tokens
 from caseledger.schemas import HISTORY, HISTORY_COLUMNS, HISTORY_KEY, HISTORY_TEXT_COLUMNS
-from caseledger.session import setting
 from caseledger.sources import csv_text
 from caseledger.sources.csv_files import STANDARD_CSV, CsvFormat, read_csv, write_csv
-from caseledger.sources.history_store import HistoryStore
+from caseledger.sources.extra_columns import column_names
+from caseledger.sources.large_csv import RejectedFileError, split_records
 from caseledger.sources.snapshots import Draft, SnapshotStore
 from caseledger.sources.tables import read_table
 from caseledger.workspace import materialize, new_folder
 
-# The most columns that a spreadsheet can show. Files that bring more are not history downloads.
-MAX_COLUMNS = 16_384
+# Of files with the same id, the first by name counts as the newer.
+NEWEST_FILE_FIRST = (descending("file_id"), "file_name", "record_no")
 
-NEWEST_FILE_FIRST = (descending("file_id"), "record_no")
+RECORD_COLUMNS = ("file_id", "record_no", *HISTORY_COLUMNS)
+REMARKS = "observacao"
 
 
 def with_plain_keys(records: DataFrame) -> DataFrame:
@@ -28,93 +29,79 @@ def with_plain_keys(records: DataFrame) -> DataFrame:
     return derive(records, **{key: without_float_suffix(key) for key in HISTORY_KEY})
 
 
-def scan_files(files: DataFrame, store: SnapshotStore) -> DataFrame:
-    """The text records of the accepted files. The others are published as ``rejected_files``."""
-    with store.publishing() as draft:
-        return csv_text.read_records(_set_rejected_aside(files, draft))
-
-
-def type_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split text records into the typed ones and those to quarantine, with their ``bad_columns``.
-
-    A record is quarantined if it has no activity id or if any number or time is unreadable, so no
-    value silently becomes null.
-    """
-    typed = {column.name: parse_as(column.name, column.dataType) for column in HISTORY}
-    unreadable = {name: f"{name} IS NOT NULL AND typed.{name} IS NULL" for name in HISTORY_COLUMNS}
-    unreadable["id_tramitacao"] = "typed.id_tramitacao IS NULL"
-    values = ", ".join(f"{value} AS {name}" for name, value in typed.items())
-    judged = records.selectExpr("*", f"{computed_once(f'struct({values})')} AS typed").selectExpr(
-        "*", f"{names_where(unreadable)} AS bad_columns"
-    )
-    return (
-        judged.where("size(bad_columns) = 0").selectExpr("file_id", "record_no", "typed.*"),
-        judged.where("size(bad_columns) > 0").drop("typed"),
+def with_remarks_only(history: DataFrame) -> DataFrame:
+    """The history columns and ``REMARKS`` of a table read from CSV, null if it has no remarks."""
+    # Going by position keeps a column that differs from a wanted one only in case out of the way.
+    places = {name: f"_{place}" for place, name in enumerate(history.columns)}
+    return history.toDF(*places.values()).selectExpr(
+        *(f"STRING({places.get(name, 'NULL')}) AS {name}" for name in (*HISTORY_COLUMNS, REMARKS))
     )
 
 
-def import_files(files: DataFrame, store: SnapshotStore) -> DataFrame:
-    """Publish the typed ``records``, the ``quarantine`` and the ``rejected_files`` together."""
-    with store.publishing() as draft:
-        records = csv_text.read_records(_set_rejected_aside(files, draft))
-        return draft.write("records", _set_unreadable_aside(records, draft))
-
+def records_of_downloads(
+    files: DataFrame, draft: Draft, csv_format: CsvFormat = STANDARD_CSV
+) -> tuple[DataFrame, list[str]]:
+    """The accepted files' text records and extra headers. The rest go to ``rejected_files``."""
+    checked = materialize(csv_text.check_files(files, csv_format.separator))
+    checked, extras = csv_text.admit_extra_columns(checked)
+    draft.set_aside("rejected_files", csv_text.rejected_files(checked))
+    return csv_text.read_records(checked, extras, csv_format.null_text), extras
 
-def adopt_files(files: DataFrame, store: HistoryStore) -> MergeCounts:
-    """Merge CSV downloads into the typed history, newer files winning.
 
-    Only the history's own columns are taken. What cannot be read is kept in the same snapshot, as
-    ``quarantine`` and ``rejected_files``.
-    """
-    with store.snapshots.publishing() as draft:
-        return _adopt(csv_text.read_records(_set_rejected_aside(files, draft)), store, draft)
+def records_of_file(
+    spark: SparkSession, path: str, csv_format: CsvFormat = STANDARD_CSV
+) -> tuple[DataFrame, list[str]]:
+    """The text records and extra headers of one file of any size, which is refused if damaged."""
+    header, records = split_records(spark, path, csv_format)
+    if not set(HISTORY_KEY) <= set(header):
+        raise RejectedFileError(path, "missing_key", f"it needs the columns {HISTORY_KEY}")
+    extras = [name for name in dict.fromkeys(header) if name not in HISTORY_COLUMNS]
+    places = (header.index(name) if name in header else -1 for name in (*HISTORY_COLUMNS, *extras))
+    origin = {"file_id": "0L", "file_name": literal(path)}
+    described = derive(records, **origin, places=f"array({literals(places)})")
+    return csv_text.name_fields(described, csv_format.null_text), extras
 
 
-def adopt_history_file(
-    path: str, store: HistoryStore, csv_format: CsvFormat = STANDARD_CSV
-) -> MergeCounts:
-    """Merge a history that was kept as one CSV file, of any size, into the typed history.
+def judge_records(records: DataFrame) -> DataFrame:
+    """Add the struct ``typed`` of the readable history values, and the other ``bad_columns``.
 
-    The file is streamed once, in order, which numbers its records; a key's first record wins.
+    A missing activity id is bad too.
     """
-    lines = read_csv(store.snapshots.spark, path, csv_format=csv_format)
-    if len(lines.inputFiles()) != 1 or not set(HISTORY_KEY) <= set(lines.columns):
-        raise ValueError(f"{path} is not one CSV file with the columns {HISTORY_KEY}")
-    records = lines.selectExpr(
-        "0L AS file_id",
-        "monotonically_increasing_id() + 1 AS record_no",
-        *(name if name in lines.columns else f"STRING(NULL) AS {name}" for name in HISTORY_COLUMNS),
+    values = ", ".join(f"{parse_as(c.name, c.dataType)} AS {c.name}" for c in HISTORY)
+    unreadable = {name: f"{name} IS NOT NULL AND typed.{name} IS NULL" for name in HISTORY_COLUMNS}
+    unreadable["id_tramitacao"] = "typed.id_tramitacao IS NULL"
+    return records.selectExpr("*", f"{computed_once(f'struct({values})')} AS typed").selectExpr(
+        "*", f"{names_where(unreadable)} AS bad_columns"
     )
-    with store.snapshots.publishing() as draft:
-        return _adopt(materialize(records), store, draft)
-
 
-def _adopt(records: DataFrame, store: HistoryStore, draft: Draft) -> MergeCounts:
-    newest = keep_first(_set_unreadable_aside(records, draft), order=NEWEST_FILE_FIRST)
-    return store.write_merge(draft, newest.drop("file_id", "record_no"))
 
+def set_unreadable_aside(records: DataFrame, extra_names: list[str], draft: Draft) -> DataFrame:
+    """The typed records. Those with a bad column go to ``quarantine`` as text, whole.
 
-def _set_rejected_aside(files: DataFrame, draft: Draft) -> DataFrame:
-    checked = materialize(csv_text.check_files(files))
-    draft.set_aside("rejected_files", csv_text.rejected_files(checked))
-    return checked
+    So no value silently becomes null.
+    """
+    judged = judge_records(records)
+    quarantined = judged.where("size(bad_columns) > 0").drop("typed")
+    draft.set_aside("quarantine", csv_text.with_extra_columns(quarantined, extra_names))
+    readable = judged.where("size(bad_columns) = 0")
+    return readable.selectExpr(*csv_text.ORIGIN, "typed.*", "extras")
 
 
-def _set_unreadable_aside(records: DataFrame, draft: Draft) -> DataFrame:
-    typed, quarantined = type_records(records)
-    draft.set_aside("quarantine", quarantined)
-    return typed
+def scan_files(files: DataFrame, store: SnapshotStore) -> DataFrame:
+    """The text records of the accepted files. The others are published as ``rejected_files``."""
+    with store.publishing() as draft:
+        checked = materialize(csv_text.check_files(files))
+        draft.set_aside("rejected_files", csv_text.rejected_files(checked))
+    return csv_text.read_records(checked)
 
 
-def extra_columns(checked: DataFrame) -> list[str]:
-    """The sorted names that any accepted file has beyond the history's."""
-    room = MAX_COLUMNS - len(HISTORY_COLUMNS)
-    others = f"array_except(header, array({literals(HISTORY_COLUMNS)}))"
-    names = checked.selectExpr(f"explode(IF({csv_text.IS_ACCEPTED}, {others}, NULL)) AS name")
-    found = [row.name for row in names.distinct().orderBy("name").take(room + 1)]
-    if len(found) > room:
-        raise ValueError(f"the files have more than {MAX_COLUMNS} different columns")
-    return found
+def import_files(files: DataFrame, store: SnapshotStore) -> DataFrame:
+    """Publish the typed ``records``, the ``quarantine`` and the ``rejected_files`` together."""
+    with store.publishing() as draft:
+        records, extras = records_of_downloads(files, draft)
+        names = column_names(extras)
+        typed = set_unreadable_aside(records, names, draft)
+        return draft.write("records", csv_text.with_extra_columns(typed, names))
 
 
 def consolidate_files(files: DataFrame, store: SnapshotStore) -> DataFrame:
@@ -125,23 +112,20 @@ def consolidate_files(files: DataFrame, store: SnapshotStore) -> DataFrame:
     """
     observation = Observation()
     with store.publishing() as draft:
-        checked = _set_rejected_aside(files, draft)
-        extras = extra_columns(checked)
-        columns = [*HISTORY_COLUMNS, *extras]
-        records = with_plain_keys(csv_text.read_records(checked, extras))
-        kept = keep_first(records, order=NEWEST_FILE_FIRST, n_copies="count(*)", n_fresh="count(*)")
-        history = observe_counts(kept, observation).drop("file_id", "record_no").toDF(*columns)
-        # Spark otherwise refuses a header with names that differ only in case.
-        with setting(store.spark, "spark.sql.caseSensitive", "true"):
-            write_csv(history, draft.path_of("csv"))
-        draft.facts.update(observation.get)
-    return read_csv(store.spark, draft.path_of("csv"), columns)
+        records, extras = records_of_downloads(files, draft)
+        counts = {"n_copies": "count(*)", "n_fresh": "count(*)"}
+        kept = keep_first(with_plain_keys(records), order=NEWEST_FILE_FIRST, **counts)
+        history = observe_counts(kept, observation).drop(*csv_text.ORIGIN)
+        history = csv_text.with_extra_columns(history, column_names(extras))
+        write_csv(history, draft.path_of("csv"), header=[*HISTORY_COLUMNS, *extras])
+        draft.facts.update(observation.get, csv=f"{draft.name}/csv")
+    return read_csv(store.spark, draft.path_of("csv"), [*HISTORY_COLUMNS, *extras])
 
 
 def csv_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read history CSV files as text, each by its own header, setting damaged files aside."""
     store = SnapshotStore(spark, output or new_folder(spark, "csv-scan"))
-    return scan_files(read_table(spark, data_dir, "csv_files"), store)
+    return scan_files(read_table(spark, data_dir, "csv_files"), store).selectExpr(*RECORD_COLUMNS)
 
 
 def csv_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,28 +138,13 @@ def import_legacy_history(
 ) -> DataFrame:
     """Turn all-text CSV history into a typed table, quarantining the unreadable records."""
     store = SnapshotStore(spark, output or new_folder(spark, "imported-history"))
-    return import_files(read_table(spark, data_dir, "csv_files"), store)
-
-
-def adopt_csv_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the CSV downloads as a typed history with one row per key, ready to be refreshed."""
-    store = HistoryStore(spark, output or new_folder(spark, "history"))
-    adopt_files(read_table(spark, data_dir, "csv_files"), store)
-    return store.read()
+    return import_files(read_table(spark, data_dir, "csv_files"), store).selectExpr(*RECORD_COLUMNS)
 
 
 def merge_csv_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Consolidate CSV downloads into one CSV history; show its history columns and remarks."""
     store = SnapshotStore(spark, output or new_folder(spark, "csv-history"))
-    history = consolidate_files(read_table(spark, data_dir, "csv_files"), store)
-    # Going by position keeps a column that differs from a wanted one only in case out of the way.
-    places = {name: f"_{place}" for place, name in enumerate(history.columns)}
-    return history.toDF(*places.values()).selectExpr(
-        *(
-            f"CAST({places.get(name, 'NULL')} AS STRING) AS {name}"
-            for name in (*HISTORY_COLUMNS, "observacao")
-        )
-    )
+    return with_remarks_only(consolidate_files(read_table(spark, data_dir, "csv_files"), store))
 
 
 def null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,6 +90,7 @@ ATTACHMENTS = schema_of(
     origin=schema_of(channel=TEXT, page_count=INT),
     digest=T.BinaryType(),
 )
+HOLIDAYS = schema_of(holiday_id=BIGINT, grupo_trabalho=INT, holiday_date=DATE, descricao=TEXT)
 
 ACTIVITY_COLUMNS = tuple(ACTIVITIES.names)
 HISTORY_COLUMNS = tuple(HISTORY.names)

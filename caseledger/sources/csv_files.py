@@ -6,15 +6,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from caseledger.functions.sql import literal
+from caseledger.operators.frames import derive, stack
 from caseledger.operators.sanitize import CONTAINERS_AS_TEXT, ZONED_AS_UTC, apply_by_type
 from caseledger.schemas import TEXT, schema_of
+from caseledger.session import setting
 
 
 @dataclass(frozen=True)
 class CsvFormat:
     """How CSV is spelled. Quotes are always doubled, lines end in LF and nothing is trimmed.
 
-    A file with quoted line breaks can only be read by one task, hence ``records_per_file``.
+    Most readers cannot split a file with quoted line breaks, hence ``records_per_file``.
     """
 
     encoding: str = "UTF-8"
@@ -35,6 +37,9 @@ class CsvFormat:
 
 STANDARD_CSV = CsvFormat()
 
+# A download is held in one cell. A larger file is for ``large_csv``, which splits it.
+MAX_DOWNLOAD_BYTES = 256 << 20
+
 _FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP_LTZ, length BIGINT, content BINARY"
 
 
@@ -43,18 +48,22 @@ def write_csv(
     folder: str,
     csv_format: CsvFormat = STANDARD_CSV,
     partition_by: str | None = None,
+    header: Sequence[str] | None = None,
 ) -> None:
-    """Write a table into a new folder as CSV files, each with a header."""
-    writer = apply_by_type(table, {**ZONED_AS_UTC, **CONTAINERS_AS_TEXT}).write.options(
-        **csv_format.options(),
-        timestampNTZFormat="yyyy-MM-dd HH:mm:ss",
-        emptyValue="",
-        lineSep="\n",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        maxRecordsPerFile=csv_format.records_per_file,
-    )
-    writer.save(folder, format="csv", partitionBy=partition_by)
+    """Write a table into a new folder as CSV files, each with the ``header`` or its names."""
+    flat = apply_by_type(table, {**ZONED_AS_UTC, **CONTAINERS_AS_TEXT})
+    # Spark otherwise refuses a header with names that differ only in case.
+    with setting(table.sparkSession, "spark.sql.caseSensitive", "true"):
+        writer = (flat.toDF(*header) if header else flat).write.options(
+            **csv_format.options(),
+            timestampNTZFormat="yyyy-MM-dd HH:mm:ss",
+            emptyValue="",
+            lineSep="\n",
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+            maxRecordsPerFile=csv_format.records_per_file,
+        )
+        writer.save(folder, format="csv", partitionBy=partition_by)
 
 
 def read_csv(
@@ -82,15 +91,29 @@ def read_csv(
 def read_csv_texts(
     spark: SparkSession, folder: str, encoding: str = "UTF-8", *, streaming: bool = False
 ) -> DataFrame:
-    """A folder's ``*.csv`` files as (``file_id``, ``file_name``, ``content``), one row each.
+    """A folder's ``*.csv`` files as ``file_id``, ``file_name`` and ``content``, one row each.
 
-    The id is the modification time followed by a hash of the name, so a newer file has a higher id.
+    The id is the modification time and the name the full path, so only both together tell files
+    apart. A file that cannot be read has the ``refusal`` ``bad_encoding`` or ``too_large``.
     """
     reader = spark.readStream.schema(_FILE_SCHEMA) if streaming else spark.read
     files = reader.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
-    name = "substring_index(path, '/', -1)"
-    return files.selectExpr(
-        f"unix_millis(modificationTime) * 1000000 + pmod(hash({name}), 1000000) AS file_id",
-        f"{name} AS file_name",
-        f"decode(content, {literal(encoding)}) AS content",
+    origin = ("unix_millis(modificationTime) AS file_id", "path AS file_name")
+    texts = with_decoded(files.where(f"length <= {MAX_DOWNLOAD_BYTES}"), encoding)
+    unread = files.where(f"length > {MAX_DOWNLOAD_BYTES}")
+    return stack(
+        [
+            texts.selectExpr(*origin, "content", "IF(is_decoded, NULL, 'bad_encoding') AS refusal"),
+            unread.selectExpr(*origin, "'too_large' AS refusal"),
+        ]
     )
+
+
+def with_decoded(rows: DataFrame, encoding: str) -> DataFrame:
+    """Turn the bytes in ``content`` into text, and say whether each one ``is_decoded``."""
+    text = f"decode(content, {literal(encoding)})"
+    is_utf8 = encoding.upper() == "UTF-8"
+    is_valid = "is_valid_utf8(STRING(content))" if is_utf8 else rf"NOT contains({text}, '\uFFFD')"
+    # Without this setting, which the expression keeps, one invalid byte would fail the whole job.
+    with setting(rows.sparkSession, "spark.sql.legacy.codingErrorAction", "true"):
+        return derive(rows, content=text, is_decoded=is_valid)

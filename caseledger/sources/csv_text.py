@@ -11,39 +11,63 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from caseledger.functions.sql import computed_once, literal, literals
-from caseledger.operators.frames import spread_out
+from caseledger.operators.frames import aggregate, derive, spread_out
 from caseledger.schemas import HISTORY_COLUMNS, HISTORY_KEY
 
-# Any text, but a CR only before LF and quotes only around whole fields.
-_WELL_FORMED = literal(r'\A(?:[^"\r]++|\r\n|(?<![^,\n])(?:"[^"]*+")++(?![^,\r\n]))*+\z')
-_RECORD = literal(r'(?:[^"\r\n]++|"[^"]*+")++')
-_VALUE_AND_COMMA = literal(r'"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?,')
+# Where a record comes from.
+ORIGIN = ("file_id", "file_name", "record_no")
 
 IS_ACCEPTED = "(verdict = 'ok')"
 
+# The most columns that a spreadsheet can show.
+MAX_COLUMNS = 16_384
+
+_RECORD = literal(r'(?:[^"\r\n]++|"[^"]*+")++')
+
+
+def is_well_formed(text: str, separator: str) -> str:
+    """Whether a text has a CR only before LF or in quotes, and quotes only around whole fields."""
+    mark = _in_pattern(separator)
+    quoted_field = rf'(?<![^{mark}\n])(?:"[^"]*+")++(?![^{mark}\r\n])'
+    pattern = rf'\A(?:[^"\r]++|\r\n|{quoted_field})*+\z'
+    return f"({text} RLIKE {literal(pattern)})"
+
+
+def fields_of(record: str, separator: str) -> str:
+    """The values in a well-formed record."""
+    mark = _in_pattern(separator)
+    value_and_mark = literal(rf'"?+((?<=")(?:[^"]++|"")*+|[^{mark}]*+)"?{mark}')
+    spelled = f"regexp_extract_all({record} || {literal(separator)}, {value_and_mark}, 1)"
+    return f"""IF(contains({record}, '"'),
+        transform({spelled}, field -> replace(field, '""', '"')),
+        split({record}, {literal(mark)}))"""
 
-def check_files(files: DataFrame) -> DataFrame:
+
+def without_byte_order_mark(text: str) -> str:
+    """The text without one leading U+FEFF."""
+    return rf"IF(startswith({text}, '\uFEFF'), substr({text}, 2), {text})"
+
+
+def check_files(files: DataFrame, separator: str = ",") -> DataFrame:
     """Each file's ``verdict``, with its ``header`` and ``records`` or, if rejected, ``content``.
 
-    The verdict is the first that applies of ``empty``, ``bad_syntax``, ``missing_key`` (the header
-    lacks part of the history key) and ``long_record`` (more fields than names), or else ``ok``.
+    The verdict is the first that applies of a ``refusal`` that the file comes with, ``empty``,
+    ``bad_syntax``, ``missing_key`` (the header lacks part of the history key) and ``long_record``
+    (more fields than names), or else ``ok``.
     """
-    text = r"IF(startswith(content, '\uFEFF'), substr(content, 2), coalesce(content, ''))"
-    quoted_fields = f"regexp_extract_all(line || ',', {_VALUE_AND_COMMA}, 1)"
-    fields = f"""IF(contains(line, '"'),
-        transform({quoted_fields}, field -> replace(field, '""', '"')),
-        split(line, ','))"""
-    lines = f"""IF(text RLIKE {_WELL_FORMED},
-        transform(regexp_extract_all(text, {_RECORD}, 0), line -> {fields}),
+    text = f"coalesce({without_byte_order_mark('content')}, '')"
+    lines = f"""IF({is_well_formed('text', separator)},
+        transform(regexp_extract_all(text, {_RECORD}, 0), line -> {fields_of('line', separator)}),
         NULL)"""
     verdict = f"""CASE
+        {"WHEN refusal IS NOT NULL THEN refusal" if "refusal" in files.columns else ""}
         WHEN lines IS NULL THEN 'bad_syntax'
         WHEN size(lines) = 0 THEN 'empty'
         WHEN size(array_except(array({literals(HISTORY_KEY)}), lines[0])) > 0 THEN 'missing_key'
         WHEN exists(lines, line -> size(line) > size(lines[0])) THEN 'long_record'
         ELSE 'ok' END"""
     return (
-        spread_out(files, "file_id")
+        spread_out(files, "file_name")
         .selectExpr("*", f"{text} AS text")
         .selectExpr("*", f"{computed_once(lines)} AS lines")
         .selectExpr("*", f"{verdict} AS verdict")
@@ -58,6 +82,26 @@ def check_files(files: DataFrame) -> DataFrame:
     )
 
 
+def admit_extra_columns(checked: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The checked files, and the sorted names that the accepted ones have beyond the history's.
+
+    If one table cannot hold them all, the files with the most such names, which are hardly history
+    downloads, get the verdict ``too_many_columns`` until it can.
+    """
+    others = f"array_except(header, array({literals(HISTORY_COLUMNS)}))"
+    claim = f"array(size({others}), ~file_id, xxhash64(file_name))"
+    files = checked.where(IS_ACCEPTED).selectExpr(f"{claim} AS claim", f"{others} AS names")
+    names = files.selectExpr("claim", "explode(names) AS name")
+    claims = aggregate(names, ["name"], claim="min(claim)")
+    room = MAX_COLUMNS - len(HISTORY_COLUMNS)
+    found = claims.orderBy("claim").take(room + 1)
+    if len(found) > room:
+        is_beyond = f"{IS_ACCEPTED} AND {claim} >= array({literals(found[-1].claim)})"
+        checked = derive(checked, verdict=f"IF({is_beyond}, 'too_many_columns', verdict)")
+        found = [row for row in found if row.claim < found[-1].claim]
+    return checked, sorted(row.name for row in found)
+
+
 def rejected_files(checked: DataFrame) -> DataFrame:
     """The checked files that give no records, whole and with the reason."""
     return checked.where(f"NOT {IS_ACCEPTED}").selectExpr(
@@ -65,30 +109,41 @@ def rejected_files(checked: DataFrame) -> DataFrame:
     )
 
 
-def read_records(checked: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
-    """One row per data record of the accepted files, as untrimmed text.
+def read_records(checked: DataFrame, extras: Sequence[str] = (), null_text: str = "") -> DataFrame:
+    """One row per data record of the accepted files, as ``name_fields`` gives it."""
+    names = f"array({literals([*HISTORY_COLUMNS, *extras])})"
+    places = f"transform({names}, name -> INT(array_position(header, name)) - 1)"
+    records = checked.selectExpr("*", f"{places} AS places").selectExpr(
+        "file_id",
+        "file_name",
+        "places",
+        f"posexplode(IF({IS_ACCEPTED}, records, NULL)) AS (position, fields)",
+    )
+    return name_fields(records.selectExpr("*", "position + 1L AS record_no"), null_text)
+
 
-    The columns are ``file_id``, ``record_no``, the history's, and ``extra_0`` and so on for the
-    ``extra_columns``. An empty field, a field missing from a short record and a column missing from
-    the header are null.
+def name_fields(records: DataFrame, null_text: str = "") -> DataFrame:
+    """The ``ORIGIN``, the history's columns as untrimmed text, and the array ``extras``.
+
+    ``places`` says which of a record's ``fields`` is each of these values, or has -1. An empty
+    field, a field missing from a short record and a column missing from the header are null.
     """
-    columns = {name: name for name in HISTORY_COLUMNS}
-    columns |= {f"extra_{index}": name for index, name in enumerate(extra_columns)}
-    names = f"array({literals(columns.values())})"
-    places = f"transform({names}, name -> INT(array_position(header, name)) - 1)"
-    values = "transform(places, place -> IF(get(fields, place) = '', NULL, get(fields, place)))"
-    return (
-        checked.selectExpr("*", f"{places} AS places")
-        .selectExpr("file_id", "places", "posexplode(records) AS (position, fields)")
-        .selectExpr("*", f"{values} AS values")
-        .selectExpr(
-            "file_id",
-            "position + 1L AS record_no",
-            *(f"get(values, {index}) AS {column}" for index, column in enumerate(columns)),
-        )
+    field = "get(fields, place)"
+    values = f"transform(places, place -> IF({field} IN ('', {literal(null_text)}), NULL, {field}))"
+    return records.selectExpr("*", f"{values} AS values").selectExpr(
+        *ORIGIN,
+        *(f"get(values, {index}) AS {column}" for index, column in enumerate(HISTORY_COLUMNS)),
+        f"slice(values, {len(HISTORY_COLUMNS) + 1}, size(values)) AS extras",
     )
 
 
+def with_extra_columns(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Replace the array ``extras`` by columns of these names, which come last."""
+    values = (f"get(extras, {index})" for index in range(len(names)))
+    others = [name for name in records.columns if name != "extras"]
+    return records.selectExpr(*others, *values).toDF(*others, *names)
+
+
 def describe_files(checked: DataFrame) -> DataFrame:
     """Per checked file: its verdict and, if accepted, its size and how its columns differ."""
     expected = f"array({literals(HISTORY_COLUMNS)})"
@@ -100,3 +155,9 @@ def describe_files(checked: DataFrame) -> DataFrame:
         f"array_except({expected}, header) AS missing_columns",
         f"filter(header, name -> NOT array_contains({expected}, name)) AS extra_columns",
     )
+
+
+def _in_pattern(separator: str) -> str:
+    if len(separator) != 1 or separator.isalnum() or separator in '"\r\n':
+        raise ValueError(f"{separator!r} cannot separate fields")
+    return "\\" + separator

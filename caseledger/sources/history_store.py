@@ -2,28 +2,38 @@
 
 from dataclasses import asdict
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from caseledger.functions.sql import quoted
 from caseledger.operators.frames import empty_table, stack
-from caseledger.operators.merge import MergeCounts, keep_first, upsert
-from caseledger.schemas import HISTORY, HISTORY_COLUMNS
+from caseledger.operators.merge import (
+    MergeCounts,
+    counted_upsert,
+    observe_counts,
+    without_keys_of,
+)
+from caseledger.schemas import HISTORY, HISTORY_COLUMNS, HISTORY_KEY
 from caseledger.sources.csv_files import CsvFormat, write_csv
+from caseledger.sources.extra_columns import header_of
+from caseledger.sources.ranged_table import RangedTable
 from caseledger.sources.snapshots import Draft, Snapshot, SnapshotStore
+from caseledger.workspace import materialized
 
-TABLE = "history"
+# Not by month, because a key can move to another month.
+TABLE = RangedTable("history", "id_tramitacao")
 CSV_FOLDER = "csv"
 
 
 class DamagedHistoryError(RuntimeError):
-    """A snapshot no longer holds the rows that were published in it."""
+    """A snapshot no longer has all the files that were published in it."""
 
 
 class HistoryStore:
-    """The history as typed snapshots in one folder.
+    """The history as typed snapshots in one folder, which share the files that they agree on.
 
     ``inherited`` is a history kept elsewhere so far, which readers see until the first snapshot
-    replaces it. Given a ``delivery`` format, each snapshot also holds the history as CSV.
+    replaces it. Given a ``delivery`` format, each snapshot also holds the whole history as CSV.
     """
 
     def __init__(
@@ -42,66 +52,88 @@ class HistoryStore:
         return self.as_of(self.snapshots.current())
 
     def as_of(self, snapshot: Snapshot | None) -> DataFrame:
-        """The history in a snapshot or, for None, before the first one."""
+        """The history in a snapshot, as a plain scan, or for None the one before any snapshot."""
         if snapshot is None:
             empty = self.inherited is None
             return empty_table(self.snapshots.spark, HISTORY) if empty else self.inherited
-        if len(snapshot.parts_of(TABLE)) <= 1:
-            return snapshot.read(TABLE)
-        newest_first = reversed(snapshot.read_apart(TABLE))
-        layers = (rows.selectExpr("*", f"{age} AS _age") for age, rows in enumerate(newest_first))
-        return keep_first(stack(layers), order=["_age"]).drop("_age")
+        try:
+            return snapshot.read(TABLE.name)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            raise DamagedHistoryError(f"{snapshot.name} has lost files") from error
 
     def replace(self, history: DataFrame) -> None:
-        """Publish the given rows, as they are, as the whole history."""
+        """Publish the given rows as the whole history, just as they are, repeated keys included."""
         with self.snapshots.publishing() as draft:
-            self._write(draft, history)
+            TABLE.append(draft, _in_usual_order(history))
+            self._finish(draft)
 
-    def merge(self, fresh: DataFrame) -> MergeCounts:
+    def merge(self, fresh: DataFrame, **facts: object) -> MergeCounts:
         """Publish the history with ``fresh`` upserted into it. On failure it stays as it was."""
         with self.snapshots.publishing() as draft:
+            draft.facts.update(facts)
             return self.write_merge(draft, fresh)
 
-    def overlay(self, fresh: DataFrame) -> None:
-        """Give readers of this store the result of ``merge``, but write only the fresh rows.
-
-        This suits small extracts on a large history. The snapshot shares its predecessor's files
-        and has no CSV or counts. Readers resolve the layers until the next merge flattens them.
-        """
-        layout = self.snapshots.read(TABLE).limit(0)
-        if "line_no" in layout.columns:
-            raise ValueError("the history may still repeat keys; merge into it first")
-        with self.snapshots.publishing(keep_tables=True) as draft:
-            draft.append(TABLE, upsert(fresh, layout))
-
     def write_merge(
-        self, draft: Draft, fresh: DataFrame, discard: str | None = None
+        self, draft: Draft, fresh: DataFrame, discard: str | None = None, old_wins: bool = False
     ) -> MergeCounts:
         """Write a merge to a draft, first dropping the old rows for which ``discard`` is true.
 
-        The row counts become the draft's facts. If the old rows are not as many as were published,
-        files have been lost, and the merge fails rather than make that loss permanent.
+        With ``old_wins``, only new keys are added. The row counts become the draft's facts.
         """
-        old, n_discarded = self.as_of(draft.parent), 0
+        old, discarded = self.as_of(draft.parent), None
         if discard:
-            n_discarded = draft.facts["rows_discarded"] = old.where(discard).count()
-            old = old.where(f"({discard}) IS NOT TRUE")
-        observation = Observation()
-        self._write(draft, upsert(fresh, old, counts=observation))
-        counts = MergeCounts(**observation.get)
+            discarded = old.where(discard).selectExpr(*HISTORY_KEY)
+            draft.facts["rows_discarded"] = discarded.count()
+        if draft.parent and "key" in draft.parent.tables[TABLE.name]:
+            counts = self._merge_into_ranges(draft, fresh, discarded, old_wins)
+        else:
+            old = old.where(f"({discard}) IS NOT TRUE") if discard else old
+            counts = self._merge_everything(draft, counted_upsert(fresh, old, old_wins=old_wins))
+        draft.tables[TABLE.name]["key"] = list(HISTORY_KEY)
         draft.facts.update(asdict(counts))
-
-        n_old = counts.rows_read - counts.rows_extracted + n_discarded
-        if draft.parent and draft.parent.facts.get("rows_kept", n_old) != n_old:
-            raise DamagedHistoryError(f"{draft.parent.name} has {n_old} rows: {draft.parent.facts}")
+        self._finish(draft)
         return counts
 
-    def _write(self, draft: Draft, history: DataFrame) -> None:
-        """Write the history's own columns in their usual order, followed by any others."""
-        known = [name for name in HISTORY_COLUMNS if name in history.columns]
-        columns = known + [name for name in history.columns if name not in known]
-        if columns != history.columns:
-            history = history.selectExpr(*map(quoted, columns))
-        stored = draft.write(TABLE, history)
+    @staticmethod
+    def _merge_everything(draft: Draft, merged: DataFrame) -> MergeCounts:
+        """The first merge, which has to compare all old rows because their keys may repeat."""
+        counts = Observation()
+        TABLE.append_arranged(draft, observe_counts(TABLE.arrange(_in_usual_order(merged)), counts))
+        return MergeCounts(**counts.get)
+
+    @staticmethod
+    def _merge_into_ranges(
+        draft: Draft, fresh: DataFrame, discarded: DataFrame | None, old_wins: bool
+    ) -> MergeCounts:
+        """Any later merge, which rewrites only the files that hold a fresh or discarded key."""
+        draft.tables[TABLE.name] = draft.parent.tables[TABLE.name]
+        n_old = TABLE.count(draft) - draft.facts.get("rows_discarded", 0)
+        extracted = Observation()
+        with materialized(observe_counts(counted_upsert(fresh, fresh.limit(0)), extracted)) as new:
+
+            def merged(old: DataFrame) -> DataFrame:
+                old = old if discarded is None else without_keys_of(old, discarded)
+                if old_wins:
+                    return _in_usual_order(stack([old, without_keys_of(new, old)]))
+                return _in_usual_order(stack([without_keys_of(old, new), new]))
+
+            TABLE.rewrite(draft, new if discarded is None else stack([new, discarded]), merged)
+        n_fresh, n_kept = extracted.get["rows_extracted"], TABLE.count(draft)
+        return MergeCounts(n_fresh, n_fresh + n_old, n_kept, n_fresh + n_old - n_kept)
+
+    def _finish(self, draft: Draft) -> None:
+        draft.facts["rows_kept"] = TABLE.count(draft)
         if self.delivery:
-            write_csv(stored, draft.path_of(CSV_FOLDER), self.delivery)
+            history = draft.read(TABLE.name)
+            header = [header_of(name) for name in history.columns]
+            write_csv(history, draft.path_of(CSV_FOLDER), self.delivery, header=header)
+            draft.facts["csv"] = f"{draft.name}/{CSV_FOLDER}"
+
+
+def _in_usual_order(history: DataFrame) -> DataFrame:
+    """The history's own columns first, followed by any others."""
+    known = [name for name in HISTORY_COLUMNS if name in history.columns]
+    columns = known + [name for name in history.columns if name not in known]
+    return history if columns == history.columns else history.selectExpr(*map(quoted, columns))

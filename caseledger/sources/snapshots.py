@@ -1,18 +1,21 @@
 """Publishing output so that readers see all of the old or all of the new.
 
-Each run writes a new numbered folder and then adds a small manifest to it. Readers take the newest
-folder that has a manifest and was not withdrawn. Nothing is overwritten or moved, so a run can
+Each run writes a new numbered folder and then adds a small manifest to it. The current snapshot is
+the newest that has a manifest and was not withdrawn. No data is overwritten or moved, so a run can
 read the snapshot it replaces, and a run that dies leaves only a folder that readers ignore.
 A store has one writer at a time.
+
+For readers without this library, ``_CURRENT.json`` in the store repeats the current manifest.
 """
 
 import json
 import logging
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import islice
+from pathlib import PurePosixPath
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -21,10 +24,12 @@ from pyspark.sql.types import StructType
 
 from caseledger.filesystem import FileSystem, OwnFolder
 from caseledger.functions.sql import quoted
+from caseledger.operators.frames import empty_table
 
 log = logging.getLogger(__name__)
 
 MANIFEST = "_PUBLISHED.json"
+POINTER = "_CURRENT.json"
 WITHDRAWAL = "_WITHDRAWN"
 _SNAPSHOT_NAME = re.compile(r"snapshot-(\d{10})-[0-9a-f]{32}")
 
@@ -37,8 +42,8 @@ class PublishConflictError(RuntimeError):
 class Snapshot:
     """One version of a job's output.
 
-    ``tables`` gives each Parquet table's schema and the folders that make it up, relative to the
-    store. ``facts`` is what the run recorded about itself, such as its row counts.
+    ``tables`` gives each Parquet table's schema and its ``parts``: the files or folders that make
+    it up, relative to the store. ``facts`` is what the run recorded, such as its row counts.
     """
 
     store: "SnapshotStore"
@@ -51,19 +56,22 @@ class Snapshot:
         return f"{self.store.folder}/{self.name}/{entry}"
 
     def parts_of(self, table: str) -> list[str]:
-        """The folders that hold a table, oldest first; none if there is no such table."""
+        """The files or folders of a table, oldest first; none if there is no such table."""
         return self.tables[table]["parts"] if table in self.tables else []
 
+    def schema_of(self, table: str) -> StructType:
+        """A table's columns. Parts from before a column was added lack it."""
+        return StructType.fromJson(self.tables[table]["schema"])
+
     def read(self, table: str) -> DataFrame:
         """All rows of a table."""
-        return self._read_parts(table, self.parts_of(table))
-
-    def read_apart(self, table: str) -> list[DataFrame]:
-        """Each part of a table on its own, oldest first."""
-        return [self._read_parts(table, [part]) for part in self.parts_of(table)]
+        return self.read_parts(table, self.parts_of(table))
 
-    def _read_parts(self, table: str, parts: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(self.tables[table]["schema"])
+    def read_parts(self, table: str, parts: Sequence[str]) -> DataFrame:
+        """The rows in some parts of a table."""
+        schema = self.schema_of(table)
+        if not parts:
+            return empty_table(self.store.spark, schema)
         paths = (f"{self.store.folder}/{part}" for part in parts)
         rows = self.store.spark.read.schema(schema).parquet(*paths)
         return rows if rows.columns == schema.names else rows.selectExpr(*map(quoted, schema.names))
@@ -75,16 +83,28 @@ class Draft(Snapshot):
 
     parent: Snapshot | None
     folder: OwnFolder
+    entries: list[str] = field(default_factory=list)
+
+    def new_entry(self, name: str) -> str:
+        """The name for a folder in the draft, numbered if it has been used."""
+        self.entries.append(name)
+        return name if self.entries.count(name) == 1 else f"{name}-{self.entries.count(name)}"
+
+    def register(self, table: str, schema: StructType, parts: list[str], **details: Any) -> None:
+        """Make a table consist of parts that have been written."""
+        self.tables[table] = {"schema": schema.jsonValue(), "parts": parts, **details}
 
     def write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write a table, in one folder per value of ``partition_by``, and return it as stored."""
-        rows.write.parquet(self.path_of(table), partitionBy=partition_by)
-        return self._register(table, rows.schema, [], table)
+        self.tables.pop(table, None)
+        return self.append(table, rows, partition_by)
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
+    def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Add rows to a table without copying those it has, and return the added rows as stored."""
-        rows.write.parquet(self.path_of(table))
-        return self._register(table, rows.schema, self.parts_of(table), table)
+        part = f"{self.name}/{self.new_entry(table)}"
+        rows.write.parquet(f"{self.store.folder}/{part}", partitionBy=partition_by)
+        self.register(table, rows.schema, [*self.parts_of(table), part])
+        return self.read_parts(table, [part])
 
     def set_aside(self, table: str, rows: DataFrame) -> None:
         """Append input that the run could not use, and record how much as a fact of that name."""
@@ -92,12 +112,12 @@ class Draft(Snapshot):
         self.append(table, rows.observe(counted, F.expr("count(*) AS n")))
         self.facts[table] = counted.get["n"]
 
-    def compact(self, table: str, count: int, reduce: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace a table's newest ``count`` parts by one that holds their reduced rows."""
-        parts, entry = self.parts_of(table), f"{table}-compacted"
-        rows = reduce(self._read_parts(table, parts[-count:]))
-        rows.write.parquet(self.path_of(entry))
-        self._register(table, rows.schema, parts[:-count], entry)
+    def take_back(self, table: str, n_snapshots: int) -> DataFrame:
+        """Drop from a table what the last snapshots, this one included, added, and return it."""
+        parts, first = self.parts_of(table), _number_of(self.name) - n_snapshots + 1
+        kept = [part for part in parts if _number_of(part) < first]
+        self.tables[table] = self.tables[table] | {"parts": kept}
+        return self.read_parts(table, parts[len(kept) :])
 
     def publish(self) -> None:
         """Make everything in the draft visible at once."""
@@ -105,13 +125,9 @@ class Draft(Snapshot):
             raise PublishConflictError(f"{self.store.folder} changed while this run was writing")
         manifest = json.dumps({"facts": self.facts, "tables": self.tables})
         self.store.files.write_text(self.path_of(MANIFEST), manifest)
+        self.store.update_pointer()
         log.info("published %s: %s", self.folder.path, self.facts)
 
-    def _register(self, table: str, schema: StructType, kept: list[str], entry: str) -> DataFrame:
-        part = f"{self.name}/{entry}"
-        self.tables[table] = {"schema": schema.jsonValue(), "parts": [*kept, part]}
-        return self._read_parts(table, [part])
-
 
 class SnapshotStore:
     """The snapshots in one folder, which is created on the first write."""
@@ -120,6 +136,7 @@ class SnapshotStore:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.files = FileSystem(spark, self.folder)
+        self._own_folders: dict[str, OwnFolder] = {}
 
     def published(self) -> Iterator[Snapshot]:
         """The snapshots that readers may use, newest first."""
@@ -141,6 +158,20 @@ class SnapshotStore:
             raise FileNotFoundError(f"nothing is published in {self.folder}")
         return snapshot
 
+    def pointed_at(self) -> Snapshot | None:
+        """The snapshot that the pointer file leads to."""
+        pointer = json.loads(self.files.read_text(f"{self.folder}/{POINTER}"))
+        return pointer["snapshot"] and Snapshot(
+            self, pointer["snapshot"], pointer["tables"], pointer["facts"]
+        )
+
+    def update_pointer(self) -> None:
+        """Let the pointer file lead to the current snapshot, or say that there is none."""
+        pointer = {"snapshot": None, "facts": {}, "tables": {}}
+        if current := self.current():
+            pointer = {"snapshot": current.name, "facts": current.facts, "tables": current.tables}
+        self.files.replace_text(f"{self.folder}/{POINTER}", json.dumps(pointer))
+
     def read(self, table: str) -> DataFrame:
         """A table of the current snapshot."""
         return self.require_current().read(table)
@@ -148,9 +179,10 @@ class SnapshotStore:
     def draft(self, *, keep_tables: bool = False) -> Draft:
         """Start the next snapshot, empty or with the current one's tables."""
         names, parent = self._names(), self.current()
-        number = int(_SNAPSHOT_NAME.fullmatch(names[-1])[1]) + 1 if names else 1
+        number = _number_of(names[-1]) + 1 if names else 1
         tables = dict(parent.tables) if parent and keep_tables else {}
         folder = OwnFolder(self.files, self.folder, f"snapshot-{number:010d}")
+        self._own_folders[folder.name] = folder
         return Draft(self, folder.name, tables, {}, parent, folder)
 
     @contextmanager
@@ -160,7 +192,8 @@ class SnapshotStore:
         try:
             yield draft
             draft.publish()
-        except Exception:
+        except Exception as error:
+            log.error("publishing to %s failed: %s", self.folder, error)
             if not self.files.exists(draft.path_of(MANIFEST)):
                 draft.folder.remove()
             raise
@@ -168,17 +201,46 @@ class SnapshotStore:
     def withdraw(self, reason: str) -> Snapshot | None:
         """Hide the current snapshot, keeping its files, and return the one that readers now see."""
         self.files.write_text(self.require_current().path_of(WITHDRAWAL), reason)
+        self.update_pointer()
         return self.current()
 
     def expired(self, keep: int) -> list[str]:
-        """List the older folders that the newest ``keep`` snapshots do not read from."""
+        """List the older folders and files that the newest ``keep`` snapshots do not need."""
+        return [f"{self.folder}/{path}" for path in self._unneeded(keep)]
+
+    def expire(self, keep: int) -> list[str]:
+        """Withdraw all but the newest ``keep`` snapshots, and free the space that only they took.
+
+        The library removes only what the same run wrote, here through this object. What earlier
+        runs wrote is returned instead, and is then safe to delete. Stopping midway does no harm.
+        """
+        unneeded = self._unneeded(keep)
+        if older := list(islice(self.published(), keep, None)):
+            self.update_pointer()
+        for snapshot in older:
+            self.files.write_text(snapshot.path_of(WITHDRAWAL), "expired")
+        for name, _, entry in (path.partition("/") for path in unneeded):
+            if name in self._own_folders:
+                self._own_folders[name].remove(MANIFEST)
+                self._own_folders[name].remove(entry)
+        return self.expired(keep)
+
+    def _unneeded(self, keep: int) -> list[str]:
         if keep < 1:
             raise ValueError("the current snapshot must be kept")
         kept = list(islice(self.published(), keep))
-        parts = (part for s in kept for table in s.tables for part in s.parts_of(table))
-        needed = {part.partition("/")[0] for part in parts}
+        needed = {part for s in kept for table in s.tables for part in s.parts_of(table)}
+        above_needed = {str(folder) for part in needed for folder in PurePosixPath(part).parents}
+
+        def within(path: str) -> Iterator[str]:
+            if path in above_needed:
+                for name in self.files.names_in(f"{self.folder}/{path}"):
+                    yield from within(f"{path}/{name}")
+            elif path not in needed:
+                yield path
+
         older = (name for name in self._names() if kept and name < kept[-1].name)
-        return [f"{self.folder}/{name}" for name in older if name not in needed]
+        return [path for name in older for path in within(name)]
 
     def _names(self) -> list[str]:
         """All snapshot folders. Anything else there may be data that must not pass for "empty"."""
@@ -187,3 +249,8 @@ class SnapshotStore:
         if foreign:
             raise ValueError(f"{self.folder} is not a snapshot store: it holds {foreign[0]}")
         return names
+
+
+def _number_of(path: str) -> int:
+    """The number of the snapshot with whose name a path begins."""
+    return int(_SNAPSHOT_NAME.match(path)[1])

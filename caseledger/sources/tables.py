@@ -16,6 +16,7 @@ SCHEMAS = {
     "refresh_runs": schemas.REFRESH_RUNS,
     "activity_changes": schemas.CHANGES,
     "activity_attachments": schemas.ATTACHMENTS,
+    "court_holidays": schemas.HOLIDAYS,
 }
 
 

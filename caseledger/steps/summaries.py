@@ -133,7 +133,10 @@ def project_standalone_rows(
     spark: SparkSession, data_dir: str, scope: ExtractScope = SCOPE
 ) -> DataFrame:
     """Show the history rows that stand for a single activity outside any workflow."""
-    return _history(spark, data_dir, scope).where("standalone").drop("standalone")
+    source = read_source(spark, data_dir)
+    principals = rollup.grouped_activities(source.activities, scope).where("standalone")
+    chosen = rollup.of_work_groups(principals, source.cases, scope)
+    return rollup.standalone_rows(chosen, source.statuses)
 
 
 def union_branches(spark: SparkSession, data_dir: str, scope: ExtractScope = SCOPE) -> DataFrame:

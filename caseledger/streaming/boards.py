@@ -7,14 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseledger import defaults
 from caseledger.functions.times import days_between, midnight, plausible
-from caseledger.operators.changes import IS_DELETE, latest_changes
+from caseledger.operators.changes import IS_DELETE
 from caseledger.operators.frames import aggregate, stack
-from caseledger.operators.lookups import within_bounds
+from caseledger.operators.merge import with_keys_of
 from caseledger.scope import DEFAULT_HELD_BACK_DAYS
+from caseledger.sources.ranged_table import RangedTable
 from caseledger.sources.snapshots import Draft
 from caseledger.sources.tables import read_table, stream_table
 from caseledger.streaming.job import StreamJob
-from caseledger.workspace import new_folder
+from caseledger.workspace import materialized, new_folder
+
+SEEN = RangedTable("seen", "change_id")
+STATES = RangedTable("states", "id_tramitacao")
 
 
 def _add_rates(rates: DataFrame) -> DataFrame:
@@ -31,6 +35,11 @@ def _add_tallies(tallies: DataFrame) -> DataFrame:
     return aggregate(tallies, keys, n="sum(n)").where("n != 0")
 
 
+def _latest_states(states: DataFrame) -> DataFrame:
+    latest = aggregate(states, ["id_tramitacao"], state="max(struct(change_id, entry))")
+    return latest.selectExpr("id_tramitacao", "state.*")
+
+
 class ChangeRates(StreamJob):
     """Counts changes per operation in hours that start every quarter of an hour.
 
@@ -39,6 +48,7 @@ class ChangeRates(StreamJob):
     ``dropDuplicates``, this collapses a flood of copies before they are shuffled.
     """
 
+    indexed = (SEEN,)
     folds = {"rates": _add_rates}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -47,12 +57,12 @@ class ChangeRates(StreamJob):
         return stream.selectExpr("change_id", "op", "changed_at", f"{is_settled} AS is_settled")
 
     def absorb(self, batch: DataFrame, draft: Draft) -> None:
-        unseen = batch.distinct()
-        if draft.parts_of("seen"):
-            seen = within_bounds(draft.read("seen"), batch, "change_id")
-            unseen = unseen.join(seen, "change_id", "left_anti")
+        with materialized(batch.distinct()) as unseen:
+            if draft.parts_of("seen"):
+                unseen = unseen.join(SEEN.near(draft, unseen), "change_id", "left_anti")
+            added = SEEN.append(draft, unseen)
         rates = aggregate(
-            draft.append("seen", unseen),
+            added,
             ["window(changed_at, '1 hour', '15 minutes')", "op"],
             n_changes="count(*)",
             n_settled="count_if(is_settled)",
@@ -69,32 +79,31 @@ class OverdueBoard(StreamJob):
 
     A change takes its activity's previous state off the ``tallies`` and puts the new one on. Coming
     deadlines are tallied one by one, so the next one is still known when the earliest is taken off.
+    ``states`` holds what each activity has put on the board, and by which change.
     """
 
-    folds = {"tallies": _add_tallies, "changes": latest_changes}
+    indexed = (STATES,)
+    folds = {"tallies": _add_tallies, "states": _latest_states}
 
     def __init__(self, activities: DataFrame, today: date, folder: str, **options: int) -> None:
         super().__init__(activities.sparkSession, folder, **options)
         self.today = today
-        self.start_states = activities.selectExpr("id_tramitacao", self._entry("true"))
+        columns = ("id_tramitacao", "BIGINT(NULL) AS change_id", self._entry("true"))
+        self.start_states = activities.selectExpr(*columns).where("entry IS NOT NULL")
 
     def identity(self) -> str:
         return f"{super().identity()} as of {self.today}"
 
     def initial_tables(self) -> Mapping[str, DataFrame]:
-        return {"tallies": self._tally(self.start_states.selectExpr("entry", "1 AS n"))}
+        tallies = self._tally(self.start_states.selectExpr("entry", "1 AS n"))
+        return {"tallies": tallies, "states": self.start_states}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.selectExpr("id_tramitacao", "change_id", self._entry(f"NOT {IS_DELETE}"))
 
     def absorb(self, batch: DataFrame, draft: Draft) -> None:
-        earlier = self.start_states
-        if draft.parts_of("changes"):
-            earlier = stack([earlier, draft.read("changes")])
-        arrived = draft.append("changes", latest_changes(batch))
-        concerned = within_bounds(earlier, arrived, "id_tramitacao").join(
-            arrived.selectExpr("id_tramitacao"), "id_tramitacao", "left_semi"
-        )
+        arrived = STATES.append(draft, _latest_states(batch))
+        concerned = with_keys_of(STATES.near(draft.parent, arrived), arrived, ["id_tramitacao"])
         # A starting state has no change id, and so sorts before every change.
         states = aggregate(
             stack([concerned, arrived.selectExpr("*", "true AS is_new")]),

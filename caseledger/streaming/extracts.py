@@ -4,10 +4,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseledger.operators.merge import descending, keep_first
+from caseledger.operators.frames import stack
+from caseledger.operators.merge import descending, keep_first, with_keys_of, without_keys_of
 from caseledger.plans.csv_import import NEWEST_FILE_FIRST, with_plain_keys
 from caseledger.schemas import HISTORY_COLUMNS, HISTORY_KEY
-from caseledger.sources import csv_text
+from caseledger.sources import csv_text, history_store
 from caseledger.sources.snapshots import Draft
 from caseledger.sources.tables import read_table, stream_table
 from caseledger.streaming.job import StreamJob
@@ -15,7 +16,7 @@ from caseledger.workspace import materialized, new_folder
 
 
 def _newest_run_wins(rows: DataFrame) -> DataFrame:
-    return keep_first(rows, order=["run_id IS NULL", descending("run_id"), "line_no"])
+    return keep_first(rows, order=["source_run IS NULL", descending("source_run"), "line_no"])
 
 
 def _newest_file_wins(keys: DataFrame) -> DataFrame:
@@ -29,20 +30,28 @@ class ExtractMerge(StreamJob):
     Rows keep their run and line number, so a run that arrives late cannot overwrite a newer one.
     """
 
-    folds = {"history": _newest_run_wins}
+    history = history_store.TABLE
 
     def __init__(self, stored: DataFrame, folder: str, **options: int) -> None:
         super().__init__(stored.sparkSession, folder, **options)
         self.stored = stored
 
     def initial_tables(self) -> Mapping[str, DataFrame]:
-        return {"history": keep_first(self.stored).selectExpr("*", "BIGINT(NULL) AS run_id")}
+        columns = (*HISTORY_COLUMNS, "BIGINT(NULL) AS source_run", "line_no")
+        return {"history": keep_first(self.stored).selectExpr(*columns)}
 
     def absorb(self, batch: DataFrame, draft: Draft) -> None:
-        draft.append("history", _newest_run_wins(batch))
+        arrived = _newest_run_wins(batch.withColumnRenamed("run_id", "source_run"))
+        with materialized(arrived) as fresh:
+
+            def merged(old: DataFrame) -> DataFrame:
+                winners = _newest_run_wins(stack([with_keys_of(old, fresh), fresh]))
+                return stack([without_keys_of(old, fresh), winners])
+
+            self.history.rewrite(draft, fresh, merged)
 
     def result(self) -> DataFrame:
-        return self.table("history").selectExpr(*HISTORY_COLUMNS, "run_id AS source_run")
+        return self.table("history").drop("line_no")
 
 
 class CsvIngest(StreamJob):
@@ -57,12 +66,12 @@ class CsvIngest(StreamJob):
     def absorb(self, batch: DataFrame, draft: Draft) -> None:
         with materialized(csv_text.check_files(batch)) as checked:
             draft.set_aside("rejected_files", csv_text.rejected_files(checked))
-            records = draft.append("records", csv_text.read_records(checked))
+            records = draft.append("records", csv_text.read_records(checked).drop("extras"))
         states = with_plain_keys(records).selectExpr(
-            *HISTORY_KEY, "file_id", "record_no", "situacao", "texto"
+            *HISTORY_KEY, *csv_text.ORIGIN, "situacao", "texto"
         )
         # A file comes in exactly one batch, so the batches' counts of distinct files add up.
-        counts = {"n_records": "count(*)", "n_files": "count(DISTINCT file_id)"}
+        counts = {"n_records": "count(*)", "n_files": "count(DISTINCT file_id, file_name)"}
         draft.append("keys", keep_first(states, order=NEWEST_FILE_FIRST, **counts))
 
     def result(self) -> DataFrame:
@@ -79,4 +88,4 @@ def incremental_merge(spark: SparkSession, data_dir: str, output: str | None = N
 def stream_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Take in CSV downloads as they land, each once, and keep every key's latest state."""
     job = CsvIngest(spark, output or new_folder(spark, "csv-ingest"))
-    return job.catch_up(stream_table(spark, data_dir, "csv_files"))
+    return job.catch_up(stream_table(spark, data_dir, "csv_files")).drop("file_name")

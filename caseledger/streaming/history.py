@@ -1,6 +1,6 @@
 """Keeping the monthly history current, from new activities or from the change feed.
 
-Both jobs store history rows under their group's key rather than the history key. When another
+Both jobs replace history rows by their group's key rather than the history key. When another
 principal becomes a group's first, its row therefore replaces the old one instead of joining it.
 """
 
@@ -9,25 +9,40 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from caseledger import defaults
-from caseledger.operators import changes as feed
+from caseledger.functions.sql import struct_of
 from caseledger.operators import rollup
-from caseledger.operators.frames import stack
-from caseledger.operators.lookups import within_bounds
-from caseledger.operators.merge import descending, keep_first
-from caseledger.schemas import HISTORY_COLUMNS, Source
+from caseledger.operators.changes import IS_DELETE, latest_changes
+from caseledger.operators.frames import empty_table, stack
+from caseledger.operators.lookups import lookup
+from caseledger.operators.merge import descending, keep_first, with_keys_of, without_keys_of
+from caseledger.operators.rollup import GROUP_KEY
+from caseledger.schemas import ACTIVITY_COLUMNS, HISTORY, HISTORY_COLUMNS, Source
 from caseledger.scope import ExtractScope
+from caseledger.sources.ranged_table import RangedTable
 from caseledger.sources.snapshots import Draft
 from caseledger.sources.tables import read_source, stream_table
 from caseledger.streaming.job import StreamJob
 from caseledger.workspace import materialized, new_folder
 
+MEMBERS = RangedTable("members", "ID", then_by=("posting_month", "id_tramitacao"))
+PLACEMENTS = RangedTable("placements", "id_tramitacao")
 
-def _latest_per_group(rows: DataFrame) -> DataFrame:
-    return keep_first(rows, rollup.GROUP_KEY, [descending("batch_id")])
+# A row from before the feed has no change id.
+_NEWEST_FIRST = ("change_id IS NULL", descending("change_id"))
+
+
+def _latest_members(members: DataFrame) -> DataFrame:
+    return keep_first(members, [*GROUP_KEY, "id_tramitacao"], [*_NEWEST_FIRST, "has_left"])
+
+
+def _latest_placements(placements: DataFrame) -> DataFrame:
+    return keep_first(placements, ["id_tramitacao"], _NEWEST_FIRST)
 
 
 class _HistoryJob(StreamJob):
-    """A job whose table ``history`` holds each group's row, or a blank once it has none."""
+    """A job whose table ``history`` is the monthly history of a scope."""
+
+    history = RangedTable("history", "ID")
 
     def __init__(self, source: Source, scope: ExtractScope, folder: str, **options: int) -> None:
         super().__init__(source.cases.sparkSession, folder, **options)
@@ -39,58 +54,109 @@ class _HistoryJob(StreamJob):
         return f"{super().identity()} {groups} in [{self.scope.range_start}, {self.scope.cutoff})"
 
     def result(self) -> DataFrame:
-        return self.table("history").where("id_tramitacao IS NOT NULL").selectExpr(*HISTORY_COLUMNS)
+        return self.table("history")
 
-    def _rows_of(self, summaries: DataFrame) -> DataFrame:
-        return rollup.history_rows(summaries, self.source, "standalone", "posting_month")
+    def _in_scope(self, activities: DataFrame) -> DataFrame:
+        grouped = rollup.grouped_activities(activities, self.scope)
+        return rollup.of_work_groups(grouped, self.source.cases, self.scope)
 
-    def _append_rows(self, draft: Draft, rows: DataFrame) -> None:
-        draft.append("history", rows.selectExpr("*", f"{draft.facts['batch_id']}L AS batch_id"))
+    @staticmethod
+    def _summarize(in_scope: DataFrame) -> DataFrame:
+        return rollup.summarize(in_scope, [*GROUP_KEY, "grupo_trabalho"])
+
+    def _replace_groups(self, draft: Draft, groups: DataFrame, rows: DataFrame) -> None:
+        """Give the groups these rows. A group that has none among them loses its row."""
+
+        def replaced(old: DataFrame) -> DataFrame:
+            others = without_keys_of(rollup.with_group_key(old), groups, GROUP_KEY)
+            return stack([others.selectExpr(*HISTORY_COLUMNS), rows])
+
+        self.history.rewrite(draft, groups, replaced)
 
 
 class HistoryFromActivities(_HistoryJob):
     """Summarizes a stream of new activities; ``source`` supplies only the cases and labels.
 
-    Spark's state holds one summary per group, never the activities, and each batch emits the groups
-    that it changed.
+    Spark's state holds one summary per workflow and month of the chosen work groups, never the
+    activities, and each batch emits those that it changed. Standalone principals just pass through.
     """
 
-    folds = {"history": _latest_per_group}
     output_mode = "update"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return rollup.summarize(rollup.grouped_activities(stream, self.scope))
+        chosen = self._in_scope(stream)
+        summaries = self._summarize(chosen.where("NOT standalone"))
+        finished = rollup.standalone_rows(chosen.where("standalone"), self.source.statuses)
+        return stack([summaries, finished.selectExpr("struct(*) AS finished")])
+
+    def initial_tables(self) -> Mapping[str, DataFrame]:
+        return {"history": empty_table(self.store.spark, HISTORY)}
 
     def absorb(self, batch: DataFrame, draft: Draft) -> None:
         # The state is saved only if all of the batch is read, which a join does not promise.
-        with materialized(rollup.with_principal(batch)) as summaries:
-            chosen = rollup.of_work_groups(summaries, self.source.cases, self.scope)
-            self._append_rows(draft, self._rows_of(chosen))
+        with materialized(batch) as changed:
+            finished = changed.where("finished IS NOT NULL").selectExpr("finished.*")
+            rows = stack([rollup.history_rows(changed, self.source), finished])
+            self._replace_groups(draft, rollup.with_group_key(rows), rows)
 
 
 class HistoryFromChanges(_HistoryJob):
-    """Follows the change feed of ``source``, whose activities must stay as they were at the start.
+    """Follows the change feed of ``source``, whose activities are read once, at the very start.
 
     A minimum cannot be undone when its row is deleted, so each batch summarizes the groups that it
-    touches anew. The log is never copied: the table ``changes`` holds what has replaced its rows.
+    touches anew. ``placements`` tells which group a changed activity was in, and by which change.
+    ``members`` holds each group's activities, and a mark for those that have left it.
     """
 
-    folds = {"history": _latest_per_group, "changes": feed.latest_changes}
+    indexed = (MEMBERS, PLACEMENTS)
+    folds = {"members": _latest_members, "placements": _latest_placements}
 
     def initial_tables(self) -> Mapping[str, DataFrame]:
-        summaries = rollup.group_summaries(self.source, self.scope)
-        return {"history": self._rows_of(summaries).selectExpr("*", "-1L AS batch_id")}
+        members = self._members(self.source.activities.selectExpr("*", "BIGINT(NULL) AS change_id"))
+        return {
+            "history": rollup.extract_history(self.source, self.scope),
+            "members": members,
+            "placements": members.selectExpr("id_tramitacao", "change_id", *GROUP_KEY),
+        }
 
     def absorb(self, batch: DataFrame, draft: Draft) -> None:
-        arrived = draft.append("changes", feed.latest_changes(batch))
-        log = self.source.activities
-        versions = within_bounds(stack([log, draft.read("changes")]), arrived, "id_tramitacao")
-        with materialized(feed.touched_groups(versions, arrived, self.scope)) as touched:
-            members = feed.members_of(touched, log, self.table("changes", draft), self.scope)
-            rows = self._rows_of(
-                rollup.summarize_work_groups(members.where("is_new"), self.source.cases, self.scope)
+        with (
+            materialized(latest_changes(batch)) as arrived,
+            materialized(self._with_former_groups(arrived, draft)) as changes,
+        ):
+            leaving = changes.where("former.ID IS NOT NULL").selectExpr(
+                "former.*", "id_tramitacao", "change_id", "true AS has_left"
             )
-            self._append_rows(draft, touched.join(rows, list(rollup.GROUP_KEY), "left"))
+            entering = self._members(changes.where(f"NOT {IS_DELETE}"))
+            moves = MEMBERS.append(draft, stack([entering, leaving]))
+            groups_now = moves.where("NOT has_left").selectExpr("id_tramitacao", *GROUP_KEY)
+            changed = changes.selectExpr("id_tramitacao", "change_id")
+            PLACEMENTS.append(draft, changed.join(groups_now, "id_tramitacao", "left"))
+
+        touched = moves.selectExpr(*GROUP_KEY).distinct()
+        members = lookup(
+            MEMBERS.near(draft, touched),
+            touched,
+            GROUP_KEY,
+            spread_by="id_tramitacao",
+            how="left_semi",
+            no_larger_than=moves,
+        )
+        summaries = self._summarize(_latest_members(members).where("NOT has_left"))
+        self._replace_groups(draft, touched, rollup.history_rows(summaries, self.source))
+
+    def _members(self, versions: DataFrame) -> DataFrame:
+        return self._in_scope(versions.selectExpr(*ACTIVITY_COLUMNS, "change_id", "false has_left"))
+
+    @staticmethod
+    def _with_former_groups(arrived: DataFrame, draft: Draft) -> DataFrame:
+        """The changes that are newer than any seen, each with its activity's ``former`` group."""
+        known = with_keys_of(PLACEMENTS.near(draft, arrived), arrived, ["id_tramitacao"])
+        known = _latest_placements(known).selectExpr(
+            "id_tramitacao", "change_id AS last_seen", f"{struct_of(GROUP_KEY)} AS former"
+        )
+        joined = arrived.join(known, "id_tramitacao", "left")
+        return joined.where("last_seen IS NULL OR change_id > last_seen")
 
 
 def stream_monthly_history(

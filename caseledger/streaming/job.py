@@ -1,12 +1,13 @@
 """What all streaming jobs share: one published snapshot per batch, exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from caseledger.session import setting
+from caseledger.sources.ranged_table import RangedTable
 from caseledger.sources.snapshots import Draft, Snapshot, SnapshotStore
 
 Fold = Callable[[DataFrame], DataFrame]
@@ -18,13 +19,17 @@ ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBSta
 class StreamJob(ABC):
     """A stream whose tables and checkpoint live in one shared folder.
 
-    A batch appends only its own contribution to each table, so its cost follows its size. A table's
-    entry in ``folds`` reduces any contributions to one, and gives the table's rows on reading.
+    A job that keeps a ``history`` rewrites the files of it that a batch touches, so that every
+    snapshot names the whole history. To its other tables a batch only appends its contribution. A
+    table's entry in ``folds`` reduces any contributions to one, and gives its rows on reading.
+    Tables that later batches look into are ``indexed``: they read only the files near their ids.
 
     Every ``fan_in`` contributions are compacted into one, every ``fan_in`` of those again, and so
     on. Both the parts of a table and the rewrites of a row thus grow only logarithmically.
     """
 
+    history: RangedTable | None = None
+    indexed: Sequence[RangedTable] = ()
     folds: Mapping[str, Fold] = {}
     output_mode = "append"
 
@@ -49,7 +54,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def absorb(self, batch: DataFrame, draft: Draft) -> None:
-        """Append to each table of the next snapshot the batch's contribution, already folded."""
+        """Bring the next snapshot's tables up to date. What is appended is already folded."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -88,7 +93,8 @@ class StreamJob(ABC):
                 with self.store.publishing() as draft:
                     draft.facts["job"] = self.identity()
                     for name, rows in tables.items():
-                        draft.write(name, rows)
+                        self._append(draft, name, rows)
+                    self._count_history(draft)
         elif current.facts.get("job") != self.identity():
             raise ValueError(f"{self.store.folder} belongs to {current.facts.get('job')}")
         elif "batch_id" in current.facts and not self.store.files.exists(self.checkpoint):
@@ -100,6 +106,7 @@ class StreamJob(ABC):
         if current and current.facts.get("batch_id", -1) >= batch_id:
             # The job stopped after publishing this batch. Spark's own state still has to see it.
             batch.write.format("noop").mode("append").save()
+            self.store.update_pointer()
             return
         # Spark turns adaptive execution off for a stateful stream. The batch's state is planned by
         # now, and the joins that follow need it to split skewed partitions.
@@ -110,12 +117,24 @@ class StreamJob(ABC):
             draft.facts.update(job=self.identity(), batch_id=batch_id)
             self.absorb(batch, draft)
             self._compact(draft, n_batches=batch_id + 1)
+            self._count_history(draft)
+
+    def _append(self, draft: Draft, name: str, rows: DataFrame) -> None:
+        ranged = {table.name: table for table in (self.history, *self.indexed) if table}
+        if name in ranged:
+            ranged[name].append(draft, rows)
+        else:
+            draft.append(name, rows)
+
+    def _count_history(self, draft: Draft) -> None:
+        if self.history:
+            draft.facts["rows_kept"] = self.history.count(draft)
 
     def _compact(self, draft: Draft, n_batches: int) -> None:
-        n_parts = 1
-        while n_batches % self.fan_in == 0:
-            n_batches //= self.fan_in
-            n_parts += self.fan_in - 1
-        if n_parts > 1:
-            for name in draft.tables:
-                draft.compact(name, n_parts, self.folds.get(name, lambda rows: rows))
+        span = 1
+        while n_batches % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        if span > 1:
+            for name in draft.tables.keys() - {self.history and self.history.name}:
+                rows = draft.take_back(name, span)
+                self._append(draft, name, self.folds[name](rows) if name in self.folds else rows)

@@ -6,16 +6,19 @@ from caseledger.functions.events import IS_SUBEVENT
 from caseledger.functions.times import is_plausible, seconds_since_1900
 from caseledger.mining.traces import TRACE, trace_rows
 from caseledger.operators.frames import aggregate
-from caseledger.operators.lookups import lookup, within_bounds
+from caseledger.operators.lookups import lookup
 from caseledger.operators.sequences import following, scan
+from caseledger.sources.ranged_table import RangedTable
 from caseledger.sources.snapshots import Draft
 from caseledger.sources.tables import stream_table
 from caseledger.streaming.job import StreamJob
 from caseledger.workspace import new_folder
 
-RESPONSE_TIME = "INTERVAL 48 HOURS"
+RESPONSE_SECONDS = 48 * 60 * 60
 SESSION_GAP_SECONDS = 30 * 60
 
+EVENTS = RangedTable("events", "id_workflow_instancia", then_by=("id_tramitacao",))
+
 
 def _earliest_response(responses: DataFrame) -> DataFrame:
     return aggregate(responses, ["id_tramitacao"], response="min(response)")
@@ -46,12 +49,13 @@ def merge_sessions(spans: DataFrame) -> DataFrame:
 
 
 class FirstResponses(StreamJob):
-    """Matches each principal with the first sub-event of its trace within ``RESPONSE_TIME``.
+    """Matches each principal with the first sub-event of its trace within ``RESPONSE_SECONDS``.
 
     One backward pass along a trace finds every principal's next sub-event, without pairing them
     all. Later input can only bring an earlier response, so the batches' answers fold by minimum.
     """
 
+    indexed = (EVENTS,)
     folds = {"responses": _earliest_response}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -62,13 +66,10 @@ class FirstResponses(StreamJob):
         )
 
     def absorb(self, batch: DataFrame, draft: Draft) -> None:
-        earlier = draft.read("events") if draft.parts_of("events") else None
-        events = draft.append("events", batch)
-        if earlier is not None:
-            nearby = within_bounds(earlier, events, "posted", RESPONSE_TIME)
-            traces = events.selectExpr(*TRACE).distinct()
-            related = lookup(nearby, traces, TRACE, spread_by="id_tramitacao", how="left_semi")
-            events = events.unionByName(related)
+        events = EVENTS.append(draft, batch)
+        if draft.parent:
+            earlier = EVENTS.near(draft.parent, events)
+            events = events.unionByName(self._within_reach(earlier, events))
         # At equal times principals come first, so a sub-event posted in the same instant responds.
         rows = scan(
             events,
@@ -76,7 +77,8 @@ class FirstResponses(StreamJob):
             ["posted", "is_subevent", "id_tramitacao"],
             {"subevent": following("IF(is_subevent, struct(posted, id_tramitacao), NULL)")},
         )
-        response = f"IF(subevent.posted - posted <= {RESPONSE_TIME}, subevent, NULL) AS response"
+        is_in_time = f"subevent.posted - posted <= INTERVAL {RESPONSE_SECONDS} SECONDS"
+        response = f"IF({is_in_time}, subevent, NULL) AS response"
         principals = rows.where("NOT is_subevent")
         draft.append("responses", principals.selectExpr("id_tramitacao", response))
 
@@ -87,6 +89,19 @@ class FirstResponses(StreamJob):
             "response.posted AS response_at",
         )
 
+    @staticmethod
+    def _within_reach(earlier: DataFrame, events: DataFrame) -> DataFrame:
+        """The earlier events in a new one's trace, and in its slot of time or one beside it."""
+        slot = f"{seconds_since_1900('posted')} DIV {RESPONSE_SECONDS}"
+        reach = events.selectExpr(*TRACE, f"explode(sequence({slot} - 1, {slot} + 1)) AS slot")
+        return lookup(
+            earlier.selectExpr("*", f"{slot} AS slot"),
+            reach.distinct(),
+            [*TRACE, "slot"],
+            spread_by="id_tramitacao",
+            how="left_semi",
+        ).drop("slot")
+
 
 class CaseSessions(StreamJob):
     """Groups each case's postings into sessions. A late posting may join two sessions into one."""

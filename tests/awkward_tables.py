@@ -73,6 +73,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list]:
         "refresh_runs": [_run(rng, run_id) for run_id in range(-1, 13)],
         "activity_changes": _changes(rng, ids),
         "activity_attachments": [_attachment(rng, number) for number in range(40)],
+        "court_holidays": [_holiday(rng, number) for number in range(150)],
     }
 
 
@@ -195,3 +196,9 @@ def _attachment(rng: random.Random, attachment_id: int) -> tuple:
         rng.choice([None, {}, {"channel": rng.choice(NOTES), "page_count": 0}]),
         rng.choice([None, b"", b"\x00\xab"]),
     )
+
+
+def _holiday(rng: random.Random, holiday_id: int) -> tuple:
+    near = _time(rng)
+    day = near and near.date() + timedelta(days=rng.randrange(6))
+    return holiday_id, rng.choice([None, None, 10, 10, 20, 999]), day, None

@@ -63,3 +63,21 @@ def activity(
         "data_hora_lan": posted and at(posted),
         **others,
     }
+
+
+def history_line(
+    line_no: int,
+    activity_id: int | None,
+    workflow: int | None = 100,
+    group: int | None = 10,
+    posted: str = "2025-01-10",
+    **others: object,
+) -> dict:
+    return {
+        "line_no": line_no,
+        "id_tramitacao": activity_id,
+        "id_workflow_instancia": workflow,
+        "GrupoTrabalho": group,
+        "MenorLancamentoPrincipal": at(posted),
+        **others,
+    }

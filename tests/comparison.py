@@ -1,10 +1,12 @@
 """Comparing Spark results with DuckDB's, as bags of rows with equal names and types."""
 
+import json
 import math
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from caseledger.sources.tables import SCHEMAS
@@ -21,6 +23,14 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def published_history(store: str | Path) -> pa.Table:
+    """The history as a reader without Spark finds it: the files that the pointer file names."""
+    pointer = json.loads(Path(store, "_CURRENT.json").read_text())
+    history = pq.read_table([f"{store}/{part}" for part in pointer["tables"]["history"]["parts"]])
+    assert history.num_rows == pointer["facts"]["rows_kept"]
+    return history
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """A table's rows as tuples, in an order that does not depend on how it was computed."""
     arrow = table.toArrow() if isinstance(table, DataFrame) else table

@@ -7,8 +7,10 @@ import pytest
 
 from caseledger.operators.sequences import MIN_PIECE_ROWS_SETTING
 from caseledger.session import build_session, setting
+from caseledger.sources.ranged_table import FILE_ROWS_SETTING
 from tests.awkward_tables import awkward_tables
 from tests.builders import write_tables
+from tests.comparison import rows_of
 
 
 @pytest.fixture(scope="session")
@@ -32,16 +34,19 @@ def spark():
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the paths meant for huge ones: salted joins and cut sequences."""
+    """Make small tables take the paths meant for huge ones: salts, cuts and many files."""
     with (
         setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
         setting(spark, MIN_PIECE_ROWS_SETTING, "2"),
+        setting(spark, FILE_ROWS_SETTING, "40"),
     ):
         yield
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
@@ -61,3 +66,15 @@ def data_dir(request) -> str:
     if request.param == "awkward":
         request.getfixturevalue("as_if_large")
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def result_of(spark, tmp_path):
+    """Run a named query on hand-written tables. Cases 1 to 4 belong to 10, 20, 30 and nobody."""
+
+    def run(query, *columns: str, **tables) -> list[tuple]:
+        cases = [(1, 10), (2, 20), (3, 30), (4, None)]
+        result = query(spark, write_tables(tmp_path, cad_processo=cases, **tables))
+        return rows_of(result.select(*columns or "*"))
+
+    return run

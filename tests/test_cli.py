@@ -4,12 +4,14 @@ import json
 import os
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from caseledger.catalog import named_queries
 from caseledger.cli import main
 from caseledger.plans.extract import monthly_history
 from caseledger.scope import ExtractScope
+from caseledger.sources.csv_files import STANDARD_CSV
 from caseledger.sources.history_store import HistoryStore
 from tests.builders import activity, write_tables
 from tests.comparison import assert_same, rows_of
@@ -69,14 +71,29 @@ def test_a_named_query_takes_parameters_and_can_be_saved(spark, run, sample_dir,
         run(f"query monthly_history --tables {sample_dir} --year 2024")
 
 
-def test_the_current_and_the_expired_folders_are_named(spark, run, capsys, tmp_path):
-    store = HistoryStore(spark, tmp_path)
+def test_the_current_files_and_the_expired_folders_are_named(spark, run, tmp_path):
+    store = HistoryStore(spark, tmp_path, delivery=STANDARD_CSV)
     for _ in range(2):
-        store.replace(store.read())
-    older, newer = sorted(tmp_path.iterdir())
-    assert run(f"expired --output {tmp_path} --keep 1") == [{"path": str(older)}]
-    main(["current", "--output", str(tmp_path)])
-    assert capsys.readouterr().out == f"{newer}/\n"
+        store.replace(spark.range(3).toDF("id_tramitacao"))
+    older, newer = sorted(tmp_path.glob("snapshot-*"))
+    assert run(f"expire --output {tmp_path} --keep 1") == [{"path": str(older)}]
+    [current] = run(f"current --output {tmp_path}")
+    assert (current["pointer"], current["csv"]) == (f"{tmp_path}/_CURRENT.json", f"{newer}/csv")
+    assert pq.read_table(current["history"]).num_rows == 3
+
+
+def test_a_failure_reaches_the_log_file_without_the_databases_address(run, tmp_path, monkeypatch):
+    # The address and its password are made up for the test.
+    monkeypatch.setenv("CASELEDGER_DB_URL", url := "jdbc:none://user:hunter22@db.example")
+
+    def fail(*_):
+        raise ConnectionError(f"cannot reach {url}")
+
+    monkeypatch.setattr("caseledger.cli.read_source", fail)
+    with pytest.raises(ConnectionError):
+        run(f"--log-file {tmp_path}/log refresh --tables x --work-groups 10 --output {tmp_path}")
+    logged = (tmp_path / "log").read_text()
+    assert "refresh failed" in logged and "cannot reach <URL>" in logged
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):

@@ -105,18 +105,22 @@ def test_import_types_or_quarantines_every_record(spark, data_dir, tmp_path):
     imported = csv_import.import_legacy_history(spark, data_dir, str(tmp_path))
     assert rows_of(imported) == in_order((f, n, *v.values()) for f, n, v, bad in judged if not bad)
     texts = {(f, n): record for f, n, record in plain_csv.numbered_records(data_dir)}
-    assert rows_of(SnapshotStore(spark, tmp_path).read("quarantine")) == in_order(
+    quarantine = SnapshotStore(spark, tmp_path).read("quarantine")
+    assert rows_of(quarantine.select(*csv_import.RECORD_COLUMNS, "bad_columns")) == in_order(
         (f, n, *map(texts[f, n].get, HISTORY_COLUMNS), bad) for f, n, _, bad in judged if bad
     )
 
 
-def test_adoption_keeps_each_keys_newest_readable_record(spark, data_dir):
-    winners = {}
-    for _, _, record in plain_csv.numbered_records(data_dir):
-        values, bad_columns = read_typed(record)
-        if not bad_columns:
-            winners.setdefault(tuple(map(values.get, HISTORY_KEY)), values.values())
-    assert rows_of(csv_import.adopt_csv_history(spark, data_dir)) == in_order(winners.values())
+def test_a_junk_header_is_set_aside_and_the_other_files_are_merged(spark, tmp_path):
+    junk = ",".join(map(str, range(20_000)))
+    contents = [f"{KEY_HEADER},remark\n1,,kept", f"{KEY_HEADER},{junk}\n1,,x", f"{KEY_HEADER}\n2,"]
+    files = table(spark, CSV_FILES, [(n, f"{n}.csv", text) for n, text in enumerate(contents)])
+    store = SnapshotStore(spark, tmp_path)
+    history = csv_import.consolidate_files(files, store)
+    assert history.columns == [*HISTORY_COLUMNS, "remark"]
+    assert rows_of(history.select("id_tramitacao", "remark")) == [("1", "kept"), ("2", None)]
+    rejected = store.read("rejected_files").select("file_name", "reason")
+    assert rows_of(rejected) == [("1.csv", "too_many_columns")]
 
 
 def test_consolidation_keeps_the_winners_with_every_column_of_any_file(spark, data_dir, tmp_path):

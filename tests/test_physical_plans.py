@@ -1,9 +1,11 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
+from caseledger import defaults
 from caseledger.operators.lookups import can_broadcast, lookup
 from caseledger.operators.merge import upsert
 from caseledger.plans.csv_import import csv_file_check
@@ -12,7 +14,7 @@ from caseledger.plans.extract import month_partitioned_scan, monthly_history
 from caseledger.reports.deadlines import deadline_compliance, top_reasons
 from caseledger.session import setting
 from caseledger.sources.tables import read_table
-from caseledger.steps.summaries import subevent_count
+from caseledger.steps.summaries import project_standalone_rows, subevent_count
 
 
 @pytest.fixture
@@ -51,13 +53,30 @@ def test_a_large_case_table_is_joined_salted_and_after_the_reduction(
     assert plan.count("BroadcastHashJoin") == 3
 
 
+def test_a_few_chosen_cases_of_a_large_table_are_joined_before_the_reduction(
+    spark, sample_dir, plan_of
+):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "2k"):
+        assert not can_broadcast(read_table(spark, sample_dir, "cad_processo"))
+        one_group = replace(defaults.SCOPE, work_groups=(70,))
+        plan = plan_of(monthly_history(spark, sample_dir, one_group))
+    assert "SortMergeJoin" not in plan
+    assert plan.rindex("Aggregate") < plan.index("BroadcastHashJoin [id_processo")
+
+
+def test_standalone_rows_need_no_aggregate_and_no_shuffle(spark, sample_dir, plan_of):
+    plan = plan_of(project_standalone_rows(spark, sample_dir))
+    assert not re.search(r"Aggregate|Sort|\bExchange", plan)
+    assert plan.count("BroadcastHashJoin") == 2
+
+
 def test_unused_parts_of_a_summary_are_neither_read_nor_computed(spark, sample_dir, plan_of):
     plan = plan_of(subevent_count(spark, sample_dir))
     assert "texto" not in plan
     assert "SortAggregate" not in plan
 
 
-def test_a_merge_is_one_shuffle_of_already_deduplicated_rows(spark, sample_dir, plan_of):
+def test_a_first_merge_is_one_shuffle_of_already_deduplicated_rows(spark, sample_dir, plan_of):
     sides = (read_table(spark, sample_dir, name) for name in ("extract_rows", "stored_history"))
     plan = plan_of(upsert(*sides))
     assert len(shuffles(plan)) == 1

@@ -11,10 +11,11 @@ from caseledger.audits.source import source_integrity
 from caseledger.operators.frames import derive
 from caseledger.operators.history import covered_by
 from caseledger.operators.sanitize import flatten
-from caseledger.plans.consolidate import merge_counts, split_runs
+from caseledger.plans.consolidate import merge_counts
 from caseledger.plans.extract import month_partitioned_scan, monthly_history
 from caseledger.plans.refresh import backfill, refresh, refresh_history
 from caseledger.plans.runs import multi_run_extract
+from caseledger.plans.versions import each_run
 from caseledger.schemas import HISTORY_COLUMNS
 from caseledger.sources.csv_files import read_csv
 from caseledger.sources.history_store import DamagedHistoryError, HistoryStore
@@ -48,7 +49,7 @@ def test_the_csv_delivery_holds_the_published_history(spark, awkward_dir, tmp_pa
     snapshot = SnapshotStore(spark, tmp_path).current()
     as_text = derive(flatten(history), **{c: f"nullif(STRING({c}), '')" for c in HISTORY_COLUMNS})
     assert_same(read_csv(spark, snapshot.path_of("csv"), HISTORY_COLUMNS), as_text)
-    assert sorted(path.name for path in tmp_path.glob("*/[!._]*")) == ["csv", "history"]
+    assert sorted(path.name for path in tmp_path.glob("*/[!._]*")) == ["csv", "new-files"]
 
 
 def test_a_failed_refresh_raises_and_leaves_only_the_old_history(store, source, tmp_path):
@@ -58,27 +59,30 @@ def test_a_failed_refresh_raises_and_leaves_only_the_old_history(store, source,
     with pytest.raises(PySparkException, match="unreadable note"):
         refresh(store, replace(source, activities=broken), defaults.SCOPE)
     assert store.snapshots.current() == before
-    assert [path.name for path in tmp_path.iterdir()] == [before.name]
+    assert store.snapshots.pointed_at() == before
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["_CURRENT.json", before.name]
 
 
 def test_an_unreadable_history_is_not_taken_for_a_first_load(store, source):
     refresh(store, source, defaults.SCOPE)
     before = store.snapshots.current()
     # The damage is made up for the test.
-    for path in Path(before.path_of("history")).glob("*.parquet"):
+    for path in Path(before.path_of("new-files")).glob("*.parquet"):
         path.write_bytes(b"not Parquet")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         refresh(store, source, defaults.SCOPE)
     assert store.snapshots.current() == before
 
 
-def test_a_history_that_has_lost_files_is_not_merged_into(store, source):
-    refresh(store, source, defaults.BACKFILL_SCOPE)
+@pytest.mark.parametrize("publish", [HistoryStore.merge, HistoryStore.replace])
+def test_a_history_that_lost_a_file_is_neither_read_nor_merged_into(store, as_if_large, publish):
+    publish(store, store.inherited.limit(200))
     before = store.snapshots.current()
-    for path in Path(before.path_of("history")).glob("*.parquet"):
-        path.unlink()
+    Path(store.snapshots.folder, before.parts_of("history")[-1]).unlink()
+    with pytest.raises(DamagedHistoryError):
+        store.read()
     with pytest.raises(DamagedHistoryError):
-        refresh(store, source, defaults.BACKFILL_SCOPE)
+        store.merge(store.inherited.limit(0))
     assert store.snapshots.current() == before
 
 
@@ -93,30 +97,15 @@ def test_a_backfill_counts_its_rows_and_can_be_repeated(spark, sample_dir, store
     assert second.rows_discarded == second.rows_added == first.rows_added
 
 
-def test_the_predicted_run_log_is_that_of_real_merges(spark, awkward_dir, tmp_path):
+def test_the_predicted_run_log_is_that_of_real_merges(spark, awkward_dir, as_if_large, tmp_path):
     store = HistoryStore(spark, str(tmp_path), read_table(spark, awkward_dir, "stored_history"))
-    runs = split_runs(read_table(spark, awkward_dir, "extract_rows"))
-    logged = {run_id: store.merge(rows) for run_id, rows in runs.items()}
+    runs = each_run(read_table(spark, awkward_dir, "extract_rows"))
+    logged = {run_id: store.merge(rows) for run_id, rows in runs}
     predicted = rows_of(merge_counts(spark, awkward_dir).drop("keys_new"))
     assert predicted == [(run_id, *vars(counts).values()) for run_id, counts in logged.items()]
     assert len(list(store.snapshots.published())) == len(logged)
 
 
-def test_every_overlaid_snapshot_reads_like_the_merged_one(spark, awkward_dir, tmp_path):
-    stored = read_table(spark, awkward_dir, "stored_history")
-    first, *later, last = split_runs(read_table(spark, awkward_dir, "extract_rows")).values()
-    merged, overlaid = (HistoryStore(spark, tmp_path / name, stored) for name in "ab")
-    for store, add in ((merged, merged.merge), (overlaid, overlaid.overlay)):
-        store.merge(first.drop("source_run"))
-        for rows in later:
-            add(rows.drop("texto"))
-        store.merge(last)
-    pairs = list(zip(merged.snapshots.published(), overlaid.snapshots.published(), strict=True))
-    assert [len(layered.parts_of("history")) for _, layered in pairs] == [1, 3, 2, 1]
-    for flat, layered in pairs:
-        assert_same(overlaid.as_of(layered), merged.as_of(flat))
-
-
 def test_landing_twice_stores_every_activity_once(spark, awkward_dir, tmp_path):
     for _ in range(2):
         month_partitioned_scan(spark, awkward_dir, output=str(tmp_path))

@@ -33,7 +33,7 @@ def test_a_failed_write_leaves_the_old_snapshot_and_no_files(spark, store):
         draft.write("other", spark.range(5))
         draft.write("numbers", spark.range(5).selectExpr("1 / (id - 3) AS id"))
     assert store.read("numbers").count() == 1
-    assert len(list(Path(store.folder).iterdir())) == 1
+    assert len(list(Path(store.folder).glob("snapshot-*"))) == 1
 
 
 def test_withdrawing_falls_back_and_earlier_snapshots_stay_readable(store):
@@ -79,6 +79,36 @@ def test_a_folder_expires_only_when_no_kept_snapshot_reads_from_it(spark, store)
     with store.publishing(keep_tables=True) as draft:
         draft.append("numbers", spark.range(3))
     store.draft().write("numbers", spark.range(4))
-    first, *_ = sorted(Path(store.folder).iterdir())
-    assert store.expired(keep=1) == [str(first)]
+    first, second, *_ = sorted(Path(store.folder).glob("snapshot-*"))
+    assert store.expired(keep=1) == [str(first), str(second / MANIFEST)]
     assert store.expired(keep=3) == []
+
+
+def test_the_pointer_follows_publications_and_withdrawals(store):
+    for n_rows in (1, 2):
+        publish(store, n_rows)
+        assert store.pointed_at().read("numbers").count() == n_rows
+    assert store.withdraw("faulty") == store.pointed_at()
+    assert store.withdraw("faulty too") is store.pointed_at() is None
+
+
+def test_expiry_removes_what_this_run_wrote_and_only_lists_the_rest(spark, store):
+    publish(SnapshotStore(spark, store.folder), 1)
+    for n_rows in (2, 3, 4):
+        publish(store, n_rows)
+    foreign, _, *kept = sorted(Path(store.folder).glob("snapshot-*"))
+    for _ in range(2):
+        assert store.expire(keep=2) == [str(foreign)]
+        assert sorted(Path(store.folder).glob("snapshot-*")) == [foreign, *kept]
+        assert [snapshot.read("numbers").count() for snapshot in store.published()] == [4, 3]
+    with pytest.raises(ValueError, match="must be kept"):
+        store.expire(keep=0)
+
+
+def test_the_pointer_is_replaced_on_other_file_systems_too(spark, tmp_path):
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.mounted.link./data", tmp_path.as_uri())
+    mounted = SnapshotStore(spark, "viewfs://mounted/data/store")
+    for n_rows in (1, 2):
+        publish(mounted, n_rows)
+    assert mounted.pointed_at().read("numbers").count() == 2

@@ -10,7 +10,10 @@ from pyspark.errors import StreamingQueryException
 
 from caseledger import defaults
 from caseledger.definitions import definition
+from caseledger.session import setting
 from caseledger.sources.csv_files import read_csv_texts
+from caseledger.sources.ranged_table import FILE_ROWS_SETTING
+from caseledger.sources.snapshots import Snapshot
 from caseledger.sources.tables import SCHEMAS, read_source, read_table, stream_table
 from caseledger.streaming.boards import ChangeRates, OverdueBoard
 from caseledger.streaming.extracts import CsvIngest, ExtractMerge, stream_csv_ingest
@@ -18,11 +21,11 @@ from caseledger.streaming.history import HistoryFromActivities, HistoryFromChang
 from caseledger.streaming.postings import CaseSessions, FirstResponses
 from tests import plain_csv
 from tests.builders import activity, arrow_table, at, read_rows, write_tables
-from tests.comparison import assert_same, in_order, rows_of, run_sql
+from tests.comparison import assert_same, in_order, published_history, rows_of, run_sql
 
 
-def job_and_input(name: str, spark, data_dir: str, folder: Path):
-    """A named query's job, set to compact often, and the table that it reads as a stream."""
+def job_and_input(name: str, spark, data_dir: str, folder: Path, fan_in: int = 2):
+    """A named query's job, by default compacting often, and the table that it reads as a stream."""
     source, stored = read_source(spark, data_dir), read_table(spark, data_dir, "stored_history")
     kind, arguments, table = {
         "incremental_merge": (ExtractMerge, [stored], "extract_rows"),
@@ -42,7 +45,7 @@ def job_and_input(name: str, spark, data_dir: str, folder: Path):
         "stream_first_response": (FirstResponses, [spark], "tramitacao"),
         "stream_case_sessions": (CaseSessions, [spark], "tramitacao"),
     }[name]
-    return kind(*arguments, str(folder / "job"), fan_in=2), table
+    return kind(*arguments, str(folder / "job"), fan_in=fan_in), table
 
 
 def deliver(spark, folder: Path, table: str, rows: list[dict]):
@@ -101,8 +104,55 @@ def latest_key_states(data_dir: str) -> list[tuple]:
     ],
 )
 def test_order_batching_and_crashes_do_not_change_the_result(spark, awkward_dir, tmp_path, name):
-    job = run_with_interruptions(name, spark, awkward_dir, tmp_path)
-    assert_same(job.result(), run_sql(definition(name), awkward_dir))
+    with setting(spark, FILE_ROWS_SETTING, "40"):
+        job = run_with_interruptions(name, spark, awkward_dir, tmp_path)
+    expected = run_sql(definition(name), awkward_dir)
+    assert_same(job.result(), expected)
+    if job.history:
+        assert_same(published_history(job.store.folder).select(expected.column_names), expected)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_monthly_history",
+        "stream_history_from_changes",
+        "stream_overdue_board",
+        "stream_first_response",
+    ],
+)
+def test_a_back_dated_and_a_new_row_read_few_of_the_files(spark, tmp_path, monkeypatch, name):
+    log = [activity(n, workflow=n // 2, posted=f"2025-{1 + n // 200:02}-10") for n in range(2000)]
+    tables = write_tables(tmp_path / "source", tramitacao=log, cad_processo=[(1, 10)])
+    job, table = job_and_input(name, spark, tables, tmp_path, fan_in=16)
+    rows = [activity(-1, workflow=0, code="$CT"), activity(2000, workflow=999, posted="2025-10-11")]
+    if table == "activity_changes":
+        log, rows = [], [{"change_id": n, "op": "I", **row} for n, row in enumerate(rows)]
+    opened, read_parts = set(), Snapshot.read_parts
+
+    def recording(snapshot, table_name, parts):
+        opened.update(parts)
+        return read_parts(snapshot, table_name, parts)
+
+    with setting(spark, FILE_ROWS_SETTING, "40"):
+        job.catch_up(deliver(spark, tmp_path, table, log))
+        before = job.store.current()
+        Path(tables, "tramitacao.parquet").unlink()
+        monkeypatch.setattr(Snapshot, "read_parts", recording)
+        job.start(deliver(spark, tmp_path, table, rows), availableNow=True).awaitTermination()
+    stored = {part for each in before.tables for part in before.parts_of(each)}
+    assert job.store.current() != before
+    assert len(stored) >= 25 and len(opened & stored) <= len(stored) / 10
+
+
+def test_state_holds_only_the_chosen_groups_workflows(spark, tmp_path):
+    tables = write_tables(tmp_path / "source", cad_processo=[(1, 10), (2, 30)])
+    job, table = job_and_input("stream_monthly_history", spark, tables, tmp_path)
+    log = [activity(1), activity(2, workflow=None), activity(3, case=2)]
+    query = job.start(deliver(spark, tmp_path, table, log), availableNow=True)
+    query.awaitTermination()
+    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [1]
+    assert rows_of(job.result().select("id_tramitacao")) == [(1,), (2,)]
 
 
 def test_csv_ingest_keeps_each_keys_latest_state(spark, data_dir):
@@ -111,7 +161,7 @@ def test_csv_ingest_keeps_each_keys_latest_state(spark, data_dir):
 
 def test_csv_ingest_takes_each_file_once_despite_crashes(spark, awkward_dir, tmp_path):
     job = run_with_interruptions("stream_csv_ingest", spark, awkward_dir, tmp_path)
-    assert rows_of(job.result()) == latest_key_states(awkward_dir)
+    assert rows_of(job.result().drop("file_name")) == latest_key_states(awkward_dir)
     records = rows_of(job.table("records").select("file_id", "record_no"))
     assert records == sorted(entry[:2] for entry in plain_csv.numbered_records(awkward_dir))
     rejected = [(n,) for n, f in plain_csv.downloads(awkward_dir).items() if f.verdict != "ok"]
@@ -128,6 +178,24 @@ def test_csv_ingest_follows_a_folder_of_real_files(spark, tmp_path):
     assert rows_of(keys.select("texto", "n_files")) == [("newer", 2)]
 
 
+def test_csv_ingest_sets_unreadable_files_aside_and_orders_equal_times_by_name(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("caseledger.sources.csv_files.MAX_DOWNLOAD_BYTES", 100)
+    job, inbox = CsvIngest(spark, str(tmp_path / "job")), tmp_path / "inbox"
+    inbox.mkdir()
+    notes = {"b": b"second", "a": b"first", "latin": "ação".encode("latin-1"), "huge": b"x" * 100}
+    header = b"id_tramitacao,id_workflow_instancia,texto\n"
+    for name, note in notes.items():
+        (inbox / f"{name}.csv").write_bytes(header + b"1,," + note)
+        os.utime(inbox / f"{name}.csv", (0, 1000))
+    keys = job.catch_up(read_csv_texts(spark, str(inbox), streaming=True))
+    assert rows_of(keys.select("texto", "n_files")) == [("first", 2)]
+    rejected = rows_of(job.table("rejected_files").select("file_name", "reason"))
+    reasons = [(Path(path).name, reason) for path, reason in rejected]
+    assert reasons == [("huge.csv", "too_large"), ("latin.csv", "bad_encoding")]
+
+
 def test_a_late_first_principal_takes_over_its_groups_row(spark, awkward_dir, tmp_path):
     job, table = job_and_input("stream_monthly_history", spark, awkward_dir, tmp_path)
     seen = []
