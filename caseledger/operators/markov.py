@@ -1,72 +1,122 @@
-"""Expected steps until an absorbing Markov chain ends."""
+"""Expected steps until an absorbing Markov chain ends.
+
+The linear system is cut into square tiles, of which only those with a transition are stored, and
+solved by block Gauss-Jordan elimination. That takes one pass per block of states, however slowly
+the chain mixes. Every trace ends, so each pivot tile is invertible.
+"""
+
+import zlib
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from caseledger.functions.sql import literals
-from caseledger.operators.frames import aggregate, derive
+from caseledger.operators.frames import aggregate, derive, stack
 from caseledger.operators.lookups import lookup
-from caseledger.workspace import materialize
+from caseledger.operators.sequences import scan, sum_before
+from caseledger.workspace import materialize, ship_library
 
-# Bounds the dense system that is solved in memory, at 8 MB.
-MAX_DIRECT_STATES = 1000
+# A tile takes 8 MB at most, and a task unpacks three at a time.
+BLOCK_STATES = 1000
 
-TOLERANCE = 1e-12
-MAX_SWEEPS = 1000
+# The column of tiles that holds the right-hand side, and in the end the solution.
+_RIGHT_SIDE = -1
 
 
-def steps_to_end(transitions: DataFrame, direct_states: int = MAX_DIRECT_STATES) -> DataFrame:
+def steps_to_end(transitions: DataFrame, block_states: int = BLOCK_STATES) -> DataFrame:
     """Per ``state``: its ``n_rows``, its ``n_ends`` and the expected ``steps`` that follow it.
 
     ``transitions`` counts in ``n`` how often ``state`` led to ``successor``, null being the end.
-    The linear system is solved directly for the commonest states, with any others lumped into one.
-    If there are others, distributed sweeps over all states alternate with that direct correction
-    until the equations hold (iterative aggregation).
     """
+    ship_library(transitions.sparkSession)
     transitions = materialize(transitions)
-    totals = {"n_rows": "sum(n)", "n_ends": "sum(IF(successor IS NULL, n, 0))"}
-    states = aggregate(transitions, ["state"], **totals, steps="0D")
-    common = [row.state for row in states.orderBy("n_rows", ascending=False).take(direct_states)]
-    if not common:
-        return states
-    # Blocks count from 1, and 0 is the lump.
-    block, next_block = (
-        f"INT(array_position(array({literals(common)}), {column}))"
-        for column in ("state", "successor")
+    totals = aggregate(
+        transitions, ["state"], n_rows="sum(n)", n_ends="sum(IF(successor IS NULL, n, 0))"
+    )
+    # Rare states, which mostly lead to common ones, are eliminated first. That fills in few tiles.
+    by_frequency = derive(totals, chain="0", rarity="-n_rows")
+    states = materialize(
+        scan(by_frequency, ["chain"], ["rarity", "state"], {"number": sum_before("1L")})
     )
-    system = np.zeros((len(common) + 1, len(common) + 1))
-    shortfall = np.zeros(len(common) + 1)
-    for row, column, n in aggregate(transitions, [block, next_block], n="sum(n)").collect():
-        system[row, row] += n
-        if column is not None:
-            system[row, column] -= n
-            shortfall[row] += n
-    has_lump = system[0, 0] > 0
-    system[0, 0] = system[0, 0] or 1
-
-    def sweep(estimates: DataFrame) -> DataFrame:
-        ahead = estimates.selectExpr("state AS successor", "steps")
-        joined = lookup(transitions, ahead, ["successor"], spread_by="state")
-        return aggregate(
-            joined, ["state"], **totals, steps="coalesce(sum(n * (1 + steps)), 0) / sum(n)"
-        )
-
-    for _ in range(MAX_SWEEPS):
-        correction = np.linalg.solve(system, shortfall).tolist()
-        # The last sweep also makes the result exactly 0 for a state that always ends.
-        states = sweep(derive(states, steps=f"steps + array({literals(correction)})[{block}]"))
-        if not has_lump:
-            return states
-        states = materialize(states)
-        compared = states.join(sweep(states).selectExpr("state", "steps AS swept"), "state")
-        misfits = aggregate(
-            compared,
-            [f"{block} AS block"],
-            shortfall="sum(n_rows * (swept - steps))",
-            error="max(abs(swept - steps) / (1 + abs(steps)))",
-        ).collect()
-        if max(misfit.error for misfit in misfits) < TOLERANCE:
-            return states
-        for misfit in misfits:
-            shortfall[misfit.block] = misfit.shortfall
-    raise ArithmeticError(f"expected steps did not settle in {MAX_SWEEPS} sweeps")
+    n_states = states.count()
+    size = max(min(block_states, n_states), 1)
+
+    tiles = _tiles(transitions, states, size, n_states)
+    for pivot in reversed(range(-(-n_states // size))):
+        tiles = _eliminate(materialize(tiles), pivot, size)
+
+    @F.pandas_udf("ARRAY<DOUBLE>")
+    def values(tiles: pd.Series) -> pd.Series:
+        return pd.Series([_unpack(tile, size).ravel() for tile in tiles])
+
+    solution = tiles.select("i", F.posexplode(values("tile")).alias("place", "steps"))
+    solved = states.join(solution, F.expr(f"number = i * {size} + place"))
+    return solved.selectExpr("state", "n_rows", "n_ends", "IF(n_ends = n_rows, 0, steps) AS steps")
+
+
+def _tiles(transitions: DataFrame, states: DataFrame, size: int, n_states: int) -> DataFrame:
+    """Each ``tile`` (``i``, ``j``) of: n_rows * steps - sum(n * later steps) = n_rows - n_ends."""
+    moves = transitions
+    for end, axis, other in (("state", "row", "successor"), ("successor", "column", "state")):
+        numbers = states.selectExpr(f"state AS {end}", f"number AS {axis}")
+        moves = lookup(moves, numbers, [end], spread_by=other, how="inner")
+    right_side = f"{_RIGHT_SIDE * size} AS column"
+    cells = stack(
+        [
+            moves.selectExpr("row", "column", "-n AS value"),
+            states.selectExpr("number AS row", "number AS column", "n_rows AS value"),
+            states.selectExpr("number AS row", right_side, "n_rows - n_ends AS value"),
+        ]
+    )
+
+    def fill(key: tuple[int, int], entries: pd.DataFrame) -> pd.DataFrame:
+        i, j = key
+        tile = np.zeros((size, 1 if j == _RIGHT_SIDE else size))
+        if i == j:
+            # The last block is padded with states that stand apart.
+            np.fill_diagonal(tile, i * size + np.arange(size) >= n_states)
+        np.add.at(tile, (entries["row"] % size, entries["column"] % size), entries["value"].values)
+        return pd.DataFrame({"i": [i], "j": [j], "tile": [_pack(tile)]})
+
+    placed = derive(cells, i=f"row DIV {size}", j=f"column DIV {size}")
+    return placed.groupBy("i", "j").applyInPandas(fill, "i BIGINT, j BIGINT, tile BINARY")
+
+
+def _eliminate(tiles: DataFrame, pivot: int, size: int) -> DataFrame:
+    """Solve one block's equations for its states, and substitute those in all other equations."""
+
+    @F.pandas_udf("BINARY")
+    def divided(divisors: pd.Series, tiles: pd.Series) -> pd.Series:
+        pairs = ((_unpack(a, size), _unpack(b, size)) for a, b in zip(divisors, tiles))
+        return pd.Series([_pack(np.linalg.solve(*pair)) for pair in pairs])
+
+    def subtract(tile: bytes | None, factor: bytes | None, solved: bytes | None) -> bytes:
+        if factor is None:
+            return tile
+        product = _unpack(factor, size) @ _unpack(solved, size)
+        return _pack((0 if tile is None else _unpack(tile, size)) - product)
+
+    @F.pandas_udf("BINARY")
+    def reduced(tiles: pd.Series, factors: pd.Series, solved: pd.Series) -> pd.Series:
+        return pd.Series(list(map(subtract, tiles, factors, solved)))
+
+    divisor = tiles.where(f"i = {pivot} AND j = {pivot}").select("tile").scalar()
+    own = tiles.where(f"i = {pivot} AND j < {pivot}").withColumn("tile", divided(divisor, "tile"))
+    own = materialize(own)
+    factors = tiles.where(f"i != {pivot} AND j = {pivot}").selectExpr("i", "j AS k", "tile factor")
+    solved = own.selectExpr("i AS k", "j", "tile AS solved")
+    # Only the indices are paired up. The tiles follow them to wherever each pair is worked on.
+    pairs = factors.select("i", "k").join(solved.select("k", "j"), "k")
+    products = pairs.join(factors, ["i", "k"]).join(solved, ["k", "j"])
+    others = tiles.where(f"i != {pivot} AND j < {pivot}").join(products, ["i", "j"], "full")
+    return own.union(others.select("i", "j", reduced("tile", "factor", "solved")))
+
+
+def _pack(tile: np.ndarray) -> bytes:
+    """Compressed, so that a tile which is mostly zeros takes little room anywhere in Spark."""
+    return zlib.compress(tile.tobytes(), level=1)
+
+
+def _unpack(tile: bytes, size: int) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(tile)).reshape(size, -1)

@@ -1,9 +1,13 @@
 """Working folders on the storage that all machines share."""
 
+import io
 import re
 import tempfile
+import weakref
+import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +15,8 @@ from caseledger.filesystem import FileSystem, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_supplied_contexts = weakref.WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may go without one."""
@@ -57,6 +63,23 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield _copy_to(rows, folder)
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let executors import the library, unless it came in an archive that Spark has handed out."""
+    package = Path(__file__).parent
+    if spark.sparkContext in _supplied_contexts or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+        for source in package.rglob("*.py"):
+            archive.write(source, source.relative_to(package.parent))
+    folder = _own_folder(spark, "library")
+    path = f"{folder.path}/{folder.name}.zip"
+    FileSystem(spark, path).write_bytes(path, content.getvalue())
+    folder.remove_at_exit()
+    spark.sparkContext.addPyFile(path)
+    _supplied_contexts.add(spark.sparkContext)
+
+
 def _own_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     parent = f"{shared_folder(spark)}/caseledger"
     return OwnFolder(FileSystem(spark, parent), parent, purpose)

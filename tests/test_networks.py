@@ -84,7 +84,16 @@ def test_more_states_than_are_solved_directly_still_give_the_solution(spark):
     codes = rng.choices(["a", "b", "c", *map(str, range(30))], [100] * 3 + [1] * 30, k=3000)
     counts = Counter([*pairwise([*codes, "last", None])])
     rows = [(*step, n) for step, n in counts.items()]
-    solved = steps_to_end(table(spark, "state STRING, successor STRING, n BIGINT", rows), 3)
+    solved = steps_to_end(table(spark, "state STRING, successor STRING, n BIGINT", rows), 10)
     steps = {row.state: row.steps for row in solved.collect()}
     assert steps == pytest.approx(dense_steps(counts), rel=1e-8)
     assert steps["last"] == 0
+
+
+@pytest.mark.parametrize("length", [50, 5000])
+def test_a_chain_of_codes_that_each_occur_once_is_solved_exactly(spark, length):
+    codes = random.Random(1).sample(range(length), length)
+    rows = [(*step, 1) for step in pairwise([*codes, None])]
+    solved = steps_to_end(table(spark, "state INT, successor INT, n BIGINT", rows))
+    steps = {row.state: row.steps for row in solved.collect()}
+    assert steps == pytest.approx({code: n for n, code in enumerate(reversed(codes))})
