@@ -6,42 +6,54 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseledger import defaults
 from caseledger.functions.sql import literal
-from caseledger.operators.activities import daily_series
+from caseledger.functions.times import EARLIEST_DAY
+from caseledger.operators.activities import daily_postings, daily_series
+from caseledger.operators.frames import aggregate, derive
 from caseledger.sources.tables import read_table
 
+HALF_LIFE_WEEKS = 13.0
+
 
 def forecast_postings(
     activities: DataFrame,
     cases: DataFrame,
     first_day: date,
     weeks_ahead: int = 8,
-    weeks_back: int = 26,
+    half_life_weeks: float = HALF_LIFE_WEEKS,
 ) -> DataFrame:
     """Each work group's ``n_forecast`` and ``n_actual`` per day from ``first_day`` on.
 
-    The forecast is the median of the same weekday in the weeks before, which bulk imports and
-    holidays do not move. Weeks before a new group's first posting are left out.
+    The forecast is a median of the same weekday, which bulk imports and holidays do not move. It
+    takes in every week since the group's first posting, with a weight that halves as weeks age.
     """
-    start, end = first_day - timedelta(weeks=weeks_back), first_day + timedelta(weeks=weeks_ahead)
-    has_begun = "sum(n_posted) OVER (PARTITION BY grupo_trabalho ORDER BY report_day) > 0"
-    observed = f"IF(report_day < {literal(first_day)} AND {has_begun}, n_posted, NULL)"
-    usual = "median(observed) OVER (PARTITION BY grupo_trabalho, weekday(report_day))"
-    return (
-        daily_series(activities, cases, start, end)
-        .selectExpr("*", f"{observed} AS observed")
-        .selectExpr(
-            "grupo_trabalho",
-            "report_day",
-            "n_posted AS n_actual",
-            f"coalesce({usual}, 0) AS n_forecast",
-        )
-        .where(f"report_day >= {literal(first_day)}")
+    decay = 0.5 ** (1 / half_life_weeks)
+    past = derive(
+        daily_postings(activities, cases, EARLIEST_DAY, first_day),
+        weekday="weekday(report_day)",
+        age=f"(datediff({literal(first_day)}, report_day) - 1) DIV 7",
+        earlier="datediff(report_day, min(report_day) OVER (PARTITION BY grupo_trabalho)) DIV 7",
+    )
+    # Quiet days have no row. They count through the weight of all weeks, a geometric series.
+    total = f"(1 - pow({literal(decay)}, earlier + age + 1)) / {literal(1 - decay)}"
+    from_busiest = "PARTITION BY grupo_trabalho, weekday ORDER BY n_posted DESC"
+    so_far = f"sum(pow({literal(decay)}, age)) OVER ({from_busiest})"
+    weighed = derive(past, share=f"{so_far} / ({total})")
+    keys = ["grupo_trabalho", "weekday"]
+    usual = aggregate(weighed.where("share >= 0.5"), keys, n_usual="max(n_posted)")
+
+    ahead = daily_series(activities, cases, first_day, first_day + timedelta(weeks=weeks_ahead))
+    days = derive(ahead, weekday="weekday(report_day)", n_actual="n_posted")
+    return days.join(usual, keys, "left").selectExpr(
+        "grupo_trabalho", "report_day", "n_actual", "coalesce(n_usual, 0D) AS n_forecast"
     )
 
 
 def volume_forecast(
-    spark: SparkSession, data_dir: str, training_end: date = defaults.TRAINING_END
+    spark: SparkSession,
+    data_dir: str,
+    training_end: date = defaults.TRAINING_END,
+    half_life_weeks: float = HALF_LIFE_WEEKS,
 ) -> DataFrame:
     """Forecast each work group's daily postings eight weeks ahead, for staffing."""
-    activities = read_table(spark, data_dir, "tramitacao")
-    return forecast_postings(activities, read_table(spark, data_dir, "cad_processo"), training_end)
+    activities, cases = (read_table(spark, data_dir, n) for n in ("tramitacao", "cad_processo"))
+    return forecast_postings(activities, cases, training_end, half_life_weeks=half_life_weeks)

@@ -16,8 +16,9 @@ from caseledger.models.note_topics import late_note_topics
 from caseledger.models.segments import FEATURES, case_segments
 from caseledger.models.volumes import forecast_postings, volume_forecast
 from caseledger.operators.frames import derive
+from caseledger.schemas import ACTIVITIES, CASES
 from caseledger.sources.tables import read_source
-from tests.builders import activity, at, write_tables
+from tests.builders import activity, at, table, write_tables
 from tests.comparison import assert_same, rows_of, run_sql
 
 LOG = expand("({{plausible_activities}})")
@@ -143,6 +144,18 @@ def test_the_forecast_beats_the_recent_mean_without_seeing_the_future(spark, sam
     assert_same(blind.drop("n_actual"), forecast.drop("n_actual"))
 
 
+def test_the_forecast_weighs_every_past_week_by_its_age(spark):
+    def on_wednesdays(weeks_ago: range) -> list[dict]:
+        days = (defaults.TRAINING_END - timedelta(weeks=n) for n in weeks_ago)
+        return [activity(0, posted=day.isoformat()) for day in days]
+
+    log = table(spark, ACTIVITIES, on_wednesdays(range(1, 31)) + on_wednesdays(range(31, 131)) * 3)
+    cases = table(spark, CASES, [(1, 10)])
+    for half_life, expected in ((13, 1.0), (520, 3.0)):
+        week = forecast_postings(log, cases, defaults.TRAINING_END, 1, half_life)
+        assert [row[-1] for row in rows_of(week)] == [expected] + [0.0] * 6
+
+
 def test_segments_come_with_the_cases_true_features(spark, data_dir):
     expected = """SELECT pj, ln(count(*)) AS log_activities,
             avg((evento IN ('$CT', '$EP', 'AEDP') IS TRUE)::INT) AS sub_share,
