@@ -1,13 +1,16 @@
 """Learning the usual workflow from the traces, and finding the traces that depart from it.
 
 The model is a directly-follows graph without its noise: a *move* from one event code to the next
-belongs to it if enough traces make that move. Null stands for the start as ``from_evento`` and for
-the end as ``to_evento``. Support is counted in traces, so one huge workflow cannot set the norm.
+belongs to it if enough traces make that move and it does not run against the usual order. Codes
+that play the same part share a node. Null stands for the start as ``from_evento`` and for the end
+as ``to_evento``. Support is counted in traces, so one huge workflow cannot set the norm.
 """
 
+import itertools
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from caseledger.functions.events import IS_SUBEVENT
 from caseledger.functions.sql import literal, literals
 from caseledger.mining.traces import TRACE, scan_traces, trace_rows
 from caseledger.operators.frames import aggregate, derive, stack, with_total
@@ -17,28 +20,17 @@ from caseledger.sources.snapshots import SnapshotStore
 from caseledger.sources.tables import read_table
 from caseledger.workspace import materialize, new_folder
 
+# A code with a smaller share of the traces is noise.
+MIN_CODE_SHARE = 0.01
+
+# Two codes are in order if the dependency between them is at least this strong.
+MIN_DEPENDENCY = 0.5
+
 _TRACE = ", ".join(TRACE)
 _MOVE = ("from_evento", "to_evento")
 _MOVE_TEXT = "coalesce(from_evento, '(start)') || ' -> ' || coalesce(to_evento, '(end)')"
 
 
-def pool_principals(activities: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Trace rows with the usual principal codes replaced by one choice, ``[A | B | ...]``.
-
-    Principals say what a task is about and sub-events how it proceeds. Dozens of principal codes
-    play the same part, and a model that keeps them apart has too many moves to read. A usual code
-    has ``min_share`` of all uses by traces, so there are at most ``1 / min_share`` of them.
-    """
-    rows = trace_rows(activities)
-    uses = aggregate(rows.where(f"NOT {IS_SUBEVENT}"), ["evento"], n=f"count(DISTINCT {_TRACE})")
-    usual = with_total(uses, "sum(n)").where(f"n >= {literal(min_share)} * total").collect()
-    codes = [row.evento for row in sorted(usual, key=lambda row: (-row.n, row.evento))]
-    if len(codes) < 2:
-        return rows
-    choice = literal(f"[{' | '.join(codes)}]")
-    return derive(rows, evento=f"IF(evento IN ({literals(codes)}), {choice}, evento)")
-
-
 def trace_moves(activities: DataFrame) -> DataFrame:
     """Each trace's distinct moves, with their ``n_steps`` and the ``first_id`` at which made."""
     rows = scan_traces(
@@ -51,15 +43,56 @@ def trace_moves(activities: DataFrame) -> DataFrame:
     return aggregate(steps, [*TRACE, *_MOVE], n_steps="count(*)", first_id="min(id_tramitacao)")
 
 
+def find_pools(moves: DataFrame, max_distance: float = 0.1) -> list[list[str]]:
+    """Sets of usual codes that are entered from, and left for, the same codes about as often.
+
+    Two such distributions may differ by ``max_distance`` in total variation, beyond what chance
+    explains. A usual code has ``MIN_CODE_SHARE`` of all uses, which bounds the matrix of moves.
+    """
+    graph = materialize(aggregate(moves, _MOVE, n="count(*)"))
+    uses = aggregate(graph.where("to_evento IS NOT NULL"), ["to_evento AS code"], n="sum(n)")
+    usual = with_total(uses, "sum(n)").where(f"n >= {literal(MIN_CODE_SHARE)} * total").collect()
+    codes = [row.code for row in sorted(usual, key=lambda row: (-row.n, row.code))]
+    # Place 0 stands for all rare codes, and the last for the start or the end.
+    places = [f"coalesce(array_position(array({literals(codes)}), {end}), -1)" for end in _MOVE]
+    counts = np.zeros((len(codes) + 2, len(codes) + 2))
+    for source, target, n in aggregate(graph, places, n="sum(n)").collect():
+        counts[source, target] = n
+
+    def distance(pair: tuple[list[int], list[int]]) -> float:
+        return max(_excess_variation(*(m[p].sum(axis=0) for p in pair)) for m in (counts, counts.T))
+
+    pools = [[place] for place in range(1, len(codes) + 1)]
+    while pairs := list(itertools.combinations(pools, 2)):
+        first, second = closest = min(pairs, key=distance)
+        if distance(closest) > max_distance:
+            break
+        pools.remove(second)
+        first += second
+    return [[codes[place - 1] for place in sorted(pool)] for pool in pools if len(pool) > 1]
+
+
+def pool_moves(moves: DataFrame, pools: list[list[str]]) -> DataFrame:
+    """The moves with each pool of codes as one node, ``[A | B | ...]``."""
+    nodes = {code: _node_of(pool) for pool in pools for code in pool}
+    node_of = f"map({literals(itertools.chain(*nodes.items()))})"
+    ends = (f"coalesce({node_of}[{end}], {end}) AS {end}" for end in _MOVE)
+    return aggregate(moves, [*TRACE, *ends], n_steps="sum(n_steps)", first_id="min(first_id)")
+
+
 def learn_model(
-    moves: DataFrame, min_code_share: float = 0.01, min_move_share: float = 0.05
+    moves: DataFrame, min_code_share: float = MIN_CODE_SHARE, min_move_share: float = 0.05
 ) -> DataFrame:
-    """The usual moves, each with its ``construct`` and its ``share`` of the ways on from its code.
+    """The usual moves with their ``construct``, ``dependency`` and ``share`` of their code's moves.
+
+    The dependency is that of the Heuristics Miner (Weijters et al., 2006). It runs from 1, if no
+    trace makes the opposite move, through 0 for two codes in any order, to -1.
 
     Both codes of a usual move make up ``min_code_share`` of the traces or more. The move itself is
-    ``min_move_share`` of the ways out of its first code, or the commonest way out of that code or
-    into the second, so no usual code is left unconnected. It is a ``loop`` if it mostly returns to
-    a code that the trace has had, else a ``choice`` among several ways on, or a plain ``sequence``.
+    ``min_move_share`` of the ways out of its first code and, unless it is a loop, not against a
+    strong dependency. Or it is the commonest way out of that code or into the second, so no usual
+    code is left unconnected. It is a ``loop`` if it mostly returns to a code that the trace has
+    had, else ``any_order``, a ``choice`` among several ways on, or a plain ``sequence``.
     """
     is_first_visit = f"first_id = min(first_id) OVER (PARTITION BY {_TRACE}, to_evento)"
     graph = materialize(
@@ -75,13 +108,23 @@ def learn_model(
     rare_codes = with_total(codes, "max(n)").where(f"n < {literal(min_code_share)} * total")
     for end in _MOVE:
         graph = graph.join(rare_codes.selectExpr(f"code AS {end}"), end, "left_anti")
+    pair = "sort_array(array(from_evento, to_evento)), IF(to_evento IS NULL, 0, 1)"
+    both_ways = f"sum(n_traces) OVER (PARTITION BY {pair})"
+    graph = derive(
+        graph,
+        dependency=f"(2 * n_traces - {both_ways}) / ({both_ways} + 1)",
+        is_loop="2 * n_first_visits < n_traces",
+        has_loop=f"bool_or(2 * n_first_visits < n_traces) OVER (PARTITION BY {pair})",
+    )
     onward = "IF(from_evento = to_evento, 0, n_traces)"
     is_usual = f"""
         n_traces >= {literal(min_move_share)} * sum(n_traces) OVER (PARTITION BY from_evento)
+            AND (is_loop OR dependency > -{literal(MIN_DEPENDENCY)})
         OR {onward} = max({onward}) OVER (PARTITION BY from_evento)
         OR n_first_visits = max(n_first_visits) OVER (PARTITION BY to_evento)"""
-    construct = """CASE
-        WHEN 2 * n_first_visits < n_traces THEN 'loop'
+    construct = f"""CASE
+        WHEN is_loop THEN 'loop'
+        WHEN NOT has_loop AND abs(dependency) < {literal(MIN_DEPENDENCY)} THEN 'any_order'
         WHEN count(*) OVER (PARTITION BY from_evento) > 1 THEN 'choice'
         ELSE 'sequence' END"""
     return (
@@ -92,10 +135,28 @@ def learn_model(
             f"{construct} AS construct",
             "n_traces",
             "n_traces / sum(n_traces) OVER (PARTITION BY from_evento) AS share",
+            "dependency",
         )
     )
 
 
+def measure_precision(model: DataFrame, pools: list[list[str]]) -> DataFrame:
+    """One row with the model's ``precision``: how much it says about what comes next.
+
+    It is 1 if each node allows a single next code, and 0 if it allows any code of the model, as
+    happens for a log without order. Nodes count by the traces that leave them.
+    """
+    sizes = literals(value for pool in pools for value in (_node_of(pool), len(pool)))
+    sized = derive(model, n_codes=f"coalesce((map({sizes})::MAP<STRING, INT>)[to_evento], 1)")
+    targets = sized.select("to_evento", "n_codes").distinct().selectExpr("sum(n_codes)")
+    nodes = aggregate(sized, ["from_evento"], n_allowed="sum(n_codes)", weight="sum(n_traces)")
+    # A trace cannot end as it starts.
+    others = "n_targets - IF(from_evento IS NULL, 2, 1)"
+    return nodes.withColumn("n_targets", targets.scalar()).selectExpr(
+        f"1 - sum(weight * (n_allowed - 1) / greatest({others}, 1)) / sum(weight) AS precision"
+    )
+
+
 def find_departures(moves: DataFrame, model: DataFrame) -> DataFrame:
     """The traces with a move outside the model: the first such move, and their ``fitness``.
 
@@ -130,15 +191,32 @@ def workflow_model_discovery(
 ) -> DataFrame:
     """Learn the usual workflow, with its choices and loops, and list the workflows that differ.
 
-    Both are published as tables of their own, and returned together under ``row_kind``.
+    The model, its precision and the departures are published as tables of their own, and returned
+    together under ``row_kind``.
     """
-    moves = materialize(trace_moves(pool_principals(read_table(spark, data_dir, "tramitacao"))))
+    moves = materialize(trace_moves(read_table(spark, data_dir, "tramitacao")))
+    if pools := find_pools(moves):
+        moves = materialize(pool_moves(moves, pools))
     with SnapshotStore(spark, output or new_folder(spark, "workflow-model")).publishing() as draft:
         model = draft.write("model", learn_model(moves))
+        precision = draft.write("precision", measure_precision(model, pools))
         departures = draft.write("departures", find_departures(moves, model))
     return stack(
         [
             model.selectExpr("'model' AS row_kind", f"{_MOVE_TEXT} AS move", "*"),
+            precision.selectExpr("'precision' AS row_kind", "*"),
             departures.selectExpr("'departure' AS row_kind", f"{_MOVE_TEXT} AS move", "*"),
         ]
     )
+
+
+def _node_of(pool: list[str]) -> str:
+    return f"[{' | '.join(pool)}]"
+
+
+def _excess_variation(first: np.ndarray, second: np.ndarray) -> float:
+    """The total variation between two histograms, less its mean for samples of one distribution."""
+    n, m = first.sum(), second.sum()
+    common = (first + second) / (n + m)
+    by_chance = np.sqrt(2 / np.pi * common * (1 - common) * (1 / n + 1 / m))
+    return (np.abs(first / n - second / m) - by_chance).sum() / 2

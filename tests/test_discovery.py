@@ -1,7 +1,10 @@
 """Recovering a known process from its traces."""
 
+import random
 from itertools import count, pairwise
 
+import pytest
+
 from caseledger.mining import discovery
 from caseledger.schemas import ACTIVITIES
 from tests.builders import activity, table, traces_of, write_tables
@@ -39,7 +42,7 @@ def test_a_planted_process_is_recovered_with_its_choice_and_loops(spark):
     assert rows_of(departures) == [(0, "A", "X", 2), (1, None, "D", 3), (2, "B", "A", 501)]
 
 
-def test_usual_principals_become_one_choice_and_a_rare_one_departs(spark, tmp_path):
+def test_codes_that_play_the_same_part_become_one_choice_and_a_rare_one_departs(spark, tmp_path):
     routes = [["typo", "$CT"]] + [["PRZ", "$CT"]] * 90 + [["PUB", "$CT", "$CT"]] * 60
     tables = write_tables(tmp_path, tramitacao=log_of(routes))
     result = discovery.workflow_model_discovery(spark, tables)
@@ -49,9 +52,43 @@ def test_usual_principals_become_one_choice_and_a_rare_one_departs(spark, tmp_pa
         ("model", "$CT -> (end)"),
         ("model", "(start) -> [PRZ | PUB]"),
         ("model", "[PRZ | PUB] -> $CT"),
+        ("precision", None),
     ]
 
 
+def discovered(spark, folder, routes: list):
+    tables = write_tables(folder, tramitacao=log_of(routes))
+    result = discovery.workflow_model_discovery(spark, tables)
+    model = dict(rows_of(result.where("row_kind = 'model'").select("move", "construct")))
+    departing = result.where("row_kind = 'departure'").select("id_workflow_instancia", "move")
+    return model, rows_of(departing), result.where("row_kind = 'precision'").first().precision
+
+
+def test_an_order_among_principals_is_recovered_and_breaking_it_departs(spark, tmp_path):
+    # The reversed pair is common enough to pass a threshold of frequency alone.
+    model, departing, precision = discovered(spark, tmp_path, ["BAC"] * 8 + ["ABC"] * 92)
+    assert {"A -> B", "B -> C"} <= model.keys() and "B -> A" not in model
+    assert departing == [(workflow, "B -> A") for workflow in range(8)]
+    assert precision > 0.75
+
+
+def test_a_strict_sequence_is_fully_precise(spark, tmp_path):
+    model, departing, precision = discovered(spark, tmp_path, ["ACBD"] + ["ABCD"] * 99)
+    assert model == {f"{a} -> {b}": "sequence" for a, b in pairwise(["(start)", *"ABCD", "(end)"])}
+    assert (departing, precision) == ([(0, "A -> C")], 1)
+
+
+def test_two_steps_in_either_order_are_shown_as_such(spark, tmp_path):
+    model, departing, _ = discovered(spark, tmp_path, ["ABCD", "ACBD"] * 50)
+    assert (model["B -> C"], model["C -> B"], departing) == ("any_order", "any_order", [])
+
+
+def test_a_log_without_order_has_no_precision(spark, tmp_path):
+    rng = random.Random(0)
+    *_, precision = discovered(spark, tmp_path, [rng.choices("ABCDE", k=4) for _ in range(400)])
+    assert precision == pytest.approx(0)
+
+
 def test_the_departures_are_the_traces_that_the_model_cannot_replay(spark, data_dir):
     result = discovery.workflow_model_discovery(spark, data_dir)
     model = set(rows_of(result.where("row_kind = 'model'").select("from_evento", "to_evento")))
