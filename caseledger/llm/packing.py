@@ -74,7 +74,7 @@ def pack_pieces(
 def assemble_sequences(
     packed: DataFrame, sequence_length: int = SEQUENCE_LENGTH, pad_id: int = 0
 ) -> DataFrame:
-    """Per sequence of packed pieces: its padded ``ids``, ``n_tokens``, ``doc_ids`` and ``offsets``."""
+    """Per sequence of pieces: its padded ``ids``, ``n_tokens``, ``doc_ids`` and ``offsets``."""
     pieces = "sort_array(collect_list(struct(offset, doc_id, ids)))"
     joined = "aggregate(pieces.ids, X'', (ids, more) -> concat(ids, more))"
     padding = np.array([pad_id], ID_TYPE).tobytes().hex()

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from caseledger.functions.sql import literals
 from caseledger.llm.corpus import read_corpus, texts_of, unwrapped, valid_text, wrapped
-from caseledger.llm.tasks import map_partitions, ship_library
+from caseledger.llm.tasks import map_partitions
+from caseledger.workspace import ship_library
 
 MASK = "[SECRET]"
 
@@ -192,21 +193,23 @@ def redact_secrets(documents: DataFrame, scanner: SecretScanner = SecretScanner(
     @F.arrow_udf("string")
     def masked_if_changed(texts: pa.Array) -> pa.Array:
         pairs = ((text, scanner.redact(text)) for text in map(pa.StringScalar.as_py, texts))
-        return pa.array([None if after == before else after for before, after in pairs], pa.string())
+        return pa.array([None if new == old else new for old, new in pairs], pa.string())
 
-    rows = wrapped(documents).withColumn("masked", masked_if_changed(F.expr(valid_text("row.text"))))
+    masked = masked_if_changed(F.expr(valid_text("row.text")))
     changed = F.col("row").withField("text", F.col("masked"))
     if "n_chars" in documents.columns:
         length = F.length("masked").cast(documents.schema["n_chars"].dataType)
         changed = changed.withField("n_chars", length)
-    return unwrapped(rows.withColumn("row", F.when(F.isnull("masked"), rows.row).otherwise(changed)))
+    row = F.when(F.isnull("masked"), F.col("row")).otherwise(changed)
+    return unwrapped(wrapped(documents).withColumn("masked", masked).withColumn("row", row))
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's findings as ``kind:start:end``, with counts and a digest of the base ones."""
+    """Every document's findings as ``kind:start:end``, and the base ones' counts and digest."""
 
     def listed(findings: str) -> str:
-        return f"array_join(transform({findings}, f -> concat_ws(':', f.kind, f.start, f.end)), ',')"
+        spans = f"transform({findings}, f -> concat_ws(':', f.kind, f.start, f.end))"
+        return f"array_join({spans}, ',')"
 
     base = f"filter(findings, f -> f.kind IN ({literals(BASE_KINDS)}))"
     return find_secrets(read_corpus(spark, data_dir)).selectExpr(

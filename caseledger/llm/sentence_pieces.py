@@ -65,12 +65,12 @@ class PieceModel:
         ids = ids[~self._is_silent[ids]]
         if not len(ids):
             return ""
-        surfaces = self._surfaces.take(ids)
-        content = surfaces.buffers()[2][self._has_added_space[ids[0]] : surfaces.total_values_length]
+        surfaces, start = self._surfaces.take(ids), int(self._has_added_space[ids[0]])
+        content = surfaces.buffers()[2][start : surfaces.total_values_length]
         try:
             return str(content, "utf-8")
         except UnicodeDecodeError:
-            return _ESCAPED_BYTE.sub("�", str(content, "utf-8", "surrogateescape"))
+            return _ESCAPED_BYTE.sub("\ufffd", str(content, "utf-8", "surrogateescape"))
 
     @cached_property
     def _processor(self) -> SentencePieceProcessor:

@@ -95,14 +95,16 @@ def assign_shards(rows: DataFrame, key: str, ring: Ring) -> DataFrame:
     def arc_of(hashes: pa.Array) -> pa.Array:
         return pa.array(np.searchsorted(positions, hashes.to_numpy()) % len(positions))
 
-    points = wrapped(rows, f"xxhash64(CAST({quoted(key)} AS string)) AS point")
-    located = points.withColumns({"arc": arc_of("point"), "serial": F.monotonically_increasing_id()})
-    located = materialize(located)
+    point = f"xxhash64(CAST({quoted(key)} AS string)) AS point"
+    points = wrapped(rows, point, "monotonically_increasing_id() AS serial")
+    located = materialize(points.withColumn("arc", arc_of("point")))
     counts = located.groupBy("arc").count().toArrow()
     arc_rows = np.zeros(len(positions), np.int64)
     arc_rows[counts["arc"].to_numpy()] = counts["count"].to_numpy()
     dealt = deal(located, "arc", ["point", "serial"], ring.route(arc_rows))
-    placed = derive(dealt, shard="int(shard)", slot="first_slot + place", home_shard="int(home_shard)")
+    placed = derive(
+        dealt, shard="int(shard)", slot="first_slot + place", home_shard="int(home_shard)"
+    )
     return unwrapped(placed, "shard", "slot", "home_shard")
 
 

@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from caseledger.functions.sql import quoted
 from caseledger.llm.corpus import valid_text
-from caseledger.llm.tasks import ship_library
+from caseledger.workspace import ship_library
 
 ANCHOR = np.dtype([("gap", "u1"), ("hash", "<u4")])
 
@@ -53,7 +53,7 @@ _MATCH = pa.struct({"likeness": pa.float64()} | dict.fromkeys(Match._fields[1:],
 
 @dataclass(frozen=True)
 class Syncmers:
-    """The lengths of anchors and of the substrings that choose them. Compare only like with like."""
+    """The lengths of anchors and of the substrings that choose them. Compare like with like."""
 
     k: int = 24
     s: int = 4

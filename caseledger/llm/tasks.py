@@ -1,20 +1,14 @@
 """Running the library's Python inside Spark tasks, in bounded memory."""
 
-import io
-import weakref
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sized
-from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import caseledger
-from caseledger.filesystem import FileSystem
-from caseledger.workspace import new_folder
+from caseledger.workspace import ship_library
 
 # A task holds about this much of its input, and of its output, as Python objects at a time.
 BATCH_BYTES = 4 << 20
@@ -22,23 +16,6 @@ BYTES_PER_VALUE = 32
 
 Item = TypeVar("Item")
 
-_supplied_contexts = weakref.WeakSet()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Let executors import the library, unless it came in an archive that Spark has handed out."""
-    package = Path(caseledger.__file__).parent
-    if spark.sparkContext in _supplied_contexts or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
-        for source in package.rglob("*.py"):
-            archive.write(source, source.relative_to(package.parent))
-    path = f"{new_folder(spark, 'library')}.zip"
-    FileSystem(spark, path).write_bytes(path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _supplied_contexts.add(spark.sparkContext)
-
 
 def map_partitions(
     rows: DataFrame, convert: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str

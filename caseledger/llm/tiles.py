@@ -23,7 +23,7 @@ def with_likely_partner(tile: pa.Table, minhash: MinHash) -> pa.Table:
 def spanning_links(tile: pa.Table, minhash: MinHash) -> pa.Table:
     """Just enough (``source``, ``target``) links to connect all that the rows' ``text`` connects.
 
-    Each link is confirmed on the full shingle sets. Rows that are connected already are not compared.
+    Each link is confirmed on the full shingle sets. Connected rows are not compared again.
     """
     sets = [minhash.shingles(text) for text in tile["text"].to_pylist()]
     sizes = np.array([len(shingles) for shingles in sets])

@@ -69,7 +69,9 @@ class DocumentEncoder:
 
     @cached_property
     def _rank_encoder(self) -> Encoding:
-        return Encoding("", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=self._ranks, special_tokens={})
+        return Encoding(
+            "byte-level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=self._ranks, special_tokens={}
+        )
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -81,7 +83,7 @@ class DocumentEncoder:
 
 
 def _has_long_run(text: str) -> bool:
-    """A long run covers a whole stride of half its length, so only the strides' starts are tried."""
+    """A long run covers a whole stride of half its length, so only strides are tried."""
     return any(_RUN.match(text, start) for start in range(0, len(text), LONG_RUN // 2))
 
 

@@ -28,7 +28,7 @@ _ORDER = ("turn", "message_hash", "step", "answer_turn", "answer_hash")
 
 
 def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
-    """One row per message, call and result: ``conv_id``, ``position``, ``kind``, ``json``, ``problems``.
+    """Per message, call and result: ``conv_id``, ``position``, ``kind``, ``json``, ``problems``.
 
     ``tools`` maps names to the JSON Schemas of their arguments. Messages go by turn. The calls of a
     message follow it, each after those it depends on and otherwise as listed, and a result follows
@@ -105,7 +105,7 @@ def _depths(calls: str) -> str:
 
 def _checked_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     """One row per call, with its ``step`` in its message and the problems that it has by itself."""
-    entry = "struct(_depth IS NULL AS is_cyclic, _depth AS depth, i AS listed, tool_calls[i] AS call)"
+    entry = "struct(_depth IS NULL AS is_cyclic, _depth AS depth, i AS n, tool_calls[i] AS call)"
     ordered = f"sort_array(transform({_depths('tool_calls')}, (_depth, i) -> {entry}))"
     calls = (
         messages.where("size(tool_calls) > 0")
@@ -116,7 +116,8 @@ def _checked_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFra
         f"WHEN name = {literal(name)} THEN {violations(schema, 'parsed')} "
         for name, schema in tools.items()
     )
-    invalid = f"CASE WHEN parsed IS NULL THEN array('bad_json') {by_tool}ELSE array('unknown_tool') END"
+    invalid = f"""CASE WHEN parsed IS NULL THEN array('bad_json')
+        {by_tool} ELSE array('unknown_tool') END"""
     fields = {"call_id": "id", "name": "name", "type": "'call'"}
     as_text, as_value = _json(arguments="arguments", **fields), _json(arguments="parsed", **fields)
     return calls.selectExpr(
@@ -133,9 +134,9 @@ def _checked_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFra
 
 def _owners(calls: DataFrame, results: DataFrame) -> DataFrame:
     """For each ``link`` that a call has: the first such call, and how many calls and results do."""
-    uses = stack([calls.selectExpr("link", "struct(turn, message_hash, step) AS call"), results[["link"]]])
+    places = calls.selectExpr("link", "struct(turn, message_hash, step) AS call")
     return aggregate(
-        uses.where("link.id IS NOT NULL"),
+        stack([places, results.select("link")]).where("link.id IS NOT NULL"),
         ["link"],
         owner="min(call)",
         n_calls="count(call)",

@@ -68,7 +68,8 @@ class Segmenter:
         for end in range(1, length + 1):
             hashes[:, end] = hashes[:, end - 1] * np.uint64(_BASE) + codes[:, end - 1] + 1
             first = max(0, end - len(self._powers))
-            ids = self._probe(hashes[:, end, None] - hashes[:, first:end] * self._powers[first - end :])
+            before = hashes[:, first:end] * self._powers[first - end :]
+            ids = self._probe(hashes[:, end, None] - before)
             if self._is_bpe:
                 self._forbid_merging(last[:, first:end], ids)
             totals = np.where(ids >= 0, best[:, first:end] + self._scores[ids], -np.inf)

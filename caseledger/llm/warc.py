@@ -80,7 +80,8 @@ def write_archives(records: DataFrame, folder: str) -> int:
         n_records = 0
         with create_file(f"{folder}/part-{TaskContext.get().partitionId():06}.warc.gz") as stream:
             for row in itertools.chain([first], rows):
-                stream.write(zlib.compress(serialize(Record(*row)), COMPRESSION_LEVEL, _GZIP_MEMBER))
+                content = serialize(Record(*row))
+                stream.write(zlib.compress(content, COMPRESSION_LEVEL, _GZIP_MEMBER))
                 n_records += 1
         yield (n_records,)
 
@@ -93,7 +94,7 @@ def read_archives(spark: SparkSession, folder: str, with_blocks: bool = True) ->
 
     Added are the ``file``, the ``payload_bytes`` in the record and whether it ``is_intact``, that
     is, not contradicted by a SHA-1 digest of its block. Without blocks, only headers leave the
-    task. A file that is cut short or malformed gives its records so far and one of type ``damaged``.
+    task. A file that is cut short or malformed gives its records so far, then a ``damaged`` one.
     """
 
     def read(files: Iterator[tuple]) -> Iterator[tuple]:

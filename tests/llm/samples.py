@@ -29,7 +29,7 @@ def awkward_rows() -> list[tuple[int | None, str | None]]:
         (2, ""),
         (3, " \t\r\n\x0b\x0c "),
         (4, "one"),
-        (5, "Ünï côde 😀 \x00 \x1c   中文 é it's <|endoftext|> <s>\r\n\r\n  x\t "),
+        (5, "Ünï\u00a0côde 😀 \x00 \x1c \u2028 中文 e\u0301 it's <|endoftext|> <s>\r\n\r\n  x\t "),
         (6, prose(30_000, seed=1)),
         (7, prose(60, seed=2)),
         (8, prose(60, seed=2)),

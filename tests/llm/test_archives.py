@@ -47,7 +47,8 @@ def test_every_page_comes_back_with_its_payload(spark, rows, tmp_path):
 
 def test_a_payload_with_most_of_the_pages_is_stored_once(spark, without_broadcasts, tmp_path):
     lookalike = "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n<p>shared</p>"
-    pages = [(n, "http://a.example/\r\nWARC-Type: x", lookalike if n % 3 else str(n)) for n in range(90)]
+    url = "http://a.example/\r\nWARC-Type: x"
+    pages = [(n, url, lookalike if n % 3 else str(n)) for n in range(90)]
     archive(spark, pages, tmp_path)
     assert fetches(spark, tmp_path) == expected_fetches(pages)
     content = b"".join(gzip.decompress(path.read_bytes()) for path in tmp_path.iterdir())
@@ -94,15 +95,16 @@ def test_damage_is_reported_and_never_rewritten(spark, tmp_path):
     (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(whole) + gzip.compress(whole)[:-30])
     (tmp_path / "changed.warc").write_bytes(whole.replace(b"content", b"CONTENT") + b"junk")
     records = warc.read_archives(spark, str(tmp_path)).select("record_type", "is_intact")
-    assert bag(records.collect()) == [*[("damaged", False)] * 2, ("resource", False), ("resource", True)]
+    expected = [("damaged", False), ("damaged", False), ("resource", False), ("resource", True)]
+    assert bag(records.collect()) == expected
     with pytest.raises(ValueError, match="is damaged"):
         revisits.rewrite_archives(spark, str(tmp_path), str(tmp_path / "out"))
 
 
 def test_headers_of_other_writers_may_be_folded_and_in_any_case():
-    stream = io.BytesIO(b"WARC/1.0\nwarc-type:metadata\nWARC-Date: a\n\tb\ncontent-length: 2\n\nhi\n\n")
+    content = b"WARC/1.0\nwarc-type:metadata\nWARC-Date: a\n\tb\ncontent-length: 2\n\nhi\n\n"
     expected = warc.Record("metadata", date="a b", http_head=b"", payload=b"hi")
-    assert list(warc.parse(stream)) == [(expected, True)]
+    assert list(warc.parse(io.BytesIO(content))) == [(expected, True)]
 
 
 def test_the_report_covers_every_sample_page(spark, sample_dir):

@@ -48,7 +48,8 @@ def test_crowds_chains_and_borderline_pairs_are_exact_in_small_blocks(spark, wit
     crowd = [edited(pick.randint(0, 7)) for _ in range(150)]
     chain = [" ".join(long[start : start + 100]) for start in range(0, 300, 10)]
     sharing_a_passage = [prose(60, seed=2) + " " + prose(20, seed) for seed in range(10, 50)]
-    borderline = [" ".join(prose(104, s).split()[:n]) for s, m in ((3, 84), (4, 83)) for n in (104, m)]
+    # A text of 100 shingles beside its first 80, and another beside its first 79.
+    borderline = [" ".join(prose(104, cut).split()[:n]) for cut in (84, 83) for n in (104, cut)]
     cased = ["Few WORDS É", "few\twords É", "few words é"]
     texts = crowd + chain + sharing_a_passage + borderline + cased + [prose(30, seed=5)] * 100
     pick.shuffle(texts)

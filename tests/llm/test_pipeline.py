@@ -22,7 +22,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("given", "kept"), [(awkward_rows(), {6, 7, 9, None, 1 << 62}), ([], set())], ids=["odd", "empty"]
+    ("given", "kept"),
+    [(awkward_rows(), {6, 7, 9, None, 1 << 62}), ([], set())],
+    ids=["awkward", "empty"],
 )
 def test_awkward_rows_pass_through_all_stages(spark, given, kept):
     docs = documents(spark, given)

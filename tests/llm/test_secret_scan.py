@@ -17,7 +17,7 @@ from tests.llm.samples import bag, documents, table
 
 SCANNER = SecretScanner()
 MIXED = "q7Rz2VbX9kLm4TnW8yHc3JdF6sGp"
-FRAGMENTS = ["token", "Api_KEY", "toKen", "=", " : ", '"', " ", "AKIA", "é😀", "0a1b2c3d4e5f"]
+FRAGMENTS = ["token", "Api_KEY", "to\u212aen", "=", " : ", '"', " ", "AKIA", "é😀", "0a1b2c3d4e5f"]
 FRAGMENTS += ["ZZ99ZZ99", "x.y", MIXED]
 
 
@@ -102,14 +102,15 @@ def test_masking_changes_only_the_texts_with_a_secret(spark, rows):
     masked = secret_scan.redact_secrets(given_rows)
     assert masked.columns == given_rows.columns
     dirty = {doc_id for doc_id, text in rows if base_spans(text or "")}
-    clean = [bag(r for r in each.collect() if r.doc_id not in dirty) for each in (masked, given_rows)]
+    clean = [bag(r for r in t.collect() if r.doc_id not in dirty) for t in (masked, given_rows)]
     assert clean[0] == clean[1]
     assert [base_spans(row.text or "") for row in masked.collect()] == [[]] * len(rows)
 
 
 def test_overlapping_findings_get_one_mask_and_the_length_follows(spark):
     text = f'😀 token = "{"0a1b2c" * 5}" and AKIA{"Z9" * 8}.'
-    given_rows = table(spark, [(1, text, 0), (2, "clean", None)], "doc_id int, text string, n_chars int")
+    schema = "doc_id int, text string, n_chars int"
+    given_rows = table(spark, [(1, text, 0), (2, "clean", None)], schema)
     masked = '😀 token = "[SECRET]" and [SECRET].'
     expected = [(1, masked, len(masked)), (2, "clean", None)]
     assert bag(secret_scan.redact_secrets(given_rows).collect()) == expected

@@ -27,7 +27,8 @@ def is_closed_syncmer(kmer: str) -> bool:
 
 @given(TEXTS)
 def test_anchors_are_the_kmers_whose_least_substring_is_at_an_edge(text):
-    expected = [n for n in range(len(text) - SMALL.k + 1) if is_closed_syncmer(text[n : n + SMALL.k])]
+    starts = range(len(text) - SMALL.k + 1)
+    expected = [n for n in starts if is_closed_syncmer(text[n : n + SMALL.k])]
     assert SMALL.anchors(text)[0].tolist() == expected
     assert np.diff([0, *expected]).max() <= SMALL.k - SMALL.s
 

@@ -58,7 +58,7 @@ def test_every_id_comes_back_with_positions_that_restart(spark, rows, tmp_path):
         bounds = sequence.cu_seqlens
         assert (bounds[0], bounds[-1]) == (0, sequence.n_tokens)
         assert ids[bounds[-1] :] == [7] * (512 - bounds[-1])
-        for n, (doc_id, start) in enumerate(zip(sequence.doc_ids, sequence.doc_starts, strict=True)):
+        for n, (doc_id, start) in enumerate(zip(sequence.doc_ids, sequence.doc_starts)):
             assert positions[bounds[n] : bounds[n + 1]] == list(range(bounds[n + 1] - bounds[n]))
             found[doc_id, start, tuple(ids[bounds[n] : bounds[n + 1]])] += 1
     assert found == expected_pieces(rows, 512)

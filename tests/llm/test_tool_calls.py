@@ -71,9 +71,9 @@ def test_every_fault_is_named_and_nothing_is_dropped(spark):
     messages = [
         answers(0, "early"),
         asks(1, call("x", "y"), call("y", "x"), call("z", "y"), call("early", "gone", "late")),
-        asks(2, call("late", name="nope"), call(None, arguments="{"), call("twice", arguments="[]")),
-        asks(3, call("twice")),
-        *(answers(4 + n, name) for n, name in enumerate(["x", "y", "z", "twice", "twice", "stray"])),
+        asks(2, call("late", name="nope"), call(None, arguments="{"), call("two", arguments="[]")),
+        asks(3, call("two")),
+        *(answers(4 + n, name) for n, name in enumerate(["x", "y", "z", "two", "two", "stray"])),
         answers(10, None),
     ]
     assert [line for line in outline(linked(spark, messages)) if line != "message -"] == [
@@ -82,10 +82,10 @@ def test_every_fault_is_named_and_nothing_is_dropped(spark):
         *(line for name in "xyz" for line in (f"call {name} cycle", f"result {name}")),
         "call late unknown_tool no_result",
         "call - bad_json no_result",
-        "call twice type:$ repeated_id several_results",
-        "result twice",
-        "result twice",
-        "call twice repeated_id no_result",
+        "call two type:$ repeated_id several_results",
+        "result two",
+        "result two",
+        "call two repeated_id no_result",
         "result stray no_call",
         "result - no_call",
     ]
@@ -121,7 +121,7 @@ def test_a_long_conversation_goes_on_in_parts(spark, as_if_large):
     turns = table(spark, [(n // 20, n, "user", str(n)) for n in range(22)], PLAIN)
     parts = format_conversations(link_tool_calls(turns, {}), items_per_part=8)
     assert not re.search("Python|Arrow", parts._jdf.queryExecution().executedPlan().toString())
-    texts = [(*row[:2], [int(i["content"]) for i in json.loads(row.json)]) for row in parts.collect()]
+    texts = [(*p[:2], [int(i["content"]) for i in json.loads(p.json)]) for p in parts.collect()]
     assert bag(texts) == [
         (0, 0, list(range(8))),
         (0, 1, list(range(8, 16))),
