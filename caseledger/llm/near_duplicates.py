@@ -8,7 +8,8 @@ candidates, but their pairs are never listed, since components need only a spann
 2. Every document is tried against its best centre and a block of that circle. This is linear work
    and connects most of any group of copies.
 3. In circles that still span several components, the documents outside the largest component are
-   tried against all others, block by block, so that no candidate is passed over.
+   tried against all others, block by block, so that no candidate is passed over. A circle with
+   many such documents is first broken up by ``rare_shingles``, which loses no link either.
 
 Within blocks, signatures are compared first. Texts are fetched only for the documents that pass,
 and links are confirmed on their full sets. Large-star and small-star steps then label components.
@@ -22,6 +23,7 @@ from xxhash import xxh3_128_digest
 
 from caseledger.llm.corpus import filter_by_keys, keep_once, read_corpus
 from caseledger.llm.minhash import MinHash
+from caseledger.llm.rare_shingles import circles_by_rare_shingle
 from caseledger.llm.tasks import map_partitions
 from caseledger.llm.tiles import spanning_links, with_likely_partner
 from caseledger.operators.frames import aggregate, derive
@@ -33,6 +35,9 @@ from caseledger.workspace import materialize
 BLOCK_DOCUMENTS = 256
 SHINGLES_PER_PLACE = 2048
 
+# With more blocks outside its largest component, a circle costs more to compare than to break up.
+MAX_OPEN_BLOCKS = 4
+
 _TILE = ("centre", "first_block", "second_block")
 
 
@@ -57,7 +62,8 @@ def find_near_duplicates(
     circles = materialize(_circles(originals, block_documents))
     candidates = materialize(_candidates(texts, circles, minhash))
     known = connected_components(_verified_links(_centre_tiles(circles), candidates, minhash))
-    further = _verified_links(_remaining_tiles(circles, known), candidates, minhash)
+    undecided = _undecided_circles(_with_component(circles, known), candidates, minhash)
+    further = _verified_links(_remaining_tiles(undecided), candidates, minhash)
     links = further.union(known).union(copy_links.select("doc_id", "original"))
 
     labelled = _with_component(sketches.select("doc_id", "n_shingles"), connected_components(links))
@@ -132,28 +138,47 @@ def _centre_tiles(circles: DataFrame) -> DataFrame:
     return derive(placed, component="doc_id", first_block="block", second_block="block")
 
 
-def _remaining_tiles(circles: DataFrame, known: DataFrame) -> DataFrame:
-    """Tiles in which any two members of a circle meet, unless both are in its main component.
+def _undecided_circles(members: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
+    """The ``_divided`` circles, with the crowded ones replaced by many that are smaller."""
+    circles = materialize(_divided(derive(members, side="component")))
+    crowd = circles.where(f"n_open > {MAX_OPEN_BLOCKS}")
+    if crowd.isEmpty():
+        return circles
+    crowd = materialize(aggregate(crowd, ["doc_id", "component"], load="max(load)"))
+    texts = candidates.join(crowd, "doc_id", "semi").select("doc_id", "text")
+    regrouped = circles_by_rare_shingle(texts, minhash).join(crowd, "doc_id")
+    smaller = _divided(derive(regrouped, side="coalesce(side, component)"))
+    return circles.where(f"n_open <= {MAX_OPEN_BLOCKS}").unionByName(smaller)
+
+
+def _divided(members: DataFrame) -> DataFrame:
+    """The members of circles with more than one ``side``. Those on one side need not meet.
 
-    The members outside that component fill the first ``n_open`` blocks, and its own the others.
+    Unless all fit into one block, the largest side ``is_main`` and fills ``n_main`` blocks. The
+    others together fill ``n_open``. Of circles with the same members, one is enough.
     """
-    members = _with_component(circles, known)
-    parts = aggregate(members, ["centre", "component"], load="sum(load)")
-    divided = aggregate(
-        parts,
+    checksum = "sum(CAST(xxhash64(doc_id, side) AS decimal(20, 0)))"
+    sides = aggregate(members, ["centre", "side"], load="sum(load)", checksum=checksum)
+    circles = aggregate(
+        sides,
         ["centre"],
-        main="max(struct(load, component)).component",
-        n_main="int(ceil(max(load)))",
+        checksum="sum(checksum)",
+        main="max(struct(load, side)).side",
+        n_main="IF(sum(load) <= 1, 0, int(ceil(max(load))))",
         n_open="int(ceil(sum(load) - max(load)))",
     ).where("n_open > 0")
-    sized = lookup(
-        members, divided, ["centre"], spread_by="doc_id", how="inner", no_larger_than=circles
-    )
-    main_block, open_block = "n_open + pmod(hash(doc_id), n_main)", "pmod(hash(doc_id), n_open)"
+    distinct = aggregate(circles, ["checksum", "main", "n_main", "n_open"], centre="min(centre)")
+    sized = lookup(members, distinct.drop("checksum"), ["centre"], spread_by="doc_id", how="inner")
+    is_main = "n_main > 0 AND side = main AS is_main"
+    return sized.selectExpr("centre", "doc_id", "component", "load", is_main, "n_main", "n_open")
+
+
+def _remaining_tiles(divided: DataFrame) -> DataFrame:
+    """Tiles in which any two members of a circle meet, unless both are on its main side."""
     placed = derive(
-        sized,
-        block=f"IF(component = main, {main_block}, {open_block})",
-        n_others="IF(component = main, n_open, n_open + n_main)",
+        divided,
+        block="IF(is_main, n_open + pmod(hash(doc_id), n_main), pmod(hash(doc_id), n_open))",
+        n_others="IF(is_main, n_open, n_open + n_main)",
     ).selectExpr("*", "explode(sequence(0, n_others - 1)) AS other")
     return derive(placed, first_block="least(block, other)", second_block="greatest(block, other)")
 

@@ -8,7 +8,8 @@ import pytest
 
 from caseledger.llm.minhash import MinHash
 from caseledger.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
-from tests.llm.samples import awkward_rows, bag, documents, prose
+from caseledger.llm.rare_shingles import circles_by_rare_shingle
+from tests.llm.samples import awkward_rows, bag, documents, prose, table
 
 
 def shingles(text: str | None, width: int) -> frozenset:
@@ -38,7 +39,11 @@ def test_groups_match_a_comparison_of_all_pairs(spark, rows):
     assert bag(found.collect()) == groups_from_all_pairs(rows, 4)
 
 
-def test_crowds_chains_and_borderline_pairs_are_exact_in_small_blocks(spark, without_broadcasts):
+@pytest.mark.parametrize("open_blocks", [1, 100], ids=["broken up", "whole circles"])
+def test_crowds_chains_and_borderline_pairs_are_exact_in_small_blocks(
+    spark, without_broadcasts, monkeypatch, open_blocks
+):
+    monkeypatch.setattr("caseledger.llm.near_duplicates.MAX_OPEN_BLOCKS", open_blocks)
     pick, base, long = random.Random(0), prose(120, seed=0).split(), prose(400, seed=1).split()
 
     def edited(n_edits: int) -> str:
@@ -59,6 +64,23 @@ def test_crowds_chains_and_borderline_pairs_are_exact_in_small_blocks(spark, wit
     assert bag(found.collect()) == groups_from_all_pairs(rows, 5)
 
 
+def test_any_similar_pair_meets_at_a_rare_shingle_and_pages_of_a_template_never_do(spark):
+    pick, template = random.Random(0), [f"t{n}" for n in range(30)]
+    sets = [set(pick.sample("abcdefghijkl", pick.randint(1, 12))) for _ in range(150)]
+    sets += [{*template, *(f"{page}-{n}" for n in range(4))} for page in range(50)]
+    rows = [(n, " ".join(words).encode()) for n, words in enumerate(sets)]
+    circles = circles_by_rare_shingle(table(spark, rows, "doc_id bigint, text binary"), MinHash(1))
+    meeting = {
+        frozenset((a.doc_id, b.doc_id))
+        for a, b in itertools.combinations(circles.collect(), 2)
+        if a.centre == b.centre and (a.side is None or a.side != b.side)
+    }
+    pairs = itertools.combinations(enumerate(sets), 2)
+    similar = {frozenset((m, n)) for (m, a), (n, b) in pairs if 100 * len(a & b) >= 80 * len(a | b)}
+    assert len(similar) > 100 and similar <= meeting
+    assert max(map(max, meeting)) < 150
+
+
 def test_dropping_keeps_one_whole_row_of_each_group(spark):
     given = documents(spark, awkward_rows())
     kept = drop_near_duplicates(given)
