@@ -16,7 +16,7 @@ from caseledger.functions.sql import struct_of
 from caseledger.operators.frames import aggregate, derive, estimated_bytes
 from caseledger.session import shuffle_partitions
 
-# Sequences shorter than this session setting are not cut, and tables that small are not sampled.
+# Shorter sequences are not cut, and tables that small are not sampled. The setting overrides all.
 MIN_PIECE_ROWS_SETTING = "spark.caseledger.minPieceRows"
 DEFAULT_MIN_PIECE_ROWS = 10_000
 TYPICAL_ROW_BYTES = 64
@@ -84,7 +84,11 @@ def overall(function: str, value: str) -> Step:
 
 
 def scan(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *phases: Mapping[str, Step]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *phases: Mapping[str, Step],
+    min_piece_rows: int = DEFAULT_MIN_PIECE_ROWS,
 ) -> DataFrame:
     """Add one column per named step, over the rows of each key by rising ``order``.
 
@@ -92,7 +96,7 @@ def scan(
     may use the columns of earlier phases, at no further shuffle of the short sequences. ``rows`` is
     read several times, so materialize it if it is costly.
     """
-    cuts = _find_cuts(rows, keys, order)
+    cuts = _find_cuts(rows, keys, order, min_piece_rows)
     if cuts is None:
         for steps in phases:
             rows = derive(rows, **{n: _window(s, s.value, keys, order) for n, s in steps.items()})
@@ -122,11 +126,11 @@ def _hash_of(keys: Sequence[str]) -> str:
 
 
 def _find_cuts(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_piece_rows: int
 ) -> tuple[DataFrame, int] | None:
     """The sorted ``_cuts`` per ``_hash`` of a long key and the most cuts of any, or None."""
     spark = rows.sparkSession
-    min_piece_rows = int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(DEFAULT_MIN_PIECE_ROWS)))
+    min_piece_rows = int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(min_piece_rows)))
     if estimated_bytes(rows) <= min_piece_rows * TYPICAL_ROW_BYTES:
         return None
     n_pieces = min(PIECES_PER_PARTITION * shuffle_partitions(spark), MAX_PIECES)
