@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from caseledger.functions.sql import integer_array, n_at_most
 from caseledger.operators.frames import aggregate
+from caseledger.operators.lookups import can_broadcast
 from caseledger.sources.snapshots import Draft, Snapshot
 
 # Smaller files make a small change cheaper, and the manifest longer.
@@ -52,9 +53,10 @@ class RangedTable:
         return sum(file.n_rows for file in self.files(snapshot))
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Rows in the order in which they are stored."""
+        """Rows in the order in which they are stored. A few megabytes are not worth a shuffle."""
         order = (self.column, *self.then_by)
-        return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        divided = rows.coalesce(1) if can_broadcast(rows) else rows.repartitionByRange(*order)
+        return divided.sortWithinPartitions(*order)
 
     def append(self, draft: Draft, rows: DataFrame) -> DataFrame:
         """Add rows to the table, or start it, and return the added rows as stored."""
