@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from caseledger.operators.frames import derive
 from caseledger.operators.sequences import scan, sum_before
 
+# There are few groups and their sizes differ widely, so even modest ones are ranked in pieces.
+MIN_PIECE_ROWS = 100
+
 
 def small_table(like: DataFrame, integers: pd.DataFrame) -> DataFrame:
     """Integer columns, whose length the caller's parameters bound, as a table to broadcast."""
@@ -27,7 +30,7 @@ def deal(rows: DataFrame, group: str, order: Sequence[str], quotas: pd.DataFrame
     """
     ends = quotas.groupby(group)["n_rows"].cumsum()
     ranges = quotas.assign(first_rank=ends - quotas["n_rows"]).rename(columns={group: "owner"})
-    ranked = scan(rows, [group], order, {"rank": sum_before("1L")})
+    ranked = scan(rows, [group], order, {"rank": sum_before("1L")}, min_piece_rows=MIN_PIECE_ROWS)
     within = F.expr(f"{group} = owner AND rank >= first_rank AND rank < first_rank + n_rows")
     dealt = derive(ranked.join(small_table(rows, ranges), within), place="rank - first_rank")
     return dealt.drop("owner", "n_rows", "first_rank", "rank")
