@@ -1,3 +1,3 @@
 """Keep a monthly workflow history from a log of case activities, on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
