@@ -7,6 +7,7 @@ as ``to_evento``. Support is counted in traces, so one huge workflow cannot set
 """
 
 import itertools
+from functools import cache
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +24,11 @@ from caseledger.workspace import materialize, new_folder
 # A code with a smaller share of the traces is noise.
 MIN_CODE_SHARE = 0.01
 
-# Two codes are in order if the dependency between them is at least this strong.
-MIN_DEPENDENCY = 0.5
+# Only codes with this share of all uses are compared for pooling, so there are at most 400.
+MIN_POOLED_SHARE = 0.0025
+
+# Two codes come in any order below the first dependency, and in one order from the second on.
+WEAK_DEPENDENCY, STRONG_DEPENDENCY = 0.5, 0.8
 
 _TRACE = ", ".join(TRACE)
 _MOVE = ("from_evento", "to_evento")
@@ -43,15 +47,17 @@ def trace_moves(activities: DataFrame) -> DataFrame:
     return aggregate(steps, [*TRACE, *_MOVE], n_steps="count(*)", first_id="min(id_tramitacao)")
 
 
-def find_pools(moves: DataFrame, max_distance: float = 0.1) -> list[list[str]]:
+def find_pools(moves: DataFrame, max_distance: float = 0.25) -> list[list[str]]:
     """Sets of usual codes that are entered from, and left for, the same codes about as often.
 
     Two such distributions may differ by ``max_distance`` in total variation, beyond what chance
-    explains. A usual code has ``MIN_CODE_SHARE`` of all uses, which bounds the matrix of moves.
+    explains. The closest codes are pooled first.
     """
     graph = materialize(aggregate(moves, _MOVE, n="count(*)"))
-    uses = aggregate(graph.where("to_evento IS NOT NULL"), ["to_evento AS code"], n="sum(n)")
-    usual = with_total(uses, "sum(n)").where(f"n >= {literal(MIN_CODE_SHARE)} * total").collect()
+    uses = aggregate(graph, ["to_evento AS code"], n="sum(n)")
+    n_uses, n_traces = uses.selectExpr("sum(n)", "sum(IF(code IS NULL, n, 0))").first()
+    least = max(MIN_CODE_SHARE * (n_traces or 0), MIN_POOLED_SHARE * (n_uses or 0))
+    usual = uses.where(f"code IS NOT NULL AND n >= {literal(least)}").collect()
     codes = [row.code for row in sorted(usual, key=lambda row: (-row.n, row.code))]
     # Place 0 stands for all rare codes, and the last for the start or the end.
     places = [f"coalesce(array_position(array({literals(codes)}), {end}), -1)" for end in _MOVE]
@@ -59,16 +65,17 @@ def find_pools(moves: DataFrame, max_distance: float = 0.1) -> list[list[str]]:
     for source, target, n in aggregate(graph, places, n="sum(n)").collect():
         counts[source, target] = n
 
-    def distance(pair: tuple[list[int], list[int]]) -> float:
-        return max(_excess_variation(*(m[p].sum(axis=0) for p in pair)) for m in (counts, counts.T))
+    @cache
+    def distance(pair: tuple[tuple[int, ...], ...]) -> float:
+        sides = ([side[list(pool)].sum(axis=0) for pool in pair] for side in (counts, counts.T))
+        return max(_excess_variation(*histograms) for histograms in sides)
 
-    pools = [[place] for place in range(1, len(codes) + 1)]
-    while pairs := list(itertools.combinations(pools, 2)):
-        first, second = closest = min(pairs, key=distance)
+    pools = [(place,) for place in range(1, len(codes) + 1)]
+    while len(pools) > 1:
+        closest = min(itertools.combinations(pools, 2), key=distance)
         if distance(closest) > max_distance:
             break
-        pools.remove(second)
-        first += second
+        pools = [pool for pool in pools if pool not in closest] + [closest[0] + closest[1]]
     return [[codes[place - 1] for place in sorted(pool)] for pool in pools if len(pool) > 1]
 
 
@@ -89,10 +96,10 @@ def learn_model(
     trace makes the opposite move, through 0 for two codes in any order, to -1.
 
     Both codes of a usual move make up ``min_code_share`` of the traces or more. The move itself is
-    ``min_move_share`` of the ways out of its first code and, unless it is a loop, not against a
-    strong dependency. Or it is the commonest way out of that code or into the second, so no usual
-    code is left unconnected. It is a ``loop`` if it mostly returns to a code that the trace has
-    had, else ``any_order``, a ``choice`` among several ways on, or a plain ``sequence``.
+    ``min_move_share`` of the ways out of its first code or into its second and, unless it is a
+    loop, not against a strong dependency. Or it is the commonest such way, so no usual code is
+    left unconnected. It is a ``loop`` if it mostly returns to a code that the trace has had, else
+    ``any_order``, a ``choice`` among several ways on, or a plain ``sequence``.
     """
     is_first_visit = f"first_id = min(first_id) OVER (PARTITION BY {_TRACE}, to_evento)"
     graph = materialize(
@@ -117,14 +124,15 @@ def learn_model(
         has_loop=f"bool_or(2 * n_first_visits < n_traces) OVER (PARTITION BY {pair})",
     )
     onward = "IF(from_evento = to_evento, 0, n_traces)"
+    ways = ", ".join(f"sum(n_traces) OVER (PARTITION BY {end})" for end in _MOVE)
     is_usual = f"""
-        n_traces >= {literal(min_move_share)} * sum(n_traces) OVER (PARTITION BY from_evento)
-            AND (is_loop OR dependency > -{literal(MIN_DEPENDENCY)})
+        n_traces >= {literal(min_move_share)} * least({ways})
+            AND (is_loop OR dependency > -{literal(STRONG_DEPENDENCY)})
         OR {onward} = max({onward}) OVER (PARTITION BY from_evento)
         OR n_first_visits = max(n_first_visits) OVER (PARTITION BY to_evento)"""
     construct = f"""CASE
         WHEN is_loop THEN 'loop'
-        WHEN NOT has_loop AND abs(dependency) < {literal(MIN_DEPENDENCY)} THEN 'any_order'
+        WHEN NOT has_loop AND abs(dependency) < {literal(WEAK_DEPENDENCY)} THEN 'any_order'
         WHEN count(*) OVER (PARTITION BY from_evento) > 1 THEN 'choice'
         ELSE 'sequence' END"""
     return (
