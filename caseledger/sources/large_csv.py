@@ -55,7 +55,7 @@ def _read_lines(spark: SparkSession, path: str, encoding: str) -> DataFrame:
     if len(lines.inputFiles()) > 1:
         raise ValueError(f"{path} is not one file")
     located = lines.selectExpr(
-        "_metadata.file_size AS file",
+        "0 AS file",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS place",
         "CAST(value AS BINARY) AS content",
