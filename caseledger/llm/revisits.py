@@ -79,13 +79,12 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     are null if there is no such response. A response keeps its payload and has a null original.
     """
     responses = records.where("record_type = 'response'")
-    sources = aggregate(
-        responses.dropna(subset="payload_digest"),
-        ["payload_digest"],
-        source="max_by(struct(struct(record_id, page_id) AS original, payload_bytes, payload), "
-        "struct(page_id, date, record_id))",
-    )
     revisits = records.where("record_type = 'revisit'").drop("payload", "payload_bytes")
+    wanted = revisits.select("payload_digest").distinct()
+    revisited = responses.join(wanted, "payload_digest", "semi")
+    source = "struct(struct(record_id, page_id) AS original, payload_bytes, payload)"
+    latest = f"max_by({source}, struct(page_id, date, record_id))"
+    sources = aggregate(revisited, ["payload_digest"], source=latest)
     resolved = lookup(revisits, sources, ["payload_digest"], spread_by="record_id")
     return stack([responses, resolved.select(*revisits.columns, "source.*")])
 
