@@ -10,10 +10,11 @@ All other columns are ignored. All of it is Spark SQL.
 """
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from caseledger.functions.sql import let, literal, names_where
+from caseledger.functions.sql import let, literal, names_where, struct_of
 from caseledger.llm.json_schema import NO_PROBLEMS, violations
 from caseledger.operators.frames import aggregate, derive, stack
 from caseledger.operators.lookups import lookup
@@ -28,7 +29,7 @@ _ORDER = ("turn", "message_hash", "step", "answer_turn", "answer_hash")
 
 
 def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
-    """Per message, call and result: ``conv_id``, ``position``, ``kind``, ``json``, ``problems``.
+    """Per message, call and result: ``conv_id``, ``sort_key``, ``kind``, ``json``, ``problems``.
 
     ``tools`` maps names to the JSON Schemas of their arguments. Messages go by turn. The calls of a
     message follow it, each after those it depends on and otherwise as listed, and a result follows
@@ -49,26 +50,30 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
         "*", "struct(conv_id, tool_call_id AS id) AS link"
     )
     owners = materialize(_owners(calls, results))
-    items = stack(
-        [
-            _message_items(messages.where("NOT role <=> 'tool'")),
-            _call_items(calls, owners),
-            _result_items(results, owners),
-        ]
-    )
-    numbered = scan(materialize(items), ["conv_id"], _ORDER, {"position": sum_before("1L")})
-    return numbered.select("conv_id", "position", "kind", "json", "problems")
+    linked = materialize(stack([_call_items(calls, owners), _result_items(results, owners)]))
+    items = stack([_message_items(messages.where("NOT role <=> 'tool'")), linked])
+    return items.selectExpr("conv_id", f"{struct_of(_ORDER)} sort_key", "kind", "json", "problems")
 
 
 def format_conversations(items: DataFrame, items_per_part: int = ITEMS_PER_PART) -> DataFrame:
     """Linked items as one ``json`` array per conversation, with its counts and distinct problems.
 
     A conversation longer than ``items_per_part`` goes on in further rows, numbered by ``part``.
+    Only those are numbered item by item, so the texts of all others are shuffled just once.
     """
-    ordered = "sort_array(collect_list(struct(position, json))).json"
+    items = derive(items, conversation="struct(conv_id)")
+    sizes = aggregate(items, ["conversation"], n="count(*)")
+    long = materialize(sizes.where(f"n > {items_per_part}").drop("n"))
+    among_long = partial(lookup, items, long, ["conversation"], spread_by="sort_key")
+    parts = derive(among_long(how="anti"), part="0L")
+    if not long.isEmpty():
+        position = {"position": sum_before("1L")}
+        numbered = scan(materialize(among_long(how="semi")), ["conv_id"], ["sort_key"], position)
+        parts = stack([parts, derive(numbered, part=f"position DIV {items_per_part}")])
+    ordered = "sort_array(collect_list(struct(sort_key, json))).json"
     return aggregate(
-        items,
-        ["conv_id", f"position DIV {items_per_part} AS part"],
+        parts,
+        ["conv_id", "part"],
         n_items="count(*)",
         n_calls="count_if(kind = 'call')",
         problems="sort_array(array_distinct(flatten(collect_set(problems))))",

@@ -42,7 +42,7 @@ def answers(turn, call_id, text="done", conv_id=1):
 
 def linked(spark, messages) -> list:
     items = link_tool_calls(with_clashes(table(spark, messages, MESSAGES)), TOOLS)
-    return items.orderBy("conv_id", "position").collect()
+    return items.orderBy("conv_id", "sort_key").collect()
 
 
 def outline(items) -> list[str]:
@@ -64,7 +64,7 @@ def test_calls_follow_their_dependencies_and_results_their_calls(spark, as_if_la
     pairs = [f"{kind} {name}" for name in "acbde" for kind in ("call", "result")]
     first = ["message -", "message -", *pairs[:8], "message -", *pairs[8:]]
     assert outline(items) == [*first, "message -", "call a no_result"]
-    assert [item.position for item in items] == [*range(13), 0, 1]
+    assert [item.conv_id for item in items] == [1] * 13 + [2] * 2
 
 
 def test_every_fault_is_named_and_nothing_is_dropped(spark):
