@@ -11,7 +11,7 @@ from the one before and four for its hash.
 """
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -20,9 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
-from caseledger.functions.sql import quoted
-from caseledger.llm.corpus import valid_text
+from caseledger.functions.sql import quoted, struct_of
+from caseledger.llm.corpus import unwrapped, valid_text
+from caseledger.llm.tasks import map_partitions
 from caseledger.workspace import ship_library
 
 ANCHOR = np.dtype([("gap", "u1"), ("hash", "<u4")])
@@ -103,7 +105,8 @@ def match(first: str, second: str) -> Match:
     shifts, votes = np.unique(distances, return_counts=True)
     shift = int(shifts[votes.argmax()])
     aligned = positions[mine[distances == shift]]
-    return Match(len(mine) / n_all, len(mine), len(aligned), shift, aligned.min(), aligned.max())
+    extent = int(aligned.min()), int(aligned.max())
+    return Match(len(mine) / n_all, len(mine), len(aligned), shift, *extent)
 
 
 def with_fingerprints(
@@ -137,6 +140,26 @@ def with_matches(rows: DataFrame, /, **column_pairs: tuple[str, str]) -> DataFra
     return rows.withColumns({n: compare(*map(quoted, pair)) for n, pair in column_pairs.items()})
 
 
+def compare_texts(
+    rows: DataFrame, columns: Sequence[str], syncmers: Syncmers = Syncmers()
+) -> DataFrame:
+    """Replace text columns by their ``fingerprints``, and the ``matches`` of the first to the rest.
+
+    This does the work of ``with_fingerprints`` and ``with_matches`` in one pass and less memory.
+    """
+
+    def compare(wrapped_rows: Iterator[tuple]) -> Iterator[tuple]:
+        for row, *texts in wrapped_rows:
+            first, *others = fingerprints = list(map(syncmers.fingerprint, texts))
+            yield row, fingerprints, [match(first, other) for other in others]
+
+    carried = f"{struct_of(name for name in rows.columns if name not in columns)} AS row"
+    texts = rows.selectExpr(carried, *(valid_text(quoted(name)) for name in columns))
+    results = {"fingerprints": pa.list_(pa.string()), "matches": pa.list_(_MATCH)}
+    schema = StructType([texts.schema["row"], *from_arrow_type(pa.struct(results))])
+    return unwrapped(map_partitions(texts, compare, schema), *results)
+
+
 def _values(texts: pa.Array) -> Iterator[str]:
     return (text.as_py() or "" for text in texts)
 

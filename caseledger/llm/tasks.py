@@ -18,11 +18,13 @@ Item = TypeVar("Item")
 
 
 def map_partitions(
-    rows: DataFrame, convert: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
+    rows: DataFrame,
+    convert: Callable[[Iterator[tuple]], Iterable[tuple]],
+    schema: StructType | str,
 ) -> DataFrame:
     """Stream each partition's rows, as tuples, through ``convert``. They travel as Arrow."""
     ship_library(rows.sparkSession)
-    columns = to_arrow_schema(StructType.fromDDL(schema))
+    columns = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def convert_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = convert(row for batch in batches for row in _rows_of(batch))
@@ -59,5 +61,7 @@ def _rows_of(batch: pa.RecordBatch) -> Iterator[tuple]:
         yield from _rows_of(batch.slice(batch.num_rows // 2))
 
 
-def _size_of(row: tuple) -> int:
-    return BYTES_PER_VALUE * len(row) + sum(len(v) for v in row if isinstance(v, Sized))
+def _size_of(value: object) -> int:
+    if isinstance(value, tuple | list):
+        return sum(map(_size_of, value))
+    return BYTES_PER_VALUE + (len(value) if isinstance(value, Sized) else 0)

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from caseledger.llm.syncmers import (
     Match,
     Syncmers,
+    compare_texts,
     match,
     substring_hashes,
     with_fingerprints,
@@ -64,3 +65,13 @@ def test_every_row_gets_its_fingerprint_which_matches_itself(spark, rows):
     matched = with_matches(marked, own=("digest", "digest"), row=("digest", "none"))
     found = matched.select("doc_id", "digest", "own.likeness", "row.likeness").collect()
     assert bag(found) == bag((n, fingerprint(text or ""), 1.0, float(not text)) for n, text in rows)
+
+
+def test_texts_are_compared_in_one_pass_and_other_columns_stay(spark, rows):
+    given_rows = documents(spark, rows).selectExpr("*", "substr(text, 30) AS shortened")
+    expected = []
+    for row in given_rows.collect():
+        pair = [fingerprint(row.text or ""), fingerprint(row.shortened or "")]
+        expected.append((row.doc_id, *row[2:-1], pair, tuple(match(*pair))))
+    found = compare_texts(given_rows, ["text", "shortened"]).collect()
+    assert bag((*row[:-1], tuple(row.matches[0])) for row in found) == bag(expected)
