@@ -98,10 +98,7 @@ def rewrite_archives(
     Those without an original are carried over as they are. Requests and metadata are left behind.
     Damaged input is an error, since writing it anew would hide the damage.
     """
-    records = materialize(read_archives(spark, folder))
-    if damaged := records.where("NOT is_intact").select("file").first():
-        raise ValueError(f"{damaged.file} is damaged")
-    fetches = resolve_revisits(records)
+    fetches = resolve_revisits(_intact(read_archives(spark, folder)))
     fresh = deduplicate(fetches.where("payload IS NOT NULL"), min_payload_bytes)
     return write_archives(stack([fresh, fetches.where("payload IS NULL")]), output)
 
@@ -110,17 +107,24 @@ def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None
     """Write all pages as deduplicated archives, and report on each page from what is read back."""
     output = output or new_folder(spark, "archives")
     write_archives(deduplicate(captures_of(read_corpus(spark, data_dir, "pages"))), output)
-    headers = materialize(read_archives(spark, output, with_blocks=False))
+    headers = _intact(read_archives(spark, output, with_blocks=False))
     return resolve_revisits(headers).selectExpr(
         "page_id",
         "payload_bytes",
         "substring_index(payload_digest, ':', -1) AS payload_digest",
         "record_type",
         "original.page_id AS refers_to",
-        "is_intact",
     )
 
 
+def _intact(records: DataFrame) -> DataFrame:
+    """The records, read once and stored. Damage is an error."""
+    records = materialize(records)
+    if damaged := records.where("NOT is_intact").select("file").first():
+        raise ValueError(f"{damaged.file} is damaged")
+    return records
+
+
 def _as_responses(captures: DataFrame) -> DataFrame:
     """Response records. An id is a version 8 UUID of the content, so every run gives the same."""
     complete = derive(captures.select(*CAPTURE_COLUMNS), payload="coalesce(payload, X'')")

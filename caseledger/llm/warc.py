@@ -21,7 +21,7 @@ from caseledger.llm.task_files import claim_folder, create_file, open_file
 from caseledger.llm.tasks import map_partitions
 
 COMPRESSION_LEVEL = 3
-MAX_LINE_BYTES = 1 << 20
+READ_BYTES = 1 << 20
 
 # The header that holds each field of a record. The last is this library's own.
 HEADERS = {
@@ -126,7 +126,7 @@ def serialize(record: Record) -> bytes:
 def parse(stream: BinaryIO) -> Iterator[tuple[Record, bool]]:
     """The records of an uncompressed archive, each with whether it is intact."""
     try:
-        while line := stream.readline(MAX_LINE_BYTES):
+        while line := stream.readline(READ_BYTES):
             if line.startswith(b"WARC/"):
                 yield _parse_record(stream)
             elif line.strip():
@@ -153,7 +153,7 @@ def _parse_record(stream: BinaryIO) -> tuple[Record, bool]:
 def _parse_headers(stream: BinaryIO) -> dict[str, str]:
     """The values by lower-case name, up to the blank line. Indented lines continue a value."""
     headers, name = {}, None
-    while line := stream.readline(MAX_LINE_BYTES).decode(errors="replace").rstrip("\r\n"):
+    while line := stream.readline().decode(errors="replace").rstrip("\r\n"):
         if line[0] in " \t" and name:
             headers[name] += " " + line.strip(" \t")
         else:
@@ -165,7 +165,7 @@ def _parse_headers(stream: BinaryIO) -> dict[str, str]:
 def _read_exactly(stream: BinaryIO, length: int) -> bytes:
     """Read in steps, so that a wrong length ends with the file instead of reserving memory."""
     parts = []
-    while length > 0 and (part := stream.read(min(length, MAX_LINE_BYTES))):
+    while length > 0 and (part := stream.read(min(length, READ_BYTES))):
         parts.append(part)
         length -= len(part)
     if length:

@@ -72,6 +72,12 @@ def test_a_revisit_names_its_original_and_is_a_gzip_member_of_its_own(spark, tmp
     assert f"WARC-Payload-Digest: sha1:{digest('é')}\r\nWARC-Profile: " in revisit
 
 
+def test_an_address_of_any_length_comes_back(spark, tmp_path):
+    url = "data:," + "x" * (2 * warc.READ_BYTES)
+    archive(spark, [(1, url, "a")], tmp_path)
+    assert [record.url for record in warc.read_archives(spark, str(tmp_path)).collect()] == [url]
+
+
 def test_small_payloads_can_stay_responses(spark, tmp_path):
     archive(spark, [(n, None, "x" * (1 + n // 2)) for n in range(4)], tmp_path, min_payload_bytes=2)
     kinds = [fetch[1] for fetch in fetches(spark, tmp_path)]
@@ -109,6 +115,6 @@ def test_headers_of_other_writers_may_be_folded_and_in_any_case():
 
 def test_the_report_covers_every_sample_page(spark, sample_dir):
     pages = pq.read_table(f"{sample_dir}/pages.parquet").to_pylist()
-    report = revisits.archived_pages(spark, sample_dir).where("is_intact")
+    report = revisits.archived_pages(spark, sample_dir)
     expected = [(p["page_id"], len(p["html"].encode()), digest(p["html"])) for p in pages]
     assert bag(row[:3] for row in report.collect()) == bag(expected)
