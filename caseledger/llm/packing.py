@@ -1,16 +1,17 @@
 """Packing a whole corpus into training sequences by one cutting-stock plan.
 
-Only documents longer than a sequence are cut. Spark counts the pieces by length, the plan is made
-from that histogram, and the pieces of each size are ranked and dealt to the plan's places.
+Documents are cut only where they must be. Spark counts the pieces by length, the plan is made from
+that histogram, and the pieces of each size are ranked and dealt to the plan's places.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from caseledger.llm.corpus import read_corpus, texts_of, unwrapped, wrapped
+from caseledger.llm.corpus import read_corpus, texts_of
 from caseledger.llm.cutting_stock import plan_bins, size_classes
 from caseledger.llm.quotas import deal, small_table
 from caseledger.llm.tasks import map_partitions
@@ -23,10 +24,57 @@ MAX_SIZES = 256
 END_ID = 1
 
 
+class _Layout(NamedTuple):
+    """The ``size`` that each ``length`` is planned as, and the places for each size."""
+
+    classes: pd.DataFrame
+    quotas: pd.DataFrame
+    n_sequences: int
+
+
+def pack_documents(
+    documents: DataFrame,
+    encoder: DocumentEncoder,
+    sequence_length: int = SEQUENCE_LENGTH,
+    max_padding: float = 0.01,
+    with_ids: bool = True,
+) -> DataFrame:
+    """The rows of ``cut_documents``, each with a ``sequence_id`` and ``offset``, gapless from 0.
+
+    At first only documents longer than a sequence are cut. If the lengths then need more than
+    ``max_padding`` per token, as when most are just over half a sequence, the short pieces are cut
+    to a half, a quarter and so on of a sequence, until they do not. Pieces of one size take their
+    places by id and start, and repeated ones each get their own. Without ids, none is stored.
+    """
+
+    def stored_pieces(rest_length: int) -> tuple[DataFrame, pd.Series]:
+        pieces = cut_documents(documents, encoder, sequence_length, rest_length)
+        numbered = derive(pieces, serial="monotonically_increasing_id()")
+        stored = materialize(numbered if with_ids else numbered.drop("ids"))
+        histogram = stored.groupBy("length").count().toArrow().to_pandas()
+        return stored, histogram.set_index("length")["count"].sort_index()
+
+    rest_length = sequence_length
+    pieces, counts = stored_pieces(rest_length)
+    layout = _plan(counts, sequence_length)
+    # The last sequence is padded however the documents are cut.
+    allowed = counts @ counts.index / sequence_length * (1 + max_padding) + 1
+    while layout.n_sequences > allowed and rest_length > 1:
+        rest_length //= 2
+        layout = _plan(_cut_further(counts, sequence_length, rest_length), sequence_length)
+    if rest_length < sequence_length:
+        pieces, counts = stored_pieces(rest_length)
+        layout = _plan(counts, sequence_length)
+    return pieces.join(_places(pieces, layout), "serial").drop("serial")
+
+
 def cut_documents(
-    documents: DataFrame, encoder: DocumentEncoder, sequence_length: int = SEQUENCE_LENGTH
+    documents: DataFrame,
+    encoder: DocumentEncoder,
+    sequence_length: int = SEQUENCE_LENGTH,
+    rest_length: int | None = None,
 ) -> DataFrame:
-    """Per piece: ``doc_id``, ``start``, ``length``, ``doc_tokens`` and its ``ids``.
+    """Per piece: ``doc_id``, ``start``, ``length``, ``ids_crc32``, ``doc_tokens`` and its ``ids``.
 
     The ids are little-endian unsigned 32-bit integers. A null or empty text is just the end id.
     Every row is cut on its own, so null ids and repeated rows pass through.
@@ -34,41 +82,13 @@ def cut_documents(
     shared = documents.sparkSession.sparkContext.broadcast(encoder)
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, start, doc_tokens, ids in shared.value.pieces(rows, sequence_length):
-            yield doc_id, start, len(ids), doc_tokens, ids.tobytes()
+        for piece in shared.value.pieces(rows, sequence_length, rest_length):
+            yield piece.doc_id, piece.start, len(piece.ids), piece.doc_tokens, piece.ids.tobytes()
 
     schema = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
-    return map_partitions(texts_of(documents), cut, schema)
-
-
-def pack_pieces(
-    pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH, max_sizes: int = MAX_SIZES
-) -> DataFrame:
-    """Add each piece's ``sequence_id`` and its ``offset`` there, both gapless from 0.
-
-    Pieces have a ``doc_id``, ``start`` and ``length``; a length that is null or does not fit a
-    sequence is an error. Other columns are carried along, or replaced if they have one of the two
-    new names. Pieces of one size take their places by id and start, repeated ones each their own.
-    """
-    keys = ["doc_id", "start", "length"]
-    stored = materialize(wrapped(pieces, *keys, "monotonically_increasing_id() AS serial"))
-    fitting = f"IF(length BETWEEN 1 AND {sequence_length}, length, 0) AS length"
-    histogram = aggregate(stored, [fitting], n="count(*)").toArrow().sort_by("length")
-    lengths, counts = histogram["length"].to_numpy(), histogram["n"].to_numpy()
-    if 0 in lengths:
-        raise ValueError(f"every piece needs a length from 1 to {sequence_length}")
-
-    sizes = size_classes(lengths, counts, max_sizes)
-    classes = pd.DataFrame({"length": lengths, "size": sizes[np.searchsorted(sizes, lengths)]})
-    demand = classes.assign(n=counts).groupby("size")["n"].sum().to_numpy()
-    quotas = _quotas(sizes, plan_bins(sizes, demand, sequence_length))
-
-    sized = stored.drop("row").join(small_table(stored, classes), "length")
-    dealt = deal(sized, "size", ["doc_id", "start", "serial"], quotas)
-    placed = derive(dealt, sequence_id="first_sequence + place DIV per_sequence")
-    filled = "sum(length) OVER (PARTITION BY sequence_id ORDER BY size DESC, place)"
-    places = placed.selectExpr("serial", "sequence_id", f"{filled} - length AS offset")
-    return unwrapped(stored.select("serial", "row").join(places, "serial"), "sequence_id", "offset")
+    return map_partitions(texts_of(documents), cut, schema).selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "ids"
+    )
 
 
 def assemble_sequences(
@@ -87,27 +107,46 @@ def assemble_sequences(
     )
 
 
-def checked_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """``cut_documents`` with the byte-level vocabulary, and each piece's checksum ``ids_crc32``."""
-    encoder = DocumentEncoder(vocabulary_file("byte_bpe_50k.json", tokenizer_dir), END_ID)
-    return cut_documents(documents, encoder).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "ids"
-    )
+def byte_level_encoder(tokenizer_dir: str | None = None) -> DocumentEncoder:
+    """The byte-level vocabulary of 50,257 ids, with ``END_ID`` after each document."""
+    return DocumentEncoder(vocabulary_file("byte_bpe_50k.json", tokenizer_dir), END_ID)
 
 
 def sequence_layout(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Where every piece of every document lies among sequences of 2,048 tokens."""
-    return pack_pieces(checked_pieces(read_corpus(spark, data_dir), tokenizer_dir).drop("ids"))
+    encoder = byte_level_encoder(tokenizer_dir)
+    return pack_documents(read_corpus(spark, data_dir), encoder, with_ids=False)
 
 
-def _quotas(sizes: np.ndarray, plan: list[tuple[np.ndarray, int]]) -> pd.DataFrame:
-    """One line per pattern and size in it. A pattern's sequences are numbered consecutively."""
-    lines, first_sequence = [], 0
-    for pattern, n_sequences in plan:
+def _cut_further(counts: pd.Series, sequence_length: int, rest_length: int) -> pd.Series:
+    """The counts by length once all but the full pieces are cut to ``rest_length``."""
+    rests = counts[counts.index < sequence_length]
+    whole = pd.Series({rest_length: rests @ (rests.index // rest_length)})
+    parts = pd.concat([counts.drop(rests.index), whole, rests.set_axis(rests.index % rest_length)])
+    return parts[(parts > 0) & (parts.index > 0)].groupby(level=0).sum()
+
+
+def _plan(counts: pd.Series, sequence_length: int) -> _Layout:
+    """One quota per pattern and size in it. A pattern's sequences are numbered consecutively."""
+    lengths = counts.index.to_numpy()
+    sizes = size_classes(lengths, counts.to_numpy(), MAX_SIZES)
+    classes = pd.DataFrame({"length": lengths, "size": sizes[np.searchsorted(sizes, lengths)]})
+    demand = counts.groupby(classes["size"].to_numpy()).sum().to_numpy()
+    lines, n_sequences = [], 0
+    for pattern, n_uses in plan_bins(sizes, demand, sequence_length):
         for item in np.flatnonzero(pattern):
-            lines.append((sizes[item], pattern[item] * n_sequences, pattern[item], first_sequence))
-        first_sequence += n_sequences
+            lines.append((sizes[item], pattern[item] * n_uses, pattern[item], n_sequences))
+        n_sequences += n_uses
     columns = ["size", "n_rows", "per_sequence", "first_sequence"]
-    return pd.DataFrame(lines, columns=columns, dtype=int)
+    return _Layout(classes, pd.DataFrame(lines, columns=columns, dtype=int), n_sequences)
+
+
+def _places(pieces: DataFrame, layout: _Layout) -> DataFrame:
+    """Each piece's ``serial``, ``sequence_id`` and ``offset``."""
+    sized = pieces.drop("ids").join(small_table(pieces, layout.classes), "length")
+    dealt = deal(sized, "size", ["doc_id", "start", "serial"], layout.quotas)
+    placed = derive(dealt, sequence_id="first_sequence + place DIV per_sequence")
+    filled = "sum(length) OVER (PARTITION BY sequence_id ORDER BY size DESC, place)"
+    return placed.selectExpr("serial", "sequence_id", f"{filled} - length AS offset")

@@ -1,5 +1,6 @@
 """Token ids from a ``tokenizers`` vocabulary file, and documents cut to fit a sequence."""
 
+import itertools
 import json
 import os
 import re
@@ -60,12 +61,19 @@ class DocumentEncoder:
             ids = np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
         return np.concatenate([ids, self._end], dtype=ID_TYPE)
 
-    def pieces(self, documents: Iterable[tuple], length: int) -> Iterator[Piece]:
-        """Each (id, text) as pieces of ``length`` ids and a shorter last one. No id is lost."""
+    def pieces(
+        self, documents: Iterable[tuple], length: int, rest_length: int | None = None
+    ) -> Iterator[Piece]:
+        """Each (id, text) as pieces of ``length`` ids and a shorter rest. No id is lost.
+
+        Given a ``rest_length``, the rest is in turn cut into pieces of at most that many.
+        """
         for doc_id, text in documents:
             ids = self.encode(text)
-            for start in range(0, len(ids), length):
-                yield Piece(doc_id, start, len(ids), ids[start : start + length])
+            whole = len(ids) - len(ids) % length
+            cuts = [*range(0, whole, length), *range(whole, len(ids), rest_length or length)]
+            for start, end in itertools.pairwise([*cuts, len(ids)]):
+                yield Piece(doc_id, start, len(ids), ids[start:end])
 
     @cached_property
     def _rank_encoder(self) -> Encoding:

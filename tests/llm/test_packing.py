@@ -10,11 +10,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from caseledger.llm import cutting_stock
-from caseledger.llm.packing import assemble_sequences, checked_pieces, pack_pieces, sequence_layout
-from tests.llm.samples import bag, documents, table
+from caseledger.llm.packing import (
+    assemble_sequences,
+    byte_level_encoder,
+    pack_documents,
+    sequence_layout,
+)
+from tests.llm.samples import bag, documents
 from tests.llm.test_token_files import expected_pieces
-
-PIECES = "doc_id bigint, start bigint, length bigint"
+from tests.llm.test_tokens import package_ids
 
 
 def n_bins(plan: cutting_stock.Plan) -> int:
@@ -56,7 +60,7 @@ def test_common_lengths_keep_their_own_size():
 
 
 def test_every_id_comes_back_from_the_sequences(spark, rows):
-    packed = pack_pieces(checked_pieces(documents(spark, rows)))
+    packed = pack_documents(documents(spark, rows), byte_level_encoder())
     sequences = {row.sequence_id: row for row in assemble_sequences(packed, pad_id=7).collect()}
     assert sorted(sequences) == list(range(len(sequences)))
 
@@ -79,13 +83,22 @@ def test_the_sample_corpus_needs_little_padding(spark, sample_dir):
 
 
 def test_a_length_with_most_of_the_pieces_packs_alike_however_it_is_partitioned(spark, as_if_large):
-    pieces = table(spark, [(n, 0, 3 if n % 4 else 7) for n in range(400)], PIECES)
-    layouts = [bag(pack_pieces(rows, 16).collect()) for rows in (pieces, pieces.repartition(7))]
-    assert layouts[0] == layouts[1]
-    assert {sequence_id for *_, sequence_id, _ in layouts[0]} == set(range(100))
-
-
-@pytest.mark.parametrize("length", [None, 0, 17])
-def test_a_piece_that_cannot_be_placed_is_an_error(spark, length):
-    with pytest.raises(ValueError, match="from 1 to 16"):
-        pack_pieces(table(spark, [(1, 0, length)], PIECES), 16)
+    given_rows = documents(spark, [(n, " a" * (2 if n % 4 else 6)) for n in range(400)])
+    first, second = (
+        pack_documents(each, byte_level_encoder(), 16).collect()
+        for each in (given_rows, given_rows.repartition(7, "doc_id"))
+    )
+    assert bag(first) == bag(second) and len(first) == 400
+    assert {piece.sequence_id for piece in first} == set(range(100))
+
+
+@pytest.mark.parametrize("n_words", [32, 49, 64 + 39])
+def test_lengths_that_cannot_share_a_sequence_are_cut_further_and_lose_nothing(spark, n_words):
+    rows = [(n, "".join(f" {n + word}" for word in range(n_words))) for n in range(64)]
+    packed = pack_documents(documents(spark, rows), byte_level_encoder(), 64)
+    ids = {doc_id: [] for doc_id, _ in rows}
+    for piece in packed.orderBy("start").collect():
+        assert piece.start == len(ids[piece.doc_id]) and piece.offset + piece.length <= 64
+        ids[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+    assert ids == {doc_id: package_ids(text) for doc_id, text in rows}
+    assert packed.select("sequence_id").distinct().count() <= n_words + 3
