@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseledger.llm.corpus import read_corpus
 from caseledger.llm.near_duplicates import drop_near_duplicates
-from caseledger.llm.packing import checked_pieces, pack_pieces
+from caseledger.llm.packing import byte_level_encoder, pack_documents
 from caseledger.llm.quality import drop_low_quality
 from caseledger.llm.secret_scan import redact_secrets
 from caseledger.workspace import materialize
@@ -31,7 +31,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every piece of every document, with its ids and its place among sequences of 2,048 tokens."""
-    return pack_pieces(checked_pieces(docs))
+    return pack_documents(docs, byte_level_encoder())
 
 
 STAGES = [
