@@ -1,18 +1,24 @@
 """Small documents, all made up for the tests."""
 
+import os
 import random
 import re
 from collections.abc import Iterable
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+needs_vocabularies = pytest.mark.skipif(
+    "TOKENIZER_DIR" not in os.environ, reason="set TOKENIZER_DIR to the folder of vocabulary files"
+)
+
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 # Names that the operators use for their own columns and variables.
 CLASHING_NAMES = (
-    "row", "kept", "n_words", "length", "start", "ids", "serial", "rank", "place", "arc", "point",
-    "size", "component", "digest", "masked", "payload", "json", "_words", "_salt", "odd.name`",
-)
+    "row kept n_words length start ids serial rank place arc point size component digest masked "
+    "payload json _words _salt odd.name`"
+).split()
 
 
 def prose(n_words: int, seed: int) -> str:

@@ -16,10 +16,12 @@ from caseledger.llm.packing import (
     pack_documents,
     sequence_layout,
 )
-from tests.llm.samples import bag, documents
+from tests.llm.samples import bag, documents, needs_vocabularies
 from tests.llm.test_token_files import expected_pieces
 from tests.llm.test_tokens import package_ids
 
+pytestmark = needs_vocabularies
+
 
 def n_bins(plan: cutting_stock.Plan) -> int:
     return sum(n for _, n in plan)

@@ -4,9 +4,11 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from tests.llm.samples import awkward_rows, documents, prose, table
+from tests.llm.samples import awkward_rows, documents, needs_vocabularies, prose, table
 from tests.llm.test_tokens import package_ids
 
+pytestmark = needs_vocabularies
+
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     clean, other = prose(100, seed=0), prose(100, seed=1)

@@ -12,7 +12,9 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from caseledger.llm.sentence_pieces import PieceModel, decode_documents, encode_documents
 from caseledger.llm.tokens import vocabulary_file
-from tests.llm.samples import awkward_rows, bag, documents, prose, table
+from tests.llm.samples import awkward_rows, bag, documents, needs_vocabularies, prose, table
+
+pytestmark = needs_vocabularies
 
 TEXTS = st.text(st.sampled_from(" \n\t▁aeinrst.=-é中😀") | st.characters(codec="utf-8"), max_size=60)
 

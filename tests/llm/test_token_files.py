@@ -15,9 +15,11 @@ from caseledger.llm.token_files import (
     write_token_files,
 )
 from caseledger.llm.tokens import DocumentEncoder, vocabulary_file
-from tests.llm.samples import documents, prose
+from tests.llm.samples import documents, needs_vocabularies, prose
 from tests.llm.test_tokens import BYTE_LEVEL, package_ids
 
+pytestmark = needs_vocabularies
+
 NARROW = MatrixFormat(sequence_length=512, pad_id=7, block_tokens=50_000)
 
 

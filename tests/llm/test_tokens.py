@@ -8,6 +8,9 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from caseledger.llm.tokens import DocumentEncoder, vocabulary_file
+from tests.llm.samples import needs_vocabularies
+
+pytestmark = needs_vocabularies
 
 BYTE_LEVEL = "byte_bpe_50k.json"
 FRAGMENTS = [" ", "  ", "\n", "\r\n", "\t", "\xa0", "\x1c", "'s", "'ll", "'", "the", "12", "é", "…"]
