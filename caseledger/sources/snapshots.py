@@ -200,7 +200,11 @@ class SnapshotStore:
 
     def withdraw(self, reason: str) -> Snapshot | None:
         """Hide the current snapshot, keeping its files, and return the one that readers now see."""
-        self.files.write_text(self.require_current().path_of(WITHDRAWAL), reason)
+        current = self.require_current()
+        if _number_of(current.name) > 1 and not any(islice(self.published(), 1, 2)):
+            # The next run would take the store for a new one, and start from nothing.
+            raise ValueError(f"no snapshot before {current.name} is left to fall back to")
+        self.files.write_text(current.path_of(WITHDRAWAL), reason)
         self.update_pointer()
         return self.current()
 

@@ -26,6 +26,7 @@ class StreamJob(ABC):
 
     Every ``fan_in`` contributions are compacted into one, every ``fan_in`` of those again, and so
     on. Both the parts of a table and the rewrites of a row thus grow only logarithmically.
+    Given ``keep_snapshots``, older snapshots expire after each batch.
     """
 
     history: RangedTable | None = None
@@ -33,12 +34,15 @@ class StreamJob(ABC):
     folds: Mapping[str, Fold] = {}
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str, fan_in: int = 16) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, fan_in: int = 16, keep_snapshots: int | None = None
+    ) -> None:
         if fan_in < 2:
             raise ValueError("compacting takes at least two parts")
         self.store = SnapshotStore(spark, f"{folder}/tables")
         self.checkpoint = f"{folder}/checkpoint"
         self.fan_in = fan_in
+        self.keep_snapshots = keep_snapshots
 
     def identity(self) -> str:
         """The job and the parameters that shape its tables. A restart must not change them."""
@@ -118,6 +122,8 @@ class StreamJob(ABC):
             self.absorb(batch, draft)
             self._compact(draft, n_batches=batch_id + 1)
             self._count_history(draft)
+        if self.keep_snapshots is not None:
+            self.store.expire(self.keep_snapshots)
 
     def _append(self, draft: Draft, name: str, rows: DataFrame) -> None:
         ranged = {table.name: table for table in (self.history, *self.indexed) if table}

@@ -105,6 +105,14 @@ def test_expiry_removes_what_this_run_wrote_and_only_lists_the_rest(spark, store
         store.expire(keep=0)
 
 
+def test_the_last_snapshot_that_expiry_has_left_cannot_be_withdrawn(store):
+    for n_rows in (1, 2):
+        publish(store, n_rows)
+    store.expire(keep=1)
+    with pytest.raises(ValueError, match="fall back"):
+        store.withdraw("faulty")
+
+
 def test_the_pointer_is_replaced_on_other_file_systems_too(spark, tmp_path):
     hadoop = spark.sparkContext._jsc.hadoopConfiguration()
     hadoop.set("fs.viewfs.mounttable.mounted.link./data", tmp_path.as_uri())

@@ -256,6 +256,14 @@ def test_a_job_refuses_to_resume_with_other_parameters(spark, empty_dir, tmp_pat
         OverdueBoard(activities, defaults.END_OF_FEED, folder).catch_up(stream)
 
 
+def test_a_job_can_free_its_old_snapshots_as_it_runs(spark, tmp_path):
+    for number in range(4):
+        stream = deliver(spark, tmp_path, "tramitacao", [activity(number)])
+    job = CaseSessions(spark, str(tmp_path / "job"), fan_in=2, keep_snapshots=1)
+    assert job.catch_up(stream).first().n_activities == 4
+    assert len(list(Path(job.store.folder).glob("snapshot-*"))) == 1
+
+
 def test_small_parts_are_compacted_without_rewriting_the_large_ones(spark, tmp_path):
     for number in range(7):
         stream = deliver(spark, tmp_path, "tramitacao", [activity(number)])
