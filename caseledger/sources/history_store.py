@@ -82,15 +82,14 @@ class HistoryStore:
 
         With ``old_wins``, only new keys are added. The row counts become the draft's facts.
         """
-        old, discarded = self.as_of(draft.parent), None
+        old = self.as_of(draft.parent)
         if discard:
-            discarded = old.where(discard).selectExpr(*HISTORY_KEY)
-            draft.facts["rows_discarded"] = discarded.count()
+            draft.facts["rows_discarded"] = old.where(discard).count()
         if draft.parent and "key" in draft.parent.tables[TABLE.name]:
-            counts = self._merge_into_ranges(draft, fresh, discarded, old_wins)
+            counts = self._merge_into_ranges(draft, fresh, discard, old_wins)
         else:
-            old = old.where(f"({discard}) IS NOT TRUE") if discard else old
-            counts = self._merge_everything(draft, counted_upsert(fresh, old, old_wins=old_wins))
+            merged = counted_upsert(fresh, _without(old, discard), old_wins)
+            counts = self._merge_everything(draft, merged)
         draft.tables[TABLE.name]["key"] = list(HISTORY_KEY)
         draft.facts.update(asdict(counts))
         self._finish(draft)
@@ -105,7 +104,7 @@ class HistoryStore:
 
     @staticmethod
     def _merge_into_ranges(
-        draft: Draft, fresh: DataFrame, discarded: DataFrame | None, old_wins: bool
+        draft: Draft, fresh: DataFrame, discard: str | None, old_wins: bool
     ) -> MergeCounts:
         """Any later merge, which rewrites only the files that hold a fresh or discarded key."""
         draft.tables[TABLE.name] = draft.parent.tables[TABLE.name]
@@ -114,12 +113,13 @@ class HistoryStore:
         with materialized(observe_counts(counted_upsert(fresh, fresh.limit(0)), extracted)) as new:
 
             def merged(old: DataFrame) -> DataFrame:
-                old = old if discarded is None else without_keys_of(old, discarded)
+                old = _without(old, discard)
                 if old_wins:
                     return _in_usual_order(stack([old, without_keys_of(new, old)]))
                 return _in_usual_order(stack([without_keys_of(old, new), new]))
 
-            TABLE.rewrite(draft, new if discarded is None else stack([new, discarded]), merged)
+            touched = stack([new, draft.read(TABLE.name).where(discard)]) if discard else new
+            TABLE.rewrite(draft, touched, merged)
         n_fresh, n_kept = extracted.get["rows_extracted"], TABLE.count(draft)
         return MergeCounts(n_fresh, n_fresh + n_old, n_kept, n_fresh + n_old - n_kept)
 
@@ -132,6 +132,10 @@ class HistoryStore:
             draft.facts["csv"] = f"{draft.name}/{CSV_FOLDER}"
 
 
+def _without(rows: DataFrame, discard: str | None) -> DataFrame:
+    return rows.where(f"({discard}) IS NOT TRUE") if discard else rows
+
+
 def _in_usual_order(history: DataFrame) -> DataFrame:
     """The history's own columns first, followed by any others."""
     known = [name for name in HISTORY_COLUMNS if name in history.columns]
