@@ -36,7 +36,8 @@ def suggest_assignees(activities: DataFrame, training_end: date, count: int = 3)
         )
     )
     teams = _heaviest(work, "id_processo", count).selectExpr("*", "people[0] AS leader")
-    led = lookup(work, teams, ["id_processo"], spread_by="person", no_larger_than=work)
+    teams = materialize(teams)
+    led = lookup(work, teams, ["id_processo"], spread_by="person")
     together = aggregate(led, ["leader", "person"], weight="sum(weight)")
     colleagues = _heaviest(together, "leader", count).withColumnRenamed("people", "colleagues")
     everyone = aggregate(work, ["person"], lightness="-sum(weight)")
@@ -44,7 +45,7 @@ def suggest_assignees(activities: DataFrame, training_end: date, count: int = 3)
 
     candidates = f"array_distinct(concat(people, colleagues, array({literals(busiest)})))"
     return (
-        lookup(teams, colleagues, ["leader"], spread_by="id_processo", no_larger_than=work)
+        lookup(teams, materialize(colleagues), ["leader"], spread_by="id_processo")
         .selectExpr("id_processo", f"posexplode(slice({candidates}, 1, {literal(count)}))")
         .selectExpr("id_processo", "pos + 1 AS suggestion_rank", "col AS person_id")
     )
