@@ -13,6 +13,7 @@ from datetime import date
 from caseledger.catalog import named_queries
 from caseledger.plans.adoption import adopt_files, adopt_history_file
 from caseledger.plans.refresh import backfill, refresh
+from caseledger.plans.versions import difference
 from caseledger.scope import DEFAULT_HELD_BACK_DAYS, DEFAULT_START_DATE, ExtractScope
 from caseledger.session import build_session
 from caseledger.sources.csv_files import CsvFormat, read_csv_texts
@@ -95,6 +96,15 @@ def _snapshots(options: argparse.Namespace) -> None:
         print(json.dumps({"path": snapshot.path_of(""), **snapshot.facts}))
 
 
+def _diff(options: argparse.Namespace) -> None:
+    store = SnapshotStore(build_session(), options.output)
+    before, after = store.numbered(options.before), store.numbered(options.after)
+    with SnapshotStore(store.spark, options.save).publishing() as draft:
+        draft.facts.update(before=before.name, after=after.name)
+        changes = draft.write("difference", difference(before, after))
+    print(json.dumps(dict(changes.groupBy("change_kind").count().collect())))
+
+
 def _expire(options: argparse.Namespace) -> None:
     for path in SnapshotStore(build_session(), options.output).expire(options.keep):
         print(json.dumps({"path": path}))
@@ -179,6 +189,10 @@ def _parser() -> argparse.ArgumentParser:
     origin.add_argument("--downloads", help="folder of CSV files of any layouts")
     command("current", "print the files that readers should use", store, run=_current)
     command("snapshots", "list the published snapshots, newest first", store, run=_snapshots)
+    diff = command("diff", "publish what changed between two snapshots", store, run=_diff)
+    diff.add_argument("--before", type=int, required=True, help="number of a snapshot")
+    diff.add_argument("--after", type=int, required=True, help="number of a snapshot")
+    diff.add_argument("--save", required=True, help="folder in which to publish the difference")
     expire = command("expire", "retire old snapshots and list what to delete", store, run=_expire)
     expire.add_argument("--keep", type=int, required=True, help="snapshots to keep readable")
     withdraw = command("withdraw", "fall back to the previous snapshot", store, run=_withdraw)

@@ -158,6 +158,13 @@ class SnapshotStore:
             raise FileNotFoundError(f"nothing is published in {self.folder}")
         return snapshot
 
+    def numbered(self, number: int) -> Snapshot:
+        """The published snapshot that has this number in its name."""
+        for snapshot in self.published():
+            if _number_of(snapshot.name) == number:
+                return snapshot
+        raise FileNotFoundError(f"no snapshot {number} is published in {self.folder}")
+
     def pointed_at(self) -> Snapshot | None:
         """The snapshot that the pointer file leads to."""
         pointer = json.loads(self.files.read_text(f"{self.folder}/{POINTER}"))

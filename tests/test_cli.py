@@ -46,6 +46,8 @@ def test_adopt_refresh_and_withdraw(spark, run, tmp_path):
     assert counts == [{"rows_extracted": 1, "rows_read": 3, "rows_kept": 2, "rows_removed": 1}]
     assert notes() == [(1, "fresh"), (9, "old")]
     assert len(run(f"snapshots --output {output}")) == 2
+    changes = run(f"diff --output {output} --before 1 --after 2 --save {tmp_path}/changes")
+    assert changes == [{"update": 1}]
 
     run(f"withdraw --output {output} --reason trial")
     assert notes() == [(1, "newer"), (9, "old")]
