@@ -98,14 +98,16 @@ def _depths(calls: str) -> str:
 
     A pass frees the calls that wait for none of those still left.
     """
-    left = f"filter({calls}.id, (_id, i) -> _known[i] IS NULL)"
-    waits = "arrays_overlap(_call.depends_on, _left) IS TRUE"
-    freed = f"transform({calls}, (_call, i) -> coalesce(_known[i], IF({waits}, NULL, _pass)))"
+    places = f"transform(_wanted, _id -> int(array_position({calls}.id, _id)) - 1)"
+    needs = f"transform({calls}.depends_on, _wanted -> filter({places}, j -> j >= 0))"
+    waits = "exists(_needs[i], j -> _known[j] IS NULL)"
+    freed = f"transform(_known, (_depth, i) -> coalesce(_depth, IF({waits}, NULL, _pass)))"
     is_stuck = "_pass > 0 AND NOT array_max(_known) <=> _pass - 1"
-    return (
+    passes = (
         f"aggregate(sequence(0, size({calls}) - 1), array_repeat(int(NULL), size({calls})), "
-        f"(_known, _pass) -> IF({is_stuck}, _known, {let(freed, _left=left)}))"
+        f"(_known, _pass) -> IF({is_stuck}, _known, {freed}))"
     )
+    return let(passes, _needs=needs)
 
 
 def _checked_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:

@@ -67,6 +67,12 @@ def test_calls_follow_their_dependencies_and_results_their_calls(spark, as_if_la
     assert [item.conv_id for item in items] == [1] * 13 + [2] * 2
 
 
+def test_a_long_chain_of_calls_is_put_in_order(spark):
+    chain = [call(str(n), str(n - 1)) for n in range(999, 0, -1)] + [call("0")]
+    ids = [json.loads(item.json)["call_id"] for item in linked(spark, [asks(0, *chain)])[1:]]
+    assert ids == list(map(str, range(1000)))
+
+
 def test_every_fault_is_named_and_nothing_is_dropped(spark):
     messages = [
         answers(0, "early"),
