@@ -22,7 +22,7 @@ _WORD = literal(f"[^{_BLANK}]+")
 _SYMBOL = literal("[#*$%&|<>]")
 _FROM_FIRST_LETTER = literal(rf"\p{{L}}[^{_BLANK}]*")
 _BULLET = literal(r"^\s*[-*•‣◦]\s")
-_LINE_END = f"right(rtrim({literal(' ' + chr(9) + chr(13))}, line), 3)"
+_LINE_END = r"right(rtrim(' \t\r', line), 3)"
 
 # Each rule's name and the condition under which a document fails it. Its place here is its bit in
 # stored ledgers, so add new rules at the end. Most limits follow Rae et al., "Scaling Language
