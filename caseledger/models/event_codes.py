@@ -8,7 +8,7 @@ from caseledger import defaults
 from caseledger.functions.sql import literal
 from caseledger.functions.text import words_of
 from caseledger.functions.times import midnight
-from caseledger.operators.frames import aggregate
+from caseledger.operators.frames import aggregate, derive
 from caseledger.operators.lookups import lookup
 from caseledger.session import shuffle_partitions
 from caseledger.sources.tables import read_table
@@ -20,27 +20,29 @@ PRIOR_WORDS = 100
 # Weights are whole millionths. Their sums are then exact, whatever the order of adding.
 WEIGHT_SCALE = 1_000_000
 
-# Every note also has the empty word, whose weight is a code's own frequency.
+# Every note also has the empty word, whose entry therefore lists all codes.
 _FEATURES = f"array_union({words_of('texto')}, array(''))"
 
 
 def learn_weights(training: DataFrame) -> DataFrame:
-    """Per ``word``, the ``codes`` seen with it, each with a ``weight`` and a ``cost`` per word.
+    """Per ``word``, the ``codes`` seen with it, each with a ``weight``, ``prior`` and ``cost``.
 
-    A code's log-likelihood for a note is, up to a constant, the weights of the note's words less
-    the cost of each known word. So a word and a code that never met need no entry.
+    A code's log-likelihood for a note is, up to a constant, its prior and the weights of the note's
+    words, less the cost of each known word. So a word and a code that never met need no entry.
     """
     words = training.selectExpr("evento AS code", f"explode({_FEATURES}) AS word")
     counts = materialize(aggregate(words, ["word", "code"], n="count(*)"))
     all_words = counts.selectExpr("coalesce(sum(n), 0)").first()[0]
     per_word = aggregate(counts, ["word"], n_word="sum(n)")
-    per_code = aggregate(counts, ["code"], n_code="sum(n)")
+    # No word is in more of a code's notes than the empty one.
+    per_code = aggregate(counts, ["code"], n_code="sum(n)", n_notes="max(n)")
     rows = lookup(counts, per_word, ["word"], spread_by="code")
     rows = lookup(rows, per_code, ["code"], spread_by="word")
     evidence = f"log1p(n / n_word * {literal(all_words / PRIOR_WORDS)})"
     entry = f"""struct(
         code,
-        BIGINT({WEIGHT_SCALE} * IF(word = '', ln(n), {evidence})) AS weight,
+        BIGINT({WEIGHT_SCALE} * {evidence}) AS weight,
+        BIGINT({WEIGHT_SCALE} * ln(n_notes)) AS prior,
         BIGINT({WEIGHT_SCALE} * log1p(n_code / {PRIOR_WORDS})) AS cost)"""
     return materialize(aggregate(rows, ["word"], codes=f"collect_list({entry})"))
 
@@ -48,7 +50,9 @@ def learn_weights(training: DataFrame) -> DataFrame:
 def suggest_codes(activities: DataFrame, weights: DataFrame) -> DataFrame:
     """Each activity's own ``evento`` and its ``suggested_evento``, which depends on its note alone.
 
-    Notes repeat a lot once their numbers are gone, so each distinct set of words is scored once.
+    Notes repeat a lot once their numbers are gone, so each distinct set of words is scored once,
+    and only for the codes that it has a word of. Which of the others is best depends on nothing but
+    its number of known words.
     """
     notes = materialize(
         activities.selectExpr("id_tramitacao", "evento", f"sort_array({_FEATURES}) AS words")
@@ -56,25 +60,32 @@ def suggest_codes(activities: DataFrame, weights: DataFrame) -> DataFrame:
     wordings = aggregate(notes, ["words"], wording="min(id_tramitacao)")
     # Partitioning by wording now lets its many votes be added up where they arise.
     words = wordings.repartition(shuffle_partitions(notes.sparkSession), "wording").selectExpr(
-        "wording", "explode(words) AS word"
+        "wording", "explode(array_remove(words, '')) AS word"
     )
     votes = lookup(words, weights, ["word"], spread_by="wording", how="inner").selectExpr(
-        "wording", "word", "posexplode(codes) AS (place, vote)"
+        "wording", "posexplode(codes) AS (place, vote)"
     )
     per_code = aggregate(
         votes,
         ["wording", "vote.code AS code"],
-        weight="sum(vote.weight)",
+        weight="sum(vote.weight) + max(vote.prior)",
         cost="max(vote.cost)",
-        n_words="count_if(place = 0 AND word != '')",
+        n_words="count_if(place = 0)",
     )
-    known_words = "sum(n_words) OVER (PARTITION BY wording)"
-    best = aggregate(
-        per_code.selectExpr("*", f"{known_words} * cost - weight AS surprise"),
-        ["wording"],
-        suggested_evento="min(struct(surprise, code)).code",
+    best_met = aggregate(
+        derive(per_code, n_known="sum(n_words) OVER (PARTITION BY wording)"),
+        ["wording", "n_known"],
+        best="min(struct(n_known * cost - weight AS surprise, code))",
     )
-    suggestions = materialize(wordings.join(best, "wording").drop("wording"))
+    scored = materialize(wordings.join(best_met, "wording", "left").fillna({"n_known": 0}))
+    all_codes = weights.where("word = ''").select("codes").scalar()
+    by_prior = "transform(codes, c -> struct(n_known * c.cost - c.prior AS surprise, c.code))"
+    counts = scored.select("n_known").distinct().withColumn("codes", all_codes)
+    fallbacks = materialize(counts.selectExpr("n_known", f"array_min({by_prior}) AS fallback"))
+    suggestions = lookup(scored, fallbacks, ["n_known"], spread_by="wording").selectExpr(
+        "words", "least(best, fallback).code AS suggested_evento"
+    )
+    suggestions = materialize(suggestions)
     return lookup(notes, suggestions, ["words"], spread_by="id_tramitacao").drop("words")
 
 
