@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caseledger import defaults
 from caseledger.functions.sql import struct_of
 from caseledger.operators import rollup
+from caseledger.operators.activities import cases_of_groups
 from caseledger.operators.changes import IS_DELETE, latest_changes
 from caseledger.operators.frames import empty_table, stack
 from caseledger.operators.lookups import lookup
@@ -24,6 +25,7 @@ from caseledger.sources.tables import read_source, stream_table
 from caseledger.streaming.job import StreamJob
 from caseledger.workspace import materialized, new_folder
 
+CASES = RangedTable("cases", "pj")
 MEMBERS = RangedTable("members", "ID", then_by=("posting_month", "id_tramitacao"))
 PLACEMENTS = RangedTable("placements", "id_tramitacao")
 
@@ -56,9 +58,9 @@ class _HistoryJob(StreamJob):
     def result(self) -> DataFrame:
         return self.table("history")
 
-    def _in_scope(self, activities: DataFrame) -> DataFrame:
+    def _in_scope(self, activities: DataFrame, cases: DataFrame) -> DataFrame:
         grouped = rollup.grouped_activities(activities, self.scope)
-        return rollup.of_work_groups(grouped, self.source.cases, self.scope)
+        return rollup.of_work_groups(grouped, cases, self.scope)
 
     @staticmethod
     def _summarize(in_scope: DataFrame) -> DataFrame:
@@ -84,7 +86,7 @@ class HistoryFromActivities(_HistoryJob):
     output_mode = "update"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        chosen = self._in_scope(stream)
+        chosen = self._in_scope(stream, self.source.cases)
         summaries = self._summarize(chosen.where("NOT standalone"))
         finished = rollup.standalone_rows(chosen.where("standalone"), self.source.statuses)
         return stack([summaries, finished.selectExpr("struct(*) AS finished")])
@@ -101,20 +103,22 @@ class HistoryFromActivities(_HistoryJob):
 
 
 class HistoryFromChanges(_HistoryJob):
-    """Follows the change feed of ``source``, whose activities are read once, at the very start.
+    """Follows the change feed of ``source``, whose activities and cases are read only once.
 
     A minimum cannot be undone when its row is deleted, so each batch summarizes the groups that it
     touches anew. ``placements`` tells which group a changed activity was in, and by which change.
     ``members`` holds each group's activities, and a mark for those that have left it.
     """
 
-    indexed = (MEMBERS, PLACEMENTS)
+    indexed = (CASES, MEMBERS, PLACEMENTS)
     folds = {"members": _latest_members, "placements": _latest_placements}
 
     def initial_tables(self) -> Mapping[str, DataFrame]:
-        members = self._members(self.source.activities.selectExpr("*", "BIGINT(NULL) AS change_id"))
+        log = self.source.activities.selectExpr("*", "BIGINT(NULL) AS change_id")
+        members = self._members(log, self.source.cases)
         return {
             "history": rollup.extract_history(self.source, self.scope),
+            "cases": cases_of_groups(self.source.cases, self.scope.work_groups),
             "members": members,
             "placements": members.selectExpr("id_tramitacao", "change_id", *GROUP_KEY),
         }
@@ -127,7 +131,9 @@ class HistoryFromChanges(_HistoryJob):
             leaving = changes.where("former.ID IS NOT NULL").selectExpr(
                 "former.*", "id_tramitacao", "change_id", "true AS has_left"
             )
-            entering = self._members(changes.where(f"NOT {IS_DELETE}"))
+            versions = changes.where(f"NOT {IS_DELETE}")
+            cases = CASES.near(draft, versions.selectExpr("id_processo AS pj"))
+            entering = self._members(versions, cases)
             moves = MEMBERS.append(draft, stack([entering, leaving]))
             groups_now = moves.where("NOT has_left").selectExpr("id_tramitacao", *GROUP_KEY)
             changed = changes.selectExpr("id_tramitacao", "change_id")
@@ -145,8 +151,9 @@ class HistoryFromChanges(_HistoryJob):
         summaries = self._summarize(_latest_members(members).where("NOT has_left"))
         self._replace_groups(draft, touched, rollup.history_rows(summaries, self.source))
 
-    def _members(self, versions: DataFrame) -> DataFrame:
-        return self._in_scope(versions.selectExpr(*ACTIVITY_COLUMNS, "change_id", "false has_left"))
+    def _members(self, versions: DataFrame, cases: DataFrame) -> DataFrame:
+        present = versions.selectExpr(*ACTIVITY_COLUMNS, "change_id", "false AS has_left")
+        return self._in_scope(present, cases)
 
     @staticmethod
     def _with_former_groups(arrived: DataFrame, draft: Draft) -> DataFrame:
