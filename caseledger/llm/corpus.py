@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from caseledger.functions.sql import quoted, struct_of
+from caseledger.llm.key_bitmap import MAX_BITS, KeyBitmap
 from caseledger.operators.frames import aggregate
 from caseledger.workspace import materialize
 
@@ -43,10 +44,23 @@ def unwrapped(rows: DataFrame, *added: str) -> DataFrame:
 
 
 def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """The ``semi`` or ``anti`` join with a stored table of keys, broadcast if they are few."""
-    if keys.count() <= MAX_BROADCAST_KEYS:
-        keys = keys.hint("broadcast")
-    return rows.join(keys, keys.columns, how).select(*map(quoted, rows.columns))
+    """The exact ``semi`` or ``anti`` join with a stored table of keys, moving few of the rows.
+
+    Few keys are broadcast. Of more, a bitmap is, and only the rows that it cannot rule out are
+    shuffled. Keys that outnumber its bits would rule out little, so then all rows are shuffled.
+    """
+
+    def exact(some_rows: DataFrame, listed: DataFrame) -> DataFrame:
+        return some_rows.join(listed, keys.columns, how).select(*map(quoted, rows.columns))
+
+    n_keys = keys.count()
+    if n_keys <= MAX_BROADCAST_KEYS:
+        return exact(rows, keys.hint("broadcast"))
+    if n_keys > MAX_BITS:
+        return exact(rows, keys)
+    bitmap = KeyBitmap(keys, n_keys)
+    decided = exact(bitmap.possible(rows), keys)
+    return decided if how == "semi" else decided.union(bitmap.impossible(rows))
 
 
 def keep_once(rows: DataFrame, verdicts: DataFrame, key: str) -> DataFrame:
