@@ -1,7 +1,7 @@
 """Checking JSON values against a JSON Schema, as one Spark SQL expression over a variant."""
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 from caseledger.functions.sql import let, literal, literals
 
@@ -18,6 +18,7 @@ TYPE_NAMES = {
 # For each limit: the type that it applies to, what it measures and the comparison that breaks it.
 _NUMBER, _LENGTH = "try_cast({} AS double)", "length(try_cast({} AS string))"
 _SIZE = "size(try_cast({} AS array<variant>))"
+_N_FIELDS = "size(try_cast({} AS map<string, variant>))"
 LIMITS = {
     "minimum": ("number", _NUMBER, "<"),
     "maximum": ("number", _NUMBER, ">"),
@@ -27,20 +28,60 @@ LIMITS = {
     "maxLength": ("string", _LENGTH, ">"),
     "minItems": ("array", _SIZE, "<"),
     "maxItems": ("array", _SIZE, ">"),
+    "minProperties": ("object", _N_FIELDS, "<"),
+    "maxProperties": ("object", _N_FIELDS, ">"),
 }
+VALUES = ("type", "enum", "const", "pattern", "uniqueItems")
+COMBINATIONS = ("allOf", "anyOf", "oneOf")
 STRUCTURE = ("properties", "required", "additionalProperties", "items")
-ANNOTATIONS = ("$schema", "title", "description", "default", "examples", "format")
-KEYWORDS = frozenset(("type", "enum", "pattern", "anyOf", *LIMITS, *STRUCTURE, *ANNOTATIONS))
+SHARED_PARTS = ("$ref", "$defs", "definitions")
+ANNOTATIONS = ("$schema", "$comment", "title", "description", "default", "examples", "format")
+KEYWORDS = frozenset(
+    (*LIMITS, *VALUES, *COMBINATIONS, "not", *STRUCTURE, *SHARED_PARTS, *ANNOTATIONS)
+)
 
 NO_PROBLEMS = "CAST(array() AS array<string>)"
 
 
-def violations(schema: Mapping | bool, value: str, path: str = "'$'", depth: int = 0) -> str:
+def violations(schema: Mapping | bool, value: str) -> str:
     """An array of ``keyword:path`` for each way in which a variant breaks the schema.
 
-    ``value`` and ``path`` are expressions. A keyword outside ``KEYWORDS`` is an error, so that no
-    rule goes unchecked in silence.
+    ``value`` is an expression. So that no rule goes unchecked in silence, a keyword outside
+    ``KEYWORDS`` is an error, and so is a ``$ref`` that leaves the schema or leads back to itself.
     """
+    return _violations(_inlined(schema, schema), value)
+
+
+def _inlined(schema: Mapping | bool, root: Mapping, trail: tuple[str, ...] = ()) -> Mapping | bool:
+    """The same schema with the target of each ``$ref`` as one more part of ``allOf``."""
+    if isinstance(schema, bool):
+        return schema
+    plain = dict(schema)
+    for keyword in plain.keys() & {"items", "additionalProperties", "not"}:
+        plain[keyword] = _inlined(plain[keyword], root, trail)
+    for keyword in plain.keys() & set(COMBINATIONS):
+        plain[keyword] = [_inlined(option, root, trail) for option in plain[keyword]]
+    if fields := plain.get("properties"):
+        plain["properties"] = {name: _inlined(each, root, trail) for name, each in fields.items()}
+    if (pointer := plain.pop("$ref", None)) is not None:
+        if pointer in trail:
+            raise ValueError(f"the schema at {pointer} is recursive")
+        target = _inlined(_target(pointer, root), root, (*trail, pointer))
+        plain["allOf"] = [*plain.get("allOf", ()), target]
+    return plain
+
+
+def _target(pointer: str, root: Mapping) -> Mapping | bool:
+    found = {"#": root}
+    for step in pointer.split("/"):
+        name = step.replace("~1", "/").replace("~0", "~")
+        if not isinstance(found, Mapping) or name not in found:
+            raise ValueError(f"{pointer} is not a named part of this schema")
+        found = found[name]
+    return found
+
+
+def _violations(schema: Mapping | bool, value: str, path: str = "'$'", depth: int = 0) -> str:
     if isinstance(schema, bool):
         return NO_PROBLEMS if schema else f"array(concat('unexpected:', {path}))"
     if unsupported := schema.keys() - KEYWORDS:
@@ -49,6 +90,7 @@ def violations(schema: Mapping | bool, value: str, path: str = "'$'", depth: int
         f"IF({is_broken}, array(concat('{keyword}:', {path})), array())"
         for keyword, is_broken in _conditions(schema, value, depth)
     ]
+    parts += [_violations(part, value, path, depth) for part in schema.get("allOf", ())]
     if schema.keys() & {"properties", "required", "additionalProperties"}:
         parts.append(f"IF({_is(value, 'object')}, {_fields(schema, value, path, depth)}, array())")
     if "items" in schema:
@@ -62,20 +104,38 @@ def _is(value: str, kind: str) -> str:
     return f"schema_of_variant({value}) RLIKE '^({TYPE_NAMES[kind]})'"
 
 
+def _is_among(value: str, choices: Iterable[object]) -> str:
+    spelled = (f"to_json(parse_json({literal(json.dumps(choice))}))" for choice in choices)
+    return f"array_contains(array({', '.join([literal(''), *spelled])}), to_json({value}))"
+
+
 def _conditions(schema: Mapping, value: str, depth: int) -> Iterator[tuple[str, str]]:
     """The keywords about the value itself, each with the condition under which it is broken."""
+
+    def n_met(options: Iterable[Mapping | bool]) -> str:
+        found = (_violations(option, value, depth=depth) for option in options)
+        return " + ".join(["0", *(f"int(size({each}) = 0)" for each in found)])
+
     if kinds := schema.get("type"):
         allowed = [kinds] if isinstance(kinds, str) else kinds
         yield "type", f"NOT ({' OR '.join(_is(value, kind) for kind in allowed)})"
     if "enum" in schema:
-        choices = (f"to_json(parse_json({literal(json.dumps(c))}))" for c in schema["enum"])
-        yield "enum", f"NOT array_contains(array('', {', '.join(choices)}), to_json({value}))"
+        yield "enum", f"NOT {_is_among(value, schema['enum'])}"
+    if "const" in schema:
+        yield "const", f"NOT {_is_among(value, [schema['const']])}"
     if "pattern" in schema:
         mismatch = f"try_cast({value} AS string) NOT RLIKE {literal(schema['pattern'])}"
         yield "pattern", f"{_is(value, 'string')} AND {mismatch}"
+    if schema.get("uniqueItems"):
+        items = f"transform(try_cast({value} AS array<variant>), _each -> to_json(_each))"
+        repeats = f"size(array_distinct({items})) < {_SIZE.format(value)}"
+        yield "uniqueItems", f"{_is(value, 'array')} AND {repeats}"
     if "anyOf" in schema:
-        options = (violations(option, value, depth=depth) for option in schema["anyOf"])
-        yield "anyOf", " AND ".join(f"size({found}) > 0" for found in options)
+        yield "anyOf", f"{n_met(schema['anyOf'])} = 0"
+    if "oneOf" in schema:
+        yield "oneOf", f"{n_met(schema['oneOf'])} != 1"
+    if "not" in schema:
+        yield "not", f"{n_met([schema['not']])} = 1"
     for keyword, (kind, measure, breaks) in LIMITS.items():
         if keyword in schema:
             beyond = f"{measure.format(value)} {breaks} {literal(schema[keyword])}"
@@ -87,7 +147,7 @@ def _fields(schema: Mapping, value: str, path: str, depth: int) -> str:
 
     def check(field_schema: Mapping | bool) -> str:
         field_path = f"concat({path}, '.', {entry}.key)"
-        return violations(field_schema, f"{entry}.value", field_path, depth + 1)
+        return _violations(field_schema, f"{entry}.value", field_path, depth + 1)
 
     by_name = "".join(
         f"WHEN {entry}.key = {literal(name)} THEN {check(field_schema)} "
@@ -105,5 +165,5 @@ def _fields(schema: Mapping, value: str, path: str, depth: int) -> str:
 
 def _items(schema: Mapping, value: str, path: str, depth: int) -> str:
     item, index = f"_item{depth}", f"_index{depth}"
-    each = violations(schema["items"], item, f"concat({path}, '[', {index}, ']')", depth + 1)
+    each = _violations(schema["items"], item, f"concat({path}, '[', {index}, ']')", depth + 1)
     return f"flatten(transform(try_cast({value} AS array<variant>), ({item}, {index}) -> {each}))"

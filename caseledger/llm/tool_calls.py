@@ -18,7 +18,7 @@ from caseledger.functions.sql import let, literal, names_where, struct_of
 from caseledger.llm.json_schema import NO_PROBLEMS, violations
 from caseledger.operators.frames import aggregate, derive, stack
 from caseledger.operators.lookups import lookup
-from caseledger.operators.sequences import scan, sum_before
+from caseledger.operators.sequences import preceding, scan, sum_before
 from caseledger.workspace import materialize
 
 TOOL_CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
@@ -26,6 +26,7 @@ ITEMS_PER_PART = 1000
 
 # What puts the items of a conversation in order: a message, then its calls, each with its results.
 _ORDER = ("turn", "message_hash", "step", "answer_turn", "answer_hash")
+_CALL = "struct(conv_id, turn, message_hash, step) AS call"
 
 
 def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
@@ -33,13 +34,15 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
 
     ``tools`` maps names to the JSON Schemas of their arguments. Messages go by turn. The calls of a
     message follow it, each after those it depends on and otherwise as listed, and a result follows
-    its call wherever it was logged. JSON has sorted keys, no spaces and explicit nulls.
+    its call wherever it was logged. Once a call is answered its id is free again, as in logs that
+    number each turn's calls from 0. JSON has sorted keys, no spaces and explicit nulls.
 
     Nothing is dropped. Instead ``problems`` names, besides the ``violations`` of a schema:
     ``unknown_tool``; ``bad_json``, where the arguments stay a string; ``cycle``, for a call in or
     behind one, which goes last; ``unknown_dependency`` and ``later_dependency``; ``repeated_id``,
-    where the first call gets the results; ``no_result`` and ``several_results``; and for a result,
-    ``early_result`` or ``no_call``, in which case it stays at its own turn.
+    for calls that wait under one id, of which the first gets the results; ``no_result`` and
+    ``several_results``; and for a result, ``early_result`` or ``no_call``, in which case it stays
+    at its own turn.
 
     A null call id matches nothing. Rows without a ``conv_id`` form one conversation, null turns go
     first, ties go by a hash of the content, and repeated rows are all kept.
@@ -50,7 +53,12 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
         "*", "struct(conv_id, tool_call_id AS id) AS link"
     )
     owners = materialize(_owners(calls, results))
-    linked = materialize(stack([_call_items(calls, owners), _result_items(results, owners)]))
+    unmet = _unmet_dependencies(calls, owners)
+    reused = owners.where("n_calls > 1 AND n_results > 0").select("link")
+    if not reused.isEmpty():
+        calls, results = _told_apart(calls, results, reused)
+        owners = materialize(_owners(calls, results))
+    linked = materialize(stack([_call_items(calls, owners, unmet), _result_items(results, owners)]))
     items = stack([_message_items(messages.where("NOT role <=> 'tool'")), linked])
     return items.selectExpr("conv_id", f"{struct_of(_ORDER)} sort_key", "kind", "json", "problems")
 
@@ -151,6 +159,32 @@ def _owners(calls: DataFrame, results: DataFrame) -> DataFrame:
     ).where("n_calls > 0")
 
 
+def _told_apart(
+    calls: DataFrame, results: DataFrame, reused: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Both tables with a ``link`` that also says which use of a ``reused`` id a row belongs to.
+
+    A further use begins with each call that comes directly after a result, other than the first.
+    """
+    calls = derive(calls, place="struct(turn, false AS is_result, message_hash)")
+    results = derive(results, place="struct(turn, true AS is_result, message_hash)")
+    events = stack(rows.select("link", "place") for rows in (calls, results))
+    events = materialize(lookup(events, reused, ["link"], spread_by="place", how="semi").distinct())
+    so_far = {
+        "follows_result": preceding("place.is_result"),
+        "earlier_calls": sum_before("bigint(NOT place.is_result)"),
+    }
+    begins = "IF(NOT place.is_result AND follows_result AND earlier_calls > 0, 1L, 0L)"
+    numbered = scan(events, ["link"], ["place"], so_far, {"begun": sum_before(begins)})
+    uses = materialize(numbered.selectExpr("link", "place", f"begun + {begins} AS nth"))
+
+    def relinked(rows: DataFrame) -> DataFrame:
+        found = rows.join(uses, ["link", "place"], "left")
+        return derive(found, link="struct(link.conv_id, link.id, coalesce(nth, 0) AS nth)")
+
+    return relinked(calls), relinked(results)
+
+
 def _with_owner(rows: DataFrame, owners: DataFrame) -> DataFrame:
     """A hash join by call id. The hashed side has one row per id, however often one is used."""
     return lookup(rows, owners.hint("shuffle_hash"), ["link"], spread_by="turn, message_hash")
@@ -162,16 +196,19 @@ def _message_items(messages: DataFrame) -> DataFrame:
     return items.select("conv_id", "turn", "message_hash", "kind", "json", "problems")
 
 
-def _call_items(calls: DataFrame, owners: DataFrame) -> DataFrame:
-    calls = derive(calls, call="struct(conv_id, turn, message_hash, step)")
-    needs = calls.selectExpr("call", "turn", "message_hash", "explode(depends_on) AS id")
+def _unmet_dependencies(calls: DataFrame, owners: DataFrame) -> DataFrame:
+    """Each ``call`` that depends on an id which no call has, or only one of a later message."""
+    needs = calls.selectExpr(_CALL, "turn", "message_hash", "explode(depends_on) AS id")
     needs = _with_owner(derive(needs, link="struct(call.conv_id, id)"), owners)
-    unmet = aggregate(
+    return aggregate(
         needs.where("owner IS NULL OR (owner.turn, owner.message_hash) > (turn, message_hash)"),
         ["call"],
         needs_unknown="bool_or(owner IS NULL)",
         needs_later="bool_or(owner IS NOT NULL)",
     )
+
+
+def _call_items(calls: DataFrame, owners: DataFrame, unmet: DataFrame) -> DataFrame:
     problems = {
         "unknown_dependency": "needs_unknown",
         "later_dependency": "needs_later",
@@ -179,13 +216,13 @@ def _call_items(calls: DataFrame, owners: DataFrame) -> DataFrame:
         "no_result": "n_results = 0 OR NOT owner <=> (turn, message_hash, step)",
         "several_results": "n_results > 1 AND owner = (turn, message_hash, step)",
     }
-    linked = _with_owner(calls.join(unmet, "call", "left"), owners)
+    linked = _with_owner(calls.selectExpr("*", _CALL).join(unmet, "call", "left"), owners)
     items = derive(linked, kind="'call'", problems=f"concat(problems, {names_where(problems)})")
     return items.select("conv_id", "turn", "message_hash", "step", "kind", "json", "problems")
 
 
 def _result_items(results: DataFrame, owners: DataFrame) -> DataFrame:
-    problems = {"no_call": "owner IS NULL", "early_result": "turn < owner.turn"}
+    problems = {"no_call": "owner IS NULL", "early_result": "struct(turn) < struct(owner.turn)"}
     return _with_owner(results, owners).selectExpr(
         "conv_id",
         "IF(owner IS NULL, turn, owner.turn) AS turn",

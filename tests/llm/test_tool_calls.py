@@ -51,6 +51,12 @@ def outline(items) -> list[str]:
     return [" ".join([item.kind, name, *item.problems]) for item, name in zip(items, ids)]
 
 
+def assert_violations(spark, schema: dict, cases: list[tuple]) -> None:
+    values = table(spark, [(json.dumps(value),) for value, _ in cases], "text string")
+    found = values.selectExpr("parse_json(text) AS value").selectExpr(violations(schema, "value"))
+    assert [row[0] for row in found.collect()] == [problems for _, problems in cases]
+
+
 def test_calls_follow_their_dependencies_and_results_their_calls(spark, as_if_large):
     messages = [
         (1, 0, "user", "go", None, None),
@@ -97,6 +103,19 @@ def test_every_fault_is_named_and_nothing_is_dropped(spark):
     ]
 
 
+def test_an_id_that_is_used_in_every_turn_gets_that_turns_result(spark, as_if_large):
+    messages = [answers(None, "0", "before all")]
+    for n in range(30):
+        messages.append(asks(3 * n, call("1", "0"), call("0")))
+        messages += [answers(3 * n + 1, "1", f"{n}b"), answers(3 * n + 2, "0", f"{n}a")]
+    items = linked(spark, [*messages, asks(90, call("0"))][::-1])
+    contents = [json.loads(item.json)["content"] for item in items if item.kind == "result"]
+    assert contents == ["before all", *(f"{n}{part}" for n in range(30) for part in "ab")]
+    usual = ["message -", "call 0", "result 0", "call 1", "result 1"]
+    first = ["message -", "call 0 several_results", "result 0 early_result", *usual[2:]]
+    assert outline(items) == [*first, *usual * 29, "message -", "call 0 no_result"]
+
+
 def test_json_is_canonical(spark):
     arguments = '{ "b": [1.50, {"z": null, "a": "\\u00e9\\n"}],\n "a": true }'
     items = linked(spark, [asks(0, call("c", arguments=arguments)), answers(1, "c", 'say "é"')])
@@ -157,11 +176,44 @@ def test_arguments_are_checked_against_their_schema(spark):
             ["maxItems:$.parts", "required:$.parts[1].id", "type:$.parts[2]"],
         ),
     ]
-    values = table(spark, [(json.dumps(value),) for value, _ in cases], "text string")
-    found = values.selectExpr("parse_json(text) AS value").selectExpr(violations(ORDER, "value"))
-    assert [row[0] for row in found.collect()] == [problems for _, problems in cases]
-
-
-def test_a_keyword_that_would_go_unchecked_is_refused():
-    with pytest.raises(ValueError, match="oneOf"):
-        violations({"properties": {"a": {"oneOf": []}}}, "value")
+    assert_violations(spark, ORDER, cases)
+
+
+def test_shared_parts_and_combinations_are_checked(spark):
+    route = {
+        "$defs": {
+            "name": {"type": "string", "not": {"const": ""}},
+            "stop": {"properties": {"at": {"$ref": "#/$defs/name"}}, "minProperties": 1},
+        },
+        "properties": {
+            "stops": {"items": {"$ref": "#/$defs/stop", "maxProperties": 2}, "uniqueItems": True},
+            "fare": {"oneOf": [{"type": "integer"}, {"minimum": 5}]},
+            "$ref": {"allOf": [{"minimum": 1}, {"maximum": 2}]},
+            "never": {"enum": []},
+        },
+    }
+    cases = [
+        ({"stops": [{"at": "a"}, {"at": "b"}, None], "fare": 5.5, "$ref": 2}, []),
+        ({"stops": [{"at": "a", "n": 1}, {"n": 1.0, "at": "a"}]}, ["uniqueItems:$.stops"]),
+        ({"stops": [{"at": ""}, {"at": 1}]}, ["not:$.stops[0].at", "type:$.stops[1].at"]),
+        ({"stops": [{}]}, ["minProperties:$.stops[0]"]),
+        ({"stops": [dict.fromkeys("xyz")]}, ["maxProperties:$.stops[0]"]),
+        ({"fare": 6}, ["oneOf:$.fare"]),
+        ({"fare": 1.5, "$ref": 3}, ["maximum:$.$ref", "oneOf:$.fare"]),
+        ({"never": None}, ["enum:$.never"]),
+    ]
+    assert_violations(spark, route, cases)
+
+
+@pytest.mark.parametrize(
+    ("part", "complaint"),
+    [
+        ({"patternProperties": {}}, "patternProperties"),
+        ({"$ref": "#"}, "recursive"),
+        ({"$ref": "#/$defs/absent"}, "not a named part"),
+        ({"$ref": "other.json#/properties"}, "not a named part"),
+    ],
+)
+def test_a_rule_that_would_go_unchecked_is_refused(part, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        violations({"properties": {"a": part}}, "value")
