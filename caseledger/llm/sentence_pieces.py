@@ -30,7 +30,8 @@ _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 class PieceModel:
     """A unigram or BPE model. The file travels with the object, so executors need no copy of it.
 
-    Models with user-defined or unused pieces, or with pieces that span words, are refused.
+    A BPE model's user-defined symbols are cut out first, leftmost and longest, and never merged.
+    Unigram models with such symbols are refused, as are unused pieces and pieces that span words.
     """
 
     def __init__(self, path: str | Path) -> None:
@@ -39,12 +40,15 @@ class PieceModel:
         _check_supported(model)
         self._is_bpe = model.trainer_spec.model_type == TrainerSpec.BPE
         self._unknown_id = model.trainer_spec.unk_id
-        self._pieces, self._byte_ids = {}, {}
+        self._pieces, self._byte_ids, self._symbol_ids = {}, {}, {}
         surfaces = [b""] * len(model.pieces)
         for number, entry in enumerate(model.pieces):
             if entry.type == _Kind.NORMAL:
                 self._pieces[entry.piece] = (number, entry.score)
                 surfaces[number] = entry.piece.replace(SPACE_MARK, " ").encode()
+            elif entry.type == _Kind.USER_DEFINED:
+                self._symbol_ids[entry.piece.encode()] = number
+                surfaces[number] = entry.piece.replace(SPACE_MARK, " ").encode()
             elif entry.type == _Kind.BYTE:
                 surfaces[number] = bytes([int(entry.piece.strip("<>"), 16)])
                 self._byte_ids[surfaces[number][0]] = number
@@ -56,7 +60,8 @@ class PieceModel:
 
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         """The ids of each text, without ids for its beginning or end."""
-        encoded = self._cache.encode([self._processor.normalize(text).encode() for text in texts])
+        encode = self._encode_around_symbols if self._symbol_ids else self._cache.encode
+        encoded = encode([self._processor.normalize(text).encode() for text in texts])
         return encoded if self._byte_ids else [self._with_unknowns_joined(ids) for ids in encoded]
 
     def decode(self, ids: np.ndarray) -> str:
@@ -94,6 +99,20 @@ class PieceModel:
             is_boundary[first, second] = False
         return is_boundary
 
+    @cached_property
+    def _symbols(self) -> re.Pattern[bytes]:
+        longest_first = sorted(self._symbol_ids, key=len, reverse=True)
+        return re.compile(b"(%b)" % b"|".join(map(re.escape, longest_first)))
+
+    def _encode_around_symbols(self, texts: Sequence[bytes]) -> list[np.ndarray]:
+        """Splitting leaves the symbols at the odd places. All that lies between is one batch."""
+        split = list(map(self._symbols.split, texts))
+        between = iter(self._cache.encode([part for parts in split for part in parts[::2]]))
+        for parts in split:
+            parts[::2] = [next(between) for _ in parts[::2]]
+            parts[1::2] = [[self._symbol_ids[symbol]] for symbol in parts[1::2]]
+        return [np.concatenate(parts, dtype=np.int32) for parts in split]
+
     def _word_starts(self, content: np.ndarray) -> np.ndarray:
         """Where a run of space marks begins, and between bytes that no piece joins."""
         width = len(mark := SPACE_MARK.encode())
@@ -169,6 +188,8 @@ def _check_supported(model: ModelProto) -> None:
     if model.trainer_spec.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE):
         raise ValueError("only unigram and BPE models are supported")
     for entry in model.pieces:
-        spans_words = SPACE_MARK in entry.piece.lstrip(SPACE_MARK)
-        if spans_words or entry.type in (_Kind.USER_DEFINED, _Kind.UNUSED):
-            raise ValueError(f"the piece {entry.piece!r} is user-defined, unused or spans words")
+        if entry.type == _Kind.USER_DEFINED:
+            if model.trainer_spec.model_type == TrainerSpec.UNIGRAM:
+                raise ValueError(f"the unigram model has the user-defined piece {entry.piece!r}")
+        elif entry.type == _Kind.UNUSED or SPACE_MARK in entry.piece.lstrip(SPACE_MARK):
+            raise ValueError(f"the piece {entry.piece!r} is unused or spans words")

@@ -76,6 +76,22 @@ def test_a_unigram_model_gets_its_most_likely_segmentation(tmp_path, byte_fallba
     assert [ids.tolist() for ids in model.encode(texts)] == package.encode(texts)
 
 
+def test_user_defined_symbols_stay_whole_as_in_the_package(tmp_path):
+    # The symbols are made up, and overlap each other and ordinary pieces.
+    symbols = ["<turn>", "<turn>user", "n><t", "\n", "\n\n", "(.*)", "▁of▁the", "é中"]
+    extended, pick = definition(), random.Random(0)
+    for symbol in symbols:
+        extended.pieces.add(piece=symbol, type=ModelProto.SentencePiece.USER_DEFINED)
+    (tmp_path / "extended.model").write_bytes(extended.SerializeToString())
+
+    model, package = models(tmp_path / "extended.model")
+    parts = [*symbols[:6], " of the", "é", "中", " ", "the", "ory", "<tur", "user", "😀"]
+    texts = ["".join(pick.choices(parts, k=pick.randint(0, 12))) for _ in range(2_000)]
+    encoded = model.encode([*texts, "of the"])
+    assert [ids.tolist() for ids in encoded] == package.encode([*texts, "of the"])
+    assert list(map(model.decode, encoded)) == [*texts, "of the"]
+
+
 def test_the_space_mark_itself_is_reported_as_a_loss(spark):
     model = PieceModel(vocabulary_file("piece_bpe_32k.model"))
     assert not encode_documents(documents(spark, [(1, "a▁b")]), model).first().is_lossless
