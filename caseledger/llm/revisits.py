@@ -9,7 +9,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from caseledger.functions.sql import let, literal
-from caseledger.llm.corpus import keep_once, read_corpus
+from caseledger.llm.corpus import filter_by_keys, keep_once, read_corpus
 from caseledger.llm.warc import read_archives, write_archives
 from caseledger.operators.frames import aggregate, derive, stack
 from caseledger.operators.lookups import lookup
@@ -23,6 +23,9 @@ UNKNOWN_DATE = datetime(1970, 1, 1, tzinfo=UTC)
 
 CAPTURE_COLUMNS = ("page_id", "url", "date", "http_head", "payload")
 
+# Tells responses apart. Of those with one digest, revisits lead to the highest.
+_RANK = "struct(page_id, date, record_id, payload_digest)"
+
 # The digits of base 32 as Spark writes numbers, and as RFC 4648 writes bytes.
 _NUMBER_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -80,11 +83,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """
     responses = records.where("record_type = 'response'")
     revisits = records.where("record_type = 'revisit'").drop("payload", "payload_bytes")
-    wanted = revisits.select("payload_digest").distinct()
-    revisited = responses.join(wanted, "payload_digest", "semi")
+    revisited = filter_by_keys(derive(responses, rank=_RANK), _revisited_ranks(records), "semi")
     source = "struct(struct(record_id, page_id) AS original, payload_bytes, payload)"
-    latest = f"max_by({source}, struct(page_id, date, record_id))"
-    sources = aggregate(revisited, ["payload_digest"], source=latest)
+    sources = aggregate(revisited, ["payload_digest"], source=f"max({source})")
     resolved = lookup(revisits, sources, ["payload_digest"], spread_by="record_id")
     return stack([responses, resolved.select(*revisits.columns, "source.*")])
 
@@ -117,6 +118,20 @@ def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None
     )
 
 
+def _revisited_ranks(records: DataFrame) -> DataFrame:
+    """The ``rank`` of each response that a revisit leads to, from the headers alone.
+
+    They are reduced before the shuffle, so a payload may be that of most of a crawl's responses.
+    """
+    digests = aggregate(
+        records,
+        ["payload_digest"],
+        rank=f"max(IF(record_type = 'response', {_RANK}, NULL))",
+        is_revisited="bool_or(record_type = 'revisit')",
+    )
+    return materialize(digests.where("is_revisited AND rank IS NOT NULL").select("rank"))
+
+
 def _intact(records: DataFrame) -> DataFrame:
     """The records, read once and stored. Damage is an error."""
     records = materialize(records)

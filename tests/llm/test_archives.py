@@ -95,6 +95,29 @@ def test_rewriting_two_crawls_moves_revisits_to_the_new_original(spark, tmp_path
     assert fetches(spark, tmp_path / "all") == [*expected_fetches(older + newer), unresolved]
 
 
+def test_revisits_lead_to_the_highest_of_many_equal_responses(spark, without_broadcasts):
+    def record(kind, page_id, name, payload=None):
+        return kind, page_id and f"id-{page_id}", page_id, None, name, payload, len(payload or "")
+
+    responses = [record("response", n, "common", b"same") for n in [*range(1, 300), 299]]
+    responses += [record("response", None, "nameless", b"x"), record("response", 400, None, b"y")]
+    digests = ["common", "common", "nameless", "absent", None]
+    later = [record("revisit", 500 + n, name) for n, name in enumerate(digests)]
+    schema = (
+        "record_type string, record_id string, page_id bigint, date string, "
+        "payload_digest string, payload binary, payload_bytes bigint"
+    )
+    resolved = revisits.resolve_revisits(table(spark, responses + later, schema)).collect()
+    assert len(resolved) == len(responses) + len(later)
+    assert {r.page_id: (r.original, r.payload) for r in resolved if r.record_type == "revisit"} == {
+        500: (("id-299", 299), b"same"),
+        501: (("id-299", 299), b"same"),
+        502: ((None, None), b"x"),
+        503: (None, None),
+        504: (None, None),
+    }
+
+
 def test_damage_is_reported_and_never_rewritten(spark, tmp_path):
     # These archives are corrupted on purpose.
     whole = warc.serialize(warc.Record("resource", payload=b"content"))
