@@ -187,7 +187,7 @@ def _told_apart(
 
 def _with_owner(rows: DataFrame, owners: DataFrame) -> DataFrame:
     """A hash join by call id. The hashed side has one row per id, however often one is used."""
-    return lookup(rows, owners.hint("shuffle_hash"), ["link"], spread_by="turn, message_hash")
+    return lookup(rows, owners, ["link"], spread_by="turn, message_hash", hashed=True)
 
 
 def _message_items(messages: DataFrame) -> DataFrame:

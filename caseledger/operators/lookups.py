@@ -44,6 +44,7 @@ def lookup(
     spread_by: str,
     how: str = "left",
     no_larger_than: DataFrame | None = None,
+    hashed: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a table that has one row per key; ``how`` is left, inner, semi or anti.
 
@@ -54,7 +55,8 @@ def lookup(
     table is therefore not worth copying more than twice.
 
     Spark cannot size a table that comes out of joins. ``no_larger_than`` names a stored table that
-    bounds it, whose size is then checked instead.
+    bounds it, whose size is then checked instead. With ``hashed``, each task of a salted join holds
+    its share of the table in memory, which spares sorting wide rows.
     """
     measured = table if no_larger_than is None else no_larger_than
     if can_broadcast(measured):
@@ -62,7 +64,12 @@ def lookup(
     affordable = COPIES_BUDGET_BYTES // max(estimated_bytes(measured), 1)
     salts = min(max(affordable, MIN_SALTS), MAX_SALTS)
     salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {salts}) AS _salt")
-    copies = table.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
+    # Spark takes exploded copies to be about as large as one, and may then broadcast them all.
+    # Those that come from a join it broadcasts only if they fit the threshold together.
+    every_salt = table.sparkSession.range(salts, numPartitions=1).selectExpr("INT(id) AS _salt")
+    copies = table.crossJoin(every_salt.hint("broadcast"))
+    if hashed:
+        copies = copies.hint("shuffle_hash")
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 

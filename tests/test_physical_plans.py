@@ -6,6 +6,7 @@ from dataclasses import replace
 import pytest
 
 from caseledger import defaults
+from caseledger.operators.frames import estimated_bytes
 from caseledger.operators.lookups import can_broadcast, lookup
 from caseledger.operators.merge import upsert
 from caseledger.plans.csv_import import csv_file_check
@@ -15,6 +16,7 @@ from caseledger.reports.deadlines import deadline_compliance, top_reasons
 from caseledger.session import setting
 from caseledger.sources.tables import read_table
 from caseledger.steps.summaries import project_standalone_rows, subevent_count
+from caseledger.workspace import materialize
 
 
 @pytest.fixture
@@ -137,3 +139,31 @@ def test_spark_can_split_a_lookup_further_even_when_a_grouping_follows(spark, pl
         totals = lookup(rows, table, ["key"], spread_by="id").groupBy("key").sum("count", "id")
         assert min(totals.collect()) == (0, 200_000, sum(range(0, 400_000, 2)))
     assert "skew=true" in plan_of(totals)
+
+
+def test_a_table_too_large_to_broadcast_is_not_broadcast_in_copies(spark, plan_of):
+    rows = spark.range(40_000).selectExpr("id", "id % 10000 AS key")
+    columns = ("id AS key", "-id AS value", "sha2(STRING(id), 256) AS unused")
+    table = materialize(spark.range(5000).selectExpr(*columns))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", str(estimated_bytes(table) - 1)):
+        joined = lookup(rows, table, ["key"], spread_by="id").select("id", "value")
+        found = dict(joined.collect())
+    assert found == {n: -(n % 10_000) if n % 10_000 < 5000 else None for n in range(40_000)}
+    assert "BroadcastHashJoin" not in plan_of(joined)
+
+
+@pytest.mark.parametrize(("n_keys", "copies_fit"), [(100, True), (2000, False)])
+def test_a_computed_table_is_broadcast_only_if_all_its_copies_fit(
+    spark, plan_of, n_keys, copies_fit
+):
+    rows = spark.range(60_000, numPartitions=2).selectExpr("id", f"id % {n_keys} AS key")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "128k"):
+        joined = lookup(rows, rows.groupBy("key").count(), ["key"], spread_by="id")
+        assert [row["count"] for row in joined.collect()] == [60_000 // n_keys] * 60_000
+    assert ("BroadcastHashJoin" in plan_of(joined)) == copies_fit
+
+
+def test_a_salted_lookup_hashes_the_table_on_request(spark, plan_of, as_if_large):
+    rows, table = spark.range(10).selectExpr("id", "id % 3 AS key"), spark.range(3).toDF("key")
+    plan = plan_of(lookup(rows, table, ["key"], spread_by="id", hashed=True))
+    assert re.search(r"ShuffledHashJoin .*BuildRight", plan)
