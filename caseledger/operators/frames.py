@@ -5,13 +5,21 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from caseledger.functions.sql import quoted
 
 BLOCK_BYTES = 128 << 20
 MIN_BYTES_PER_TASK = 64 << 10
 
+# How many uncompressed bytes a task is given to sort, on average.
+SORT_BYTES_SETTING = "spark.caseledger.sortBytes"
+DEFAULT_SORT_BYTES = 32 << 20
+BYTES_PER_ROW = 40
+BYTES_PER_FIELD = 8
+
+_VARYING_IN_SIZE = (StringType, BinaryType, ArrayType, MapType, StructType)
+
 
 def named(expressions: Mapping[str, str]) -> list[Column]:
     """Each expression as a column of its name."""
@@ -43,6 +51,24 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def count_and_tasks(rows: DataFrame) -> tuple[int, int]:
+    """The number of rows, and of tasks to sort them: one if that will do, else all cores or more.
+
+    Spark merges partitions by their compressed size, which can leave all of a large but repetitive
+    table to one task. It does not merge those that a repartition asks for by number.
+    """
+    spark = rows.sparkSession
+    lengths = (
+        f"coalesce(octet_length(STRING({quoted(column.name)})), 0)"
+        for column in rows.schema
+        if isinstance(column.dataType, _VARYING_IN_SIZE)
+    )
+    row_bytes = " + ".join([f"{BYTES_PER_ROW + BYTES_PER_FIELD * len(rows.columns)}L", *lengths])
+    n_rows, n_bytes = rows.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").first()
+    tasks = n_bytes // int(spark.conf.get(SORT_BYTES_SETTING, str(DEFAULT_SORT_BYTES))) + 1
+    return n_rows, max(tasks, spark.sparkContext.defaultParallelism) if tasks > 1 else 1
+
+
 def spread_out(rows: DataFrame, id_column: str) -> DataFrame:
     """Prepare costly work on each row: use all cores, even for a table of few file blocks."""
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from caseledger.functions.sql import struct_of
-from caseledger.operators.frames import aggregate, derive, estimated_bytes
+from caseledger.operators.frames import aggregate, count_and_tasks, derive, estimated_bytes
 from caseledger.session import shuffle_partitions
 
 # Shorter sequences are not cut, and tables that small are not sampled. The setting overrides all.
@@ -96,14 +96,16 @@ def scan(
     may use the columns of earlier phases, at no further shuffle of the short sequences. ``rows`` is
     read several times, so materialize it if it is costly.
     """
-    cuts = _find_cuts(rows, keys, order, min_piece_rows)
-    if cuts is None:
+    found = _find_cuts(rows, keys, order, min_piece_rows)
+    if found is None:
         for steps in phases:
             rows = derive(rows, **{n: _window(s, s.value, keys, order) for n, s in steps.items()})
         return rows
-    rows = _assign_pieces(rows, keys, order, *cuts)
+    cuts, most_cuts, tasks = found
+    rows = _assign_pieces(rows, keys, order, cuts, most_cuts)
+    dealt = rows.repartition(tasks, *keys, "_piece", "_is_cut") if tasks > 1 else rows
     for steps in phases:
-        rows = _scan_pieces(rows, keys, order, steps)
+        rows = dealt = _scan_pieces(rows, dealt, keys, order, steps)
     return rows.drop("_piece", "_is_cut")
 
 
@@ -127,14 +129,18 @@ def _hash_of(keys: Sequence[str]) -> str:
 
 def _find_cuts(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_piece_rows: int
-) -> tuple[DataFrame, int] | None:
-    """The sorted ``_cuts`` per ``_hash`` of a long key and the most cuts of any, or None."""
+) -> tuple[DataFrame, int, int] | None:
+    """The sorted ``_cuts`` per ``_hash`` of a long key, the most of any and the tasks, or None."""
     spark = rows.sparkSession
     min_piece_rows = int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(min_piece_rows)))
     if estimated_bytes(rows) <= min_piece_rows * TYPICAL_ROW_BYTES:
         return None
-    n_pieces = min(PIECES_PER_PARTITION * shuffle_partitions(spark), MAX_PIECES)
-    piece_rows = max(min_piece_rows, rows.count() // n_pieces)
+    n_rows, tasks = count_and_tasks(rows)
+    if tasks > 1:
+        # Of wide rows, even a short piece can be more than a task's share.
+        min_piece_rows = min(min_piece_rows, n_rows // tasks + 1)
+    n_pieces = min(PIECES_PER_PARTITION * max(shuffle_partitions(spark), tasks), MAX_PIECES)
+    piece_rows = max(min_piece_rows, n_rows // n_pieces)
     stride = min(SAMPLED_ROWS_PER_PIECE, piece_rows)
     picked = (
         rows.sample(fraction=stride / piece_rows, seed=0)
@@ -148,7 +154,7 @@ def _find_cuts(
     fixed = cuts.toArrow()
     if not fixed.num_rows:
         return None
-    return spark.createDataFrame(fixed, cuts.schema), max(map(len, fixed["_cuts"]))
+    return spark.createDataFrame(fixed, cuts.schema), max(map(len, fixed["_cuts"])), tasks
 
 
 def _assign_pieces(
@@ -165,9 +171,16 @@ def _assign_pieces(
 
 
 def _scan_pieces(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], steps: Mapping[str, Step]
+    rows: DataFrame,
+    dealt: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    steps: Mapping[str, Step],
 ) -> DataFrame:
-    """Run one phase within pieces, and complete it with what each piece inherits."""
+    """Run one phase within pieces, and complete it with what each piece inherits.
+
+    ``dealt`` has the same ``rows`` in the tasks that sort them. The summaries need no such shuffle.
+    """
     summaries, inherited, own, merged = {}, {}, {}, {}
     for name, step in steps.items():
         carry = f"_inherited_{name}"
@@ -178,6 +191,6 @@ def _scan_pieces(
 
     pieces = derive(aggregate(rows.where("_is_cut"), ["_piece", *keys], **summaries), **inherited)
     pieces = pieces.selectExpr(f"{struct_of(keys)} AS _key", "_piece", *inherited)
-    scanned = derive(rows, **own).selectExpr("*", f"IF(_is_cut, {struct_of(keys)}, NULL) AS _key")
+    scanned = derive(dealt, **own).selectExpr("*", f"IF(_is_cut, {struct_of(keys)}, NULL) AS _key")
     joined = scanned.join(pieces.hint("broadcast"), ["_key", "_piece"], "left")
     return derive(joined, **merged).drop("_key", *summaries)

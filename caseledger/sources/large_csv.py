@@ -7,7 +7,7 @@ sums over the lines thus tell which record each belongs to. The rules are those
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseledger.operators.frames import aggregate, derive
+from caseledger.operators.frames import aggregate, count_and_tasks, derive, stack
 from caseledger.operators.sequences import overall, scan, sum_before
 from caseledger.sources.csv_files import STANDARD_CSV, CsvFormat, with_decoded
 from caseledger.sources.csv_text import fields_of, is_well_formed, without_byte_order_mark
@@ -32,9 +32,7 @@ def split_records(
     ):
         # Damage is looked for first, as a stray quote would make one record of half the file.
         _refuse_damage(lines, path, csv_format.separator)
-        in_order = r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n')"
-        joined = aggregate(lines.where("NOT is_blank"), ["record_no"], line=in_order)
-        whole = derive(joined, line=r"regexp_replace(line, '\r\\z', '')")
+        whole = derive(_joined(lines), line=r"regexp_replace(line, '\r\\z', '')")
         fields = f"{fields_of('line', csv_format.separator)} AS fields"
         records = materialize(whole.selectExpr("record_no", fields))
 
@@ -67,9 +65,10 @@ def _read_lines(spark: SparkSession, path: str, encoding: str) -> DataFrame:
 def _numbered(lines: DataFrame) -> DataFrame:
     """Add ``line_no``, ``record_no``, where the header's is 0, and how a line stands to quotes."""
     starts_quoted, ends_quoted = "quotes_before % 2 = 1", "(quotes_before + n_quotes) % 2 = 1"
-    is_blank = rf"line IN ('', '\r') AND NOT {starts_quoted}"
+    is_blank = f"is_empty AND NOT {starts_quoted}"
+    n_quotes = """octet_length(line) - octet_length(replace(line, '"'))"""
     counted = scan(
-        derive(lines, n_quotes="""octet_length(line) - octet_length(replace(line, '"'))"""),
+        derive(lines, n_quotes=n_quotes, is_empty=r"line IN ('', '\r')"),
         ["file"],
         ["block", "place"],
         {
@@ -91,6 +90,16 @@ def _numbered(lines: DataFrame) -> DataFrame:
     )
 
 
+def _joined(lines: DataFrame) -> DataFrame:
+    """Each ``record_no`` with its whole ``line``. Only records of several lines are shuffled."""
+    single = lines.where("NOT (is_blank OR starts_quoted OR ends_quoted)")
+    broken = lines.where("starts_quoted OR ends_quoted")
+    _, tasks = count_and_tasks(broken)
+    in_order = r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n')"
+    joined = aggregate(broken.repartition(tasks, "record_no"), ["record_no"], line=in_order)
+    return stack([single.select("record_no", "line"), joined])
+
+
 def _refuse_damage(lines: DataFrame, path: str, separator: str) -> None:
     completed = r"""concat(IF(starts_quoted, '"', ''), line, IF(ends_quoted, '"', ''), '\n')"""
     fault = f"""CASE

@@ -2,9 +2,13 @@
 
 import os
 from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from caseledger.operators.frames import SORT_BYTES_SETTING
 from caseledger.operators.sequences import MIN_PIECE_ROWS_SETTING
 from caseledger.session import build_session, setting
 from caseledger.sources.ranged_table import FILE_ROWS_SETTING
@@ -43,6 +47,30 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def as_if_repetitive(spark, as_if_large):
+    """Make small tables too large for one task, yet small enough for Spark to merge into one."""
+    with (
+        setting(spark, "spark.sql.adaptive.coalescePartitions.parallelismFirst", "false"),
+        setting(spark, SORT_BYTES_SETTING, "50000"),
+    ):
+        yield
+
+
+@pytest.fixture
+def rows_per_task(monkeypatch) -> list[int]:
+    """Gathers how many rows each task writes, in all the Parquet copies that a test makes."""
+    counts, write_parquet = [], DataFrameWriter.parquet
+
+    def write_and_count(writer, path):
+        write_parquet(writer, path)
+        parts = Path(urlparse(path).path).glob("*.parquet")
+        counts.extend(pq.read_metadata(part).num_rows for part in parts)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    return counts
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     if "TEST_DATA_DIR" not in os.environ:

@@ -123,6 +123,19 @@ def test_a_file_in_many_blocks_is_read_as_a_plain_parser_reads_it(spark, as_if_l
     assert (header, rows_of(found)) == (expected.header, list(enumerate(expected.lines, 1)))
 
 
+@pytest.mark.parametrize("note", ["same " * 100, "same\n" * 2], ids=["one line", "three lines"])
+def test_no_task_gets_most_of_a_repetitive_file(
+    spark, as_if_repetitive, rows_per_task, tmp_path, note
+):
+    numbers = range(1, 2001)
+    records = "".join(f'{number},,"{note}"\n' for number in numbers)
+    (tmp_path / "old.csv").write_bytes(HEADER + records.encode())
+    with setting(spark, "spark.sql.files.maxPartitionBytes", str(len(records) // 20)):
+        _, found = split_records(spark, str(tmp_path / "old.csv"))
+    assert rows_of(found) == [(number, [str(number), "", note]) for number in numbers]
+    assert max(rows_per_task) < len(numbers) / 2
+
+
 def test_an_extra_header_keeps_its_column_from_one_adoption_to_the_next():
     first = column_names(["Note", "", "_x", "a~1", "TEXTO"])
     assert first == ["Note", "~1", "_x~1", "a~1~1", "TEXTO~1"]

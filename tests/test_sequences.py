@@ -60,6 +60,17 @@ def test_a_key_with_half_of_the_rows_is_spread_over_the_tasks(spark):
     assert max(load["count(1)"] for load in loads) < 100_000
 
 
+@pytest.mark.parametrize("n_rows", [500, 4000])
+def test_a_longer_sequence_takes_more_tasks_rather_than_larger_ones(
+    spark, as_if_repetitive, n_rows
+):
+    wide = spark.range(n_rows).selectExpr("id DIV 9999 AS key", "id", "lpad(id, 1000) AS text")
+    scanned = scan(wide, ["key"], ["id"], {"rank": sum_before("1")}, {"last": preceding("rank")})
+    found = rows_of(scanned.selectExpr("id", "rank", "last", "spark_partition_id()"))
+    assert [row[:3] for row in found] == [(n, n, n - 1 if n else None) for n in range(n_rows)]
+    assert max(Counter(task for *_, task in found).values()) < 200
+
+
 def test_thousands_of_cuts_as_on_a_large_cluster(spark):
     skewed = spark.range(300_000).selectExpr("0 AS key", "id AS place")
     with (
