Read the file of history_file_scan in fewer passes

Symptom: history_file_scan read 3,908,635 rows in 18 scans to return 214,870 records.
Evidence: The CSV reader scanned its three working copies again for two sizes, damage, the header and long records, and summed the quotes of each piece twice.
Fix: Work these out once, in passes that run anyway: observe sizes and faults while a copy is written, share the quote sums, and parse one-line records where they are numbered.
Effect: at 1 GB of input CPU 966 -> 371 s, shuffle 0.66 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 4.44 -> 1.94 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 1332 -> 1271 s, shuffle 3.72 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 25.08 -> 10.99 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 176 -> 176 MB; with hot keys, at 1 GB of input CPU 406 -> 507 s, shuffle 0.66 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 1.93 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -51,20 +51,30 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def count_and_tasks(rows: DataFrame) -> tuple[int, int]:
-    """The number of rows, and of tasks to sort them: one if that will do, else all cores or more.
-
-    Spark merges partitions by their compressed size, which can leave all of a large but repetitive
-    table to one task. It does not merge those that a repartition asks for by number.
-    """
-    spark = rows.sparkSession
+def size_of(rows: DataFrame, where: str = "true") -> dict[str, str]:
+    """The aggregates ``n_rows`` and ``n_bytes``, uncompressed, of the rows that meet ``where``."""
     lengths = (
         f"coalesce(octet_length(STRING({quoted(column.name)})), 0)"
         for column in rows.schema
         if isinstance(column.dataType, _VARYING_IN_SIZE)
     )
     row_bytes = " + ".join([f"{BYTES_PER_ROW + BYTES_PER_FIELD * len(rows.columns)}L", *lengths])
-    n_rows, n_bytes = rows.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").first()
+    return {
+        "n_rows": f"count_if({where})",
+        "n_bytes": f"coalesce(sum(IF({where}, {row_bytes}, 0)), 0)",
+    }
+
+
+def count_and_tasks(rows: DataFrame, size: Mapping[str, int] | None = None) -> tuple[int, int]:
+    """The number of rows, and of tasks to sort them: one if that will do, else all cores or more.
+
+    Spark merges partitions by their compressed size, which can leave all of a large but repetitive
+    table to one task. It does not merge those that a repartition asks for by number. The rows are
+    not read if their ``size`` is given, as observed with ``size_of`` when they were written.
+    """
+    spark = rows.sparkSession
+    size = size or rows.select(named(size_of(rows))).first()
+    n_rows, n_bytes = size["n_rows"], size["n_bytes"]
     tasks = n_bytes // int(spark.conf.get(SORT_BYTES_SETTING, str(DEFAULT_SORT_BYTES))) + 1
     return n_rows, max(tasks, spark.sparkContext.defaultParallelism) if tasks > 1 else 1
 

@@ -89,14 +89,16 @@ def scan(
     order: Sequence[str],
     *phases: Mapping[str, Step],
     min_piece_rows: int = DEFAULT_MIN_PIECE_ROWS,
+    size: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Add one column per named step, over the rows of each key by rising ``order``.
 
     ``order`` must tell the rows of a key apart, and may be null only if all steps are totals. Steps
     may use the columns of earlier phases, at no further shuffle of the short sequences. ``rows`` is
-    read several times, so materialize it if it is costly.
+    read several times, so materialize it if it is costly. Its ``size``, as ``count_and_tasks``
+    takes it, saves one of those reads.
     """
-    found = _find_cuts(rows, keys, order, min_piece_rows)
+    found = _find_cuts(rows, keys, order, min_piece_rows, size)
     if found is None:
         for steps in phases:
             rows = derive(rows, **{n: _window(s, s.value, keys, order) for n, s in steps.items()})
@@ -128,14 +130,18 @@ def _hash_of(keys: Sequence[str]) -> str:
 
 
 def _find_cuts(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_piece_rows: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    min_piece_rows: int,
+    size: Mapping[str, int] | None,
 ) -> tuple[DataFrame, int, int] | None:
     """The sorted ``_cuts`` per ``_hash`` of a long key, the most of any and the tasks, or None."""
     spark = rows.sparkSession
     min_piece_rows = int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(min_piece_rows)))
     if estimated_bytes(rows) <= min_piece_rows * TYPICAL_ROW_BYTES:
         return None
-    n_rows, tasks = count_and_tasks(rows)
+    n_rows, tasks = count_and_tasks(rows, size)
     if tasks > 1:
         # Of wide rows, even a short piece can be more than a task's share.
         min_piece_rows = min(min_piece_rows, n_rows // tasks + 1)

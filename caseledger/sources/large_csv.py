@@ -3,16 +3,28 @@
 Quoted line breaks make a file unsplittable for Spark's CSV reader. But it can be split into lines,
 and a line starts inside a quoted field exactly if an odd number of quotes comes before it. Running
 sums over the lines thus tell which record each belongs to. The rules are those of ``csv_text``.
+
+Sizes, damage and the header are observed while the working copies are written, at no extra pass.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 
-from caseledger.operators.frames import aggregate, count_and_tasks, derive, stack
+from caseledger.operators.frames import aggregate, count_and_tasks, derive, named, size_of, stack
 from caseledger.operators.sequences import overall, scan, sum_before
 from caseledger.sources.csv_files import STANDARD_CSV, CsvFormat, with_decoded
 from caseledger.sources.csv_text import fields_of, is_well_formed, without_byte_order_mark
 from caseledger.workspace import materialize, materialized
 
+# Whether a line is part of a record of several lines.
+_IS_BROKEN = "(starts_quoted OR ends_quoted)"
+
+_LAYOUT = {
+    "header": "max(IF(record_no = 0, fields, NULL))",
+    "most_fields": "coalesce(max(array_size(fields)), 0)",
+}
+
 
 class RejectedFileError(ValueError):
     """A file cannot be read without guessing. ``reason`` is a verdict of ``csv_text``."""
@@ -26,27 +38,34 @@ def split_records(
     spark: SparkSession, path: str, csv_format: CsvFormat = STANDARD_CSV
 ) -> tuple[list[str], DataFrame]:
     """A file's header, and its records as ``record_no``, from 1 in file order, and ``fields``."""
-    with (
-        materialized(_read_lines(spark, path, csv_format.encoding)) as unnumbered,
-        materialized(_numbered(unnumbered)) as lines,
-    ):
-        # Damage is looked for first, as a stray quote would make one record of half the file.
-        _refuse_damage(lines, path, csv_format.separator)
-        whole = derive(_joined(lines), line=r"regexp_replace(line, '\r\\z', '')")
-        fields = f"{fields_of('line', csv_format.separator)} AS fields"
-        records = materialize(whole.selectExpr("record_no", fields))
-
-    header = records.where("record_no = 0").first()
+    of_file, of_lines, of_joined = Observation(), Observation(), Observation()
+    read = _read_lines(spark, path, csv_format.encoding)
+    with materialized(read.observe(of_file, *named(size_of(read)))) as unnumbered:
+        numbered = _numbered(unnumbered, of_file.get)
+        lines = materialize(_parsed(numbered, csv_format.separator, of_lines))
+
+    # Damage is looked for first, as a stray quote would make one record of half the file.
+    _refuse_damage(of_lines.get["first_fault"], path)
+    whole = _joined(lines.where("line IS NOT NULL"), of_lines.get)
+    joined = _with_fields(whole, "line", csv_format.separator).drop("line")
+    joined = materialize(joined.observe(of_joined, *named(_LAYOUT)))
+    records = stack([lines.where("fields IS NOT NULL").select("record_no", "fields"), joined])
+
+    header = of_lines.get["header"] or of_joined.get["header"]
     if header is None:
         raise RejectedFileError(path, "empty", "it has no header")
-    too_long = records.where(f"size(fields) > {len(header.fields)}")
-    if first := too_long.selectExpr("min(record_no)").first()[0]:
+    if max(of_lines.get["most_fields"], of_joined.get["most_fields"]) > len(header):
+        too_long = records.where(f"size(fields) > {len(header)}")
+        first = too_long.selectExpr("min(record_no)").first()[0]
         raise RejectedFileError(path, "long_record", f"record {first} is longer than the header")
-    return header.fields, records.where("record_no > 0")
+    return header, records.where("record_no > 0")
 
 
 def _read_lines(spark: SparkSession, path: str, encoding: str) -> DataFrame:
-    """Each ``line``, in the order of its ``block`` of the file and its ``place`` there."""
+    """Each ``line``, in the order of its ``block`` of the file and its ``place`` there.
+
+    With ``n_quotes`` and ``is_empty`` beside it, the sums over a copy leave its text unread.
+    """
     if encoding.upper() in ("UTF-16", "UTF-32"):
         raise ValueError(f"the lines of a file cannot be found without its byte order: {encoding}")
     lines = spark.read.options(lineSep="\n", encoding=encoding).text(path)
@@ -59,24 +78,27 @@ def _read_lines(spark: SparkSession, path: str, encoding: str) -> DataFrame:
         "CAST(value AS BINARY) AS content",
     )
     line = f"IF(block = 0 AND place % {1 << 33} = 0, {without_byte_order_mark('content')}, content)"
-    return derive(with_decoded(located, encoding), line=line).drop("content")
+    decoded = derive(with_decoded(located, encoding), line=line).drop("content")
+    n_quotes = """octet_length(line) - octet_length(replace(line, '"'))"""
+    return derive(decoded, n_quotes=n_quotes, is_empty=r"line IN ('', '\r')")
 
 
-def _numbered(lines: DataFrame) -> DataFrame:
+def _numbered(lines: DataFrame, size: Mapping[str, int]) -> DataFrame:
     """Add ``line_no``, ``record_no``, where the header's is 0, and how a line stands to quotes."""
     starts_quoted, ends_quoted = "quotes_before % 2 = 1", "(quotes_before + n_quotes) % 2 = 1"
     is_blank = f"is_empty AND NOT {starts_quoted}"
-    n_quotes = """octet_length(line) - octet_length(replace(line, '"'))"""
     counted = scan(
-        derive(lines, n_quotes=n_quotes, is_empty=r"line IN ('', '\r')"),
+        lines,
         ["file"],
         ["block", "place"],
+        # Spark computes a phase's summaries only once if the next phase uses all of its steps.
+        {"quotes_before": sum_before("n_quotes")},
         {
-            "quotes_before": sum_before("n_quotes"),
+            "record_no": sum_before(f"IF({ends_quoted} OR {is_blank}, 0L, 1L)"),
             "lines_before": sum_before("1L"),
             "n_lines": overall("sum", "1L"),
         },
-        {"record_no": sum_before(f"IF({ends_quoted} OR {is_blank}, 0L, 1L)")},
+        size=size,
     )
     return counted.selectExpr(
         "line",
@@ -90,25 +112,47 @@ def _numbered(lines: DataFrame) -> DataFrame:
     )
 
 
-def _joined(lines: DataFrame) -> DataFrame:
-    """Each ``record_no`` with its whole ``line``. Only records of several lines are shuffled."""
-    single = lines.where("NOT (is_blank OR starts_quoted OR ends_quoted)")
-    broken = lines.where("starts_quoted OR ends_quoted")
-    _, tasks = count_and_tasks(broken)
+def _parsed(lines: DataFrame, separator: str, seen: Observation) -> DataFrame:
+    """The ``fields`` of each line that is a whole record. Parts of records keep their ``line``.
+
+    The next write fills ``seen`` with the ``first_fault``, the ``_LAYOUT`` and the parts' size.
+    """
+    checked = derive(lines, fault=_fault(separator))
+    whole = f"IF(is_blank OR {_IS_BROKEN} OR fault IS NOT NULL, NULL, line)"
+    first_fault = "min(IF(fault IS NULL, NULL, struct(line_no, record_no, fault)))"
+    figures = {"first_fault": first_fault, **_LAYOUT, **size_of(lines, _IS_BROKEN)}
+    return (
+        _with_fields(checked, whole, separator)
+        .observe(seen, *named(figures))
+        .selectExpr("record_no", "fields", "line_no", f"IF({_IS_BROKEN}, line, NULL) AS line")
+    )
+
+
+def _joined(broken: DataFrame, size: Mapping[str, int]) -> DataFrame:
+    """Each ``record_no`` of several lines with its whole ``line``."""
+    _, tasks = count_and_tasks(broken, size)
     in_order = r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n')"
-    joined = aggregate(broken.repartition(tasks, "record_no"), ["record_no"], line=in_order)
-    return stack([single.select("record_no", "line"), joined])
+    return aggregate(broken.repartition(tasks, "record_no"), ["record_no"], line=in_order)
+
 
+def _with_fields(rows: DataFrame, record: str, separator: str) -> DataFrame:
+    """Add the ``fields`` of the text ``record``, which are null where it is."""
+    trimmed = derive(rows, record=rf"regexp_replace({record}, '\r\\z', '')")
+    return derive(trimmed, fields=fields_of("record", separator)).drop("record")
 
-def _refuse_damage(lines: DataFrame, path: str, separator: str) -> None:
+
+def _fault(separator: str) -> str:
+    """The reason to refuse a numbered line and its wording, or null."""
     completed = r"""concat(IF(starts_quoted, '"', ''), line, IF(ends_quoted, '"', ''), '\n')"""
-    fault = f"""CASE
+    return f"""CASE
         WHEN NOT is_decoded THEN array('bad_encoding', 'invalid bytes')
         WHEN NOT {is_well_formed(completed, separator)}
             THEN array('bad_syntax', 'a stray quote or CR, or a quote left unclosed before,')
         WHEN is_last AND ends_quoted THEN array('bad_syntax', 'a quote is still unclosed') END"""
-    faults = lines.selectExpr("line_no", "record_no", f"{fault} AS fault").dropna()
-    if first := faults.orderBy("line_no").first():
+
+
+def _refuse_damage(first: Row | None, path: str) -> None:
+    if first:
         reason, what = first.fault
         place = f"line {first.line_no}, record {first.record_no}"
         raise RejectedFileError(path, reason, f"{what} in {place}")
