Shuffle the rows of history_versions once

Symptom: history_versions wrote and read 71 MB of shuffle for a table of 15 MB.
Evidence: Whole rows moved twice, by key and run (34 MB) and then by key (38 MB), although the first step removed only 11% of them.
Fix: Shuffle by key once, for both the choice of each run's line and the windows. A pass over the key columns finds keys that are mostly copies; those still collapse first, so a hot key cannot fill one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 160 -> 180 s, shuffle 0.83 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.19 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 143 -> 109 MB; at 6 GB of input CPU 400 -> 396 s, shuffle 4.81 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 1.06 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 302 -> 185 MB; with hot keys, at 1 GB of input CPU 200 -> 163 s, shuffle 0.84 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.19 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 143 -> 109 MB.

@@ -6,10 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from caseledger.functions.sql import quoted, struct_of
+from caseledger.functions.sql import literals, quoted, struct_of
 from caseledger.operators.frames import aggregate, stack
 from caseledger.operators.lookups import can_broadcast
 from caseledger.schemas import HISTORY_KEY
+from caseledger.session import shuffle_partitions
+
+# Repeats are counted in buckets well below a task's share, so a hot key shows before it weighs.
+BUCKETS_PER_PARTITION = 8
 
 
 @dataclass(frozen=True)
@@ -53,6 +57,25 @@ def keep_first(
     )
 
 
+def keep_first_grouped(rows: DataFrame, group: Sequence[str], within: Sequence[str]) -> DataFrame:
+    """``keep_first`` per ``group`` and ``within``, partitioned for windows over the ``group``.
+
+    One shuffle serves both, but it carries every copy. So a pass over the key columns first finds
+    the buckets of groups that are mostly copies. Only theirs collapse in a shuffle of their own,
+    which keeps a hot key from filling one task. The result is the same whichever buckets are found.
+    """
+    keys = [*group, *within]
+    n_buckets = BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    bucket = f"pmod(xxhash64({struct_of(group)}), {n_buckets})"
+    n_keys = f"approx_count_distinct({struct_of(keys)}, 0.1)"
+    loads = aggregate(rows, [f"{bucket} AS bucket"], n_rows="count(*)", n_keys=n_keys)
+    # Collapsing first moves each winner twice, so it pays from two rows per key on.
+    if crowded := [load.bucket for load in loads.where("n_rows > 2 * n_keys").collect()]:
+        is_crowded = f"{bucket} IN ({literals(crowded)})"
+        rows = stack([rows.where(f"NOT {is_crowded}"), keep_first(rows.where(is_crowded), keys)])
+    return keep_first(rows.repartition(*map(quoted, group)), keys)
+
+
 def observe_counts(kept: DataFrame, counts: Observation) -> DataFrame:
     """Have the next write fill ``counts`` with the fields of ``MergeCounts``, at no extra pass.
 

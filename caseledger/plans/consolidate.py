@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseledger.operators.frames import aggregate, clustered_by, stack
 from caseledger.operators.history import CONTENT, POSTING_MONTH, newest_run, oldest_run
-from caseledger.operators.merge import keep_first
+from caseledger.operators.merge import keep_first, keep_first_grouped
 from caseledger.operators.sanitize import clean
 from caseledger.schemas import HISTORY_COLUMNS, HISTORY_KEY
 from caseledger.sources.history_store import HistoryStore
@@ -57,7 +57,7 @@ def track_versions(extracts: DataFrame) -> DataFrame:
     # After the first step a key has one row per run at most, so its window is small.
     by_run = f"OVER (PARTITION BY {', '.join(HISTORY_KEY)} ORDER BY run_id)"
     return (
-        keep_first(extracts, [*HISTORY_KEY, "run_id"])
+        keep_first_grouped(extracts, HISTORY_KEY, ["run_id"])
         .selectExpr("*", f"{CONTENT} <=> lag({CONTENT}) {by_run} AS is_unchanged")
         .where("NOT is_unchanged")
         .selectExpr(
